@@ -1,9 +1,7 @@
 """Telling bots' changes from people's where the flag is missing or in doubt."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import ElementwiseProduct, FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +35,13 @@ def score_bots(labelled: DataFrame, unscored: DataFrame) -> DataFrame:
     regression = LogisticRegression(
         weightCol="count", regParam=1e-4, standardization=False, maxIter=20
     )
-    model = Pipeline(stages=[hasher, regression]).fit(examples)
-    score = vector_to_array(F.col("probability"))[1].alias("score")
-    return model.transform(unscored.withColumns(traits)).select(*unscored.columns, score)
+    model = regression.fit(hasher.transform(examples))
+
+    # Only the coefficients go to the tasks. The model would drag its training session along.
+    weigh = ElementwiseProduct(scalingVec=model.coefficients, inputCol="features", outputCol="terms")
+    logit = F.aggregate(F.unwrap_udt("terms")["values"], F.lit(model.intercept), lambda a, b: a + b)
+    weighed = weigh.transform(hasher.transform(unscored.withColumns(traits)))
+    return weighed.select(*unscored.columns, (1 / (1 + F.exp(-logit))).alias("score"))
 
 
 def _traits() -> dict[str, Column]:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.expressions import without_ends
-from landfall.functions.json_text import json_members, json_text, member
+from landfall.functions.json_text import member, parse_object, text_of
 from landfall.functions.times import unix_seconds
 from landfall.functions.values import as_integer
 from landfall.schema.model import RESCUED_DATA
@@ -25,13 +25,13 @@ def rescued_field_report(events: DataFrame) -> DataFrame:
 
     entries = F.coalesce(
         F.zip_with(
-            "members.names", "members.sources", lambda name, source: entry(name, json_text(source))
+            "members.names", "members.sources", lambda name, source: entry(name, text_of(source))
         ),
         F.array(entry(F.lit(UNREADABLE), F.col(RESCUED_DATA))),
     )
     fields = (
         dated.where(F.isnotnull(RESCUED_DATA))
-        .withColumn("members", json_members(F.col(RESCUED_DATA)))
+        .withColumn("members", parse_object(F.col(RESCUED_DATA)))
         .select("load_date", F.inline(entries))
         .where(F.isnotnull("value"))
         .groupBy("load_date", "field", "value")
@@ -63,7 +63,7 @@ def repair_events(events: DataFrame) -> DataFrame:
     }
     rescued, members = F.col(RESCUED_DATA), F.col("_members")
     used, left = F.col("_used"), F.col("_left")
-    texts = {f"_{n}": F.when(F.isnull(n), json_text(member(members, n))) for n in readers}
+    texts = {f"_{n}": F.when(F.isnull(n), text_of(member(members, n))) for n in readers}
     unused_members = F.zip_with(
         members["names"],
         members["sources"],
@@ -78,7 +78,7 @@ def repair_events(events: DataFrame) -> DataFrame:
         .otherwise(F.concat(F.lit("{"), F.array_join(left, ","), F.lit("}")))
     )
     return (
-        events.withColumn("_members", F.when(rescued.isNotNull(), json_members(rescued)))
+        events.withColumn("_members", F.when(rescued.isNotNull(), parse_object(rescued)))
         .withColumns(texts)
         .withColumns({f"_{name}": read(F.col(f"_{name}")) for name, read in readers.items()})
         .withColumn(

@@ -19,7 +19,7 @@ from landfall.functions.names import NameMatch, clean_name
 from landfall.functions.paths import relative_path
 from landfall.operators.joins import skew_join
 from landfall.session import checkpointed
-from landfall.sinks.keyed_table import BUCKET, DEFAULT_BUCKETS, BucketedTable
+from landfall.sinks.keyed_table import DEFAULT_BUCKETS, BucketedTable
 from landfall.sinks.tables import Lake, overwrite_table
 from landfall.sources.files import FileContents
 from landfall.sources.readers import read_hinted
@@ -126,15 +126,17 @@ class SilverEmissions:
         return self._table.read().select(*_KEY, "emissions", "file_path", action.alias("action"))
 
     def _merge(self, rows: DataFrame) -> None:
+        bucket = self._table.partition
+
         def resolve(stored: DataFrame, new: DataFrame) -> DataFrame:
             return (
                 stored.unionByName(new)
-                .groupBy(*_KEY, BUCKET)
+                .groupBy(*_KEY, bucket)
                 .agg(
                     F.max(F.struct(*_PRECEDENCE)).alias("current"),
                     F.max("starting_emissions").alias("starting_emissions"),
                 )
-                .select(*_KEY, BUCKET, "current.*", "starting_emissions")
+                .select(*_KEY, bucket, "current.*", "starting_emissions")
             )
 
         self._table.merge(rows, resolve)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from landfall.emissions.panel import PANEL_COLUMNS, PANEL_SCHEMA
 from landfall.emissions.reports import all_reports
-from landfall.functions.json_text import is_json, json_members, json_string, member
+from landfall.functions.json_text import is_json, member, members_of, parse_object, string_of
 from landfall.functions.lineage import SOURCE_FILENAME
 from landfall.functions.names import NameMatch
 from landfall.operators.ranking import first_per_group
@@ -102,21 +102,21 @@ def column_catalog(documents: DataFrame) -> DataFrame:
     """One row per column that a metadata document describes, with its type and unit."""
     document, details = F.col("document"), F.col("details")
     return (
-        documents.withColumn("document", json_members(F.col("raw_response")))
-        .withColumn("title", json_string(member(document, "title")))
-        .withColumn("columns", json_members(member(document, "columns")))
+        documents.withColumn("document", parse_object(F.col("raw_response")))
+        .withColumn("title", string_of(member(document, "title")))
+        .withColumn("columns", members_of(member(document, "columns")))
         .select(
             "url",
             "title",
             F.inline(F.arrays_zip("columns.names", "columns.sources")).alias("name", "source"),
         )
-        .withColumn("details", json_members(F.col("source")))
+        .withColumn("details", members_of(F.col("source")))
         .select(
             "url",
             F.col("name").alias("column_name"),
             "title",
-            json_string(member(details, "type")).alias("data_type"),
-            json_string(member(details, "unit")).alias("unit"),
+            string_of(member(details, "type")).alias("data_type"),
+            string_of(member(details, "unit")).alias("unit"),
         )
     )
 

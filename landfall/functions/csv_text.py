@@ -19,14 +19,19 @@ _OPEN_FIELD_AT_END = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"[^"]*+(?:""[^"]*+)*+\
 _QUOTE_AT_FIELD_EDGE = r'"(?:(?<![^,"]")|(?![^,"\r]))'
 
 
-def split_records(text: Column) -> Column:
-    """The rows of a CSV text, header first, without line endings or blank lines."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+def records_below_header(text: Column) -> Column:
+    """The rows of a CSV text after the first, without line endings or blank lines."""
+    return F.slice(F.regexp_extract_all(text, F.lit(_RECORD), 0), 2, F.octet_length(text))
+
+
+def has_header(text: Column) -> Column:
+    """Whether a CSV text has any row."""
+    return text.rlike(_RECORD)
 
 
 def first_record(text: Column) -> Column:
-    """The header row of a CSV text, or null if the text has no row."""
-    return F.regexp_substr(text, F.lit(_RECORD))
+    """The header row of a CSV text that has one."""
+    return F.regexp_extract(text, _RECORD, 0)
 
 
 def split_fields(record: Column) -> Column:

@@ -2,9 +2,10 @@
 
 Spark's JSON functions ignore text after the first value, respell what they return (``1.50`` becomes
 ``1.5``) and hide whether a value was quoted. Rescuing bad values needs the original text, so here
-Spark's parser decides what is valid and a pattern then cuts the values out of the source.
+Spark's parser decides what is valid and a pattern then cuts the values out of the original.
 
-A *source* below is the JSON text of one value: ``"a\\nb"`` with its quotes, ``1.50``, ``[1, 2]``.
+Functions of a ``text`` accept anything. Functions of a ``source`` expect the valid JSON of one
+value, as the others return it: ``"a\\nb"`` with its quotes, ``1.50``, ``[1, 2]``.
 """
 
 from pyspark.sql import Column
@@ -17,49 +18,47 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_WHITE_SPACE = " \t\r\n"
 
 _PATTERN_DEPTH = 8
 _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
-_CONTAINER = (
-    (r'[\[{](?:[^\[\]{}"]+|' + _STRING + "|") * _PATTERN_DEPTH
-    + "(?!)"
-    + r")*+[\]}]" * _PATTERN_DEPTH
-)
+_OPENING, _CLOSING = r'[\[{](?:[^\[\]{}"]+|' + _STRING + "|", r")*+[\]}]"
+_CONTAINER = _OPENING * _PATTERN_DEPTH + "(?!)" + _CLOSING * _PATTERN_DEPTH
 # A value nested deeper than the pattern reaches matches as empty text.
 _VALUE = rf"({_STRING}|[-+.0-9a-zE]+|{_CONTAINER}|(?=[\[{{]))"
 _BEFORE_MEMBER = rf"{_STRING}\s*:\s*"
-_BEFORE_ELEMENT = r"(?:\A\s*\[|,)\s*"
+_BEFORE_ELEMENT = r"(?:\A\[|,)\s*"
 
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value, with nothing but white space around it."""
-    return _parse_alone(text, "string", '"%s"').isNotNull()
+    return _parses_alone(text, "string", ('"', '"'))
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON object."""
-    return member_names(text).isNotNull()
+    """Whether ``text`` is exactly one JSON object. Its members are checked but not built."""
+    is_alone = _parses_alone(text, "struct<seal: string>", ('{"seal":"', '"}'))
+    return F.when(text.rlike(r"\A\s*\{"), is_alone).otherwise(False)
 
 
-def member_names(text: Column) -> Column:
-    """The names in an object, in order; null unless ``text`` is exactly one JSON object."""
-    parsed = _parse_alone(text, "map<string,string>", '{"seal":"%s"}')
-    return F.when(text.rlike(r"\A\s*\{"), F.map_keys(parsed[0]))
+def json_source(text: Column) -> Column:
+    """The source of the one JSON value that ``text`` is, or null."""
+    return F.when(is_json(text), F.btrim(text, F.lit(_WHITE_SPACE)))
 
 
-def json_members(text: Column) -> Column:
-    """An object's ``names`` and the ``sources`` of its values, in order; null for other text."""
+def parse_object(text: Column) -> Column:
+    """``members_of`` a text that may be anything; null unless it is exactly one JSON object."""
+    return F.when(is_json_object(text), _members(text))
 
-    def with_sources(names: Column) -> Column:
-        sources = _sources(text, _BEFORE_MEMBER)
-        return F.when(names.isNotNull(), F.struct(names.alias("names"), sources.alias("sources")))
 
-    return let(member_names(text), with_sources)
+def members_of(source: Column) -> Column:
+    """An object's ``names`` and the ``sources`` of its values, in order; null for other values."""
+    return F.when(source.startswith("{"), _members(source))
 
 
-def json_elements(text: Column) -> Column:
-    """The sources of an array's elements; null unless ``text`` is exactly one JSON array."""
-    return F.when(text.rlike(r"\A\s*\[") & is_json(text), _sources(text, _BEFORE_ELEMENT))
+def elements_of(source: Column) -> Column:
+    """The sources of an array's elements; null for other values."""
+    return F.when(source.startswith("["), _sources(source, _BEFORE_ELEMENT))
 
 
 def member(members: Column, name: str) -> Column:
@@ -67,45 +66,50 @@ def member(members: Column, name: str) -> Column:
     return F.get(members["sources"], (F.array_position(members["names"], name) - 1).cast("int"))
 
 
-def json_string(source: Column) -> Column:
-    """The content of a JSON string with its escapes decoded; null for any other value."""
+def string_of(source: Column) -> Column:
+    """A string's content with its escapes decoded; null for other values."""
     decoded = F.from_json(F.concat(F.lit("["), source, F.lit("]")), "array<string>")[0]
     content = F.when(source.contains("\\"), decoded).otherwise(without_ends(source))
     return F.when(source.startswith('"'), content)
 
 
-def json_text(source: Column) -> Column:
+def text_of(source: Column) -> Column:
     """A string's content, null for JSON null, and any other value as it was written."""
-    return F.coalesce(json_string(source), F.when(source != "null", source))
+    return F.coalesce(string_of(source), F.when(source != "null", source))
 
 
-def _parse_alone(text: Column, value_type: str, seal_template: str) -> Column:
-    """An array that starts with the parsed value, or null unless ``text`` is that value alone.
+def _parses_alone(text: Column, value_type: str, around_seal: tuple[str, str]) -> Column:
+    """Whether ``text`` is one value of the type and nothing more.
 
     The parser stops after the first value, so the text is parsed as the first of two array
-    elements. The second is the text's own hash, which trailing text cannot imitate.
+    elements. The second holds the text's own hash, which trailing text cannot imitate.
     """
     seal = F.xxhash64(text).cast("string")
-    before, after = seal_template.split("%s")
+    before, after = around_seal
     sealed = F.concat(F.lit('{"values":['), text, F.lit("," + before), seal, F.lit(after + "]}"))
 
-    def if_intact(parsed: Column) -> Column:
-        values = parsed["values"]
-        reached_seal = F.get(values, 1).cast("string").contains(seal)
-        return F.when(parsed["corrupt"].isNull() & reached_seal, values)
+    def is_intact(parsed: Column) -> Column:
+        second = F.coalesce(F.get(parsed["values"], 1).cast("string"), F.lit(""))
+        return parsed["corrupt"].isNull() & second.contains(seal)
 
     schema = f"values array<{value_type}>, corrupt string"
-    return let(F.from_json(sealed, schema, _STRICT), if_intact)
+    return let(F.from_json(sealed, schema, _STRICT), is_intact)
+
+
+def _members(valid_object: Column) -> Column:
+    return F.struct(
+        F.json_object_keys(valid_object).alias("names"),
+        _sources(valid_object, _BEFORE_MEMBER).alias("sources"),
+    )
 
 
 def _sources(container: Column, before_value: str) -> Column:
     """The sources of the values directly inside a valid object or array."""
-    return let(
-        F.regexp_extract_all(container, F.lit(before_value + _VALUE), 1),
-        lambda found: F.when(F.array_contains(found, ""), _deep_sources(container)).otherwise(
-            found
-        ),
-    )
+
+    def unless_too_deep(found: Column) -> Column:
+        return F.when(F.array_contains(found, ""), _deep_sources(container)).otherwise(found)
+
+    return let(F.regexp_extract_all(container, F.lit(before_value + _VALUE), 1), unless_too_deep)
 
 
 def _deep_sources(container: Column) -> Column:
@@ -114,11 +118,11 @@ def _deep_sources(container: Column) -> Column:
 
     def step(state: Column, piece: Column) -> Column:
         change = F.when(piece.isin("[", "{"), 1).when(piece.isin("]", "}"), -1).otherwise(0)
-        depth = state["depth"] + change
-        marked = F.when((depth == 0) & (piece == ","), cut).otherwise(piece)
-        return F.struct(depth.alias("depth"), F.concat(state["text"], marked).alias("text"))
+        marked = F.when((state["depth"] == 0) & (piece == ","), cut).otherwise(piece)
+        depth, text = state["depth"] + change, F.concat(state["text"], marked)
+        return F.struct(depth.alias("depth"), text.alias("text"))
 
-    inside = without_ends(F.btrim(container, F.lit(" \t\r\n")))
+    inside = without_ends(F.btrim(container, F.lit(_WHITE_SPACE)))
     pieces = F.regexp_extract_all(inside, F.lit(_STRING + r'|[^"\[\]{},]+|.'), 0)
     marked_text = F.aggregate(pieces, F.expr("named_struct('depth', 0, 'text', '')"), step)["text"]
     return F.transform(

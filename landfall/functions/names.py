@@ -3,11 +3,14 @@
 import re
 from collections.abc import Iterable
 from enum import Enum
+from functools import cache
 from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.expressions import let
+
 # A run of characters that table formats reject or that need quoting in SQL, or of underscores.
 _SEPARATORS = r"[ \t\n,;{}()=./_-]+"
 UNNAMED_PREFIX = "unnamed_col_"
@@ -77,13 +80,17 @@ class NameMatch(Enum):
         ``IGNORE_CASE`` gives no key to an empty name or to the repeat of an earlier one.
         ``CLEANED`` replaces the names by cleaned ones, which are never empty or repeated.
         """
-        if self is NameMatch.EXACT:
-            return headers.withColumn("keys", F.col("names"))
         if self is NameMatch.CLEANED:
             headers = headers.withColumn("names", clean_header(F.col("names")))
-        lowered = headers.withColumn("keys", F.transform("names", lambda name: F.lower(name)))
+        keys = F.col("names") if self is NameMatch.EXACT else _first_uses_in_lower_case()
+        return headers.withColumn("keys", keys)
 
-        def first_use(key: Column, index: Column) -> Column:
-            return F.when((key != "") & (F.array_position("keys", key) == index + 1), key)
 
-        return lowered.withColumn("keys", F.transform("keys", first_use))
+@cache
+def _first_uses_in_lower_case() -> Column:
+    def first_uses(lowered: Column) -> Column:
+        return F.transform(
+            lowered, lambda key, i: F.when((key != "") & (F.array_position(lowered, key) > i), key)
+        )
+
+    return let(F.transform("names", lambda name: F.lower(name)), first_uses)

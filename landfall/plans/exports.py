@@ -22,10 +22,8 @@ def export_csv_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     panel = read_table(spark, work.store("emissions_panel"))
     files.export_csv_shards(panel, work.landing)
-    shard = file_name(F.col(SOURCE_FILENAME)).alias("shard")
-    return read_export(spark, work.landing, panel.schema, SOURCE_FILENAME).select(
-        *panel.columns, shard
-    )
+    rows = read_export(spark, work.landing, panel.schema, "shard", keep_empty_text=False)
+    return rows.withColumn("shard", file_name(F.col("shard")))
 
 
 def lossless_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ MAX_NAMES = 10_000
 # Values nested deeper than this are kept as JSON text.
 MAX_TYPED_DEPTH = 5
 
+Path = tuple[str, ...]
+
 _SCALAR_TYPES = {
     "bigint": T.LongType(),
     "double": T.DoubleType(),
@@ -45,7 +47,7 @@ def evolve(
 
 def _new_names(schema: FileSchema, records: Records) -> list[Row]:
     names = (
-        schema.match.with_keys(records.names().distinct())
+        schema.match.with_keys(records.names())
         .select("source_file", F.posexplode(F.arrays_zip("keys", "names")).alias("position", "use"))
         .withColumns({"key": F.col("use.keys"), "name": F.col("use.names")})
         .where(F.col("key").isNotNull() & ~F.col("key").isin(schema.keys))
@@ -61,7 +63,7 @@ def _infer(schema: FileSchema, records: Records) -> dict[str, T.DataType]:
     open_cells = cells(records, schema.match).where(~F.col("key").isin(settled))
     if is_json:
         paths = infer_json_types(open_cells).where(F.size("steps") <= MAX_TYPED_DEPTH)
-        return _member_types(_collect_names(paths.select("steps", "inferred_type")))
+        return _member_types(_collect_names(paths.select("steps", "inferred_type")), schema)
     found = infer_text_types(open_cells)
     return {
         key: _SCALAR_TYPES.get(name, T.StringType())
@@ -73,27 +75,38 @@ def _can_widen(data_type: T.DataType) -> bool:
     return is_nested(data_type) and not isinstance(data_type, T.MapType)
 
 
-def _member_types(paths: list[Row]) -> dict[str, T.DataType]:
-    """Assemble the types of the top-level members from the type names of all paths."""
+def _member_types(paths: list[Row], schema: FileSchema) -> dict[str, T.DataType]:
+    """Assemble the types of the top-level members from the type names of all paths.
+
+    What ``schema`` has as a struct or array stays one, even if some values are something else.
+    """
     type_names = {tuple(steps): name for steps, name in paths}
-    steps_below = defaultdict(list)
-    for path in sorted(type_names):
-        steps_below[path[:-1]].append(path[-1])
+    members_at = defaultdict(list)
+    for *parent, step in sorted(type_names):
+        if step != ELEMENT_STEP:
+            members_at[tuple(parent)].append(step.removeprefix(MEMBER_STEP))
 
-    def members(path: tuple[str, ...]) -> dict[str, T.DataType]:
-        return {s.removeprefix(MEMBER_STEP): type_of((*path, s)) for s in steps_below[path]}
+    def members(path: Path, known: dict[str, T.DataType]) -> dict[str, T.DataType]:
+        return {n: type_of((*path, MEMBER_STEP + n), known.get(n)) for n in members_at[path]}
 
-    def type_of(path: tuple[str, ...]) -> T.DataType:
-        name = type_names.get(path)
+    def type_of(path: Path, known: T.DataType | None) -> T.DataType:
+        name = known.typeName() if known else type_names.get(path)
         if name == "array":
-            return T.ArrayType(type_of((*path, ELEMENT_STEP)))
+            return T.ArrayType(type_of((*path, ELEMENT_STEP), known and known.elementType))
         if name == "struct":
-            # Spark can store neither a struct without fields nor two fields that differ by case.
-            fields = {n.lower(): T.StructField(n, t) for n, t in members(path).items() if n}
-            return T.StructType(list(fields.values())) if fields else T.StringType()
-        return _SCALAR_TYPES.get(name, T.StringType())
+            known_fields = {field.name: field.dataType for field in known or ()}
+            return _struct_or_text(known_fields | members(path, known_fields))
+        return known or _SCALAR_TYPES.get(name, T.StringType())
+
+    return members((), {column.key: column.data_type for column in schema.columns})
+
 
-    return members(())
+def _struct_or_text(types: dict[str, T.DataType]) -> T.DataType:
+    """Spark stores no struct without fields, no unnamed field and none that differ only by case."""
+    fields: dict[str, T.StructField] = {}
+    for name in filter(None, types):
+        fields.setdefault(name.lower(), T.StructField(name, types[name]))
+    return T.StructType(list(fields.values())) if fields else T.StringType()
 
 
 def _collect_names(names: DataFrame) -> list[Row]:

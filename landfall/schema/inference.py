@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.expressions import let
-from landfall.functions.json_text import json_elements, json_members
+from landfall.functions.json_text import elements_of, members_of
 from landfall.functions.names import NameMatch
 from landfall.functions.values import as_boolean, as_date, as_integer, as_number
 from landfall.session import checkpointed
@@ -102,13 +102,13 @@ def _count_nodes(members: DataFrame) -> DataFrame:
         )
 
     element_nodes = F.transform(
-        json_elements(unopened), lambda source: _node(F.array_append(steps, ELEMENT_STEP), source)
+        elements_of(unopened), lambda source: _node(F.array_append(steps, ELEMENT_STEP), source)
     )
     itself = F.array(F.struct(steps, "kind", F.lit(None).cast("string").alias("unopened")))
     one_level_deeper = (
         F.when(unopened.isNull(), itself)
         .when(F.col("kind") == "array", F.concat(itself, element_nodes))
-        .otherwise(F.concat(itself, let(json_members(unopened), member_nodes)))
+        .otherwise(F.concat(itself, let(members_of(unopened), member_nodes)))
     )
 
     top = _node(F.array(_member_step(F.col("key"))), F.col("field"))

@@ -1,11 +1,13 @@
 """Applying a schema to raw records. A value that does not fit is rescued, never lost."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.expressions import let, text_array
-from landfall.functions.json_text import json_elements, json_members, json_text, member
+from landfall.functions.json_text import elements_of, member, members_of, text_of
 from landfall.functions.lineage import lineage_column
 from landfall.functions.values import as_type
 from landfall.schema.model import RESCUED_DATA, RESCUED_LINE, FileSchema, is_nested
@@ -25,34 +27,39 @@ class Projection:
 
     def __init__(self, schema: FileSchema, reader: Records):
         self.schema = schema
-        self._known_keys = text_array(schema.keys)
-        self._slots = F.array(*(F.array_position("keys", key) - 1 for key in schema.keys))
-        self._fields, self._texts, self._values = {}, {}, {}
-        outputs, new_field_flags = [], []
+        known = text_array(schema.keys)
+        self._per_header = {
+            "slots": F.transform(known, lambda key: (F.array_position("keys", key) - 1).cast("int")),
+            "has_new_name": F.exists(F.array_except("keys", known), F.isnotnull),
+        }
+        self._texts = F.transform("slots", lambda slot: reader.text(F.get("fields", slot)))
+        values, outputs, new_field_flags = [], [], []
         misfits = {RESCUED_LINE: F.col("broken_line")}
 
-        # Working columns are numbered, so that no name from a file can collide with them.
         for index, column in enumerate(schema.columns):
-            field, text, value = (f"{step}_{index}" for step in ("field", "text", "value"))
-            self._fields[field] = F.get("fields", F.col("slots")[index])
-            self._texts[text] = reader.text(F.col(field))
+            # Working columns are numbered, so that no name from a file can collide with them.
+            text, value = F.col("texts")[index], f"value_{index}"
             if is_nested(column.data_type):
-                self._values[value] = _fit(reader.json(F.col(field)), column.data_type)
-                outputs.append(F.col(f"{value}.value").alias(column.name))
-                misfits[column.name] = F.when(F.col(f"{value}.fit") != _FITS, F.col(text))
-                new_field_flags.append(F.col(f"{value}.fit") == _HAS_NEW_FIELD)
+                source = reader.json(F.get("fields", F.col("slots")[index]))
+                values.append(let(source, partial(_fit, data_type=column.data_type)).alias(value))
+                typed, fit = F.col(f"{value}.value"), F.col(f"{value}.fit")
+                misfits[column.name] = F.when(typed.isNull() | (fit != _FITS), text)
+                new_field_flags.append(fit == _HAS_NEW_FIELD)
             elif column.data_type == T.StringType():
-                outputs.append(F.col(text).alias(column.name))
+                typed = text
             else:
-                self._values[value] = as_type(F.col(text), column.data_type)
-                outputs.append(F.col(value).alias(column.name))
-                misfits[column.name] = F.when(F.isnull(value), F.col(text))
+                values.append(as_type(text, column.data_type).alias(value))
+                typed = F.col(value)
+                misfits[column.name] = F.when(typed.isNull(), text)
+            outputs.append(typed.alias(column.name))
 
         outputs += [lineage_column(name, F.col("source_file")) for name in schema.lineage]
         self._outputs = [*outputs, _rescued_data(misfits)]
-        self._is_record = F.isnotnull("fields") | F.isnotnull("broken_line")
+        is_record = (F.isnotnull("fields") | F.isnotnull("broken_line")).alias("is_record")
+        kept = ["source_file", "broken_line", "has_new_name", "texts"]
+        self._working_columns = [*kept, is_record, *values]
         self._metrics = [
-            F.count_if(self._is_record).alias("rows"),
+            F.count_if("is_record").alias("rows"),
             F.count_if("has_new_name").alias("with_new_name"),
             F.count_if(F.lit(True).isin(new_field_flags)).alias("with_new_field"),
         ]
@@ -63,21 +70,14 @@ class Projection:
         Once they are written, ``observation`` holds the number of ``rows``, and how many came
         ``with_new_name`` at the top level or ``with_new_field`` in a struct.
         """
-        rows = (
-            records.records(self._bind)
-            .withColumns(self._fields)
-            .withColumns(self._texts)
-            .withColumns(self._values)
-        )
+        rows = records.records(self._bind).withColumn("texts", self._texts)
+        rows = rows.select(*self._working_columns)
         if observation is not None:
             rows = rows.observe(observation, *self._metrics)
-        return rows.where(self._is_record).select(*self._outputs)
+        return rows.where("is_record").select(*self._outputs)
 
     def _bind(self, named: DataFrame) -> DataFrame:
-        unknown = F.array_except("keys", F.array_append(self._known_keys, F.lit(None)))
-        return self.schema.match.with_keys(named).withColumns(
-            {"slots": self._slots.cast("array<int>"), "has_new_name": F.size(unknown) > 0}
-        )
+        return self.schema.match.with_keys(named).withColumns(self._per_header)
 
 
 def _rescued_data(misfits: dict[str, Column]) -> Column:
@@ -90,14 +90,14 @@ def _fit(source: Column, data_type: T.DataType) -> Column:
     """A JSON source as a struct of its typed ``value`` and how well it did ``fit``."""
     match data_type:
         case T.StructType():
-            return let(json_members(source), lambda parsed: _fit_struct(source, parsed, data_type))
+            return let(members_of(source), lambda parsed: _fit_struct(source, parsed, data_type))
         case T.MapType():
-            return let(json_members(source), lambda parsed: _fit_map(source, parsed, data_type))
+            return let(members_of(source), lambda parsed: _fit_map(source, parsed, data_type))
         case T.ArrayType():
-            parts = F.transform(json_elements(source), lambda e: _fit(e, data_type.elementType))
+            parts = F.transform(elements_of(source), lambda e: _fit(e, data_type.elementType))
             return let(parts, lambda p: _outcome(source, p["value"], F.array_max(p["fit"])))
         case _:
-            return _outcome(source, as_type(json_text(source), data_type), F.lit(_FITS))
+            return _outcome(source, as_type(text_of(source), data_type), F.lit(_FITS))
 
 
 def _fit_struct(source: Column, parsed: Column, struct: T.StructType) -> Column:

@@ -15,8 +15,18 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Looking up the files of a small batch is quicker than starting a job to do it.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
+}
+
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.ui.explainMode": "simple",
+    # On a local disk, looking files up is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    # Without Hadoop's native library, the default manager starts processes for every rename.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -27,7 +37,8 @@ def build_session(
     builder = SparkSession.builder.appName("landfall")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    return builder.config(map={**DEFAULT_SETTINGS, **local, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,5 +1,6 @@
 """An append-only Parquet table that takes each numbered batch exactly once."""
 
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import types as T
 
 from landfall.errors import SchemaConflictError
 from landfall.schema.model import INGEST_BATCH, holds
-from landfall.sinks.tables import create_schema_of, describe_table, run_ddl, sql_text
+from landfall.sinks.tables import describe_table, register_partitioned, run_ddl, table_folder
 from landfall.storage import StoragePath
 
 
@@ -26,10 +27,7 @@ class BatchTable:
 
     @cached_property
     def location(self) -> str:
-        if self.exists():
-            return describe_table(self.spark, self.name)["location"]
-        schema = self.spark.catalog.getDatabase(create_schema_of(self.spark, self.name))
-        return f"{schema.locationUri}/{self.name.rpartition('.')[2].strip('`').lower()}"
+        return table_folder(self.spark, self.name)
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -37,7 +35,7 @@ class BatchTable:
     def has_rows(self) -> bool:
         if self.exists():
             return not self.read().isEmpty()
-        return self._has_batch_folders()
+        return StoragePath(self.spark, self.location).contains(f"{INGEST_BATCH}=*")
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
@@ -65,18 +63,12 @@ class BatchTable:
         if self.exists():
             self._widen(schema.toNullable())
         else:
-            self._create(schema.toNullable(), self.location)
+            self._create(schema, self.location)
         self._registered = schema
 
-    def _create(self, schema: T.StructType, location: str) -> None:
-        run_ddl(
-            self.spark,
-            f"CREATE TABLE {self.name} ({schema.toDDL()}, {INGEST_BATCH} BIGINT) USING parquet "
-            f"PARTITIONED BY ({INGEST_BATCH}) LOCATION {sql_text(location)}",
-        )
-        StoragePath(self.spark, location).make_folder()
-        if self._has_batch_folders():
-            self.spark.catalog.recoverPartitions(self.name)
+    def _create(self, fields: Iterable[T.StructField], folder: str) -> None:
+        schema = T.StructType([*fields, T.StructField(INGEST_BATCH, T.LongType())])
+        register_partitioned(self.spark, self.name, schema, INGEST_BATCH, folder)
 
     def _widen(self, schema: T.StructType) -> None:
         entry = describe_table(self.spark, self.name)
@@ -101,10 +93,7 @@ class BatchTable:
             # only its catalog entry, so the files are simply registered anew.
             location = self.location
             self.spark.sql(f"DROP TABLE {self.name}")
-            self._create(T.StructType(list(wanted.values())), location)
+            self._create(wanted.values(), location)
         elif added := [field for key, field in wanted.items() if key not in stored]:
             columns = T.StructType(added).toDDL()
             run_ddl(self.spark, f"ALTER TABLE {self.name} ADD COLUMNS ({columns})")
-
-    def _has_batch_folders(self) -> bool:
-        return StoragePath(self.spark, self.location).contains(f"{INGEST_BATCH}=*")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from landfall.errors import RowCountMismatchError, SchemaConflictError
 from landfall.sinks.tables import describe_table, read_table, run_ddl, sql_text
-from landfall.storage import escape_glob
+from landfall.storage import StoragePath, escape_glob
 
 DEFAULT_FILE_BYTES = 256 * 2**20
 # Files may come out this many times smaller than planned before they are worth another pass.
@@ -41,6 +41,8 @@ def compact_table(
     if entry["provider"].lower() != "parquet" or entry.get("partition_columns"):
         raise SchemaConflictError(f"{table} is not an unpartitioned Parquet table.")
     old_folder = entry["location"]
+    if StoragePath(spark, old_folder).contains("_spark_metadata"):
+        raise SchemaConflictError(f"A stream's commit log lists the files of {table}.")
     new_folder = rewrite_by_date(rows, load_date, old_folder, file_bytes)
     run_ddl(spark, f"ALTER TABLE {table} SET LOCATION {sql_text(new_folder)}")
     spark.catalog.refreshTable(table)

@@ -6,16 +6,14 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from landfall.functions.expressions import is_among
 from landfall.session import checkpointed
-from landfall.sinks.tables import create_schema_of, describe_table, partition_values, run_ddl
+from landfall.sinks.tables import partition_values, reattach, register_partitioned, table_folder
 
 LAST_RUN = "last_run"
-BUCKET = "bucket"
 DEFAULT_BUCKETS = 8
-_BUCKETS_PROPERTY = "landfall.buckets"
+_BUCKET_PREFIX = "bucket_of_"
 
 
 class KeyedTable:
@@ -30,7 +28,7 @@ class KeyedTable:
         self.name = name
         self.keys = list(keys)
         self.partition = partition
-        self._properties: dict[str, int] = {}
+        reattach(spark, name)
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -94,19 +92,10 @@ class KeyedTable:
     def _prepare(self, rows: DataFrame) -> tuple[DataFrame, list[object]]:
         rows = checkpointed(self._with_partition(rows))
         if not self.exists():
-            self._create(rows.schema)
+            folder = table_folder(self.spark, self.name)
+            register_partitioned(self.spark, self.name, rows.schema, self.partition, folder)
         return rows, partition_values(rows, self.partition)
 
-    def _create(self, schema: T.StructType) -> None:
-        create_schema_of(self.spark, self.name)
-        properties = ", ".join(f"'{key}' = '{value}'" for key, value in self._properties.items())
-        run_ddl(
-            self.spark,
-            f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.partition}) "
-            + (f"TBLPROPERTIES ({properties})" if properties else ""),
-        )
-
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         arranged = rows.select(*self.read().columns).hint("rebalance", self.partition)
@@ -119,7 +108,7 @@ class KeyedTable:
 
 
 class BucketedTable(KeyedTable):
-    """A keyed table for keys without a date, partitioned by a hash ``bucket``.
+    """A keyed table for keys without a date, partitioned by a hash such as ``bucket_of_8``.
 
     Choose ``buckets`` so that one holds a few gigabytes. The number is fixed when the table is
     created. Keys that agree in the SQL expressions ``neighbourhood`` share a bucket; if a merge
@@ -134,12 +123,12 @@ class BucketedTable(KeyedTable):
         buckets: int = DEFAULT_BUCKETS,
         neighbourhood: Sequence[str] = (),
     ):
-        super().__init__(spark, name, keys, BUCKET)
+        super().__init__(spark, name, keys, f"{_BUCKET_PREFIX}{buckets}")
         if self.exists():
-            buckets = int(describe_table(spark, name)["table_properties"][_BUCKETS_PROPERTY])
-        self._properties = {_BUCKETS_PROPERTY: buckets}
+            self.partition = self.read().columns[-1]
+            buckets = int(self.partition.removeprefix(_BUCKET_PREFIX))
         hashed = F.xxhash64(*map(F.expr, neighbourhood or keys))
         self._bucket = F.pmod(hashed, F.lit(buckets)).cast("int")
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BUCKET, self._bucket)
+        return rows.withColumn(self.partition, self._bucket)

@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from landfall.errors import MissingTableError, RowCountMismatchError
 from landfall.functions.expressions import column, is_among
 from landfall.session import checkpointed, materialized, temporary_setting
+from landfall.storage import StoragePath, escape_glob
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -59,6 +61,48 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
+def table_folder(spark: SparkSession, table: str) -> str:
+    """Where a table's files are or, if the catalog has no such table, where they belong."""
+    if spark.catalog.tableExists(table):
+        return describe_table(spark, table)["location"]
+    schema = spark.catalog.getDatabase(create_schema_of(spark, table))
+    return f"{schema.locationUri}/{table.rpartition('.')[2].strip('`').lower()}"
+
+
+def register_partitioned(
+    spark: SparkSession, table: str, schema: T.StructType, partition: str, folder: str
+) -> None:
+    """Create an external Parquet table over ``folder``, with the partitions already there.
+
+    Overwriting such a table replaces only the partitions that the new rows fall into.
+    """
+    run_ddl(
+        spark,
+        f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
+        f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition}) "
+        f"LOCATION {sql_text(folder)}",
+    )
+    files = StoragePath(spark, folder)
+    files.make_folder()
+    if files.contains(f"{partition}=*"):
+        spark.catalog.recoverPartitions(table)
+
+
+def reattach(spark: SparkSession, table: str) -> bool:
+    """Whether a table exists, after registering it again if only its partition folders are left.
+
+    Spark's default catalog lives in memory, so without this a job could not resume in a new process.
+    """
+    if spark.catalog.tableExists(table):
+        return True
+    folder = table_folder(spark, table)
+    for partition in StoragePath(spark, folder).glob("[^_.]*=*"):
+        schema = spark.read.parquet(escape_glob(folder), mergeSchema=True).schema
+        register_partitioned(spark, table, schema, partition.partition("=")[0], folder)
+        return True
+    return False
+
+
 def overwrite_table(df: DataFrame, table: str, table_format: str = "parquet") -> DataFrame:
     """Replace a table's rows and columns by those of ``df``, and return the table read by name.
 

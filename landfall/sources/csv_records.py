@@ -1,13 +1,14 @@
 """The records of headed CSV files, each bound to the header of its own file."""
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions import csv_text
-from landfall.functions.expressions import without_carriage_return
+from landfall.functions.expressions import let, without_carriage_return
+from landfall.functions.json_text import json_source
 from landfall.operators.joins import broadcast_if_small
 from landfall.operators.sequences import in_sequence
 from landfall.session import checkpointed
@@ -35,32 +36,37 @@ class CsvRecords:
         A row with null ``fields`` is no record; it keeps a header-only file in sight. ``bind`` may
         add columns that follow from ``names``; they are computed once per file, not per record.
         """
-        rows = F.col("rows")
-        records = (
-            bind(self._with_names())
-            .withColumn("rows", csv_text.split_records(F.col("text")))
-            .withColumn("record", F.explode_outer(F.slice(rows, 2, F.size(rows))))
-            .drop("text", "rows")
-        )
+        records = bind(self._with_names()).withColumn("record", _each_record()).drop("text")
         if self._large:
             records = records.unionByName(self._large.records(bind))
-        return records.withColumns(
-            {
-                "fields": csv_text.split_fields(F.col("record")),
-                "broken_line": F.lit(None).cast("string"),
-            }
-        ).drop("record")
+        return records.withColumns(_columns_of_record())
 
     def text(self, field: Column) -> Column:
         return csv_text.field_text(field, self._keep_empty_text)
 
     def json(self, field: Column) -> Column:
-        return self.text(field)
+        return json_source(self.text(field))
 
     def _with_names(self) -> DataFrame:
-        header = csv_text.first_record(F.col("text"))
-        has_header = F.col("text").rlike(r"(?!\A\uFEFF)[^\r\n]")
-        return self._texts.where(has_header).withColumn("names", csv_text.header_names(header))
+        with_header = self._texts.where(csv_text.has_header(F.col("text")))
+        return with_header.withColumn("names", _names_in_text())
+
+
+# Every batch of an ingest needs the same expressions, and building them takes many calls to the JVM.
+@cache
+def _names_in_text() -> Column:
+    return let(csv_text.first_record(F.col("text")), csv_text.header_names)
+
+
+@cache
+def _each_record() -> Column:
+    return F.explode_outer(csv_text.records_below_header(F.col("text")))
+
+
+@cache
+def _columns_of_record() -> dict[str, Column]:
+    fields = csv_text.split_fields(F.col("record"))
+    return {"fields": fields, "broken_line": F.lit(None).cast("string")}
 
 
 class _LargeFiles:

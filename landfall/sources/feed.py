@@ -4,14 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.functions.json_text import (
-    is_json_object,
-    json_elements,
-    json_members,
-    json_string,
-    json_text,
-    member,
-)
+from landfall.functions.json_text import elements_of, is_json_object, json_source, member, members_of, string_of, text_of
 from landfall.functions.values import as_integer, as_type
 from landfall.operators.ranking import top_per_group
 from landfall.operators.sequences import missing_ranges
@@ -43,14 +36,14 @@ def decode_events(lines: DataFrame, line: str = "line") -> DataFrame:
 
 
 def parse_events(events: DataFrame, schema: str, payload: str = "payload") -> DataFrame:
-    """Add one typed column per field of the DDL ``schema``. Absent members and misfits are null."""
+    """Add to decoded events a column per field of the DDL ``schema``; misfits become null."""
     fields = T.StructType.fromDDL(schema)
     sources = {f"_source_{i}": member(F.col("_members"), f.name) for i, f in enumerate(fields)}
     typed = {f.name: as_type(F.col(source), f.dataType) for f, source in zip(fields, sources)}
     return (
-        events.withColumn("_members", json_members(F.col(payload)))
+        events.withColumn("_members", members_of(F.col(payload)))
         .withColumns(sources)
-        .withColumns({source: json_text(F.col(source)) for source in sources})
+        .withColumns({source: text_of(F.col(source)) for source in sources})
         .withColumns(typed)
         .drop("_members", *sources)
     )
@@ -89,12 +82,10 @@ def seen_offsets(lines: DataFrame) -> DataFrame:
     entry = F.col("entry")
     return (
         lines.where(F.col("line").startswith(_ID_PREFIX))
-        .select(F.substr("line", F.lit(len(_ID_PREFIX) + 1)).alias("entries"))
-        .select(
-            F.explode(F.transform(json_elements(F.col("entries")), json_members)).alias("entry")
-        )
+        .select(json_source(F.substr("line", F.lit(len(_ID_PREFIX) + 1))).alias("entries"))
+        .select(F.explode(F.transform(elements_of(F.col("entries")), members_of)).alias("entry"))
         .select(
-            json_string(member(entry, "topic")).alias("topic"),
+            string_of(member(entry, "topic")).alias("topic"),
             as_integer(member(entry, "partition")).alias("feed_partition"),
             as_integer(member(entry, "offset")).alias("offset"),
         )

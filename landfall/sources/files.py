@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.errors import EmptyFolderError
 from landfall.functions.paths import is_data_file, relative_path, scanned_path
 from landfall.session import temporary_setting
 from landfall.storage import StoragePath, escape_glob
@@ -26,9 +27,9 @@ class FileEntry(NamedTuple):
 class FileContents:
     """Small files as one row each, and large files as lines that many tasks share.
 
-    ``texts`` has ``source_file`` and ``text``. ``lines`` has ``source_file``, ``block``,
-    ``position`` and ``line``, where ``block`` and then ``position`` give the order within the file
-    and positions are consecutive within a block. It is None if no file is large.
+    ``texts`` has ``source_file`` and ``text``. ``lines`` has ``source_file``, ``file_size``,
+    ``block``, ``position`` and ``line``, where ``block`` and then ``position`` give the order in
+    the file and positions are consecutive within a block. It is None if no file is large.
     """
 
     texts: DataFrame
@@ -63,8 +64,10 @@ class FileContents:
         large = [entry.path for entry in entries if entry.size > limit]
         # A handful of tiny files should not turn into one even tinier table file per core.
         tasks = max(1, math.ceil(sum(small.values()) / _LEAST_TASK_BYTES))
-        texts = _texts(_scan(spark, _whole_reader(spark), list(small))).coalesce(tasks)
-        return cls(texts, _lines(_scan(spark, _line_reader(spark), large)) if large else None)
+        # Spark would check a lone file for a stream's commit log, and warn about escaped names.
+        with temporary_setting(spark, "spark.sql.streaming.fileStreamSink.ignoreMetadata", "true"):
+            texts = _texts(_scan(spark, _whole_reader(spark), list(small))).coalesce(tasks)
+            return cls(texts, _lines(_scan(spark, _line_reader(spark), large)) if large else None)
 
 
 def data_files(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
@@ -98,7 +101,10 @@ def _line_reader(spark: SparkSession) -> DataFrameReader:
 def _scan_folder(
     spark: SparkSession, reader: DataFrameReader, folder: str, file_format: str
 ) -> DataFrame:
-    root = str(StoragePath(spark, folder))
+    location = StoragePath(spark, folder)
+    if not location.exists():
+        raise EmptyFolderError(f"There is no folder {folder}.")
+    root = str(location)
     reader = reader.options(recursiveFileLookup="true", pathGlobFilter=f"*.{file_format}")
     relative = relative_path(scanned_path(), root)
     return _scan(spark, reader, [root]).where(is_data_file(relative, file_format))
@@ -122,4 +128,5 @@ def _lines(scan: DataFrame) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.make_valid_utf8("value").alias("line"),
+        F.col("_metadata.file_size").alias("file_size"),
     )

@@ -1,12 +1,13 @@
 """The records of JSON-lines files."""
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.expressions import without_carriage_return
-from landfall.functions.json_text import json_members, json_text, member_names
+from landfall.functions.json_text import is_json_object, parse_object, text_of
 from landfall.sources.files import FileContents
 
 
@@ -28,8 +29,9 @@ class JsonRecords:
         )
 
     def names(self) -> DataFrame:
-        """``source_file`` and the array ``names`` for each line, null for a broken one."""
-        return self.lines().select("source_file", member_names(F.col("line")).alias("names"))
+        """``source_file`` and each different array of member ``names`` in it."""
+        objects = self.lines().where(is_json_object(F.col("line")))
+        return objects.select("source_file", F.json_object_keys("line").alias("names")).distinct()
 
     def records(self, bind: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
         """One row per line: ``source_file``, ``names``, ``fields`` and ``broken_line``.
@@ -37,7 +39,7 @@ class JsonRecords:
         A line that is not exactly one JSON object has only ``broken_line``. ``bind`` may add
         columns that follow from ``names``.
         """
-        parsed = self.lines().withColumn("members", json_members(F.col("line")))
+        parsed = self.lines().withColumn("members", _members_of_line())
         return bind(
             parsed.select(
                 "source_file",
@@ -48,7 +50,12 @@ class JsonRecords:
         )
 
     def text(self, field: Column) -> Column:
-        return json_text(field)
+        return text_of(field)
 
     def json(self, field: Column) -> Column:
         return field
+
+
+@cache
+def _members_of_line() -> Column:
+    return parse_object(F.col("line"))

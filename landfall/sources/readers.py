@@ -31,14 +31,18 @@ def read_hinted(files: FileContents, options: ReadOptions) -> DataFrame:
 
 
 def read_export(
-    spark: SparkSession, folder: str, schema: T.StructType, path_column: str | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: T.StructType,
+    path_column: str | None = None,
+    keep_empty_text: bool = True,
 ) -> DataFrame:
     """The rows that ``landfall.sinks.files`` wrote as CSV from a table with this schema.
 
-    Empty text stays distinct from null, and NaN and infinity survive. ``path_column`` names a
-    further column for the full path of each row's file.
+    NaN and infinity survive, and with ``keep_empty_text`` empty text stays distinct from null.
+    ``path_column`` names a further column for the full path of each row's file.
     """
-    records = CsvRecords(FileContents.of_folder(spark, folder, "csv"), keep_empty_text=True)
+    records = CsvRecords(FileContents.of_folder(spark, folder, "csv"), keep_empty_text)
     slots = F.array(*(F.array_position("names", name) - 1 for name in schema.names))
 
     def restored(index: int, field: T.StructField) -> Column:

@@ -21,9 +21,10 @@ _BATCHES_PER_QUEUEING_TASK = 1_000
 
 @dataclass(frozen=True)
 class FileBatch:
-    """Some files, and the extent of the backlog that they were found in."""
+    """Some files, the extent of the backlog they were found in, and the stream's own session."""
 
     id: int
+    spark: SparkSession
     entries: Sequence[FileEntry]
     backlog_files: int
     backlog_from_millis: int
@@ -64,8 +65,8 @@ class FolderWatch:
         def handle_manifest(manifest: DataFrame, batch_id: int) -> None:
             if rows := manifest.collect():
                 entries = [FileEntry(row.path, row.size) for row in rows]
-                _, _, backlog_files, backlog_from_millis = rows[0]
-                handle(FileBatch(batch_id, entries, backlog_files, backlog_from_millis))
+                backlog = rows[0].backlog_files, rows[0].backlog_from_millis
+                handle(FileBatch(batch_id, manifest.sparkSession, entries, *backlog))
 
         self._queue_new_files()
         manifests = (
@@ -88,14 +89,14 @@ class FolderWatch:
         return batches_started(self._spark, self._checkpoint)
 
     def contents(self, batch: FileBatch) -> FileContents:
-        return FileContents.of_entries(self._spark, batch.entries)
+        return FileContents.of_entries(batch.spark, batch.entries)
 
     def backlog(self, batch: FileBatch) -> FileContents:
         """At least all the files that were found together with those of ``batch``."""
         if batch.backlog_files == len(batch.entries):
             return self.contents(batch)
         return FileContents.of_folder(
-            self._spark, self.root, self.file_format, batch.backlog_from_millis
+            batch.spark, self.root, self.file_format, batch.backlog_from_millis
         )
 
     def _queue_new_files(self) -> None:
@@ -110,7 +111,7 @@ class FolderWatch:
             return
         tasks = math.ceil(n_files / (self._max_files_per_batch * _BATCHES_PER_QUEUEING_TASK))
         (
-            new.repartitionByRange(tasks, "modified_millis", "path")
+            new.coalesce(tasks)
             .sortWithinPartitions("modified_millis", "path")
             .select("path", "size")
             .withColumns({"backlog_files": F.lit(n_files), "backlog_from_millis": F.lit(oldest)})

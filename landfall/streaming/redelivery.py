@@ -102,10 +102,10 @@ def _line_fingerprints(lines: DataFrame) -> DataFrame:
     )
     number = (F.col("position") + F.col("shift")).cast("string")
     words = (F.conv(F.substring("digest", start, 15), 16, 10) for start in (1, 16, 31, 46))
+    combined = (F.hex(F.bit_xor(word.cast("bigint"))) for word in words)
     return (
         lines.join(broadcast_if_small(shifts), block)
         .withColumn("digest", F.sha2(F.concat_ws(":", number, "line"), 256))
         .groupBy("source_file")
-        .agg(F.concat_ws("-", *(F.hex(F.bit_xor(word.cast("bigint"))) for word in words)))
-        .toDF("source_file", "fingerprint")
+        .agg(F.concat_ws("-", F.max("file_size").cast("string"), *combined).alias("fingerprint"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.errors import MissingProgressError
-from landfall.sinks.tables import create_schema_of
+from landfall.sinks.tables import create_schema_of, reattach
 from landfall.storage import StoragePath
 
 DEFAULT_WAIT_SECONDS = 30.0
@@ -77,7 +77,7 @@ def batches_started(spark: SparkSession, checkpoint: str) -> int:
 
 def require_progress(spark: SparkSession, table: str, batches: int) -> None:
     """Refuse to start at the first batch on a table that already has rows."""
-    if batches == 0 and spark.catalog.tableExists(table) and not spark.table(table).isEmpty():
+    if reattach(spark, table) and batches == 0 and not spark.table(table).isEmpty():
         raise MissingProgressError(table)
 
 
