@@ -12,10 +12,10 @@ _HASHED_FEATURES = 2**16
 
 
 def score_bots(labelled: DataFrame, unscored: DataFrame) -> DataFrame:
-    """Learn from the ``bot`` flags of ``labelled``, and add a probability ``score`` to ``unscored``.
+    """Learn from the ``bot`` flags of ``labelled``, and add a ``score`` to ``unscored``.
 
-    The model is a logistic regression on traits of the account, the summary and the change. Events
-    with the same traits are merged into one weighted example before training.
+    The score is the probability of a bot, by logistic regression on traits of the account, the
+    summary and the change. Events with the same traits are merged into one weighted example.
     """
     traits = _traits()
     examples = checkpointed(
@@ -38,7 +38,9 @@ def score_bots(labelled: DataFrame, unscored: DataFrame) -> DataFrame:
     model = regression.fit(hasher.transform(examples))
 
     # Only the coefficients go to the tasks. The model would drag its training session along.
-    weigh = ElementwiseProduct(scalingVec=model.coefficients, inputCol="features", outputCol="terms")
+    weigh = ElementwiseProduct(
+        scalingVec=model.coefficients, inputCol="features", outputCol="terms"
+    )
     logit = F.aggregate(F.unwrap_udt("terms")["values"], F.lit(model.intercept), lambda a, b: a + b)
     weighed = weigh.transform(hasher.transform(unscored.withColumns(traits)))
     return weighed.select(*unscored.columns, (1 / (1 + F.exp(-logit))).alias("score"))

@@ -19,7 +19,7 @@ _SITE_DAY = ["server_name", "event_date"]
 
 
 class SilverChanges:
-    """One row per change, identified by site and id. Rows without identity or time are set aside."""
+    """One row per change, known by site and id. Rows without identity or time are set aside."""
 
     def __init__(
         self, spark: SparkSession, table: str, quarantine: str, buckets: int = DEFAULT_BUCKETS

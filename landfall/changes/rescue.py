@@ -52,7 +52,7 @@ def repair_events(events: DataFrame) -> DataFrame:
     """Fill null fields from rescued text that is unambiguous, such as ``Yes`` or ``14.0``.
 
     Used members leave ``_rescued_data``. Adds ``n_repaired``, and ``n_left`` for the members that
-    stay. Rows without rescued data are not parsed.
+    stay.
     """
     readers = {
         "id": _whole_number,
@@ -78,7 +78,7 @@ def repair_events(events: DataFrame) -> DataFrame:
         .otherwise(F.concat(F.lit("{"), F.array_join(left, ","), F.lit("}")))
     )
     return (
-        events.withColumn("_members", F.when(rescued.isNotNull(), parse_object(rescued)))
+        events.withColumn("_members", parse_object(rescued))
         .withColumns(texts)
         .withColumns({f"_{name}": read(F.col(f"_{name}")) for name, read in readers.items()})
         .withColumn(
@@ -93,16 +93,20 @@ def repair_events(events: DataFrame) -> DataFrame:
                 "n_left": F.coalesce(F.array_size(left), rescued.isNotNull().cast("int")),
             }
         )
-        .select(*events.columns, "n_repaired", "n_left")
+        .drop("_members", "_used", "_left", *texts)
     )
 
 
 def repair_table(spark: SparkSession, table: str) -> DataFrame:
     """Apply ``repair_events`` to a stored table. Returns its rows that had rescued data."""
-    with_rescued_data = read_table(spark, table).where(F.isnotnull(RESCUED_DATA))
-    examined = checkpointed(repair_events(with_rescued_data))
-    changed = examined.where((F.col("n_repaired") > 0) | F.isnull(RESCUED_DATA))
-    update_rows(table, changed, repair_events)
+    is_clean = F.isnull(RESCUED_DATA)
+
+    def repair(rows: DataFrame) -> DataFrame:
+        repaired = repair_events(rows.where(~is_clean)).drop("n_repaired", "n_left")
+        return rows.where(is_clean).union(repaired)
+
+    examined = checkpointed(repair_events(read_table(spark, table).where(~is_clean)))
+    update_rows(table, examined.where((F.col("n_repaired") > 0) | is_clean), repair)
     return examined
 
 

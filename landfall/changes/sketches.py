@@ -25,7 +25,7 @@ def daily_editor_sketches(events: DataFrame) -> DataFrame:
 
 
 def distinct_editors(sketches: DataFrame) -> DataFrame:
-    """Estimated editors of each site and day, and of the week that ends on it, from the sketches."""
+    """Estimated editors of each site and day, and of the week that ends on it."""
 
     def on_the_day(value: Column) -> Column:
         return F.max(F.when(F.col("days_later") == 0, value))

@@ -73,7 +73,7 @@ def follow_distinct_events(events: DataFrame, table: str, checkpoint: str) -> Da
     target = KeyedTable(events.sparkSession, table, ["digest"], _DAY)
 
     def append_unseen(batch: DataFrame, _: int) -> None:
-        target.insert_missing(batch.distinct().withColumns({"digest": digest, _DAY: day}))
+        target.insert_missing(batch.withColumns({"digest": digest, _DAY: day}))
 
     stored = drain_into(table, events.select(*EVENT_FIELDS), checkpoint, append_unseen)
     return stored.select(*EVENT_FIELDS)
@@ -167,7 +167,7 @@ def follow_new_page_edits(
             "first_batch": F.lit(batch_id).cast("bigint"),
             _DAY: partition_date(F.col("timestamp")),
         }
-        days = seen.insert_missing(batch.distinct().withColumns(stamps))
+        days = seen.insert_missing(batch.withColumns(stamps))
         nearby = {day + timedelta(shift) for day in days for shift in range(-reach, reach + 1)}
         is_new = F.col("first_batch") == batch_id
         matches.append(

@@ -24,7 +24,8 @@ Plan = Callable[[SparkSession, str], DataFrame]
 
 def named_plans() -> dict[str, Plan]:
     """The functions of ``(spark, data_dir)`` in ``landfall.plans``."""
-    modules = (import_module(f"{plans.__name__}.{m.name}") for m in pkgutil.iter_modules(plans.__path__))
+    found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = (import_module(module.name) for module in found)
     return {
         name: function
         for module in modules
@@ -45,7 +46,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _ingest(args: argparse.Namespace) -> None:
-    options = replace(BRONZE, file_format=args.format, hints=args.hints, infer_types=not args.as_text)
+    options = replace(
+        BRONZE, file_format=args.format, hints=args.hints, infer_types=not args.as_text
+    )
     ingest = FolderIngest(
         _session(args), args.folder, args.table, args.state, options, args.files_per_batch
     )
@@ -84,7 +87,7 @@ def _session(args: argparse.Namespace) -> SparkSession:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="landfall")
-    parser.add_argument("--master", help="Spark master; by default the one Spark is configured with")
+    parser.add_argument("--master", help="Spark master; by default the configured one")
     commands = parser.add_subparsers(required=True)
 
     ingest = commands.add_parser("ingest", help="load a folder's new files into a bronze table")

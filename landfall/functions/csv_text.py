@@ -42,10 +42,11 @@ def split_fields(record: Column) -> Column:
 
 def field_text(field: Column, keep_empty_text: bool = False) -> Column:
     """The value of a field. Empty is null, but with ``keep_empty_text`` only when not quoted."""
-    is_null = field == "" if keep_empty_text else field.isin("", '""')
-    is_quoted = field.like('"%"')
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     unquoted = F.replace(without_ends(field), F.lit('""'), F.lit('"'))
-    return F.when(is_null, None).when(is_quoted, unquoted).otherwise(field)
+    if not keep_empty_text:
+        unquoted = F.when(field != '""', unquoted)
+    return F.when(is_quoted, unquoted).when(field != "", field)
 
 
 def header_names(header: Column) -> Column:
@@ -53,12 +54,13 @@ def header_names(header: Column) -> Column:
     return F.transform(split_fields(header), lambda name: F.coalesce(field_text(name), F.lit("")))
 
 
-def leaves_quote_open(line: Column) -> Column:
-    """Whether a record that starts with this line goes on in the next one."""
-    return line.contains('"') & line.rlike(_OPEN_FIELD_AT_END)
+def toggles_quoting(line: Column) -> Column:
+    """Whether a line enters or leaves a quoted field. A stray quote (5" disk) does neither."""
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    at_field_edges = F.regexp_count(line, F.lit(_QUOTE_AT_FIELD_EDGE))
+    return F.when(quotes % 2 == 1, at_field_edges % 2 == 1).otherwise(False)
 
 
-def quote_parity(line: Column) -> Column:
-    """1 if the line enters or leaves a quoted field, else 0. Stray quotes (5" disk) don't count."""
-    quotes = F.regexp_count(line, F.lit(_QUOTE_AT_FIELD_EDGE))
-    return F.when(line.contains('"'), quotes % 2).otherwise(0)
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a record that starts with this line goes on in the next one."""
+    return line.rlike(_OPEN_FIELD_AT_END)

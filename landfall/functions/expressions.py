@@ -46,8 +46,8 @@ def joined_or_null(texts: Column, separator: str) -> Column:
 
 
 def without_ends(text: Column) -> Column:
-    """``text`` without its first and last character."""
-    return F.substring(text, F.lit(2), F.length(text) - 2)
+    """``text`` without the quotes or brackets around it. Cutting bytes spares decoding it."""
+    return F.substring(text.cast("binary"), F.lit(2), F.octet_length(text) - 2).cast("string")
 
 
 def without_carriage_return(line: Column) -> Column:

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 def scanned_path() -> Column:
     """The full path of the file that a row was read from, without URL escapes."""
+    path = F.col("_metadata.file_path")
     # url_decode would take a plus for a space, which in a path it is not.
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.when(path.contains("%"), decoded).otherwise(path)
 
 
 def relative_path(path: Column, root: str) -> Column:
@@ -21,4 +23,5 @@ def file_name(path: Column) -> Column:
 
 def is_data_file(relative: Column, file_format: str) -> Column:
     """Whether a path has the format's suffix and no segment that starts with ``_`` or ``.``."""
-    return relative.endswith(f".{file_format}") & ~relative.rlike(r"(?:\A|/)[_.]")
+    rooted = F.concat(F.lit("/"), relative)
+    return relative.endswith(f".{file_format}") & ~rooted.contains("/_") & ~rooted.contains("/.")

@@ -64,7 +64,8 @@ def _normal_matrix(cells: DataFrame, unit: str, n_periods: int) -> np.ndarray:
         .groupBy("periods")
         .count()
     )
-    summed = patterns.mapInPandas(sum_ties, "cell bigint, weight double").groupBy("cell").sum("weight")
+    per_task = patterns.mapInPandas(sum_ties, "cell bigint, weight double")
+    summed = per_task.groupBy("cell").sum("weight")
     cell, weight = (values.to_numpy() for values in summed.toArrow().columns)
     ties = np.zeros((n_periods, n_periods))
     ties.flat[cell] = weight

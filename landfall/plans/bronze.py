@@ -82,16 +82,23 @@ def bronze_open_schema_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_bronze_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the CSV ingest four times as files arrive, and report what each run added."""
     work = Workspace(spark, data_dir)
+    options = replace(BRONZE, file_format="csv")
+    runs = [work.ingest(options).run() for _ in work.land_over_time("csv_files")]
+    runs.append(work.ingest(options).run())
+
+    def summary(run: int) -> Column:
+        is_new = F.col("run") == run
+        return F.struct(
+            F.lit(run).alias("run"),
+            F.count_if(is_new).alias("new_files"),
+            F.sum(F.when(is_new, F.col("count"))).alias("new_rows"),
+            F.sum(F.when(F.col("run") <= run, F.col("count"))).alias("total_rows"),
+        )
 
-    def run_job(run: int) -> tuple[int, int, int, int]:
-        ingest = work.ingest(replace(BRONZE, file_format="csv"))
-        is_new = F.col(INGEST_BATCH).isin([batch.id for batch in ingest.run()])
-        new_files = F.count_distinct(F.when(is_new, F.col(SOURCE_FILENAME)))
-        return run, *ingest.read().agg(new_files, F.count_if(is_new), F.count("*")).first()
-
-    runs = [run_job(run) for run in work.land_over_time("csv_files")]
-    runs.append(run_job(len(runs) + 1))
-    return spark.createDataFrame(runs, "run int, new_files long, new_rows long, total_rows long")
+    table = work.ingest(options).read()
+    files = table.groupBy(SOURCE_FILENAME, _run_of(INGEST_BATCH, runs)).count()
+    summaries = F.array(*map(summary, range(1, len(runs) + 1))).alias("summaries")
+    return files.agg(summaries).select(F.inline("summaries")).fillna(0)
 
 
 def evolving_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,16 +135,14 @@ def rate_limited_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Over three runs: when each CSV column appeared, its type, and how many values were rescued."""
+    """Over three runs: when each CSV column appeared, its type, and its rescued values."""
     work = Workspace(spark, data_dir)
-    first_run = F.lit(None).cast("int")
-    for run in work.land_over_time("csv_files"):
-        ingest = work.ingest(ReadOptions("csv", infer_types=True))
-        in_run = F.col("since_batch").isin([batch.id for batch in ingest.run()])
-        first_run = F.when(in_run, run).otherwise(first_run)
+    options = ReadOptions("csv", infer_types=True)
+    runs = [work.ingest(options).run() for _ in work.land_over_time("csv_files")]
+    ingest = work.ingest(options)
     return column_usage(ingest.read(), ingest.schema()).select(
         F.col("key").alias("column_name"),
-        first_run.alias("first_run"),
+        _run_of("since_batch", runs).alias("first_run"),
         F.col("type").alias("stored_type"),
         "n_values",
         "n_rescued",
@@ -207,6 +212,12 @@ def skip_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.join(loaded, "file_path", "left").fillna(0)
 
 
+def _run_of(batch_id: str, runs: list[list[LoadedBatch]]) -> Column:
+    """The number, from 1, of the run that loaded a batch."""
+    in_run = (F.col(batch_id).isin([batch.id for batch in batches]) for batches in runs)
+    return F.array_position(F.array(*in_run), True).cast("int").alias("run")
+
+
 def _text(schema: FileSchema, source_name: str) -> Column:
     """A source column as text, or null if no file had it."""
     found = schema.find(schema.match.key(source_name))

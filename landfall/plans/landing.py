@@ -69,9 +69,8 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each path, at any depth, over all JSON files."""
     records = JsonRecords(archived_contents(load(spark, data_dir, "json_files"), "json"))
-    paths = inference.infer_json_types(inference.cells(records, NameMatch.EXACT))
     path = F.substr(F.array_join("steps", ""), F.lit(len(inference.MEMBER_STEP) + 1))
-    return paths.select(path.alias("path"), "n_values", "n_files", "inferred_type")
+    return inference.infer_json_types(inference.cells(records, NameMatch.EXACT), path)
 
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def events_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_daily_activity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily activity per site current over three loads, correcting days as late events come."""
+    """Keep daily activity per site current over three loads, correcting days for late events."""
     work = Workspace(spark, data_dir)
     gold = DailyActivity(spark, work.lake.gold("daily_activity"))
     loads = split_by_time(work.load("wiki_changes"), "ingested_at", RUN_TIMES)

@@ -62,8 +62,8 @@ def _infer(schema: FileSchema, records: Records) -> dict[str, T.DataType]:
     settled = [c.key for c in schema.columns if not (is_json and _can_widen(c.data_type))]
     open_cells = cells(records, schema.match).where(~F.col("key").isin(settled))
     if is_json:
-        paths = infer_json_types(open_cells).where(F.size("steps") <= MAX_TYPED_DEPTH)
-        return _member_types(_collect_names(paths.select("steps", "inferred_type")), schema)
+        paths = infer_json_types(open_cells, F.col("steps")).select("path", "inferred_type")
+        return _member_types(_collect_names(paths.where(F.size("path") <= MAX_TYPED_DEPTH)), schema)
     found = infer_text_types(open_cells)
     return {
         key: _SCALAR_TYPES.get(name, T.StringType())

@@ -50,10 +50,11 @@ def infer_text_types(values: DataFrame) -> DataFrame:
     )
 
 
-def infer_json_types(members: DataFrame) -> DataFrame:
-    """The type of each path, at any depth, below top-level members given as ``key`` and ``field``.
+def infer_json_types(members: DataFrame, path: Column) -> DataFrame:
+    """The type of each ``path``, at any depth, in the ``cells`` of JSON records.
 
-    ``steps`` spells the path: ``>name`` for a member and ``[]`` for the elements of an array.
+    ``path`` is made from the array ``steps``, which has ``>name`` for a member and ``[]`` for the
+    elements of an array.
     """
 
     def count_of(*kinds: str) -> Column:
@@ -68,7 +69,7 @@ def infer_json_types(members: DataFrame) -> DataFrame:
     }
     counted = (
         _count_nodes(members)
-        .groupBy("steps")
+        .groupBy(path.alias("path"))
         .agg(
             (F.sum("n") - count_of("null")).alias("n_values"),
             F.count_distinct("source_file").alias("n_files"),
@@ -76,7 +77,7 @@ def infer_json_types(members: DataFrame) -> DataFrame:
         )
     )
     inferred_type = _first_type_holding_all({name: F.col(name) for name in fitting})
-    return counted.select("steps", "n_values", "n_files", inferred_type)
+    return counted.select("path", "n_values", "n_files", inferred_type)
 
 
 def _first_type_holding_all(counts: dict[str, Column]) -> Column:

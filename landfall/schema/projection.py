@@ -27,12 +27,13 @@ class Projection:
 
     def __init__(self, schema: FileSchema, reader: Records):
         self.schema = schema
-        known = text_array(schema.keys)
+        slots = F.array(*(F.array_position("keys", key).cast("int") - 1 for key in schema.keys))
         self._per_header = {
-            "slots": F.transform(known, lambda key: (F.array_position("keys", key) - 1).cast("int")),
-            "has_new_name": F.exists(F.array_except("keys", known), F.isnotnull),
+            "slots": slots.cast("array<int>"),
+            "has_new_name": F.exists(F.array_except("keys", text_array(schema.keys)), F.isnotnull),
         }
-        self._texts = F.transform("slots", lambda slot: reader.text(F.get("fields", slot)))
+        fields = F.transform("slots", lambda slot: F.get("fields", slot))
+        self._texts = F.transform(fields, lambda field: reader.text(field))
         values, outputs, new_field_flags = [], [], []
         misfits = {RESCUED_LINE: F.col("broken_line")}
 
@@ -55,9 +56,8 @@ class Projection:
 
         outputs += [lineage_column(name, F.col("source_file")) for name in schema.lineage]
         self._outputs = [*outputs, _rescued_data(misfits)]
-        is_record = (F.isnotnull("fields") | F.isnotnull("broken_line")).alias("is_record")
-        kept = ["source_file", "broken_line", "has_new_name", "texts"]
-        self._working_columns = [*kept, is_record, *values]
+        kept = ["source_file", "is_record", "broken_line", "has_new_name", "texts"]
+        self._working_columns = [*kept, *values]
         self._metrics = [
             F.count_if("is_record").alias("rows"),
             F.count_if("has_new_name").alias("with_new_name"),

@@ -66,6 +66,7 @@ class SchemaStore:
 
     def versions(self) -> DataFrame:
         """One row per version and column: ``version, key, name, type, since_batch``."""
+        StoragePath(self._spark, self._folder).make_folder()
         stored = self._spark.read.json(escape_glob(self._folder), schema=_VERSION_SCHEMA)
         return stored.select("version", F.inline("columns"))
 

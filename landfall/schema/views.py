@@ -41,7 +41,8 @@ def column_usage(table: DataFrame, schema: FileSchema) -> DataFrame:
 def as_text(field: T.StructField) -> Column:
     """A column's values as text, with nested ones as JSON."""
     value = column(field.name)
-    return (F.to_json(value) if is_nested(field.dataType) else value.cast("string")).alias(field.name)
+    text = F.to_json(value) if is_nested(field.dataType) else value.cast("string")
+    return text.alias(field.name)
 
 
 def union_tables(*tables: DataFrame) -> DataFrame:

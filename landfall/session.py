@@ -68,7 +68,11 @@ def materialized(df: DataFrame) -> DataFrame:
 
     A checkpoint keeps the size *estimate* of its plan, which runs wild over many iterations.
     """
-    folder = fresh_folder(df.sparkSession, "step")
+    return written_to(df, fresh_folder(df.sparkSession, "step"))
+
+
+def written_to(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to a new folder as Parquet, and read it from there."""
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(escape_glob(folder))
 

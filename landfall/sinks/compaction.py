@@ -1,7 +1,6 @@
 """Rewriting a table of many small files into few large ones."""
 
 import math
-import uuid
 from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate, chain
@@ -9,14 +8,14 @@ from itertools import accumulate, chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.errors import RowCountMismatchError, SchemaConflictError
-from landfall.sinks.tables import describe_table, read_table, run_ddl, sql_text
-from landfall.storage import StoragePath, escape_glob
+from landfall.errors import RowCountMismatchError
+from landfall.session import written_to
+from landfall.sinks.tables import read_table, relocate, successor_folder, table_folder
 
 DEFAULT_FILE_BYTES = 256 * 2**20
-# Files may come out this many times smaller than planned before they are worth another pass.
+# Tiny files overstate their data. If the new ones come out over this many times smaller than
+# planned, they are rewritten once more, now from true sizes.
 _TOLERATED_SHRINKAGE = 4
-_FOLDER_SUFFIX = "-compacted-"
 
 
 @dataclass(frozen=True)
@@ -37,35 +36,18 @@ def compact_table(
     when no reader uses it any more.
     """
     rows = read_table(spark, table)
-    entry = describe_table(spark, table)
-    if entry["provider"].lower() != "parquet" or entry.get("partition_columns"):
-        raise SchemaConflictError(f"{table} is not an unpartitioned Parquet table.")
-    old_folder = entry["location"]
-    if StoragePath(spark, old_folder).contains("_spark_metadata"):
-        raise SchemaConflictError(f"A stream's commit log lists the files of {table}.")
-    new_folder = rewrite_by_date(rows, load_date, old_folder, file_bytes)
-    run_ddl(spark, f"ALTER TABLE {table} SET LOCATION {sql_text(new_folder)}")
-    spark.catalog.refreshTable(table)
-    return old_folder
-
-
-def rewrite_by_date(rows: DataFrame, load_date: Column, beside: str, file_bytes: int) -> str:
-    """Copy ``rows``, read from files, to a new folder next to ``beside``, and check the copy.
-
-    Tiny files overstate their data many times over. If the copy's files therefore turn out far
-    smaller than planned, it is copied once more, now from true sizes.
-    """
+    old_folder = table_folder(spark, table)
+    least_bytes = file_bytes / _TOLERATED_SHRINKAGE
     days = _measure(rows, load_date)
     while True:
-        folder = beside.split(_FOLDER_SUFFIX)[0] + _FOLDER_SUFFIX + uuid.uuid4().hex[:12]
-        _arrange(rows, load_date, days, file_bytes).write.parquet(folder)
-        rows = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+        folder = successor_folder(spark, table)
+        rows = written_to(_arrange(rows, load_date, days, file_bytes), folder)
         expected, days = days, _measure(rows, load_date)
         if _row_counts(days) != _row_counts(expected):
             raise RowCountMismatchError(f"The copy in {folder} differs in its rows per day.")
-        least_bytes = file_bytes / _TOLERATED_SHRINKAGE
         if all(day.n_files <= 1 + day.n_bytes / least_bytes for day in days.values()):
-            return folder
+            relocate(spark, table, folder)
+            return old_folder
 
 
 def layout_report(rows: DataFrame, load_date: Column) -> DataFrame:

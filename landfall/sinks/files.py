@@ -26,7 +26,9 @@ _ROWS_WORTH_A_TASK = 10_000
 _UNLIMITED = 0
 
 
-def export_csv_shards(df: DataFrame, folder: str, n_files: int | None = DEFAULT_SHARDS) -> DataFrame:
+def export_csv_shards(
+    df: DataFrame, folder: str, n_files: int | None = DEFAULT_SHARDS
+) -> DataFrame:
     """Replace ``folder`` by ``n_files`` headed CSV files of even size, or fewer if rows are few.
 
     With None, each task writes what it holds and nothing is shuffled. Returns the listing of the

@@ -42,7 +42,10 @@ class KeyedTable:
     def merge(
         self, rows: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> list[object]:
-        """Replace the partitions of ``rows`` by ``resolve(stored, rows)``, and return their values."""
+        """Replace the partitions of ``rows`` by ``resolve(stored, rows)``, and return their values.
+
+        ``rows`` is read twice, the first time only to find those partitions.
+        """
         rows, touched = self._prepare(rows)
         if touched:
             self._insert(resolve(self.read_partitions(touched), rows), overwrite=True)
@@ -50,15 +53,18 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> list[object]:
         """Store ``rows``, which have no key twice, in place of stored rows with the same key."""
-        return self.merge(
-            rows, lambda stored, new: self._without_keys_of(stored, new).unionByName(new)
-        )
+
+        def resolve(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return self._without_keys_of(stored, new).unionByName(new)
+
+        return self.merge(checkpointed(rows), resolve)
 
     def insert_missing(self, rows: DataFrame) -> list[object]:
-        """Append those of ``rows``, which have no key twice, whose key is not stored yet."""
+        """Append once each of ``rows`` whose key is new. Rows with equal keys must be equal."""
         rows, touched = self._prepare(rows)
         if touched:
-            self._insert(self._without_keys_of(rows, self.read_partitions(touched)), False)
+            missing = self._without_keys_of(rows.distinct(), self.read_partitions(touched))
+            self._insert(missing, overwrite=False)
         return touched
 
     def accumulate(self, rows: DataFrame, run: int, totals: Mapping[str, Column]) -> list[object]:
@@ -72,25 +78,25 @@ class KeyedTable:
         aggregates = [total.alias(name) for name, total in totals.items()]
 
         def resolve(stored: DataFrame, new: DataFrame) -> DataFrame:
-            both = stored.withColumn("_stored_run", F.col(LAST_RUN)).unionByName(
-                new, allowMissingColumns=True
+            both = stored.withColumn("_is_stored", F.lit(True)).unionByName(
+                new.withColumn("_is_stored", F.lit(False))
             )
-            applied = F.max("_stored_run").over(Window.partitionBy(*groups))
+            has_run = F.bool_or(F.col("_is_stored") & (F.col(LAST_RUN) >= run))
             return (
-                both.withColumn("_applied", applied)
-                .where(F.isnotnull("_stored_run") | F.isnull("_applied") | (F.col("_applied") < run))
+                both.withColumn("_has_run", has_run.over(Window.partitionBy(*groups)))
+                .where(F.col("_is_stored") | ~F.col("_has_run"))
                 .groupBy(*groups)
                 .agg(*aggregates, F.max(LAST_RUN).alias(LAST_RUN))
             )
 
-        of_run = self._with_partition(rows).groupBy(*groups).agg(*aggregates)
+        of_run = checkpointed(self._with_partition(rows).groupBy(*groups).agg(*aggregates))
         return self.merge(of_run.withColumn(LAST_RUN, F.lit(run).cast("bigint")), resolve)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows
 
     def _prepare(self, rows: DataFrame) -> tuple[DataFrame, list[object]]:
-        rows = checkpointed(self._with_partition(rows))
+        rows = self._with_partition(rows)
         if not self.exists():
             folder = table_folder(self.spark, self.name)
             register_partitioned(self.spark, self.name, rows.schema, self.partition, folder)

@@ -1,6 +1,7 @@
 """Catalog tables, and the bronze, silver and gold schemas that hold them."""
 
 import json
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -10,15 +11,16 @@ from pyspark.sql import types as T
 
 from landfall.errors import MissingTableError, RowCountMismatchError
 from landfall.functions.expressions import column, is_among
-from landfall.session import checkpointed, materialized, temporary_setting
+from landfall.session import checkpointed, temporary_setting, written_to
 from landfall.storage import StoragePath, escape_glob
 
 LAYERS = ("bronze", "silver", "gold")
+_REWRITTEN = "-rewritten-"
 
 
 @dataclass(frozen=True)
 class Lake:
-    """The schemas ``<prefix>_bronze`` (as delivered), ``_silver`` (clean) and ``_gold`` (reports)."""
+    """The schemas ``<prefix>_bronze`` (raw), ``_silver`` (clean) and ``_gold`` (reports)."""
 
     prefix: str
 
@@ -91,7 +93,7 @@ def register_partitioned(
 def reattach(spark: SparkSession, table: str) -> bool:
     """Whether a table exists, after registering it again if only its partition folders are left.
 
-    Spark's default catalog lives in memory, so without this a job could not resume in a new process.
+    Spark's default catalog lives in memory, and a job must be able to resume in a new process.
     """
     if spark.catalog.tableExists(table):
         return True
@@ -117,20 +119,41 @@ def overwrite_table(df: DataFrame, table: str, table_format: str = "parquet") ->
 
 
 def update_rows(table: str, changed: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
-    """Pass a table's rows through ``update``, in those partitions that ``changed`` has rows of.
+    """Pass a Parquet table's rows through ``update``, in the partitions that ``changed`` touches.
 
-    The new rows are computed and counted before any stored row is touched.
+    A table without partitions is written to a new folder and pointed there in one step, once the
+    row count is confirmed. Its old folder is left in place.
     """
     spark = changed.sparkSession
     if changed.isEmpty():
         return
-    rows = read_table(spark, table)
-    for name in describe_table(spark, table).get("partition_columns", []):
+    rows, entry = read_table(spark, table), describe_table(spark, table)
+    partitions = entry.get("partition_columns", [])
+    for name in partitions:
         rows = rows.where(is_among(name, partition_values(changed, name)))
-    updated = materialized(update(rows).select(*map(column, rows.columns)))
-    require_same_count(rows, updated)
-    with temporary_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        updated.write.insertInto(table, overwrite=True)
+    updated = update(rows).select(*map(column, rows.columns))
+    if partitions:
+        with temporary_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            updated.write.insertInto(table, overwrite=True)
+    else:
+        folder = successor_folder(spark, table)
+        require_same_count(rows, written_to(updated, folder))
+        relocate(spark, table, folder)
+
+
+def successor_folder(spark: SparkSession, table: str) -> str:
+    """An unused folder beside that of an unpartitioned Parquet table, for its next set of files."""
+    entry = describe_table(spark, table)
+    if entry["provider"].lower() != "parquet" or entry.get("partition_columns"):
+        raise SchemaConflictError(f"{table} is not an unpartitioned Parquet table.")
+    if StoragePath(spark, entry["location"]).contains("_spark_metadata"):
+        raise SchemaConflictError(f"A stream's commit log lists the files of {table}.")
+    return entry["location"].split(_REWRITTEN)[0] + _REWRITTEN + uuid.uuid4().hex[:12]
+
+
+def relocate(spark: SparkSession, table: str, folder: str) -> None:
+    run_ddl(spark, f"ALTER TABLE {table} SET LOCATION {sql_text(folder)}")
+    spark.catalog.refreshTable(table)
 
 
 def partition_values(rows: DataFrame, partition: str) -> list[object]:

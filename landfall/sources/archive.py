@@ -19,9 +19,8 @@ from landfall.storage import StoragePath
 def archived_contents(archive: DataFrame, file_format: str) -> FileContents:
     """The data files of an archive, readable like a folder. ``source_file`` is ``file_path``."""
     data_files = archive.where(is_data_file(F.col("file_path"), file_format))
-    return FileContents(
-        data_files.select(F.col("file_path").alias("source_file"), F.col("content").alias("text"))
-    )
+    texts = data_files.select("file_path", "content").toDF("source_file", "text")
+    return FileContents(texts, texts_may_be_large=True)
 
 
 def restore_files(archive: DataFrame, folder: str) -> None:

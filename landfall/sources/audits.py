@@ -57,7 +57,7 @@ def reconcile(spark: SparkSession, folder: str, table: str) -> DataFrame:
     in_files = (
         CsvRecords(FileContents.of_folder(spark, root, "csv"))
         .records()
-        .where(F.isnotnull("fields"))
+        .where("is_record")
         .groupBy(relative_path(F.col("source_file"), root).alias("file_path"))
         .agg(
             F.count("*").alias("n_records"),

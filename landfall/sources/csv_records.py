@@ -1,42 +1,36 @@
 """The records of headed CSV files, each bound to the header of its own file."""
 
 from collections.abc import Callable
-from functools import cache, cached_property
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import csv_text
-from landfall.functions.expressions import let, without_carriage_return
+from landfall.functions.expressions import let
 from landfall.functions.json_text import json_source
-from landfall.operators.joins import broadcast_if_small
-from landfall.operators.sequences import in_sequence
-from landfall.session import checkpointed
+from landfall.sources.csv_blocks import SplitCsvFiles
 from landfall.sources.files import FileContents
 
-_BLOCK = ["source_file", "block"]
-
 
 class CsvRecords:
     """Headers and records of CSV files that need not share a layout."""
 
     def __init__(self, files: FileContents, keep_empty_text: bool = False):
-        self._texts = files.texts
-        self._large = _LargeFiles(files.lines) if files.lines is not None else None
+        self._files = files
+        self._large = SplitCsvFiles(files.lines) if files.lines is not None else None
         self._keep_empty_text = keep_empty_text
 
     def names(self) -> DataFrame:
         """``source_file`` and the array ``names``, for each file that has a header."""
-        headers = self._with_names().select("source_file", "names")
+        headers = _with_names(self._files.texts).select("source_file", "names")
         return headers.unionByName(self._large.headers) if self._large else headers
 
     def records(self, bind: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
-        """One row per record: ``source_file``, ``names``, ``fields`` and a null ``broken_line``.
-
-        A row with null ``fields`` is no record; it keeps a header-only file in sight. ``bind`` may
-        add columns that follow from ``names``; they are computed once per file, not per record.
-        """
-        records = bind(self._with_names()).withColumn("record", _each_record()).drop("text")
+        """One row per record, with the columns of ``bind`` computed only once per file."""
+        records = self._files.cut_texts(
+            lambda texts: bind(_with_names(texts)).withColumn("record", _each_record()).drop("text")
+        )
         if self._large:
             records = records.unionByName(self._large.records(bind))
         return records.withColumns(_columns_of_record())
@@ -47,12 +41,12 @@ class CsvRecords:
     def json(self, field: Column) -> Column:
         return json_source(self.text(field))
 
-    def _with_names(self) -> DataFrame:
-        with_header = self._texts.where(csv_text.has_header(F.col("text")))
-        return with_header.withColumn("names", _names_in_text())
 
+def _with_names(texts: DataFrame) -> DataFrame:
+    return texts.where(csv_text.has_header(F.col("text"))).withColumn("names", _names_in_text())
 
-# Every batch of an ingest needs the same expressions, and building them takes many calls to the JVM.
+
+# Every batch of an ingest needs the same expressions, and building them takes many JVM calls.
 @cache
 def _names_in_text() -> Column:
     return let(csv_text.first_record(F.col("text")), csv_text.header_names)
@@ -65,107 +59,8 @@ def _each_record() -> Column:
 
 @cache
 def _columns_of_record() -> dict[str, Column]:
-    fields = csv_text.split_fields(F.col("record"))
-    return {"fields": fields, "broken_line": F.lit(None).cast("string")}
-
-
-class _LargeFiles:
-    """Finds the records in files whose lines are spread over many tasks.
-
-    A line starts a record if an even number of quotes precedes it. A first pass counts the quotes
-    of each block, which tells every block whether it starts inside a field. Blocks in which each
-    line is a record are then read without a shuffle; only the others are put in order, block by
-    block, to join the lines that belong together.
-    """
-
-    def __init__(self, lines: DataFrame):
-        self._lines = lines
-
-    @cached_property
-    def headers(self) -> DataFrame:
-        first_lines = self._blocks.where("has_header").select(*_BLOCK, "first.*")
-        header = F.coalesce("record", without_carriage_return(F.col("line")))
-        return checkpointed(
-            first_lines.join(self._multiline_records, [*_BLOCK, "position"], "left").select(
-                "source_file", csv_text.header_names(header).alias("names")
-            )
-        )
-
-    def records(self, bind: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        place = [*_BLOCK, "position"]
-        record = without_carriage_return(F.col("line")).alias("record")
-        on_one_line = ~F.col("starts_inside") & ~F.col("ends_inside")
-        rows = (
-            self._lines_of(self._blocks.where(~F.col("tangled")))
-            .select(*place, record)
-            .unionByName(self._tangled_lines.where(on_one_line).select(*place, record))
-            .unionByName(self._multiline_records)
-            .where(F.col("record") != "")
-        )
-        # Joining by block rather than by file keeps one huge file spread out.
-        header_position = F.when(F.col("has_header"), F.col("first.position"))
-        headers = self._blocks.select(*_BLOCK, header_position.alias("header_position")).join(
-            bind(self.headers), "source_file"
-        )
-        is_header = F.col("position").eqNullSafe(F.col("header_position"))
-        return (
-            rows.join(broadcast_if_small(headers), _BLOCK)
-            .withColumn("record", F.when(~is_header, F.col("record")))
-            .drop("block", "position", "header_position")
-        )
-
-    @cached_property
-    def _blocks(self) -> DataFrame:
-        line = F.col("line")
-        counted = self._lines.groupBy(*_BLOCK).agg(
-            F.sum(csv_text.quote_parity(line)).alias("flips"),
-            # A set, unlike max, keeps this a hash aggregate beside the text held in `first`.
-            F.collect_set(csv_text.leaves_quote_open(line)).alias("opens"),
-            F.min(F.when(~line.isin("", "\r"), F.struct("position", "line"))).alias("first"),
-        )
-        whole_file = Window.partitionBy("source_file")
-        flips_before = F.sum("flips").over(whole_file.orderBy("block")) - F.col("flips")
-        spans_lines = F.max(F.array_contains("opens", True)).over(whole_file)
-        header_block = F.min(F.when(F.col("first").isNotNull(), F.col("block"))).over(whole_file)
-        return checkpointed(
-            counted.select(
-                *_BLOCK,
-                "first",
-                flips_before.alias("flips_before"),
-                (spans_lines & (F.col("flips") + flips_before % 2 > 0)).alias("tangled"),
-                (F.col("block") == header_block).alias("has_header"),
-            )
-        )
-
-    @cached_property
-    def _tangled_lines(self) -> DataFrame:
-        lines = self._lines_of(self._blocks.where("tangled"))
-        in_block = Window.partitionBy(*_BLOCK).orderBy("position")
-        flips = F.col("flips_before") + F.sum("flip").over(in_block)
-        return lines.withColumn("flip", csv_text.quote_parity(F.col("line"))).withColumns(
-            {"starts_inside": (flips - F.col("flip")) % 2 == 1, "ends_inside": flips % 2 == 1}
-        )
-
-    @cached_property
-    def _multiline_records(self) -> DataFrame:
-        pieces = checkpointed(
-            self._tangled_lines.where(F.col("starts_inside") | F.col("ends_inside"))
-        )
-        numbered = in_sequence(
-            pieces, ["source_file"], "position", F.col("block"), counted=~F.col("starts_inside")
-        )
-        in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
-        return (
-            numbered.groupBy("source_file", "ordinal")
-            .agg(in_order.alias("pieces"))
-            .select(
-                "source_file",
-                F.col("pieces")[0]["block"].alias("block"),
-                F.col("pieces")[0]["position"].alias("position"),
-                without_carriage_return(F.array_join("pieces.line", "\n")).alias("record"),
-            )
-        )
-
-    def _lines_of(self, blocks: DataFrame) -> DataFrame:
-        wanted = broadcast_if_small(blocks.select(*_BLOCK, "flips_before"))
-        return self._lines.join(wanted, _BLOCK)
+    return {
+        "is_record": F.isnotnull("record"),
+        "fields": csv_text.split_fields(F.col("record")),
+        "broken_line": F.lit(None).cast("string"),
+    }

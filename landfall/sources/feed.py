@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.functions.json_text import elements_of, is_json_object, json_source, member, members_of, string_of, text_of
+from landfall.functions.json_text import (
+    elements_of,
+    is_json_object,
+    json_source,
+    member,
+    members_of,
+    string_of,
+    text_of,
+)
 from landfall.functions.values import as_integer, as_type
 from landfall.operators.ranking import top_per_group
 from landfall.operators.sequences import missing_ranges
@@ -26,7 +34,7 @@ _CONTROL_LINE = r"\A(?::|event:|id:|retry:)"
 
 
 def decode_events(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Keep the lines that carry one JSON object, bare or after ``data:``, and add it as ``payload``.
+    """Keep the lines that carry one JSON object, bare or after ``data:``, as ``payload``.
 
     Each line stands alone, so a damaged one affects no other and never fails the job.
     """

@@ -1,7 +1,7 @@
 """The contents of a set of landing files, arranged so that no file is too big for a task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,6 +15,7 @@ from landfall.storage import StoragePath, escape_glob
 
 WHOLE_FILE_BYTES_SETTING = "spark.landfall.wholeFileBytes"
 _DEFAULT_WHOLE_FILE_BYTES = 8 * 2**20
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LEAST_TASK_BYTES = 256 * 2**10
 
 
@@ -29,11 +30,21 @@ class FileContents:
 
     ``texts`` has ``source_file`` and ``text``. ``lines`` has ``source_file``, ``file_size``,
     ``block``, ``position`` and ``line``, where ``block`` and then ``position`` give the order in
-    the file and positions are consecutive within a block. It is None if no file is large.
+    the file and positions are consecutive within a block. It is None if no file is large. Files
+    kept in the cells of a table cannot be split, and are all in ``texts``.
     """
 
     texts: DataFrame
     lines: DataFrame | None = None
+    texts_may_be_large: bool = False
+
+    def cut_texts(self, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply ``cut``, which makes many rows of each text, and spread those of large texts."""
+        if not self.texts_may_be_large:
+            return cut(self.texts)
+        is_large = F.octet_length("text") > _whole_file_bytes(self.texts.sparkSession)
+        spread = cut(self.texts.where(is_large)).hint("rebalance")
+        return cut(self.texts.where(~is_large)).unionByName(spread)
 
     @classmethod
     def of_folder(
@@ -113,12 +124,12 @@ def _scan_folder(
 def _scan(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
     # Left alone, Spark starts one task for every path that it has to look up.
     cores = str(spark.sparkContext.defaultParallelism)
-    with temporary_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+    with temporary_setting(spark, _LISTING_TASKS_SETTING, cores):
         return reader.load([escape_glob(path) for path in paths])
 
 
 def _texts(files: DataFrame) -> DataFrame:
-    text = F.make_valid_utf8(F.col("content").cast("string"))
+    text = F.col("content").cast("string")
     return files.select(scanned_path().alias("source_file"), text.alias("text"))
 
 
@@ -127,6 +138,6 @@ def _lines(scan: DataFrame) -> DataFrame:
         scanned_path().alias("source_file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
-        F.make_valid_utf8("value").alias("line"),
+        F.col("value").alias("line"),
         F.col("_metadata.file_size").alias("file_size"),
     )

@@ -19,9 +19,8 @@ class JsonRecords:
 
     def lines(self) -> DataFrame:
         """``source_file`` and ``line``, for each line with more than spaces and tabs."""
-        lines = self._files.texts.select(
-            "source_file", F.explode(F.split("text", "\n")).alias("line")
-        )
+        line = F.explode(F.split("text", "\n")).alias("line")
+        lines = self._files.cut_texts(lambda texts: texts.select("source_file", line))
         if self._files.lines is not None:
             lines = lines.unionByName(self._files.lines.select("source_file", "line"))
         return lines.where(~F.col("line").rlike(r"\A[ \t]*+\r?\z")).withColumn(
@@ -34,15 +33,12 @@ class JsonRecords:
         return objects.select("source_file", F.json_object_keys("line").alias("names")).distinct()
 
     def records(self, bind: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
-        """One row per line: ``source_file``, ``names``, ``fields`` and ``broken_line``.
-
-        A line that is not exactly one JSON object has only ``broken_line``. ``bind`` may add
-        columns that follow from ``names``.
-        """
+        """One row per line. One that is not exactly one JSON object is a ``broken_line``."""
         parsed = self.lines().withColumn("members", _members_of_line())
         return bind(
             parsed.select(
                 "source_file",
+                F.lit(True).alias("is_record"),
                 "members.names",
                 F.col("members.sources").alias("fields"),
                 F.when(F.col("members").isNull(), F.col("line")).alias("broken_line"),

@@ -27,7 +27,7 @@ _ENTRY_SCHEMA = pa.schema(
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file at any depth: relative ``file_path``, ``file_name``, ``size_bytes``, ``modified_at``.
+    """Every file at any depth: relative ``file_path, file_name, size_bytes, modified_at``.
 
     Spark's own file index hides empty files and names that start with ``_`` or ``.``, which an
     inventory must show. The tree is walked level by level, with the folders spread over tasks.

@@ -55,4 +55,4 @@ def read_export(
     if path_column:
         columns.append(F.col("source_file").alias(path_column))
     rows = records.records(lambda headers: headers.withColumn("slots", slots))
-    return rows.where(F.isnotnull("fields")).select(*columns)
+    return rows.where("is_record").select(*columns)

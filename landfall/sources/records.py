@@ -17,7 +17,11 @@ class Records(Protocol):
         """``source_file`` and ``names``, at least once for each list of names in a file."""
 
     def records(self, bind: Callable[[DataFrame], DataFrame] = ...) -> DataFrame:
-        """``source_file``, ``names``, ``fields``, ``broken_line`` and whatever ``bind`` adds."""
+        """``source_file``, ``names``, ``fields``, ``broken_line`` and ``is_record``.
+
+        A row that is no record only keeps a file with nothing but a header in sight. ``bind`` may
+        add columns that follow from ``names``.
+        """
 
     def text(self, field: Column) -> Column:
         """The text that an element of ``fields`` stands for."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.session import checkpointed, fresh_folder
+from landfall.session import fresh_folder
 from landfall.sources.files import FileContents, FileEntry, data_files
 from landfall.storage import StoragePath, escape_glob
 from landfall.streaming.runner import batches_started, drain
@@ -105,7 +105,7 @@ class FolderWatch:
         new = data_files(self._spark, self.root, self.file_format)
         if queue.contains("part-*"):
             queued = self._spark.read.schema(_MANIFEST_SCHEMA).json(escape_glob(self._queue))
-            new = checkpointed(new.join(queued, "path", "left_anti"))
+            new = new.join(queued, "path", "left_anti")
         n_files, oldest = new.agg(F.count("*"), F.min("modified_millis")).first()
         if not n_files:
             return

@@ -53,8 +53,8 @@ def csv_files():
         ("z/typed.csv", WEEK_1, "n,x,flag,day,late\n1,1.5,true,2024-02-29,\n-07,2,false,,"),
         ("z/misfits.csv", WEEK_2, "N,X,FLAG,DAY,late\n1.5,NaN,True,2023-02-29,4\n 1,1e999,1,x,5\n"),
         ("z/a{b}*?[1]%20+é.csv", WEEK_1, f'{BOM}\n"Entity",Year\r\n"a\r\nb","2011"\n \n""\n,\n'),
-        ("z/k=v/quotes.csv", WEEK_2, f'{header}\n"x, ""y""\n\n""",a\\,2012.0,.5,beyond\n"",,2013\n'),
-        ("z/names.csv", WEEK_2, 'a b,a-b,A_B_2,,( ),"x\ny",a b,load_date,_raw\n1,2,3,4,5,6,7,8,9\n'),
+        ("z/k=v/q.csv", WEEK_2, f'{header}\n"x, ""y""\n\n""",a\\,2012.0,.5,beyond\n"",,2013\n'),
+        ("z/n.csv", WEEK_2, 'a b,a-b,A_B_2,,( ),"x\ny",a b,load_date,_raw\n1,2,3,4,5,6,7,8,9\n'),
         ("z/variants.csv", WEEK_4, f"ENTITY,entity, Year,year,{MEASURE}\nB,C,2001,2020,1\n"),
         ("z/first.csv", WEEK_2 + timedelta(microseconds=2), revision),
         ("z/second.csv", WEEK_2 + timedelta(microseconds=1), revision.replace("3.5", "9")),
@@ -71,10 +71,11 @@ def csv_files():
 def json_files():
     lines = [
         '{"Entity":1.50,"Year":"2012","tags":"[1]","source.info":"{\\"agency\\":\\"x\\"}"}',
-        f'{{"entity":"first","Entity":"second","YEAR":2015,"{MEASURE}":"2e0","tags":[null,[1],{{}}]}}',
+        f'{{"entity":"first","Entity":"second","YEAR":2015,"{MEASURE}":"2e0"}}',
+        '{"tags":[null,[1],{}]}',
         f'{{"Entity":"","Year":2015,"{MEASURE}":1,"source.info":{{"agency":1.0,"Agency":2,"":3}}}}',
         '{"( )":1,"a b":1,"A-B":2,"void":{},"big":99999999999999999999,"huge":1e999,"tags":{}}',
-        f'{{"deep":{DEEP},"mixed":[1,2.5],"source.info":[1]}}',
+        f'{{"deep":{DEEP},"mixed":[1,2.5],"mixed[]":3,"source.info":[1]}}',
     ]
     return [
         ("z/odd.json", WEEK_4, "\r\n".join(lines + [" \t"] + BROKEN_JSON)),
@@ -143,7 +144,8 @@ def web_responses():
 
 def emissions_panel():
     odd_values = [None, math.nan, math.inf, -math.inf, -1.0, 0.0, 1e-7, 1e21]
-    names = [None, "", "  ", " Poland", "poland", 'a,"b"\nc', "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"]
+    names = [None, "", "  ", " Poland", "poland", 'a,"b"\nc']
+    names += ["\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"]
     return [
         *(("Poland", "", 2015, value) for value in odd_values[:-1]),
         *((name, None, year, 7000.0) for name in names for year in (2009, 2010, 2010, 2011, None)),
@@ -172,7 +174,8 @@ def wiki_changes():
         return tuple({**usual, **fields}.values())
 
     nothing = dict.fromkeys(["id", "namespace", "bot", "timestamp"])
-    comments = ["", " ", "\\N", '"', "a\r\nb\rc\n", "\0", f"{BOM}#,", "[[a|b|c]][[[d]]][[|e]][[Page]]"]
+    comments = ["", " ", "\\N", '"', "a\r\nb\rc\n", "\0", f"{BOM}#,"]
+    comments += ["[[a|b|c]][[[d]]][[|e]][[Page]]"]
     rescued = [
         *("", "{}", "[1]", "not json", '{"id":null}', '{"bot":"YES","minor":0,"x":1.50}'),
         '{"id":"7.0","namespace":"1.00","timestamp":"2025-03-04T05:06:07Z"}',
@@ -194,7 +197,7 @@ def wiki_changes():
         change(type="new", title="Midnight", timestamp=NOON + 43_199),
         change(user="Bob", title="Midnight", timestamp=NOON + 43_201, ingested_at=WEEK_4),
         *(change(user=user, ingested_at=WEEK_4) for user in ("Bob", None)),
-        *(change(user=user, title=f"p{n + k}", id=n) for n, user in enumerate(chain) for k in (0, 1)),
+        *(change(user=user, title=f"p{n + k}") for n, user in enumerate(chain) for k in (0, 1)),
     ]
 
 

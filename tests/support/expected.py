@@ -6,7 +6,7 @@ Each function takes the input tables as lists of rows and returns a list of tupl
 import math
 import re
 from collections import Counter, defaultdict
-from datetime import UTC, datetime
+from datetime import datetime
 from itertools import pairwise
 from statistics import fmean
 
@@ -47,7 +47,8 @@ def _run_of(time):
 
 def _csv_files(data):
     """Each data file that has a header: the file, its header and its records."""
-    tables = ((f, *p.csv_table(f.content)) for f in data.csv_files if p.is_data(f.file_path, ".csv"))
+    files = (file for file in data.csv_files if p.is_data(file.file_path, ".csv"))
+    tables = ((file, *p.csv_table(file.content)) for file in files)
     return [table for table in tables if table[1] is not None]
 
 
@@ -340,7 +341,8 @@ def ingest_continuous(data):
 
 
 def evolve_schema(data):
-    uses = grouped(m for _, _, members in _json_lines(data.json_files) for m in (members or {}).items())
+    objects = (members or {} for _, _, members in _json_lines(data.json_files))
+    uses = grouped(member for members in objects for member in members.items())
     return [(name, len(sources) - sources.count("null")) for name, sources in uses.items()]
 
 
@@ -350,7 +352,8 @@ def bronze_export_reingest(data):
         for file, cells in _csv_cells(data)
     )
     for key, years in groups.items():
-        yield *key, len(years), min(_present(years), default=None), max(_present(years), default=None)
+        known = _present(years)
+        yield *key, len(years), min(known, default=None), max(known, default=None)
 
 
 def _feed_events(data):
@@ -359,7 +362,7 @@ def _feed_events(data):
 
 
 def decode_sse(data):
-    return [(line.seq, line.capture_id, line.received_at, text) for line, text in _feed_events(data)]
+    return [(row.seq, row.capture_id, row.received_at, text) for row, text in _feed_events(data)]
 
 
 def decode_feed_lines(data):
@@ -451,8 +454,8 @@ def emissions_silver_upsert(data):
     delivered = _current_readings(_csv_cells(data))
     for key in start.keys() | delivered.keys():
         _, path, value = delivered.get(key) or (None, None, start[key])
-        action = "inserted" if key not in start else "updated" if value != start[key] else "unchanged"
-        yield *key, value, path, action
+        action = "unchanged" if value == start.get(key) else "updated"
+        yield *key, value, path, action if key in start else "inserted"
 
 
 def stream_entity_averages(data):
@@ -467,7 +470,9 @@ def rescued_field_report(data):
     for event in data.wiki_changes:
         members = p.members(event.rescued_data)
         texts = {name: p.text(source) for name, source in (members or {}).items()}
-        for name, text in ({"_unreadable": event.rescued_data} if members is None else texts).items():
+        if members is None:
+            texts = {"_unreadable": event.rescued_data}
+        for name, text in texts.items():
             if text is not None:
                 found[event.ingested_at.date(), name][text] += 1
     for (day, name), values in found.items():
@@ -481,7 +486,7 @@ def _repaired(name, text):
         return words.get(text.lower())
     if name == "timestamp" and re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\dZ", text, re.ASCII):
         try:
-            return int(datetime.strptime(text, "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=UTC).timestamp())
+            return int(datetime.strptime(text, "%Y-%m-%dT%H:%M:%S%z").timestamp())
         except ValueError:
             return None
     return p.integer(text.removesuffix(".0"))
@@ -504,9 +509,10 @@ def rescued_value_repair(data):
 def editor_communities(data):
     neighbours = defaultdict(set)
     for e in data.wiki_changes:
-        if e.bot is False and e.type in ("edit", "new") and None not in (e.user, e.server_name, e.title):
-            neighbours[e.user].add((e.server_name, e.title))
-            neighbours[e.server_name, e.title].add(e.user)
+        page = e.server_name, e.title
+        if e.bot is False and e.type in ("edit", "new") and None not in (e.user, *page):
+            neighbours[e.user].add(page)
+            neighbours[page].add(e.user)
     while neighbours:
         reached, frontier = set(), {next(iter(neighbours))}
         while frontier:

@@ -6,7 +6,8 @@ from landfall.cli import main, named_plans
 
 
 def test_ingest_adds_each_file_once_and_inspect_shows_the_table(lake, land, tmp_path, capsys):
-    command = ["ingest", land({"a.csv": "unit price\n1.5\n"}), lake.bronze("t"), str(tmp_path / "s")]
+    folder = land({"a.csv": "unit price\n1.5\n"})
+    command = ["ingest", folder, lake.bronze("t"), str(tmp_path / "state")]
     main(command)
     main(command)
     main(["inspect", lake.bronze("t")])

@@ -25,7 +25,8 @@ def ingest(spark, lake, land, tmp_path):
     """Makes a new ingest object each time, so that only stored state carries over."""
 
     def make(options=AS_TEXT, state="state", **more):
-        return FolderIngest(spark, land({}), lake.bronze("t"), str(tmp_path / state), options, **more)
+        state_dir = str(tmp_path / state)
+        return FolderIngest(spark, land({}), lake.bronze("t"), state_dir, options, **more)
 
     return make
 

@@ -181,7 +181,8 @@ def test_lag_percentiles_stand_near_their_rank(spark, larger):
         ranked = sorted(lags[site])
         assert (n, greatest) == (len(ranked), ranked[-1])
         for estimate, q in zip(estimates, (0.5, 0.95, 0.99)):
-            assert estimate in [v for at, v in enumerate(ranked, 1) if abs(at - q * n) <= n / 500 + 1]
+            near = [lag for at, lag in enumerate(ranked, 1) if abs(at - q * n) <= n / 500 + 1]
+            assert estimate in near
 
 
 def test_clusters_are_stable_and_explain_most_of_the_spread(spark, larger):
@@ -238,9 +239,9 @@ def test_bot_scores_rank_held_back_bots_first(spark, larger):
     assert_same_rows([row[:-1] for row in rows], to_score)
     assert all(0 <= row.score <= 1 for row in rows)
 
-    flagged = pd.DataFrame([(r.bot, r.score) for r in rows if r.bot is not None], columns=["bot", "s"])
+    flagged = pd.DataFrame([row.asDict() for row in rows if row.bot is not None])
     n_bots, n_people = flagged.bot.sum(), (~flagged.bot).sum()
-    area_under_roc = (flagged.s.rank()[flagged.bot].mean() - (n_bots + 1) / 2) / n_people
+    area_under_roc = (flagged.score.rank()[flagged.bot].mean() - (n_bots + 1) / 2) / n_people
     assert area_under_roc >= 0.9
 
 

@@ -33,9 +33,9 @@ def arrivals_in(spark, folder):
 
 def test_snapshots_load_twice_and_name_their_failures(spark, data, lake):
     log = load(spark, data.folder, "web_responses")
+    data_sets, documents = (snapshots.logged_downloads(log, kind) for kind in ("csv", "metadata"))
     for _ in range(2):
-        emissions = snapshots.load_emissions(snapshots.logged_downloads(log, "csv"), lake.bronze("e"))
-        documents = snapshots.logged_downloads(log, "metadata")
+        emissions = snapshots.load_emissions(data_sets, lake.bronze("e"))
         metadata = snapshots.load_metadata(documents, lake.bronze("m"))
     assert_same_rows(emissions, expected.emissions_snapshot_load(data))
     assert_same_rows(metadata, expected.metadata_snapshot_load(data))
@@ -142,5 +142,6 @@ def test_hourly_counts_forget_hours_past_the_waiting_time(spark, lake, tmp_path)
     for events in (at(1, 9.5, 10.5), at(1, 9.5)):
         replay.deliver(events)
         counts = streams.follow_hourly_activity(replay.stream, lake.gold("t"), checkpoint)
-    assert_same_rows(counts.selectExpr("hour_start DIV 3600", "n_events"), [(1, 1), (9, 2), (10, 1)])
+    by_hour = counts.selectExpr("hour_start DIV 3600", "n_events")
+    assert_same_rows(by_hour, [(1, 1), (9, 2), (10, 1)])
     assert spark.read.format("statestore").load(checkpoint).count() == 2

@@ -23,7 +23,8 @@ json_values = st.recursive(
     | st.integers()
     | st.floats(allow_nan=False, allow_infinity=False)
     | st.text('a"\\{}[],: \né'),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text('ab":\\'), inner, max_size=3),
+    lambda inner: st.lists(inner, max_size=3)
+    | st.dictionaries(st.text('ab":\\'), inner, max_size=3),
     max_leaves=6,
 )
 
@@ -106,7 +107,7 @@ def test_csv_with_stray_quotes_and_huge_fields(spark):
 @pytest.mark.parametrize(
     ("header", "cleaned"),
     [
-        (["Value (cents/order)", "a.b/c-d", "x = {y; z}"], ["Value_cents_order", "a_b_c_d", "x_y_z"]),
+        (["Price (a/b)", "a.b/c-d", "x = {y; z}"], ["Price_a_b", "a_b_c_d", "x_y_z"]),
         (["__id__", "rate[%]", "CO₂", "( )"], ["id", "rate[%]", "CO₂", "unnamed_col_3"]),
         (["a b", "A-B", "a_b_2", "a.b"], ["a_b", "A_B_2", "a_b_2_2", "a_b_3"]),
     ],
@@ -146,8 +147,8 @@ def test_unix_seconds_are_utc_in_any_session_zone(spark):
     assert evaluate(spark, seconds, times.utc_date, "bigint") == [
         *(date(1969, 12, 31), date(1970, 1, 1), date(2025, 3, 4), None)
     ]
-    there_and_back = evaluate(spark, seconds, lambda s: times.unix_seconds(times.utc_time(s)), "long")
-    assert there_and_back == [*seconds[:3], None]
+    back = evaluate(spark, seconds, lambda s: times.unix_seconds(times.utc_time(s)), "long")
+    assert back == [*seconds[:3], None]
     hours = evaluate(spark, seconds, lambda s: times.period_number(s, 3600), "bigint")
     assert hours == [second // 3600 for second in seconds]
 
