@@ -53,7 +53,7 @@ def _ingest(args: argparse.Namespace) -> None:
         _session(args), args.folder, args.table, args.state, options, args.files_per_batch
     )
     if args.every:
-        ingest.start(args.every).awaitTermination()
+        ingest.start(args.every).query.awaitTermination()
         return
     batches = ingest.run()
     n_rows, n_files = sum(b.n_rows for b in batches), sum(b.n_files for b in batches)
@@ -98,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--hints", default="", help="declared types, such as 'id long, ok boolean'")
     ingest.add_argument("--as-text", action="store_true", help="infer no types")
     ingest.add_argument("--files-per-batch", type=int, default=DEFAULT_FILES_PER_BATCH)
-    ingest.add_argument("--every", help="keep running, and look again after, say, '30 seconds'")
+    ingest.add_argument("--every", type=float, metavar="SECONDS", help="keep looking for files")
     ingest.set_defaults(run=_ingest)
 
     check = commands.add_parser("inspect", help="profile a table and show some rows")

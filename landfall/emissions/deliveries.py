@@ -110,7 +110,7 @@ class SilverEmissions:
         watch = FolderWatch(self._spark, folder, "csv", progress_dir)
 
         def merge(batch: FileBatch) -> None:
-            records = read_hinted(watch.contents(batch), _CSV_DELIVERY)
+            records = read_hinted(batch.contents, _CSV_DELIVERY)
             readings = _dated_readings(records, watch.root, arrivals)
             self._merge(readings.withColumn("starting_emissions", F.lit(None).cast("double")))
 
@@ -158,7 +158,7 @@ class EntityAverages:
     ) -> None:
         watch = FolderWatch(self._spark, folder, "csv", progress_dir, max_files_per_batch)
         require_progress(self._spark, self._table.name, watch.batches_started())
-        watch.drain(lambda batch: self._add(watch.contents(batch), batch.id, since))
+        watch.drain(lambda batch: self._add(batch.contents, batch.id, since))
         if not self._table.exists():
             self._add(FileContents.of_entries(self._spark, []), 0, since)
 

@@ -1,4 +1,4 @@
-"""Columns that record where a row came from and when it was loaded."""
+"""Columns that record where a row came from and when, in UTC, it was loaded."""
 
 from datetime import datetime
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.paths import scanned_path
+from landfall.functions.times import in_utc
 
 SOURCE_FILENAME = "source_filename"
 INGESTION_TIMESTAMP = "ingestion_timestamp"
@@ -15,8 +16,8 @@ LOAD_DATE = "load_date"
 
 LINEAGE_TYPES = {
     SOURCE_FILENAME: T.StringType(),
-    INGESTION_TIMESTAMP: T.TimestampType(),
-    INGESTED_AT: T.TimestampType(),
+    INGESTION_TIMESTAMP: T.TimestampNTZType(),
+    INGESTED_AT: T.TimestampNTZType(),
     LOAD_DATE: T.DateType(),
 }
 FULL_LINEAGE = (SOURCE_FILENAME, INGESTION_TIMESTAMP, LOAD_DATE)
@@ -26,7 +27,7 @@ def lineage_column(name: str, source_file: Column) -> Column:
     """The lineage column called ``name`` for a row read from ``source_file``."""
     if name == SOURCE_FILENAME:
         return source_file.alias(name)
-    return F.current_timestamp().cast(LINEAGE_TYPES[name]).alias(name)
+    return in_utc(F.current_timestamp()).cast(LINEAGE_TYPES[name]).alias(name)
 
 
 def with_source_file(df: DataFrame, name: str = SOURCE_FILENAME) -> DataFrame:
@@ -41,6 +42,6 @@ def with_ingest_time(
     now: datetime | None = None,
 ) -> DataFrame:
     """Add the processing time and optionally its date. A backfill passes its own ``now``."""
-    time = F.current_timestamp() if now is None else F.lit(now)
+    time = in_utc(F.current_timestamp() if now is None else F.lit(now))
     stamped = df.withColumn(time_column, time)
     return stamped.withColumn(date_column, time.cast("date")) if date_column else stamped

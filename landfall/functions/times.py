@@ -30,6 +30,11 @@ def utc_time(seconds: Column) -> Column:
     return F.timestamp_add("SECOND", _in_calendar(seconds), _epoch())
 
 
+def in_utc(instant: Column) -> Column:
+    """A timestamp as a UTC time without a zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+
+
 def utc_date(seconds: Column) -> Column:
     """The UTC date of Unix seconds; null outside the years 1 to 9999."""
     return F.date_from_unix_date(period_number(_in_calendar(seconds), DAY).cast("int"))

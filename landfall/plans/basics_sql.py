@@ -7,6 +7,10 @@ WRITE_TO_LAYER = YEARLY_MAXIMA
 OVERWRITE_TABLE = "SELECT * FROM emissions_panel WHERE isfinite(emissions_total_per_capita)"
 STREAM_TO_TABLE = "SELECT * FROM wiki_changes"
 WITH_CONSTANT = "SELECT *, 't/person' AS unit FROM emissions_panel"
+WITH_INGEST_TIME = """
+SELECT *, TIMESTAMP '2025-04-01 12:00:00' AS ingested_at, DATE '2025-04-01' AS load_date
+FROM emissions_panel
+"""
 PROJECT = "SELECT entity, year, emissions_total_per_capita FROM emissions_panel"
 FILTER_RANGE = "SELECT * FROM emissions_panel WHERE year >= 2010"
 FILTER_EQUALS = "SELECT * FROM emissions_panel WHERE entity = 'Poland'"

@@ -14,7 +14,6 @@ from landfall.schema.model import INGEST_BATCH, ReadOptions
 from landfall.schema.views import column_usage, rescued_values
 from landfall.storage import StoragePath
 from landfall.streaming.ingest import FolderIngest
-from landfall.streaming.runner import wait_for_fresh_batch
 
 _JSON_AS_TEXT = replace(CSV_AS_TEXT, file_format="json")
 
@@ -94,12 +93,12 @@ def ingest_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     StoragePath(spark, work.landing).make_folder()
     ingest = work.ingest(CSV_AS_TEXT)
-    query = ingest.start(interval="200 milliseconds")
+    running = ingest.start()
     try:
         for _ in work.land_over_time("csv_files", [LATE_RUN]):
-            wait_for_fresh_batch(query, timeout=None)
+            running.catch_up(timeout=None)
     finally:
-        query.stop()
+        running.stop()
     return _rows_per_file(work, ingest)
 
 

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.errors import SchemaConflictError
@@ -40,6 +41,9 @@ class BatchTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self.read().where(F.col(INGEST_BATCH) == batch_id)
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as one batch. Older rows read null in the columns that it adds."""
         self.register(rows.schema)

@@ -1,17 +1,21 @@
 """The new files of a landing folder, delivered once each in numbered batches."""
 
+import logging
 import math
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from landfall.session import fresh_folder
+from landfall.session import checkpointed
 from landfall.sources.files import FileContents, FileEntry, data_files
 from landfall.storage import StoragePath, escape_glob
-from landfall.streaming.runner import batches_started, drain
+from landfall.streaming import runner
+
+logger = logging.getLogger(__name__)
 
 DEFAULT_FILES_PER_BATCH = 10_000
 
@@ -29,6 +33,13 @@ class FileBatch:
     backlog_files: int
     backlog_from_millis: int
 
+    @cached_property
+    def contents(self) -> FileContents:
+        return FileContents.of_entries(self.spark, self.entries)
+
+
+FileHandler = Callable[[FileBatch], object]
+
 
 class FolderWatch:
     """Finds the data files, at any depth, that have not been handled yet.
@@ -53,69 +64,106 @@ class FolderWatch:
         if max_files_per_batch < 1:
             raise ValueError("max_files_per_batch must be at least 1.")
         self.root = str(StoragePath(spark, folder))
-        self._spark = spark
         self.file_format = file_format
-        self._queue = f"{progress_dir}/queue"
-        self._checkpoint = f"{progress_dir}/checkpoint"
+        self.checkpoint = f"{progress_dir}/checkpoint"
+        self._spark = spark
+        self._queue = StoragePath(spark, f"{progress_dir}/queue")
         self._max_files_per_batch = max_files_per_batch
+        self._queueing = threading.Lock()
 
-    def drain(self, handle: Callable[[FileBatch], None]) -> None:
+    def drain(self, handle: FileHandler) -> None:
         """Handle the files that are waiting now, then stop."""
-
-        def handle_manifest(manifest: DataFrame, batch_id: int) -> None:
-            if rows := manifest.collect():
-                entries = [FileEntry(row.path, row.size) for row in rows]
-                backlog = rows[0].backlog_files, rows[0].backlog_from_millis
-                handle(FileBatch(batch_id, manifest.sparkSession, entries, *backlog))
-
-        self._queue_new_files()
-        manifests = (
-            self._spark.readStream.schema(_MANIFEST_SCHEMA)
-            .option("maxFilesPerTrigger", 1)
-            .json(escape_glob(self._queue))
-        )
-        drain(manifests, self._checkpoint, handle_manifest)
-
-    def start(self, handle: Callable[[FileBatch], None], interval: str) -> StreamingQuery:
-        """Drain the folder once per ``interval`` until the returned query is stopped."""
-        ticks = self._spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        return (
-            ticks.writeStream.foreachBatch(lambda tick, number: self.drain(handle))
-            .trigger(processingTime=interval)
-            .start(checkpointLocation=fresh_folder(self._spark, "ticks"))
-        )
+        self.queue_new_files()
+        runner.drain(self.manifests(), self.checkpoint, _per_manifest(handle))
 
     def batches_started(self) -> int:
-        return batches_started(self._spark, self._checkpoint)
-
-    def contents(self, batch: FileBatch) -> FileContents:
-        return FileContents.of_entries(batch.spark, batch.entries)
+        return runner.batches_started(self._spark, self.checkpoint)
 
     def backlog(self, batch: FileBatch) -> FileContents:
         """At least all the files that were found together with those of ``batch``."""
         if batch.backlog_files == len(batch.entries):
-            return self.contents(batch)
+            return batch.contents
         return FileContents.of_folder(
             batch.spark, self.root, self.file_format, batch.backlog_from_millis
         )
 
-    def _queue_new_files(self) -> None:
-        queue = StoragePath(self._spark, self._queue)
-        queue.make_folder()
-        new = data_files(self._spark, self.root, self.file_format)
-        if queue.contains("part-*"):
-            queued = self._spark.read.schema(_MANIFEST_SCHEMA).json(escape_glob(self._queue))
-            new = new.join(queued, "path", "left_anti")
-        n_files, oldest = new.agg(F.count("*"), F.min("modified_millis")).first()
+    def manifests(self) -> DataFrame:
+        """The queue as a stream with one manifest in each micro-batch."""
+        reader = self._spark.readStream.schema(_MANIFEST_SCHEMA).option("maxFilesPerTrigger", 1)
+        return reader.json(escape_glob(str(self._queue)))
+
+    def queue_new_files(self) -> None:
+        """Look at the folder, and queue the files that no manifest names yet."""
+        with self._queueing:
+            self._queue.make_folder()
+            files = data_files(self._spark, self.root, self.file_format)
+            if self._queue.contains("part-*"):
+                queued = self._spark.read.json(escape_glob(str(self._queue)), _MANIFEST_SCHEMA)
+                files = files.join(queued, "path", "left_anti")
+            self._write_manifests(checkpointed(files))
+
+    def _write_manifests(self, files: DataFrame) -> None:
+        n_files, oldest = files.agg(F.count("*"), F.min("modified_millis")).first()
         if not n_files:
             return
         tasks = math.ceil(n_files / (self._max_files_per_batch * _BATCHES_PER_QUEUEING_TASK))
         (
-            new.coalesce(tasks)
+            files.coalesce(tasks)
             .sortWithinPartitions("modified_millis", "path")
             .select("path", "size")
             .withColumns({"backlog_files": F.lit(n_files), "backlog_from_millis": F.lit(oldest)})
             .write.option("maxRecordsPerFile", self._max_files_per_batch)
             .mode("append")
-            .json(self._queue)
+            .json(str(self._queue))
         )
+
+
+class RunningWatch:
+    """Keeps handling a folder's files as they arrive, looking for new ones at an interval."""
+
+    def __init__(self, watch: FolderWatch, handle: FileHandler, interval_seconds: float):
+        self._watch = watch
+        self._handle = handle
+        self._stopping = threading.Event()
+        self._handling = threading.Lock()
+        watch.queue_new_files()
+        writer = watch.manifests().writeStream.foreachBatch(_per_manifest(self._handle_whole))
+        self.query = writer.start(checkpointLocation=watch.checkpoint)
+        self._looker = threading.Thread(target=self._look, args=[interval_seconds], daemon=True)
+        self._looker.start()
+
+    def catch_up(self, timeout: float | None = runner.DEFAULT_WAIT_SECONDS) -> bool:
+        """Look now, and wait at most ``timeout`` seconds. Returns whether all files are handled."""
+        self._watch.queue_new_files()
+        return runner.wait_until_idle(self.query, timeout)
+
+    def stop(self) -> None:
+        """Let the batch in hand finish, then stop."""
+        self._stopping.set()
+        with self._handling:
+            self._looker.join()
+        self.query.stop()
+
+    def _handle_whole(self, batch: FileBatch) -> None:
+        with self._handling:
+            if self._stopping.is_set():
+                raise InterruptedError(f"Stopped; batch {batch.id} is left for the next start.")
+            self._handle(batch)
+
+    def _look(self, interval_seconds: float) -> None:
+        while not self._stopping.wait(interval_seconds) and self.query.isActive:
+            try:
+                self._watch.queue_new_files()
+            except Exception:
+                logger.exception("Could not look at %s; trying again later.", self._watch.root)
+
+
+def _per_manifest(handle: FileHandler) -> runner.BatchHandler:
+    def handle_manifest(manifest: DataFrame, batch_id: int) -> None:
+        # A manifest has at most max_files_per_batch rows.
+        if rows := manifest.collect():
+            entries = [FileEntry(row.path, row.size) for row in rows]
+            backlog = rows[0].backlog_files, rows[0].backlog_from_millis
+            handle(FileBatch(batch_id, manifest.sparkSession, entries, *backlog))
+
+    return handle_manifest

@@ -3,9 +3,9 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from landfall.errors import MissingProgressError, SchemaConflictError
 from landfall.functions.lineage import FULL_LINEAGE
@@ -18,7 +18,7 @@ from landfall.sources.files import FileContents
 from landfall.sources.listing import detect_format
 from landfall.sources.records import Records, read_records
 from landfall.storage import StoragePath
-from landfall.streaming.folders import DEFAULT_FILES_PER_BATCH, FileBatch, FolderWatch
+from landfall.streaming.folders import DEFAULT_FILES_PER_BATCH, FileBatch, FolderWatch, RunningWatch
 
 logger = logging.getLogger(__name__)
 
@@ -73,7 +73,7 @@ class FolderIngest:
         loaded: list[LoadedBatch] = []
 
         def load(batch: FileBatch) -> None:
-            loaded.append(self._load(watch, batch, self._stored or schema))
+            loaded.append(self._load(watch, schema, batch))
             if on_batch:
                 on_batch(loaded[-1])
 
@@ -81,11 +81,11 @@ class FolderIngest:
         self.table.register((self._stored or schema).struct_type())
         return loaded
 
-    def start(self, interval: str = "10 seconds") -> StreamingQuery:
-        """Keep loading files as they arrive, until the returned query is stopped."""
+    def start(self, interval_seconds: float = 10.0) -> RunningWatch:
+        """Keep loading files as they arrive, until the returned watch is stopped."""
         watch, schema = self._resume()
         self.table.register(schema.struct_type())
-        return watch.start(lambda batch: self._load(watch, batch, self._stored or schema), interval)
+        return RunningWatch(watch, partial(self._load, watch, schema), interval_seconds)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -119,10 +119,10 @@ class FolderIngest:
             self._remember(schema)
         return watch, schema
 
-    def _load(self, watch: FolderWatch, batch: FileBatch, schema: FileSchema) -> LoadedBatch:
-        infer_types = self._options.infer_types
+    def _load(self, watch: FolderWatch, declared: FileSchema, batch: FileBatch) -> LoadedBatch:
+        schema, infer_types = self._stored or declared, self._options.infer_types
         batch = self._admit(watch, batch)
-        records = self._records(watch.contents(batch), schema)
+        records = self._records(batch.contents, schema)
         n_rows = self._write(records, schema, batch.id) if self._stored else None
         if n_rows is None:
             evidence = self._records(watch.backlog(batch), schema) if infer_types else records

@@ -1,8 +1,6 @@
 """Running streams to the end of their backlog, and waiting on those that keep running."""
 
-import math
 import threading
-import time
 from collections.abc import Callable
 from contextlib import suppress
 
@@ -15,7 +13,6 @@ from landfall.sinks.tables import create_schema_of, reattach
 from landfall.storage import StoragePath
 
 DEFAULT_WAIT_SECONDS = 30.0
-_POLL_SECONDS = 0.05
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -103,20 +100,3 @@ def wait_until_idle(query: StreamingQuery, timeout: float | None = DEFAULT_WAIT_
     if failure := query.exception():
         raise failure
     return not waiter.is_alive()
-
-
-def wait_for_fresh_batch(
-    query: StreamingQuery, timeout: float | None = DEFAULT_WAIT_SECONDS
-) -> bool:
-    """Like ``wait_until_idle`` for a stream that polls: wait for a batch that starts after now."""
-
-    def finished() -> int:
-        progress = query.lastProgress
-        return progress["batchId"] + 1 if progress else 0
-
-    goal = finished() + 2
-    deadline = math.inf if timeout is None else time.monotonic() + timeout
-    while finished() < goal:
-        if query.awaitTermination(_POLL_SECONDS) or time.monotonic() > deadline:
-            return False
-    return True

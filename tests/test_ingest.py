@@ -2,6 +2,7 @@
 
 import json
 import os
+import time
 from dataclasses import replace
 
 import pytest
@@ -14,7 +15,6 @@ from landfall.sinks.batch_table import BatchTable
 from landfall.sources.listing import detect_format
 from landfall.streaming.ingest import BRONZE, FolderIngest
 from landfall.streaming.redelivery import OriginalsIngest
-from landfall.streaming.runner import wait_for_fresh_batch
 from tests.support.compare import assert_same_rows
 
 AS_TEXT, INFERRED = ReadOptions(), ReadOptions(infer_types=True)
@@ -52,7 +52,7 @@ def test_bronze_has_cleaned_names_inferred_types_and_lineage(ingest, land):
         ("load_date_2", "date"),
         ("ok", "boolean"),
         ("source_filename", "string"),
-        ("ingestion_timestamp", "timestamp"),
+        ("ingestion_timestamp", "timestamp_ntz"),
         ("load_date", "date"),
         ("_rescued_data", "string"),
         ("ingest_batch", "bigint"),
@@ -169,16 +169,18 @@ def test_names_that_are_data_fail_clearly(ingest, land, monkeypatch):
 
 def test_a_running_ingest_picks_up_new_files_and_columns(ingest, land):
     land({"1.csv": "a\n1\n"})
-    running = ingest()
-    query = running.start("100 milliseconds")
+    running = ingest().start(interval_seconds=0.1)
     try:
-        assert wait_for_fresh_batch(query, timeout=120)
+        assert not running.catch_up(timeout=0)
+        assert running.catch_up(timeout=120)
         land({"2.csv": "b\n2\n"})
-        assert wait_for_fresh_batch(query, timeout=120)
-        assert_same_rows(running.read().select("a", "b"), [("1", None), (None, "2")])
+        deadline = time.monotonic() + 120
+        while ingest().read().count() < 2 and time.monotonic() < deadline:
+            time.sleep(0.2)
     finally:
-        query.stop()
-    assert not running.spark.streams.active
+        running.stop()
+    assert_same_rows(ingest().read().select("a", "b"), [("1", None), (None, "2")])
+    assert not running.query.isActive and running.query.exception() is None
 
 
 def test_originals_are_told_by_modification_time(spark, lake, land, tmp_path):

@@ -76,8 +76,6 @@ def test_lineage_is_added_to_every_row(spark, data):
     n_rows = len(data.emissions_panel)
     files = basics.with_source_file(spark, data.folder).groupBy("source_filename").count()
     assert_same_rows(files, [(f"file:{data.folder}/emissions_panel.parquet", n_rows)])
-    times = basics.with_ingest_time(spark, data.folder).groupBy(F.unix_seconds("ingested_at"))
-    assert_same_rows(times.count(), [(1_743_508_800, n_rows)])
 
 
 def test_exported_shards_hold_the_panel_evenly(spark, data):

@@ -71,6 +71,24 @@ def test_repeated_loads_change_neither_silver_nor_gold(spark, data, lake, loads)
     assert_same_rows(gold.read().drop("last_run"), [day[:-1] for day in days])
 
 
+def test_silver_and_gold_follow_a_bronze_ingest_batch_by_batch(spark, lake, land, tmp_path):
+    bronze = FolderIngest(spark, land({}), lake.bronze("t"), str(tmp_path / "state"), EVENT_FILES)
+    silver = SilverChanges(spark, lake.silver("changes"), lake.silver("quarantine"))
+    gold = DailyActivity(spark, lake.gold("days"))
+
+    def pass_on(batch):
+        silver.merge(bronze.table.read_batch(batch.id), batch.id)
+        gold.merge(bronze.table.read_batch(batch.id), batch.id)
+
+    change = '{"server_name":"s","id":1,"timestamp":0,"user":"%s"}\n{"%s":1}'
+    for user in ("a", "b"):
+        land({f"{user}.json": change % (user, user)})
+        bronze.run(on_batch=pass_on)
+    assert_same_rows(silver.read().select("id", "user"), [(1, "b")])
+    assert_same_rows(silver.quarantine.read().select("a", "b"), [("1", None), (None, "1")])
+    assert_same_rows(gold.read().select("n_events", "n_editors"), [(2, 2)])
+
+
 def test_merging_the_same_deliveries_again_changes_nothing(spark, lake, land, tmp_path):
     folder = land({"1.csv": f"{HEADER}A,2020,2\nB,2020,3\n"})
     silver = SilverEmissions(spark, lake.silver("emissions"))

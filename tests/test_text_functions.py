@@ -156,7 +156,7 @@ def test_unix_seconds_are_utc_in_any_session_zone(spark):
 def test_lineage_names_the_file_without_escapes(spark, tmp_path):
     (tmp_path / "a +%41.txt").write_text("x")
     rows = lineage.with_source_file(spark.read.text(str(tmp_path)))
-    now = datetime(2025, 1, 2, tzinfo=UTC)
+    now = datetime(2025, 1, 2, 23, tzinfo=UTC)
     row = lineage.with_ingest_time(rows, date_column="day", now=now).first()
     assert row.source_filename == f"file:{tmp_path}/a +%41.txt"
-    assert (row.ingested_at.timestamp(), row.day) == (now.timestamp(), date(2025, 1, 2))
+    assert (row.ingested_at, row.day) == (datetime(2025, 1, 2, 23), date(2025, 1, 2))
