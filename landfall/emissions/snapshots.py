@@ -84,7 +84,7 @@ def load_metadata(downloads: DataFrame, table: str) -> DataFrame:
 def read_data_sets(downloads: DataFrame, origin: Column) -> DataFrame:
     """The typed records of the CSV bodies, each with the ``origin`` of its download."""
     bodies = downloads.select(origin.alias("source_file"), F.col("body").alias("text"))
-    records = read_hinted(FileContents(bodies), _DATA_SET)
+    records = read_hinted(FileContents(bodies, texts_may_be_large=True), _DATA_SET)
     return records.select(F.col(SOURCE_FILENAME).alias("origin"), *PANEL_COLUMNS)
 
 

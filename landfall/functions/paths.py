@@ -21,7 +21,11 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def is_data_file(relative: Column, file_format: str) -> Column:
-    """Whether a path has the format's suffix and no segment that starts with ``_`` or ``.``."""
+def is_visible(relative: Column) -> Column:
+    """Whether no segment of a path starts with ``_`` or ``.``."""
     rooted = F.concat(F.lit("/"), relative)
-    return relative.endswith(f".{file_format}") & ~rooted.contains("/_") & ~rooted.contains("/.")
+    return ~rooted.contains("/_") & ~rooted.contains("/.")
+
+
+def is_data_file(relative: Column, file_format: str) -> Column:
+    return relative.endswith(f".{file_format}") & is_visible(relative)

@@ -10,7 +10,7 @@ from landfall.changes.events import EVENT_FIELDS, EVENT_FILES
 from landfall.emissions.deliveries import DELIVERED_MEASURE
 from landfall.functions.expressions import column, joined_or_null
 from landfall.functions.lineage import SOURCE_FILENAME
-from landfall.functions.names import NameMatch, clean_name
+from landfall.functions.names import clean_name
 from landfall.functions.values import as_number
 from landfall.plans.landing import ARCHIVES
 from landfall.plans.workspace import EARLY_RUN, LATE_RUN, SMALL_BATCH_FILES, Workspace
@@ -30,7 +30,7 @@ def bronze_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     work.land("csv_files")
     hints = "Entity string, Code string, Year bigint"
-    ingest = work.ingest(replace(BRONZE, hints=hints, match=NameMatch.CLEANED))
+    ingest = work.ingest(replace(BRONZE, hints=hints))
     ingest.run()
     schema = ingest.schema()
     filled = filled_labels({each.name: each.key for each in schema.columns})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.emissions.panel import PANEL_SCHEMA
 from landfall.functions.lineage import SOURCE_FILENAME
+from landfall.functions.names import NameMatch
 from landfall.functions.paths import file_name
 from landfall.plans.workspace import RUN_TIMES, SMALL_BATCH_FILES, Workspace
 from landfall.schema.model import ReadOptions
@@ -40,7 +41,8 @@ def bronze_export_reingest(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     work.land("csv_files")
     hints = "Entity string, Year bigint"
-    bronze = work.ingest(replace(BRONZE, file_format="csv", hints=hints))
+    options = replace(BRONZE, file_format="csv", hints=hints, match=NameMatch.IGNORE_CASE)
+    bronze = work.ingest(options)
     bronze.run()
     files.export_csv_shards(bronze.read(), work.path("shards"))
     # Adding no lineage of its own leaves the first table's lineage columns in place.

@@ -22,7 +22,8 @@ class ReadOptions:
         file_format: ``"csv"`` or ``"json"``; None decides from the file names.
         hints: DDL that fixes the types of some columns, named as in the files.
         infer_types: Infer the types of the other columns. Without it they are text.
-        match: When two names are the same column. The default ignores case in CSV but not in JSON.
+        match: When two names are the same column. By default JSON names match exactly, and CSV
+            names ignoring case, after cleaning if ``clean_names`` is set.
         clean_names: Give the table's columns cleaned names.
         keep_empty_text: Read a quoted empty CSV field as empty text rather than as null.
         lineage: The lineage columns to add, see ``landfall.functions.lineage``.
@@ -66,8 +67,8 @@ class FileSchema:
     @classmethod
     def declared(cls, options: ReadOptions, file_format: str) -> "FileSchema":
         """The schema before any file is read: just the hinted columns."""
-        default_match = NameMatch.IGNORE_CASE if file_format == "csv" else NameMatch.EXACT
-        match = options.match or default_match
+        csv_match = NameMatch.CLEANED if options.clean_names else NameMatch.IGNORE_CASE
+        match = options.match or (csv_match if file_format == "csv" else NameMatch.EXACT)
         return cls(file_format, match, options.clean_names, options.lineage).hinted(options.hints)
 
     @property

@@ -1,21 +1,16 @@
 """Applying a schema to raw records. A value that does not fit is rescued, never lost."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.functions.expressions import let, text_array
-from landfall.functions.json_text import elements_of, member, members_of, text_of
+from landfall.functions.expressions import text_array
 from landfall.functions.lineage import lineage_column
+from landfall.functions.nested import FITS, HAS_NEW_FIELD, fit_to_type
 from landfall.functions.values import as_type
-from landfall.schema.model import RESCUED_DATA, RESCUED_LINE, FileSchema, is_nested
+from landfall.schema.model import RESCUED_DATA, RESCUED_LINE, FileSchema, SourceColumn, is_nested
 from landfall.sources.records import Records
 
-# How well a nested value fits its type, from best to worst.
-_FITS, _MISFIT, _HAS_NEW_FIELD = 0, 1, 2
-
 
 class Projection:
     """Turns records into rows of ``schema.struct_type()``, without a shuffle.
@@ -32,36 +27,16 @@ class Projection:
             "slots": slots.cast("array<int>"),
             "has_new_name": F.exists(F.array_except("keys", text_array(schema.keys)), F.isnotnull),
         }
-        fields = F.transform("slots", lambda slot: F.get("fields", slot))
-        self._texts = F.transform(fields, lambda field: reader.text(field))
-        values, outputs, new_field_flags = [], [], []
-        misfits = {RESCUED_LINE: F.col("broken_line")}
-
-        for index, column in enumerate(schema.columns):
-            # Working columns are numbered, so that no name from a file can collide with them.
-            text, value = F.col("texts")[index], f"value_{index}"
-            if is_nested(column.data_type):
-                source = reader.json(F.get("fields", F.col("slots")[index]))
-                values.append(let(source, partial(_fit, data_type=column.data_type)).alias(value))
-                typed, fit = F.col(f"{value}.value"), F.col(f"{value}.fit")
-                misfits[column.name] = F.when(typed.isNull() | (fit != _FITS), text)
-                new_field_flags.append(fit == _HAS_NEW_FIELD)
-            elif column.data_type == T.StringType():
-                typed = text
-            else:
-                values.append(as_type(text, column.data_type).alias(value))
-                typed = F.col(value)
-                misfits[column.name] = F.when(typed.isNull(), text)
-            outputs.append(typed.alias(column.name))
-
-        outputs += [lineage_column(name, F.col("source_file")) for name in schema.lineage]
-        self._outputs = [*outputs, _rescued_data(misfits)]
-        kept = ["source_file", "is_record", "broken_line", "has_new_name", "texts"]
-        self._working_columns = [*kept, *values]
-        self._metrics = [
-            F.count_if("is_record").alias("rows"),
-            F.count_if("has_new_name").alias("with_new_name"),
-            F.count_if(F.lit(True).isin(new_field_flags)).alias("with_new_field"),
+        # Each step names its results, so that the next can use them often at no extra cost.
+        self._fields: dict[str, Column] = {}
+        self._texts: dict[str, Column] = {}
+        self._values: dict[str, Column] = {}
+        self._misfits = {RESCUED_LINE: F.col("broken_line")}
+        self._nested_fits: list[Column] = []
+        self._outputs = [
+            *(self._add_column(*numbered, reader) for numbered in enumerate(schema.columns)),
+            *(lineage_column(name, F.col("source_file")) for name in schema.lineage),
+            _rescued_data(self._misfits),
         ]
 
     def __call__(self, records: Records, observation: Observation | None = None) -> DataFrame:
@@ -70,69 +45,43 @@ class Projection:
         Once they are written, ``observation`` holds the number of ``rows``, and how many came
         ``with_new_name`` at the top level or ``with_new_field`` in a struct.
         """
-        rows = records.records(self._bind).withColumn("texts", self._texts)
-        rows = rows.select(*self._working_columns)
+        rows = records.records(self._bind)
+        for step in filter(None, (self._fields, self._texts, self._values)):
+            rows = rows.withColumns(step)
         if observation is not None:
-            rows = rows.observe(observation, *self._metrics)
+            rows = rows.observe(
+                observation,
+                F.count_if("is_record").alias("rows"),
+                F.count_if("has_new_name").alias("with_new_name"),
+                F.count_if(F.lit(HAS_NEW_FIELD).isin(self._nested_fits)).alias("with_new_field"),
+            )
         return rows.where("is_record").select(*self._outputs)
 
     def _bind(self, named: DataFrame) -> DataFrame:
         return self.schema.match.with_keys(named).withColumns(self._per_header)
 
+    def _add_column(self, index: int, column: SourceColumn, reader: Records) -> Column:
+        """Add the steps from a column's field to its typed value, and return that value."""
+        # Working columns are numbered, so that no name from a file can collide with them.
+        field, text, value = f"field_{index}", f"text_{index}", f"value_{index}"
+        self._fields[field] = F.get("fields", F.get("slots", index))
+        self._texts[text] = reader.text(F.col(field))
+        if column.data_type == T.StringType():
+            return F.col(text).alias(column.name)
+
+        if is_nested(column.data_type):
+            self._values[value] = fit_to_type(reader.json(F.col(field)), column.data_type)
+            typed, fit = F.col(f"{value}.value"), F.col(f"{value}.fit")
+            is_incomplete = typed.isNull() | (fit != FITS)
+            self._nested_fits.append(fit)
+        else:
+            self._values[value] = as_type(F.col(text), column.data_type)
+            typed, is_incomplete = F.col(value), F.isnull(value)
+        self._misfits[column.name] = F.when(is_incomplete, F.col(text))
+        return typed.alias(column.name)
+
 
 def _rescued_data(misfits: dict[str, Column]) -> Column:
     by_name = F.struct(*(misfits[name].alias(name) for name in sorted(misfits)))
     as_json = F.to_json(by_name, {"ignoreNullFields": "true"})
     return F.when(F.coalesce(*misfits.values()).isNotNull(), as_json).alias(RESCUED_DATA)
-
-
-def _fit(source: Column, data_type: T.DataType) -> Column:
-    """A JSON source as a struct of its typed ``value`` and how well it did ``fit``."""
-    match data_type:
-        case T.StructType():
-            return let(members_of(source), lambda parsed: _fit_struct(source, parsed, data_type))
-        case T.MapType():
-            return let(members_of(source), lambda parsed: _fit_map(source, parsed, data_type))
-        case T.ArrayType():
-            parts = F.transform(elements_of(source), lambda e: _fit(e, data_type.elementType))
-            return let(parts, lambda p: _outcome(source, p["value"], F.array_max(p["fit"])))
-        case _:
-            return _outcome(source, as_type(text_of(source), data_type), F.lit(_FITS))
-
-
-def _fit_struct(source: Column, parsed: Column, struct: T.StructType) -> Column:
-    lowered = [name.lower() for name in struct.names]
-
-    def fit_of_stranger(name: Column) -> Column:
-        cannot_be_added = F.lower(name).isin("", *lowered)
-        return F.when(cannot_be_added, _MISFIT).otherwise(_HAS_NEW_FIELD)
-
-    def assemble(parts: Column) -> Column:
-        value = F.struct(*(parts[name]["value"].alias(name) for name in struct.names))
-        strangers = F.array_except(parsed["names"], text_array(struct.names))
-        worst = F.greatest(
-            F.array_max(F.transform(strangers, fit_of_stranger)),
-            *(parts[name]["fit"] for name in struct.names),
-        )
-        return _outcome(source, F.when(parsed.isNotNull(), value), worst)
-
-    fitted = (_fit(member(parsed, f.name), f.dataType).alias(f.name) for f in struct)
-    return let(F.struct(*fitted), assemble)
-
-
-def _fit_map(source: Column, parsed: Column, map_type: T.MapType) -> Column:
-    if map_type.keyType != T.StringType():
-        raise ValueError("The keys of a JSON object can only be read as STRING.")
-    names = parsed["names"]
-
-    def assemble(parts: Column) -> Column:
-        value = F.when(F.array_distinct(names) == names, F.map_from_arrays(names, parts["value"]))
-        return _outcome(source, value, F.array_max(parts["fit"]))
-
-    return let(F.transform(parsed["sources"], lambda s: _fit(s, map_type.valueType)), assemble)
-
-
-def _outcome(source: Column, value: Column, fit_of_parts: Column) -> Column:
-    is_lost = value.isNull() & (source != "null")
-    fit = F.when(is_lost, _MISFIT).otherwise(F.coalesce(fit_of_parts, F.lit(_FITS)))
-    return F.struct(value.alias("value"), fit.alias("fit"))

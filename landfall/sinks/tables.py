@@ -1,6 +1,7 @@
 """Catalog tables, and the bronze, silver and gold schemas that hold them."""
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from landfall.storage import StoragePath, escape_glob
 
 LAYERS = ("bronze", "silver", "gold")
 _REWRITTEN = "-rewritten-"
+_DDL_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -174,7 +176,7 @@ def require_same_count(original: DataFrame, copy: DataFrame) -> None:
 
 def run_ddl(spark: SparkSession, statement: str) -> None:
     """Run a statement literally. Column names come from files, so ``${...}`` must not expand."""
-    with temporary_setting(spark, "spark.sql.variable.substitute", "false"):
+    with _DDL_LOCK, temporary_setting(spark, "spark.sql.variable.substitute", "false"):
         spark.sql(statement)
 
 

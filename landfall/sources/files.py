@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.errors import EmptyFolderError
-from landfall.functions.paths import is_data_file, relative_path, scanned_path
+from landfall.functions.paths import is_visible, relative_path, scanned_path
 from landfall.session import temporary_setting
 from landfall.storage import StoragePath, escape_glob
 
@@ -81,9 +81,9 @@ class FileContents:
             return cls(texts, _lines(_scan(spark, _line_reader(spark), large)) if large else None)
 
 
-def data_files(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
+def data_files(spark: SparkSession, folder: str, *formats: str) -> DataFrame:
     """``path``, ``size`` and ``modified_millis`` of the non-empty data files; none is opened."""
-    return _scan_folder(spark, _whole_reader(spark), folder, file_format).select(
+    return _scan_folder(spark, _whole_reader(spark), folder, *formats).select(
         "path", F.col("length").alias("size"), _modified_millis().alias("modified_millis")
     )
 
@@ -110,15 +110,16 @@ def _line_reader(spark: SparkSession) -> DataFrameReader:
 
 
 def _scan_folder(
-    spark: SparkSession, reader: DataFrameReader, folder: str, file_format: str
+    spark: SparkSession, reader: DataFrameReader, folder: str, *formats: str
 ) -> DataFrame:
     location = StoragePath(spark, folder)
     if not location.exists():
         raise EmptyFolderError(f"There is no folder {folder}.")
     root = str(location)
-    reader = reader.options(recursiveFileLookup="true", pathGlobFilter=f"*.{file_format}")
+    names = "*.{" + ",".join(formats) + "}"
+    reader = reader.options(recursiveFileLookup="true", pathGlobFilter=names)
     relative = relative_path(scanned_path(), root)
-    return _scan(spark, reader, [root]).where(is_data_file(relative, file_format))
+    return _scan(spark, reader, [root]).where(is_visible(relative))
 
 
 def _scan(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:

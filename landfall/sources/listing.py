@@ -13,6 +13,7 @@ from landfall.functions.paths import file_name
 from landfall.functions.times import utc_time
 from landfall.schema.model import FORMATS
 from landfall.session import checkpointed
+from landfall.sources.files import data_files
 from landfall.storage import StoragePath
 
 _ENTRY_DDL = "file_path string, is_folder boolean, size_bytes bigint, modified_seconds bigint"
@@ -69,17 +70,17 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def detect_format(spark: SparkSession, folder: str) -> str:
-    """The format of one folder: that of its first data file, looking deeper only when it must."""
+    """The format of one folder: that of its first data file, by depth and then by path."""
     root = StoragePath(spark, folder)
-    if not root.contains("*"):
+    if root.is_empty():
         raise EmptyFolderError(f"No files found in {folder}.")
-    visible = "[^_.]*"
-    level = visible
-    while root.contains(level):
-        for name in root.glob(level + ".{" + ",".join(FORMATS) + "}", files_only=True):
-            return name.rpartition(".")[2]
-        level += "/" + visible
-    raise UnsupportedFormatError(f"{folder} holds neither .csv nor .json files.")
+    files = data_files(spark, folder, *FORMATS)
+    first = files.orderBy(F.size(F.split("path", "/")), "path").first()
+    # Files without content give no rows, but their names still tell the format.
+    path = first.path if first else min(files.inputFiles(), default="")
+    if (suffix := path.rpartition(".")[2]) not in FORMATS:
+        raise UnsupportedFormatError(f"{folder} holds neither .csv nor .json files.")
+    return suffix
 
 
 def detect_formats(listings: DataFrame) -> DataFrame:

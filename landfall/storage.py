@@ -32,15 +32,18 @@ class StoragePath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_empty(self) -> bool:
+        """Whether this folder is missing or has no entries."""
+        return not self.exists() or not self._fs.listStatusIterator(self._path).hasNext()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def glob(self, pattern: str, files_only: bool = False) -> Iterator[str]:
+    def glob(self, pattern: str) -> Iterator[str]:
         """The names of the entries below this folder that match ``pattern``, in path order."""
         matches = self._fs.globStatus(self._new_path(f"{escape_glob(str(self))}/{pattern}"))
         for status in matches or ():
-            if not files_only or status.isFile():
-                yield status.getPath().getName()
+            yield status.getPath().getName()
 
     def contains(self, pattern: str) -> bool:
         return next(self.glob(pattern), None) is not None

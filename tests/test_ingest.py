@@ -44,13 +44,13 @@ def test_columns_bind_by_name_and_old_rows_read_null_in_new_ones(ingest, land):
 
 
 def test_bronze_has_cleaned_names_inferred_types_and_lineage(ingest, land):
-    folder = land({"a b.csv": "Unit price,load_date,ok\n1.5,2025-01-31,true\n"})
+    folder = land({"a b.csv": "Unit price,load_date,\n1.5,2025-01-31,true\n"})
     bronze = ingest(BRONZE)
     bronze.run()
     assert bronze.read().dtypes == [
         ("Unit_price", "double"),
         ("load_date_2", "date"),
-        ("ok", "boolean"),
+        ("unnamed_col_2", "boolean"),
         ("source_filename", "string"),
         ("ingestion_timestamp", "timestamp_ntz"),
         ("load_date", "date"),
@@ -193,18 +193,20 @@ def test_originals_are_told_by_modification_time(spark, lake, land, tmp_path):
     assert_same_rows(loaded, [("b.csv", 1), ("c.csv", 1), ("c.csv", 2)])
 
 
+@pytest.mark.parametrize("content", ["", "x"])
 @pytest.mark.parametrize(
     ("files", "outcome"),
     [
         (["a.txt", "b.json"], "json"),
         (["b.json", "a.csv"], "csv"),
+        (["at=12:30/a.csv"], "csv"),
         (["a.csv/part.json", "_state/a.csv"], "json"),
         (["a.CSV", "a.csv.gz", ".a.csv"], errors.UnsupportedFormatError),
         ([], errors.EmptyFolderError),
     ],
 )
-def test_format_detection(spark, land, files, outcome):
-    folder = land(dict.fromkeys(files, ""))
+def test_format_detection(spark, land, files, content, outcome):
+    folder = land(dict.fromkeys(files, content))
     if isinstance(outcome, str):
         assert detect_format(spark, folder) == outcome
     else:

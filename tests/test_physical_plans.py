@@ -3,6 +3,9 @@
 import pytest
 
 from landfall.plans import activity, feeds, reports
+from landfall.schema.model import ReadOptions
+from landfall.sources.files import FileContents
+from landfall.sources.readers import read_hinted
 
 
 @pytest.fixture
@@ -32,3 +35,13 @@ def test_groups_are_cut_before_the_shuffle(explain, plan):
 @pytest.mark.parametrize("plan", [feeds.parse_events, feeds.capture_health])
 def test_decoding_stays_in_the_jvm(explain, plan):
     assert "Python" not in explain(plan)
+
+
+def test_a_record_is_split_once_and_not_once_per_column(spark, land, capsys):
+    files = FileContents.of_folder(spark, land({"a.csv": "a,b"}), "csv")
+    read_hinted(files, ReadOptions("csv", "a long, b string")).explain("formatted")
+    plan = capsys.readouterr().out
+    (step,) = [line for line in plan.splitlines() if "split(record" in line]
+    before, _ = step.split("split(record")
+    assert "lambdafunction" not in before
+    assert "Exchange" not in plan

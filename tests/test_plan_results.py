@@ -1,5 +1,6 @@
 """Every plan with one right answer gives that answer, stated in SQL or by brute force."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -17,14 +18,30 @@ def sql_of(name):
     return find_spec(module) and getattr(import_module(module), name.upper(), None)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data):
+    """The selected plans' columns and rows. They mostly wait, so several run at once."""
+
+    def run(name):
+        result = PLANS[name](spark, data.folder)
+        return result.columns, result.collect()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in PLANS if sql_of(name)])
-def test_plan_matches_its_sql(spark, data, name):
-    result = PLANS[name](spark, data.folder)
-    columns, rows = data.sql(sql_of(name))
-    assert result.columns == columns
-    assert_same_rows(result, rows)
+def test_plan_matches_its_sql(results, data, name):
+    columns, rows = results[name].result()
+    expected_columns, expected_rows = data.sql(sql_of(name))
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
 
 
 @pytest.mark.parametrize("name", [name for name in PLANS if hasattr(expected, name)])
-def test_plan_matches_brute_force(spark, data, name):
-    assert_same_rows(PLANS[name](spark, data.folder), getattr(expected, name)(data))
+def test_plan_matches_brute_force(results, data, name):
+    _, rows = results[name].result()
+    assert_same_rows(rows, getattr(expected, name)(data))
