@@ -48,6 +48,19 @@ def in_sequence(
     )
 
 
+def with_row_numbers(df: DataFrame, name: str) -> DataFrame:
+    """Number the rows from 0 without gaps, in an arbitrary order that never changes afterwards."""
+    stamps = {"_task": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    rows = checkpointed(df.withColumns(stamps))
+    # The ids are consecutive within a task, so one shift per task closes the gaps.
+    shifts, n_before = [0] * rows.rdd.getNumPartitions(), 0
+    for task, first_id, n_rows in rows.groupBy("_task").agg(F.min(name), F.count("*")).collect():
+        shifts[task] = n_before - first_id
+        n_before += n_rows
+    shift = F.lit(shifts).cast("array<bigint>")[F.col("_task")]
+    return rows.withColumn(name, F.col(name) + shift).drop("_task")
+
+
 def missing_ranges(df: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """The runs of integers that each group skips between its least and greatest ``number``."""
     seen = checkpointed(df.select(*keys, number).distinct())

@@ -1,14 +1,12 @@
 """Delivering tables as folders of CSV or JSON-lines files."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.expressions import column
+from landfall.operators.sequences import with_row_numbers
 from landfall.schema.model import is_nested
-from landfall.session import checkpointed
 from landfall.sources.files import data_files
 
 DEFAULT_SHARDS = 1000
@@ -23,7 +21,6 @@ _LOSSLESS_CSV = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 _ROWS_WORTH_A_TASK = 10_000
-_UNLIMITED = 0
 
 
 def export_csv_shards(
@@ -34,8 +31,10 @@ def export_csv_shards(
     With None, each task writes what it holds and nothing is shuffled. Returns the listing of the
     written files. ``landfall.sources.readers.read_export`` gives back every value unchanged.
     """
-    rows, rows_per_file = _dealt_out(df, n_files) if n_files else (df, _UNLIMITED)
-    _csv_writer(rows).option("maxRecordsPerFile", rows_per_file).mode("overwrite").csv(folder)
+    if n_files and 0 < (n_rows := df.count()) < n_files * _ROWS_WORTH_A_TASK:
+        _write_tiny_shards(df, folder, n_rows, n_files)
+    else:
+        _csv_writer(df.repartition(n_files) if n_files else df).mode("overwrite").csv(folder)
     return data_files(df.sparkSession, folder, "csv")
 
 
@@ -52,26 +51,22 @@ def append_json(df: DataFrame, folder: str) -> bool:
     return True
 
 
-def _dealt_out(df: DataFrame, n_files: int) -> tuple[DataFrame, int]:
-    """The rows spread evenly over tasks, and after how many rows a task starts its next file."""
-    files_per_task = _files_per_task(df.count(), n_files)
-    dealt = df.repartition(n_files // files_per_task)
-    if files_per_task == 1:
-        return dealt, _UNLIMITED
-    dealt = checkpointed(dealt)
-    largest_task = dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-    return dealt, math.ceil(largest_task / files_per_task)
-
-
-def _files_per_task(n_rows: int, n_files: int) -> int:
-    """How many shards one task should write, as starting a task costs more than a tiny shard.
+def _write_tiny_shards(df: DataFrame, folder: str, n_rows: int, n_files: int) -> None:
+    """Let each task write many shards, as starting a task costs far more than a tiny file.
 
-    A task's last file can be one row short for each of its files, so their number stays well
-    below the rows of a shard.
+    Shards come in two sizes, one row apart. For each size, every task is dealt a whole multiple of
+    it and starts a new file whenever one is full.
     """
-    rows_per_file = n_rows // n_files
-    most = min(rows_per_file // 3, _ROWS_WORTH_A_TASK // max(rows_per_file, 1))
-    return max((n for n in range(1, most + 1) if n_files % n == 0), default=1)
+    numbered, number = with_row_numbers(df, "_number"), F.col("_number")
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    smaller, n_larger = divmod(n_rows, n_files)
+    boundary = n_larger * (smaller + 1)
+    for size, start, end in ((smaller + 1, 0, boundary), (smaller, boundary, n_rows)):
+        if start < end:
+            shard = F.floor((number - start) / size).cast("int")
+            dealt = numbered.where(number.between(start, end - 1)).repartitionById(tasks, shard)
+            writer = _csv_writer(dealt.drop("_number")).option("maxRecordsPerFile", size)
+            writer.mode("append" if start else "overwrite").csv(folder)
 
 
 def _csv_writer(df: DataFrame) -> DataFrameWriter:

@@ -74,16 +74,14 @@ def test_accumulate_counts_each_run_once_even_if_the_catalog_forgets(spark, lake
     assert_same_rows(table.read().drop("bucket_of_2"), [(key, 4, 1) for key in range(3)])
 
 
-@pytest.mark.parametrize("n_rows", [3, 199, 2_345])
+@pytest.mark.parametrize("n_rows", [3, 200, 2_345, 200_000])
 def test_shards_are_even_and_replace_the_earlier_export(spark, tmp_path, n_rows):
     export_csv_shards(spark.range(50).toDF("earlier"), str(tmp_path), 2)
     listing = export_csv_shards(spark.range(n_rows, numPartitions=2), str(tmp_path), 20)
     shards = [list(csv.reader(path.read_text().splitlines())) for path in tmp_path.glob("*.csv")]
     sizes = [len(shard) - 1 for shard in shards]
     assert all(shard[0] == ["id"] for shard in shards) and sum(sizes) == n_rows
-    assert listing.count() == len(shards)
-    if n_rows > 20:
-        assert len(shards) == 20 and min(sizes) >= max(sizes) * 0.6
+    assert listing.count() == len(shards) == min(n_rows, 20) and max(sizes) - min(sizes) <= 1
 
 
 def test_an_export_reads_back_unchanged(spark, tmp_path):
