@@ -1,5 +1,8 @@
 """Applying a schema to raw records. A value that does not fit is rescued, never lost."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +15,12 @@ from landfall.schema.model import RESCUED_DATA, RESCUED_LINE, FileSchema, Source
 from landfall.sources.records import Records
 
 
+class Written(NamedTuple):
+    n_rows: int
+    has_new_names: bool
+    has_new_struct_fields: bool
+
+
 class Projection:
     """Turns records into rows of ``schema.struct_type()``, without a shuffle.
 
@@ -39,23 +48,27 @@ class Projection:
             _rescued_data(self._misfits),
         ]
 
-    def __call__(self, records: Records, observation: Observation | None = None) -> DataFrame:
-        """The typed rows.
+    def rows(self, records: Records) -> DataFrame:
+        """The typed rows. Whatever the schema has no column for is left out."""
+        return self._converted(records.records(self._bind)).select(*self._outputs)
+
+    def write(self, records: Records, sink: Callable[[DataFrame], None]) -> Written:
+        """Have ``sink`` write the typed rows, and learn in the same pass what the schema lacks."""
+        top, nested = Observation(), Observation()
+        counts = F.count_if("is_record").alias("rows"), F.count_if("has_new_name").alias("new")
+        rows = self._converted(records.records(self._bind).observe(top, *counts))
+        if self._nested_fits:
+            has_new_field = F.lit(HAS_NEW_FIELD).isin(self._nested_fits)
+            rows = rows.observe(nested, F.count_if(has_new_field).alias("new"))
+        sink(rows.select(*self._outputs))
+        has_new_fields = bool(self._nested_fits and nested.get["new"])
+        return Written(top.get["rows"], bool(top.get["new"]), has_new_fields)
 
-        Once they are written, ``observation`` holds the number of ``rows``, and how many came
-        ``with_new_name`` at the top level or ``with_new_field`` in a struct.
-        """
-        rows = records.records(self._bind)
+    def _converted(self, records: DataFrame) -> DataFrame:
+        rows = records.where("is_record")
         for step in filter(None, (self._fields, self._texts, self._values)):
             rows = rows.withColumns(step)
-        if observation is not None:
-            rows = rows.observe(
-                observation,
-                F.count_if("is_record").alias("rows"),
-                F.count_if("has_new_name").alias("with_new_name"),
-                F.count_if(F.lit(HAS_NEW_FIELD).isin(self._nested_fits)).alias("with_new_field"),
-            )
-        return rows.where("is_record").select(*self._outputs)
+        return rows
 
     def _bind(self, named: DataFrame) -> DataFrame:
         return self.schema.match.with_keys(named).withColumns(self._per_header)

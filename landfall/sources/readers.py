@@ -19,7 +19,7 @@ def read_folder(spark: SparkSession, folder: str, options: ReadOptions) -> DataF
     files = FileContents.of_folder(spark, folder, file_format)
     records = read_records(files, file_format, options.keep_empty_text)
     schema = evolve(FileSchema.declared(options, file_format), records, options.infer_types)
-    return Projection(schema, records)(records)
+    return Projection(schema, records).rows(records)
 
 
 def read_hinted(files: FileContents, options: ReadOptions) -> DataFrame:
@@ -27,7 +27,7 @@ def read_hinted(files: FileContents, options: ReadOptions) -> DataFrame:
     if options.file_format is None:
         raise ValueError("read_hinted needs options.file_format.")
     records = read_records(files, options.file_format, options.keep_empty_text)
-    return Projection(FileSchema.declared(options, options.file_format), records)(records)
+    return Projection(FileSchema.declared(options, options.file_format), records).rows(records)
 
 
 def read_export(

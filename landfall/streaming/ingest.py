@@ -5,7 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from landfall.errors import MissingProgressError, SchemaConflictError
 from landfall.functions.lineage import FULL_LINEAGE
@@ -146,12 +146,10 @@ class FolderIngest:
         """Write a batch and return its row count, or None if ``schema`` proved too narrow."""
         if self._projection is None or self._projection.schema != schema:
             self._projection = Projection(schema, records)
-        observation = Observation()
-        self.table.write(self._projection(records, observation), batch_id)
-        seen = observation.get
-        if seen["with_new_name"] or (seen["with_new_field"] and self._options.infer_types):
+        written = self._projection.write(records, partial(self.table.write, batch_id=batch_id))
+        if written.has_new_names or (written.has_new_struct_fields and self._options.infer_types):
             return None
-        return seen["rows"]
+        return written.n_rows
 
     def _records(self, files: FileContents, schema: FileSchema) -> Records:
         return read_records(files, schema.file_format, self._options.keep_empty_text)

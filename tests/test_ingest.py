@@ -127,8 +127,8 @@ def test_a_crash_after_any_step_loses_and_doubles_nothing(ingest, land, monkeypa
     land({f"{n}.csv": f"n,only_{n}\n{n},x\n" for n in range(3)})
     step, finished = getattr(BatchTable, failing_step), []
 
-    def then_crash(*args):
-        step(*args)
+    def then_crash(*args, **kwargs):
+        step(*args, **kwargs)
         if finished:
             raise OSError("made-up outage")
 
