@@ -18,8 +18,7 @@ _SALT = "_salt"
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure ``df`` and mark it for broadcast if it fits; otherwise leave it to be shuffled."""
-    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(df) if (size or 0) <= max_bytes else df
+    return F.broadcast(df) if _size(df) <= max_bytes else df
 
 
 @dataclass(frozen=True)
@@ -34,19 +33,25 @@ class HotKeys:
     pieces_by_bucket: Mapping[int, int]
 
     @classmethod
-    def measure(cls, df: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        counts = df.groupBy(_bucket(keys).alias("bucket")).count().toArrow().to_pydict()
+    def measure(cls, df: DataFrame, keys: Sequence[str], count: str | None = None) -> "HotKeys":
+        """Measure a table itself, or a summary of it whose column ``count`` tells its rows."""
+        sizes = df.groupBy(_bucket(keys)).agg(F.sum(count or F.lit(1))).collect()
         least = int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-        piece = max(least, sum(counts["count"]) / _MAX_PIECES)
-        sizes = zip(counts["bucket"], counts["count"])
+        piece = max(least, sum(n for _, n in sizes) / _MAX_PIECES)
         return cls(keys, {bucket: math.ceil(n / piece) for bucket, n in sizes if n > piece})
 
+    def pieces(self) -> Column:
+        """Into how many pieces a row's key is cut; 1 unless it is hot."""
+        if not self.pieces_by_bucket:
+            return F.lit(1)
+        lookup = F.create_map(*map(F.lit, chain.from_iterable(self.pieces_by_bucket.items())))
+        return F.coalesce(lookup[_bucket(self.keys)], F.lit(1))
+
     def join(self, many: DataFrame, few: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join that deals out hot rows of ``many`` and copies their partners."""
         if not self.pieces_by_bucket:
             return many.join(few, list(self.keys), how)
-        lookup = F.create_map(*map(F.lit, chain.from_iterable(self.pieces_by_bucket.items())))
-        pieces = F.coalesce(lookup[_bucket(self.keys)], F.lit(1))
+        pieces = self.pieces()
         # The salt follows from the row's content, so a retried task deals its rows the same way.
         dealt = many.withColumn(_SALT, F.pmod(F.hash(*many.columns), pieces))
         copied = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
@@ -60,5 +65,22 @@ def skew_join(
     return HotKeys.measure(many, keys).join(many, few, how)
 
 
+def lookup_join(
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Broadcast ``few`` if it is measured to fit, and otherwise join with hot keys salted."""
+    if _size(few) <= max_bytes:
+        return many.join(F.broadcast(few), list(keys), how)
+    return skew_join(many, few, keys, how)
+
+
+def _size(df: DataFrame) -> int:
+    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def _bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).cast("int")

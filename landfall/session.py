@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.storage import escape_glob
+from landfall.storage import StoragePath, escape_glob
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -67,13 +67,17 @@ def materialized(df: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as Parquet, so that later joins are planned from its true size.
 
     A checkpoint keeps the size *estimate* of its plan, which runs wild over many iterations.
+    The folder made here is removed when the application ends.
     """
-    return written_to(df, fresh_folder(df.sparkSession, "step"))
+    folder = fresh_folder(df.sparkSession, "step")
+    stored = written_to(df, folder)
+    StoragePath(df.sparkSession, folder).remove_on_exit()
+    return stored
 
 
 def written_to(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` to a new folder as Parquet, and read it from there."""
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(escape_glob(folder))
 
 

@@ -39,6 +39,10 @@ class StoragePath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def remove_on_exit(self) -> None:
+        """Remove this folder when the application ends. Only for scratch folders that it made."""
+        self._fs.deleteOnExit(self._path)
+
     def glob(self, pattern: str) -> Iterator[str]:
         """The names of the entries below this folder that match ``pattern``, in path order."""
         matches = self._fs.globStatus(self._new_path(f"{escape_glob(str(self))}/{pattern}"))
