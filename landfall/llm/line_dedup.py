@@ -122,15 +122,14 @@ def _scan_runs(occurrences: DataFrame) -> DataFrame:
     Hashes are range-partitioned and then sorted by document and position, so the occurrence that
     stays streams by first. The run of a hot line is cut into slices that share no document.
     """
-    run, order = [*_LINE, "slice"], [F.desc("doc_id"), F.asc("position")]
-    in_order = Window.partitionBy(*run).orderBy(*order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run = [*_LINE, "slice"]
+    by_document = Window.partitionBy(*run).orderBy(F.desc("doc_id"))
+    so_far = by_document.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    streamed = {"first_doc": F.first("doc_id").over(so_far), "n_docs": F.dense_rank().over(so_far)}
     return (
         occurrences.repartitionByRange(*run)
-        .sortWithinPartitions(*run, *order)
-        .withColumns(
-            {"first_doc": F.first("doc_id").over(so_far), "n_docs": F.dense_rank().over(in_order)}
-        )
+        .sortWithinPartitions(*run, F.desc("doc_id"), "position")
+        .withColumns(streamed)
         .withColumn("n_docs", F.max("n_docs").over(Window.partitionBy(*run)))
     )
 
