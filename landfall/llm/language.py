@@ -72,11 +72,11 @@ class LanguageModel:
                 hits[:, lane] += _count_bits(found, owner, len(texts))
         shares = hits.reshape(len(texts), -1)[:, : len(self.languages)] / np.maximum(n_grams, 1)
         # An n-gram that a language lacks still hits at that filter's false-positive rate.
-        shares = (shares - self.false_positive_rates) / (1 - self.false_positive_rates)
+        shares = ((shares - self.false_positive_rates) / (1 - self.false_positive_rates)).clip(0, 1)
         best = np.array(self.languages)[shares.argmax(axis=1)]
         return {
             "lang_pred": np.where(letters.present, best, UNDETERMINED).tolist(),
-            "score": np.where(letters.present, shares.max(axis=1).clip(0, 1), 0.0),
+            "score": np.where(letters.present, shares.max(axis=1), 0.0),
         }
 
 
