@@ -3,35 +3,44 @@
 Spark's CSV reader needs one column layout for all files of a scan, cannot tell a short record from
 one with empty fields, and rewrites line breaks inside quotes. These expressions have none of those
 limits, so files with different headers are read in a single scan and no character is changed.
+
+A quote opens a field only at the field's start, and only if the next quote that is not doubled
+closes it, before a comma or the end of a line. Any other quote is plain text, so a field that was
+cut off does not swallow the records behind it.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landfall.functions.expressions import without_ends
+from landfall.functions.expressions import without_byte_order_mark, without_ends
 
-_QUOTED = r'"[^"]*(?:""[^"]*)*+"'
-_AT_FIELD_START = r"(?<![^,\n\uFEFF])"
-# Never empty, so that blank lines and a leading byte-order mark fall between two matches.
-_RECORD = rf'(?!\A\uFEFF)(?:[^"\r\n]+|{_AT_FIELD_START}{_QUOTED}|"|\r(?!\n|\z))++'
+_INSIDE = r'[^"]*(?:""[^"]*)*+'
+_QUOTED = f'"{_INSIDE}"'
+_FIELD_ENDS = r"(?=,|\r?\n|\r?\z)"
+# Never empty, so that blank lines fall between two matches.
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}{_FIELD_ENDS}|"|\r(?!\n|\z))++'
 _FIELD_AFTER_COMMA = rf",({_QUOTED}(?![^,])|[^,]*)"
-_OPEN_FIELD_AT_END = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"[^"]*+(?:""[^"]*+)*+\z'
-_QUOTE_AT_FIELD_EDGE = r'"(?:(?<![^,"]")|(?![^,"\r]))'
+_OPEN = rf'"{_INSIDE}\z'
+_ENDS_OPEN = rf"\A(?:(?>{_QUOTED}{_FIELD_ENDS}|(?!{_OPEN})[^,]*),)*+{_OPEN}"
+
+# The bits of ``quoting``.
+HAS_LONE_QUOTE, CLOSES, OPENS, REOPENS = 1, 2, 4, 8
 
 
 def records_below_header(text: Column) -> Column:
     """The rows of a CSV text after the first, without line endings or blank lines."""
-    return F.slice(F.regexp_extract_all(text, F.lit(_RECORD), 0), 2, F.octet_length(text))
+    records = F.regexp_extract_all(without_byte_order_mark(text), F.lit(_RECORD), 0)
+    return F.slice(records, 2, F.octet_length(text))
 
 
 def has_header(text: Column) -> Column:
     """Whether a CSV text has any row."""
-    return text.rlike(_RECORD)
+    return without_byte_order_mark(text).rlike(_RECORD)
 
 
 def first_record(text: Column) -> Column:
     """The header row of a CSV text that has one."""
-    return F.regexp_extract(text, _RECORD, 0)
+    return F.regexp_extract(without_byte_order_mark(text), _RECORD, 0)
 
 
 def split_fields(record: Column) -> Column:
@@ -54,13 +63,16 @@ def header_names(header: Column) -> Column:
     return F.transform(split_fields(header), lambda name: F.coalesce(field_text(name), F.lit("")))
 
 
-def toggles_quoting(line: Column) -> Column:
-    """Whether a line enters or leaves a quoted field. A stray quote (5" disk) does neither."""
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    at_field_edges = F.regexp_count(line, F.lit(_QUOTE_AT_FIELD_EDGE))
-    return F.when(quotes % 2 == 1, at_field_edges % 2 == 1).otherwise(False)
-
+def quoting(line: Column) -> Column:
+    """What a line does to a quoted field, as bits; 0 if it has no quote that is not doubled.
 
-def leaves_quote_open(line: Column) -> Column:
-    """Whether a record that starts with this line goes on in the next one."""
-    return line.rlike(_OPEN_FIELD_AT_END)
+    ``CLOSES``: it can end a field that an earlier line left open. ``OPENS``: it leaves a field open
+    if none was open before. ``REOPENS``: it leaves one open if one was open before.
+    """
+    opens = line.rlike(_ENDS_OPEN).cast("int")
+    reopens = F.concat(F.lit('"'), line).rlike(_ENDS_OPEN).cast("int")
+    closes = line.rlike(rf'\A{_INSIDE}"{_FIELD_ENDS}')
+    effect = F.when(closes, CLOSES + OPENS * opens + REOPENS * reopens)
+    effect = effect.otherwise((OPENS + REOPENS) * opens)
+    has_lone_quote = line.contains('"') & line.rlike(rf'\A{_INSIDE}"')
+    return F.when(has_lone_quote, HAS_LONE_QUOTE + effect).otherwise(0)

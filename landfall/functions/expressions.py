@@ -53,3 +53,9 @@ def without_ends(text: Column) -> Column:
 def without_carriage_return(line: Column) -> Column:
     """A line that was cut at a line feed, without what a CRLF ending left behind."""
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def without_byte_order_mark(text: Column) -> Column:
+    """A whole file's text as Spark's line reader gives it, without a leading byte-order mark."""
+    rest = F.substr(text.cast("binary"), F.lit(4)).cast("string")
+    return F.when(text.startswith("\N{BYTE ORDER MARK}"), rest).otherwise(text)

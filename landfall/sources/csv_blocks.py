@@ -1,13 +1,14 @@
 """Finding the records in large CSV files whose blocks are read by different tasks.
 
-A line starts a record unless it lies inside quotes, and that depends on all the text before it. As
-in Ge et al. (SIGMOD 2019), a first pass counts the quotes in each block, which tells every block
-whether it starts or ends inside a field. Only the few lines of records that cross a block boundary
-are shuffled; every other record is put together by the task that reads it.
+A line starts a record unless a field was left open before it and is closed on or after it, which
+can depend on other blocks. As in Ge et al. (SIGMOD 2019), a first pass sums up what each block does
+to the quoting, and that tells every block its context. Only records that cross a block boundary
+are shuffled; every other one is put together by the task that reads it.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,42 +17,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions import csv_text
+from landfall.functions.csv_text import CLOSES, HAS_LONE_QUOTE, OPENS, REOPENS
 from landfall.functions.expressions import without_carriage_return
 from landfall.operators.joins import broadcast_if_small
-from landfall.operators.sequences import in_sequence
 from landfall.session import checkpointed
 
 _BLOCK = ["source_file", "block"]
 _PLACE = [*_BLOCK, "position"]
-_BEYOND_ALL_LINES = 2**63 - 1
+_FRAGMENT = """
+    source_file string, block bigint, position bigint, line string, is_start boolean,
+    on_edge boolean
+"""
 
 
 class SplitCsvFiles:
     """The headers and records in ``FileContents.lines``."""
 
     def __init__(self, lines: DataFrame):
-        self._lines = lines.withColumn("toggles", csv_text.toggles_quoting(F.col("line")))
+        self._lines = lines.drop("file_size").withColumn("quoting", csv_text.quoting(F.col("line")))
 
     @cached_property
     def headers(self) -> DataFrame:
         """``source_file`` and ``names``."""
-        headers = self._blocks.where("has_header").select(*_BLOCK, "first.*")
+        headers = self._blocks.where(F.isnotnull("header_position")).select(*_BLOCK, "first.*")
         if self._has_multiline_records:
-            multiline = self._joined_edges.withColumnRenamed("line", "whole")
-            headers = headers.join(multiline, _PLACE, "left")
-            headers = headers.withColumn("line", F.coalesce("whole", "line"))
+            headers = headers.drop("line").join(self._joined_edges, _PLACE)
         return headers.select("source_file", csv_text.header_names(_record()).alias("names"))
 
     def records(self, bind: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """``record``, which is null for the header row, beside the columns of ``bind(headers)``."""
-        rows = self._lines.select(*_PLACE, "line")
+        rows = self._lines.drop("quoting")
         if self._has_multiline_records:
-            inner = self._marked_lines.where("NOT on_edge").select(*rows.columns, "toggles")
-            rows = inner.mapInArrow(_join_lines, rows.schema).unionByName(self._joined_edges)
+            inner = self._fragments.where("NOT on_edge").select(rows.columns)
+            rows = inner.unionByName(self._joined_edges)
 
         # Joining by block rather than by file keeps one huge file spread out.
-        header_position = F.when(F.col("has_header"), F.col("first.position"))
-        headers = self._blocks.select(*_BLOCK, header_position.alias("header_position"))
+        headers = self._blocks.select(*_BLOCK, "header_position")
         headers = checkpointed(headers.join(bind(self.headers), "source_file"))
         is_header = F.col("position").eqNullSafe(F.col("header_position"))
         return (
@@ -63,68 +64,69 @@ class SplitCsvFiles:
 
     @cached_property
     def _blocks(self) -> DataFrame:
-        """Per block: its ``first`` line with text, and the bounds of the records wholly inside."""
+        """Per block: whether a field is open where it starts, and whether a later one can close."""
         whole_file = Window.partitionBy("source_file")
-        header_block = F.min(F.when(F.isnotnull("first"), F.col("block"))).over(whole_file)
-        # In a file where no line opens a field, odd quotes are mere strays.
-        n_toggles = F.when(F.col("spans_lines"), F.col("n_toggles"))
-        so_far = F.sum(n_toggles).over(whole_file.orderBy("block"))
-        starts_inside, ends_inside = (so_far - n_toggles) % 2 == 1, so_far % 2 == 1
-        has_long_header = F.expr("has_header AND spans_lines AND first.position = first_toggle")
-        # Null, for want of a toggle that ends the open record, leaves no line inside the bounds.
-        inner_after = (
-            F.when(starts_inside, F.col("first_toggle"))
-            .when(has_long_header, F.col("second_toggle"))
-            .otherwise(-1)
+        forwards, backwards = whole_file.orderBy("block"), whole_file.orderBy(F.desc("block"))
+
+        def nearest(value: Column, order: Window) -> Column:
+            return F.last(value, True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+
+        is_first = F.col("block") == F.min(F.when(F.isnotnull("first"), F.col("block"))).over(
+            whole_file
         )
-        inner_before = F.when(ends_inside, F.col("last_toggle")).otherwise(_BEYOND_ALL_LINES)
+        settled = F.coalesce(nearest(F.col("settled") + F.col("flips_so_far"), forwards), F.lit(0))
         return checkpointed(
-            _count_toggles(self._lines)
-            .withColumn("has_header", F.col("block") == header_block)
-            .withColumn("spans_lines", F.bool_or("opens_field").over(whole_file))
-            .withColumns({"inner_after": inner_after, "inner_before": inner_before})
-            .select(*_BLOCK, "first", "has_header", "spans_lines", "inner_after", "inner_before")
+            _summarize(self._lines)
+            .withColumn("flips_so_far", F.sum("flips").over(forwards))
+            .select(
+                *(*_BLOCK, "block_id", "first", "may_open"),
+                F.when(is_first, F.col("first.position")).alias("header_position"),
+                ((settled + F.col("flips_so_far") - F.col("flips")) % 2 == 1).alias("starts_open"),
+                nearest(F.col("closes"), backwards).eqNullSafe(True).alias("closes_later"),
+            )
         )
 
     @cached_property
     def _has_multiline_records(self) -> bool:
-        return not self._blocks.where("spans_lines").isEmpty()
+        return not self._blocks.where("may_open").isEmpty()
 
     @cached_property
-    def _marked_lines(self) -> DataFrame:
-        position = F.col("position")
-        is_inner = (position > F.col("inner_after")) & (position < F.col("inner_before"))
-        return self._lines.join(broadcast_if_small(self._blocks.drop("first")), _BLOCK).select(
-            *_PLACE,
-            "line",
-            (F.col("toggles") & F.col("spans_lines")).alias("toggles"),
-            (~F.coalesce(is_inner, F.lit(False))).alias("on_edge"),
-        )
+    def _fragments(self) -> DataFrame:
+        lines = self._lines.join(broadcast_if_small(self._blocks.drop("first")), _BLOCK)
+        return lines.mapInArrow(lambda rows: map(_join_lines, _whole_blocks(rows)), _FRAGMENT)
 
     @cached_property
     def _joined_edges(self) -> DataFrame:
-        """The records made of the lines on the edges of blocks, each at its first line's place."""
-        edges = checkpointed(self._marked_lines.where("on_edge"))
-        numbered = in_sequence(edges, ["source_file"], "position", F.col("block"), F.col("toggles"))
-        # Each such record runs from an odd-numbered toggle to the next one.
-        record_number = F.expr("(ordinal + 1) DIV 2")
+        """Headers and the records that span blocks, each at its first line's place."""
+        in_order = Window.partitionBy("source_file").orderBy("block", "position")
         pieces = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
-        joined = numbered.groupBy("source_file", record_number).agg(
-            pieces[0].alias("start"), F.array_join(pieces["line"], "\n").alias("line")
+        return checkpointed(
+            self._fragments.where("on_edge")
+            .withColumn("number", F.count_if("is_start").over(in_order))
+            .groupBy("source_file", "number")
+            .agg(pieces[0].alias("start"), F.array_join(pieces["line"], "\n").alias("line"))
+            .select("source_file", "start.block", "start.position", "line")
         )
-        return checkpointed(joined.select("source_file", "start.block", "start.position", "line"))
 
 
-def _count_toggles(lines: DataFrame) -> DataFrame:
-    """The first pass: per block, the lines that enter or leave a quoted field, in summary."""
-    positions = F.sort_array(F.collect_list(F.when(F.col("toggles"), F.col("position"))))
-    opens_field = F.col("toggles") & csv_text.leaves_quote_open(F.col("line"))
+def _summarize(lines: DataFrame) -> DataFrame:
+    """The first pass. A line leaves the quoting as it is, flips it, or settles it either way.
+
+    ``settled`` is odd if the block ends in an open field, and null if that depends on its start.
+    """
+    position = F.col("position")
+    matters, closes, opens, reopens = (
+        F.col("quoting").bitwiseAND(bit) > 0 for bit in (HAS_LONE_QUOTE, CLOSES, OPENS, REOPENS)
+    )
+    flips = F.collect_list(F.when(opens & ~reopens, position))
+    last = F.max(F.when(matters & (opens == reopens), 2 * position + opens.cast("int")))
+    first = F.min(F.when(matters, 2 * position + closes.cast("int")))
     return lines.groupBy(*_BLOCK).agg(
-        F.size(positions).alias("n_toggles"),
-        F.get(positions, 0).alias("first_toggle"),
-        F.get(positions, 1).alias("second_toggle"),
-        F.array_max(positions).alias("last_toggle"),
-        F.bool_or(opens_field).alias("opens_field"),
+        F.min(position).alias("block_id"),
+        F.size(flips).alias("flips"),
+        (last % 2 + F.size(F.filter(flips, lambda at: 2 * at > last))).alias("settled"),
+        (first % 2 == 1).alias("closes"),
+        F.bool_or(opens).alias("may_open"),
         F.min(F.when(_is_filled(), F.struct("position", "line"))).alias("first"),
     )
 
@@ -137,14 +139,34 @@ def _record() -> Column:
     return without_carriage_return(F.col("line"))
 
 
-def _join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Append to each line that opens a quoted field the lines up to the one that closes it."""
-    unfinished: list[pa.RecordBatch] = []
-    for batch in batches:
-        lines = pa.concat_batches([*unfinished, batch])
-        toggles = lines["toggles"].to_numpy(zero_copy_only=False)
-        bounds = np.append(0, np.flatnonzero(np.cumsum(toggles) % 2 == 0) + 1)
-        pieces = pa.ListArray.from_arrays(bounds, lines["line"])
-        records = pc.binary_join(pieces, pa.scalar("\n", pieces.type.value_type))
-        yield lines.select(_PLACE).take(bounds[:-1]).append_column("line", records)
-        unfinished = [lines.slice(bounds[-1])]
+def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        starts = np.flatnonzero(np.diff(batch["block_id"].to_numpy(), prepend=-1))
+        return (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
+
+    parts = (part for batch in batches for part in runs(batch))
+    for _, block in groupby(parts, lambda part: part["block_id"][0].as_py()):
+        yield pa.concat_batches(list(block)).sort_by("position")
+
+
+def _join_lines(lines: pa.RecordBatch) -> pa.RecordBatch:
+    """The records of one block. Its first and last may be mere parts, which are ``on_edge``."""
+    block = lines[:1].to_pylist()[0]
+    quoting = lines["quoting"].to_numpy()
+    marks = np.flatnonzero(quoting)
+    open_before = accumulate(
+        quoting[marks].tolist(),
+        lambda is_open, bits: bits & (REOPENS if is_open else OPENS),
+        initial=block["starts_open"],
+    )
+    closes = np.append(quoting[marks] & CLOSES > 0, block["closes_later"])
+    in_field = np.fromiter(open_before, bool) & closes
+    is_start = ~in_field[np.searchsorted(marks, np.arange(len(lines)))]
+
+    starts = np.append(0, np.flatnonzero(is_start[1:]) + 1)
+    on_edge = ~is_start[starts] | (lines["position"].to_numpy()[starts] == block["header_position"])
+    on_edge[-1] |= in_field[-1]
+    pieces = pa.ListArray.from_arrays(np.append(starts, len(lines)), lines["line"])
+    records = pc.binary_join(pieces, pa.scalar("\n", pieces.type.value_type))
+    columns = [*lines.select(_PLACE).take(starts).columns, records, is_start[starts], on_edge]
+    return pa.record_batch(columns, [*_PLACE, "line", "is_start", "on_edge"])

@@ -27,12 +27,15 @@ class CsvRecords:
         return headers.unionByName(self._large.headers) if self._large else headers
 
     def records(self, bind: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
-        """One row per record, with the columns of ``bind`` computed only once per file."""
+        """One row per record, with the columns of ``bind`` computed only once per file.
+
+        If all contents are whole texts, ``record_index`` is a record's place in its own, from 0.
+        """
         records = self._files.cut_texts(
-            lambda texts: bind(_with_names(texts)).withColumn("record", _each_record()).drop("text")
+            lambda texts: bind(_with_names(texts)).select("*", _each_record()).drop("text")
         )
         if self._large:
-            records = records.unionByName(self._large.records(bind))
+            records = records.drop("record_index").unionByName(self._large.records(bind))
         return records.withColumns(_columns_of_record())
 
     def text(self, field: Column) -> Column:
@@ -54,7 +57,8 @@ def _names_in_text() -> Column:
 
 @cache
 def _each_record() -> Column:
-    return F.explode_outer(csv_text.records_below_header(F.col("text")))
+    records = csv_text.records_below_header(F.col("text"))
+    return F.posexplode_outer(records).alias("record_index", "record")
 
 
 @cache

@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.expressions import without_carriage_return
+from landfall.functions.expressions import without_byte_order_mark, without_carriage_return
 from landfall.functions.json_text import is_json_object, parse_object, text_of
 from landfall.sources.files import FileContents
 
@@ -19,7 +19,7 @@ class JsonRecords:
 
     def lines(self) -> DataFrame:
         """``source_file`` and ``line``, for each line with more than spaces and tabs."""
-        line = F.explode(F.split("text", "\n")).alias("line")
+        line = F.explode(F.split(without_byte_order_mark(F.col("text")), "\n")).alias("line")
         lines = self._files.cut_texts(lambda texts: texts.select("source_file", line))
         if self._files.lines is not None:
             lines = lines.unionByName(self._files.lines.select("source_file", "line"))
