@@ -20,7 +20,7 @@ _STRICT = {
 }
 _WHITE_SPACE = " \t\r\n"
 
-_PATTERN_DEPTH = 8
+_PATTERN_DEPTH = 12
 _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 _OPENING, _CLOSING = r'[\[{](?:[^\[\]{}"]+|' + _STRING + "|", r")*+[\]}]"
 _CONTAINER = _OPENING * _PATTERN_DEPTH + "(?!)" + _CLOSING * _PATTERN_DEPTH
@@ -114,18 +114,25 @@ def _sources(container: Column, before_value: str) -> Column:
 
 def _deep_sources(container: Column) -> Column:
     """The slower way to ``_sources``, which counts brackets and so works at any depth."""
-    cut = "\x01"  # Valid JSON never holds a bare control character.
 
     def step(state: Column, piece: Column) -> Column:
-        change = F.when(piece.isin("[", "{"), 1).when(piece.isin("]", "}"), -1).otherwise(0)
-        marked = F.when((state["depth"] == 0) & (piece == ","), cut).otherwise(piece)
-        depth, text = state["depth"] + change, F.concat(state["text"], marked)
-        return F.struct(depth.alias("depth"), text.alias("text"))
-
-    inside = without_ends(F.btrim(container, F.lit(_WHITE_SPACE)))
-    pieces = F.regexp_extract_all(inside, F.lit(_STRING + r'|[^"\[\]{},]+|.'), 0)
-    marked_text = F.aggregate(pieces, F.expr("named_struct('depth', 0, 'text', '')"), step)["text"]
-    return F.transform(
-        F.split(marked_text, cut),
-        lambda item: F.regexp_replace(item, rf"\A\s*(?:{_BEFORE_MEMBER})?|\s+\z", ""),
-    )
+        depth, end = state["depth"], state["end"] + F.octet_length(piece)
+        is_closing = piece.isin("]", "}")
+        change = F.when(piece.isin("[", "{"), 1).when(is_closing, -1).otherwise(0)
+        is_cut = (depth == 0) | (depth == 1) & (is_closing | (piece == ","))
+        cuts = F.when(is_cut, F.concat(state["cuts"], F.array(end))).otherwise(state["cuts"])
+        return F.struct((depth + change).alias("depth"), end.alias("end"), cuts.alias("cuts"))
+
+    def between_cuts(found: Column) -> Column:
+        def item(end: Column, index: Column) -> Column:
+            start = found["cuts"][index] + 1
+            text = F.substring(found["bytes"], start, end - start).cast("string")
+            return F.regexp_replace(text, rf"\A\s*(?:{_BEFORE_MEMBER})?|\s+\z", "")
+
+        return F.transform(F.slice(found["cuts"], 2, F.size(found["cuts"])), item)
+
+    trimmed = F.btrim(container, F.lit(_WHITE_SPACE))
+    pieces = F.regexp_extract_all(trimmed, F.lit(_STRING + r'|[^"\[\]{},]+|.'), 0)
+    before = F.expr("named_struct('depth', 0, 'end', 0, 'cuts', CAST(array() AS array<int>))")
+    cuts = F.aggregate(pieces, before, step)["cuts"]
+    return let(F.struct(cuts.alias("cuts"), trimmed.cast("binary").alias("bytes")), between_cuts)
