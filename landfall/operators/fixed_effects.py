@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from landfall.session import checkpointed
 
-MAX_PERIODS = 2_000
 
-
-def two_way_fit(cells: DataFrame, unit: str, period: str, value: str) -> DataFrame:
+def two_way_fit(
+    cells: DataFrame, unit: str, period: str, value: str, max_periods: int = 2_000
+) -> DataFrame:
     """Add ``fitted``, the least-squares sum of a unit's and a period's effect, to each cell.
 
     ``cells`` has one row per unit and period. The unit effects, however many, are eliminated
     exactly (Frisch-Waugh-Lovell), which leaves one equation per period. Those are summed up in one
-    pass and solved directly, so the fit does not depend on a convergence threshold.
+    pass and solved directly, so the fit does not depend on a convergence threshold. They take
+    memory in the square of the periods, so more than ``max_periods`` are refused.
     """
     # A unit has at most one cell per period, so its window is small.
     in_unit = Window.partitionBy(unit)
@@ -25,11 +26,11 @@ def two_way_fit(cells: DataFrame, unit: str, period: str, value: str) -> DataFra
     totals = (
         centred.groupBy(period)
         .agg(F.sum(F.col(value) - F.col("_unit_mean")))
-        .limit(MAX_PERIODS + 1)
+        .limit(max_periods + 1)
         .collect()
     )
-    if len(totals) > MAX_PERIODS:
-        raise ValueError(f"Expected at most {MAX_PERIODS} different values of {period}.")
+    if len(totals) > max_periods:
+        raise ValueError(f"Expected at most {max_periods} different values of {period}.")
     if not totals:
         return cells.withColumn("fitted", F.col(value))
 
