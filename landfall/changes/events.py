@@ -36,9 +36,9 @@ EVENT_FILES = ReadOptions("json", EVENT_SCHEMA, lineage=(SOURCE_FILENAME, INGEST
 
 def land_captures(lines: DataFrame, folder: str, per_capture: int = EVENTS_PER_CAPTURE) -> bool:
     """Append the first events of each capture to ``folder``. Returns whether there were any."""
-    kept = checkpointed(first_events(decode_events(lines).drop("line"), per_capture))
+    kept = first_events(decode_events(lines).drop("line"), per_capture)
     events = parse_events(kept, EVENT_SCHEMA).select("capture_id", "position", *EVENT_FIELDS)
-    return append_json(events, folder)
+    return append_json(checkpointed(events), folder)
 
 
 def report_feed_activity(
@@ -58,7 +58,9 @@ def report_feed_activity(
     return activity_counts(bronze.read())
 
 
-def start_feed_ingest(lines: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def start_feed_ingest(
+    lines: DataFrame, table: str, checkpoint: str, table_format: str = "parquet"
+) -> StreamingQuery:
     """Keep appending every event of a stream of feed lines, typed, to ``table``."""
     events = parse_events(decode_events(lines), EVENT_SCHEMA).select("seq", *EVENT_FIELDS)
-    return stream_to_table(with_ingest_time(events), table, checkpoint)
+    return stream_to_table(with_ingest_time(events), table, checkpoint, table_format)

@@ -3,33 +3,46 @@
 Loads are numbered in ascending order, for example by the bronze table's ``ingest_batch``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.expressions import all_present
+from landfall.changes.events import EVENT_FILES
+from landfall.functions.expressions import all_present, quoted
+from landfall.functions.lineage import INGESTED_AT, SOURCE_FILENAME
 from landfall.functions.times import utc_date, utc_time
-from landfall.operators.ranking import first_per_group
+from landfall.operators.joins import lookup_join
 from landfall.schema.model import INGEST_BATCH
 from landfall.sinks.batch_table import BatchTable
-from landfall.sinks.keyed_table import DEFAULT_BUCKETS, LAST_RUN, BucketedTable, KeyedTable
+from landfall.sinks.keyed_table import LAST_RUN, KeyedTable
+from landfall.sinks.merge_table import SIGN, MergeTable, summed
+from landfall.sinks.tables import Lake
+from landfall.streaming.folders import DEFAULT_FILES_PER_BATCH
+from landfall.streaming.ingest import FolderIngest, LoadedBatch
 
 _CHANGE = ["site", "id"]
 _DETAILS = ["type", "title", "namespace", "comment", "user", "bot", "minor"]
+_COUNTS = ["n_changes", "n_bot", "n_rows"]
 _SITE_DAY = ["server_name", "event_date"]
 
 
 class SilverChanges:
     """One row per change, known by site and id. Rows without identity or time are set aside."""
 
-    def __init__(
-        self, spark: SparkSession, table: str, quarantine: str, buckets: int = DEFAULT_BUCKETS
-    ):
-        # A site numbers its changes in sequence, so one load falls into few ranges of ids.
-        self._table = BucketedTable(spark, table, _CHANGE, buckets, ["site", "id DIV 1000000"])
+    def __init__(self, spark: SparkSession, table: str, quarantine: str):
+        fields = ["timestamp", *_DETAILS, "arrived_at"]
+        age = "TIMESTAMP_NTZ '1970-01-01' - arrived_at"
+        winner = f"min(struct(arrived_at IS NULL, {age}, {', '.join(map(quoted, fields))}))"
+        totals = {name: f"{winner}.{quoted(name)}" for name in fields} | summed("n_rows")
+        self.table = MergeTable(spark, table, _CHANGE, totals)
         self.quarantine = BatchTable(spark, quarantine)
 
-    def merge(self, events: DataFrame, load: int) -> None:
-        """Upsert one load. The copy of a change that was ingested last wins whole."""
+    def merge(self, events: DataFrame, load: int, arrivals: DataFrame | None = None) -> None:
+        """Upsert one load. The copy of a change that arrived last wins whole.
+
+        Arrival is ``ingested_at``, unless ``arrivals`` has an ``arrived_at`` per source file.
+        """
         reason = (
             F.when(F.isnull("server_name"), "no_site")
             .when(F.isnull("id"), "no_id")
@@ -39,22 +52,91 @@ class SilverChanges:
         rejected = events.where(~is_usable).drop(INGEST_BATCH).withColumn("reason", reason)
         self.quarantine.append(rejected, load)
 
-        changes = events.where(is_usable).select(
-            F.lower(F.trim("server_name")).alias("site"),
-            "id",
-            utc_time(F.col("timestamp")).alias("event_time"),
-            *_DETAILS,
-            "timestamp",
-            "ingested_at",
-        )
-        precedence = [F.desc("ingested_at"), "timestamp", *_DETAILS]
-        self._table.merge(
-            changes,
-            lambda stored, new: first_per_group(stored.unionByName(new), _CHANGE, precedence),
+        changes = events.where(is_usable)
+        if arrivals is None:
+            changes = changes.withColumn("arrived_at", F.col(INGESTED_AT))
+        else:
+            changes = lookup_join(changes.drop("arrived_at"), arrivals, [SOURCE_FILENAME], "left")
+        site = F.lower(F.trim("server_name"))
+        self.table.merge(changes.withColumns({"site": site, "n_rows": F.lit(1)}), load)
+
+    def read(self) -> DataFrame:
+        event_time = utc_time(F.col("timestamp")).alias("event_time")
+        return self.table.read().select(*_CHANGE, event_time, *_DETAILS)
+
+
+class DailyChanges:
+    """Changes, bot changes, exact distinct editors and bronze rows per site and day, from silver.
+
+    A newer copy can move a change to another day or user. So a load takes back what the changes
+    that it touched had counted before, and adds what they count now. Nothing else is recomputed.
+    """
+
+    def __init__(self, spark: SparkSession, table: str):
+        day, is_active = ["site", "event_date"], "n_changes > 0"
+        counts = summed("n_changes", "n_bot", "n_editors", "n_rows")
+        self._days = MergeTable(spark, table, day, counts, is_active)
+        self._editors = MergeTable(
+            spark, f"{table}_by_editor", [*day, "user"], summed(*_COUNTS), is_active
         )
 
+    def follow(self, silver: SilverChanges, load: int) -> None:
+        """Take over the load that was last merged into ``silver``."""
+        sign = F.col(SIGN)
+        counted = {
+            "event_date": utc_date(F.col("timestamp")),
+            "n_changes": sign,
+            "n_bot": F.when(F.col("bot"), sign).otherwise(0),
+            "n_rows": sign * F.col("n_rows"),
+        }
+        self._editors.merge(silver.table.changes_of(load).withColumns(counted), load)
+        signed = {name: sign * F.col(name) for name in _COUNTS}
+        signed["n_editors"] = F.nvl2("user", sign, F.lit(0))
+        self._days.merge(self._editors.changes_of(load).withColumns(signed), load)
+
+    def exists(self) -> bool:
+        return self._days.exists()
+
     def read(self) -> DataFrame:
-        return self._table.read().select(*_CHANGE, "event_time", *_DETAILS)
+        return self._days.read()
+
+
+class LayeredChanges:
+    """Carries a folder of event files through bronze, silver and gold, batch by batch.
+
+    A batch is recorded as done only when it is in all three layers, and each layer takes it at most
+    once, so the job may die anywhere. ``arrivals`` has ``file_path`` (relative) and ``arrived_at``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        lake: Lake,
+        state_dir: str,
+        arrivals: DataFrame,
+        max_files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+    ):
+        self.bronze = FolderIngest(
+            spark, folder, lake.bronze("events"), state_dir, EVENT_FILES, max_files_per_batch
+        )
+        self.silver = SilverChanges(spark, lake.silver("changes"), lake.silver("quarantine"))
+        self.gold = DailyChanges(spark, lake.gold("daily_changes"))
+        full_path = F.concat(F.lit(f"{self.bronze.folder}/"), "file_path")
+        self._arrivals = arrivals.select(full_path.alias(SOURCE_FILENAME), "arrived_at")
+
+    def run(self, after_silver: Callable[[LoadedBatch], None] | None = None) -> None:
+        """Load the waiting files. ``after_silver`` may check a batch before gold gets it."""
+
+        def pass_on(batch: LoadedBatch) -> None:
+            self.silver.merge(self.bronze.table.read_batch(batch.id), batch.id, self._arrivals)
+            if after_silver:
+                after_silver(batch)
+            self.gold.follow(self.silver, batch.id)
+
+        self.bronze.run(pass_on)
+        if not self.gold.exists():
+            pass_on(LoadedBatch(id=0, n_files=0, n_rows=0))
 
 
 class DailyActivity:

@@ -2,8 +2,8 @@
 
 Each job works off what ``checkpoint`` has not seen, updates its table after every batch, and
 returns the table. Where state is small or can expire, it lives in Spark's state store. Where an
-event counts however late it comes, state could never be evicted from there; it then lives in tables
-partitioned by event date, and a batch reads only the days that it touches.
+event counts however late it comes, state could never be evicted from there; it then lives in
+tables, and a batch appends its changes or rewrites only the days that it touches.
 """
 
 from datetime import timedelta
@@ -25,7 +25,8 @@ from landfall.functions.times import (
 from landfall.operators.joins import HotKeys
 from landfall.schema.model import INGEST_BATCH
 from landfall.sinks.batch_table import BatchTable
-from landfall.sinks.keyed_table import DEFAULT_BUCKETS, LAST_RUN, BucketedTable, KeyedTable
+from landfall.sinks.keyed_table import LAST_RUN, KeyedTable
+from landfall.sinks.merge_table import MergeTable, greatest_wins, latest_wins
 from landfall.streaming.runner import drain_into
 
 _DAY = "event_date"
@@ -37,9 +38,8 @@ def follow_activity_counts(events: DataFrame, table: str, checkpoint: str) -> Da
     counts = events.groupBy(*keys).agg(
         F.count("*").alias("count"), F.max("timestamp").alias("last_timestamp")
     )
-    target = BucketedTable(events.sparkSession, table, keys, buckets=1)
-    stored = drain_into(table, counts, checkpoint, lambda rows, _: target.upsert(rows), "update")
-    return stored.select(*counts.columns)
+    target = MergeTable(events.sparkSession, table, keys, latest_wins("count", "last_timestamp"))
+    return drain_into(table, counts, checkpoint, lambda rows, _: target.merge(rows), "update")
 
 
 def follow_hourly_activity(
@@ -79,9 +79,7 @@ def follow_distinct_events(events: DataFrame, table: str, checkpoint: str) -> Da
     return stored.select(*EVENT_FIELDS)
 
 
-def follow_page_state(
-    events: DataFrame, table: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def follow_page_state(events: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Per page: its number of changes, the time of the first, and the latest change."""
     changes = events.where(all_present(*PAGE, "timestamp")).select(
         *PAGE,
@@ -91,18 +89,13 @@ def follow_page_state(
         F.col("id").alias("last_id"),
         F.col("user").alias("last_user"),
     )
-    latest = F.max(F.struct("last_timestamp", "last_id", "last_user"))
     totals = {
-        "n_events": F.sum("n_events"),
-        "first_timestamp": F.min("first_timestamp"),
-        **{name: latest[name] for name in ("last_timestamp", "last_id", "last_user")},
+        "n_events": "sum(n_events)",
+        "first_timestamp": "min(first_timestamp)",
+        **greatest_wins("last_timestamp", "last_id", "last_user"),
     }
-    target = BucketedTable(events.sparkSession, table, PAGE, buckets)
-
-    def fold_in(batch: DataFrame, batch_id: int) -> None:
-        target.accumulate(batch, batch_id, totals)
-
-    return drain_into(table, changes, checkpoint, fold_in).select(*changes.columns)
+    target = MergeTable(events.sparkSession, table, PAGE, totals)
+    return drain_into(table, changes, checkpoint, target.merge)
 
 
 def follow_edit_bursts(

@@ -19,7 +19,7 @@ from landfall.functions.names import NameMatch, clean_name
 from landfall.functions.paths import relative_path
 from landfall.operators.joins import skew_join
 from landfall.session import checkpointed
-from landfall.sinks.keyed_table import DEFAULT_BUCKETS, BucketedTable
+from landfall.sinks.merge_table import MergeTable, greatest_wins, summed
 from landfall.sinks.tables import Lake, overwrite_table
 from landfall.sources.files import FileContents
 from landfall.sources.readers import read_hinted
@@ -34,10 +34,10 @@ _DELIVERY = replace(
     hints=f"Entity string, Year bigint, `{DELIVERED_MEASURE}` double",
     match=NameMatch.IGNORE_CASE,
 )
-_CSV_DELIVERY = replace(_DELIVERY, file_format="csv")
-_KEY = ["entity", "year"]
+CSV_DELIVERY = replace(_DELIVERY, file_format="csv")
+KEY = ["entity", "year"]
 # Among the readings of one entity and year, the greatest by these columns is the current one.
-_PRECEDENCE = ["arrived_at", "file_path", "emissions"]
+PRECEDENCE = ["arrived_at", "file_path", "emissions"]
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,14 +66,10 @@ def build_layers(
             spark, folder.path, lake.bronze(folder.name), f"{state_dir}/{folder.name}", options
         )
         bronze.run()
-        readings.append(_dated_readings(bronze.read(), bronze.folder, folder.arrivals))
+        readings.append(dated_readings(bronze.read(), bronze.folder, folder.arrivals))
 
-    current = (
-        reduce(DataFrame.unionByName, readings)
-        .groupBy(*_KEY)
-        .agg(F.max(F.struct(*_PRECEDENCE)).alias("current"))
-    )
-    silver = overwrite_table(current.select(*_KEY, "current.*"), lake.silver("emissions"))
+    current = current_readings(reduce(DataFrame.unionByName, readings))
+    silver = overwrite_table(current, lake.silver("emissions"))
     summary = (
         silver.where(F.col("year") >= since)
         .groupBy("entity")
@@ -89,13 +85,14 @@ def build_layers(
 class SilverEmissions:
     """A table of the current emissions per entity and year, which CSV deliveries revise."""
 
-    def __init__(self, spark: SparkSession, table: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, table: str):
         self._spark = spark
-        self._table = BucketedTable(spark, table, _KEY, buckets, neighbourhood=["entity"])
+        totals = greatest_wins(*PRECEDENCE) | {"starting_emissions": "max(starting_emissions)"}
+        self._table = MergeTable(spark, table, KEY, totals)
 
     def seed(self, panel: DataFrame) -> None:
         """Enter a snapshot as the starting values, which any delivered reading overrides."""
-        self._merge(
+        self._table.merge(
             yearly(panel, F.max).withColumns(
                 {
                     "arrived_at": F.lit(None).cast("timestamp_ntz"),
@@ -110,9 +107,9 @@ class SilverEmissions:
         watch = FolderWatch(self._spark, folder, "csv", progress_dir)
 
         def merge(batch: FileBatch) -> None:
-            records = read_hinted(batch.contents, _CSV_DELIVERY)
-            readings = _dated_readings(records, watch.root, arrivals)
-            self._merge(readings.withColumn("starting_emissions", F.lit(None).cast("double")))
+            records = read_hinted(batch.contents, CSV_DELIVERY)
+            readings = dated_readings(records, watch.root, arrivals)
+            self._table.merge(readings.withColumn("starting_emissions", F.lit(None).cast("double")))
 
         watch.drain(merge)
 
@@ -123,31 +120,19 @@ class SilverEmissions:
             .when(F.col("emissions") != F.col("starting_emissions"), "updated")
             .otherwise("unchanged")
         )
-        return self._table.read().select(*_KEY, "emissions", "file_path", action.alias("action"))
-
-    def _merge(self, rows: DataFrame) -> None:
-        bucket = self._table.partition
-
-        def resolve(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return (
-                stored.unionByName(new)
-                .groupBy(*_KEY, bucket)
-                .agg(
-                    F.max(F.struct(*_PRECEDENCE)).alias("current"),
-                    F.max("starting_emissions").alias("starting_emissions"),
-                )
-                .select(*_KEY, bucket, "current.*", "starting_emissions")
-            )
-
-        self._table.merge(rows, resolve)
+        return self._table.read().select(*KEY, "emissions", "file_path", action.alias("action"))
 
 
 class EntityAverages:
     """A table of running totals per entity, to which each CSV delivery is added once."""
 
-    def __init__(self, spark: SparkSession, table: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, table: str):
         self._spark = spark
-        self._table = BucketedTable(spark, table, ["entity"], buckets)
+        totals = summed("n_readings", "sum_emissions") | {
+            "avg_emissions": "sum(sum_emissions) / sum(n_readings)",
+            "max_emissions": "max(max_emissions)",
+        }
+        self._table = MergeTable(spark, table, ["entity"], totals)
 
     def add_new_files(
         self,
@@ -166,35 +151,35 @@ class EntityAverages:
         return self._table.read().select("entity", "n_readings", "avg_emissions", "max_emissions")
 
     def _add(self, files: FileContents, batch_id: int, since: int) -> None:
-        records = _renamed(read_hinted(files, _CSV_DELIVERY))
+        records = _renamed(read_hinted(files, CSV_DELIVERY))
         readings = records.where((F.col("year") >= since) & F.isnotnull("emissions")).select(
             "entity",
             F.lit(1).alias("n_readings"),
             F.col("emissions").alias("sum_emissions"),
             F.col("emissions").alias("max_emissions"),
         )
-        totals = {
-            "n_readings": F.sum("n_readings"),
-            "sum_emissions": F.sum("sum_emissions"),
-            "avg_emissions": F.sum("sum_emissions") / F.sum("n_readings"),
-            "max_emissions": F.max("max_emissions"),
-        }
-        self._table.accumulate(readings, batch_id, totals)
+        self._table.merge(readings, batch_id)
 
 
-def _renamed(records: DataFrame) -> DataFrame:
-    return records.select(
-        SOURCE_FILENAME, "Entity", "Year", column(clean_name(DELIVERED_MEASURE))
-    ).toDF(SOURCE_FILENAME, "entity", "year", "emissions")
-
-
-def _dated_readings(records: DataFrame, root: str, arrivals: DataFrame) -> DataFrame:
+def dated_readings(records: DataFrame, root: str, arrivals: DataFrame) -> DataFrame:
     """The greatest reading per file, entity and year, with the file's arrival time."""
     file_path = relative_path(F.col(SOURCE_FILENAME), root).alias("file_path")
     readings = checkpointed(
         _renamed(records)
         .where((F.col("entity") != "") & F.isnotnull("year") & F.isnotnull("emissions"))
-        .groupBy(file_path, *_KEY)
+        .groupBy(file_path, *KEY)
         .agg(F.max("emissions").alias("emissions"))
     )
     return skew_join(readings, arrivals.select("file_path", "arrived_at"), ["file_path"], "left")
+
+
+def current_readings(readings: DataFrame) -> DataFrame:
+    """Of some ``dated_readings``, the one that counts for each entity and year."""
+    current = readings.groupBy(*KEY).agg(F.max(F.struct(*PRECEDENCE)).alias("current"))
+    return current.select(*KEY, "current.*")
+
+
+def _renamed(records: DataFrame) -> DataFrame:
+    return records.select(
+        SOURCE_FILENAME, "Entity", "Year", column(clean_name(DELIVERED_MEASURE))
+    ).toDF(SOURCE_FILENAME, "entity", "year", "emissions")

@@ -10,7 +10,7 @@ from landfall.operators.joins import HotKeys
 from landfall.operators.ranking import top_per_group
 from landfall.operators.sequences import in_sequence
 from landfall.session import checkpointed
-from landfall.sinks.keyed_table import DEFAULT_BUCKETS, BucketedTable
+from landfall.sinks.merge_table import MergeTable, latest_wins
 
 _CELL = ["url", "entity", "year"]
 _HISTORY_SCHEMA = """
@@ -35,28 +35,26 @@ class RevisionHistory:
     so applying one again changes nothing. A url's snapshots must be applied in time order.
     """
 
-    def __init__(self, spark: SparkSession, table: str, buckets: int = DEFAULT_BUCKETS):
-        self._spark = spark
-        self._table = BucketedTable(spark, table, [*_CELL, "version"], buckets, ["url"])
+    def __init__(self, spark: SparkSession, table: str):
+        empty, keys = spark.createDataFrame([], _HISTORY_SCHEMA).limit(0), [*_CELL, "version"]
+        self._table = MergeTable(spark, table, keys, latest_wins(*empty.drop(*keys).columns))
+        if not self._table.exists():
+            self._table.merge(empty)
 
     def read(self) -> DataFrame:
-        return self._stored().select(*_CELL, "version", "emissions", "valid_from", "valid_to")
+        return self._table.read().select(*_CELL, "version", "emissions", "valid_from", "valid_to")
 
     def apply(self, downloads: DataFrame) -> None:
         """Close and add versions according to any number of further snapshots."""
-        stored = self._stored().withColumns(
+        urls = checkpointed(_snapshots(downloads).select("url").distinct())
+        stored = checkpointed(self._table.read_matching(urls)).withColumns(
             {
                 "opened": _snapshot("valid_from", "from_fetch_id"),
                 "closed": F.when(F.isnotnull("valid_to"), _snapshot("valid_to", "to_fetch_id")),
             }
         )
         changes = checkpointed(_changes_since(stored, _snapshots(downloads)))
-        self._table.upsert(_versions(stored, changes))
-
-    def _stored(self) -> DataFrame:
-        if self._table.exists():
-            return self._table.read()
-        return self._spark.createDataFrame([], _HISTORY_SCHEMA).limit(0)
+        self._table.merge(_versions(stored, changes))
 
 
 def _snapshot(fetched_at: str, fetch_id: str) -> Column:

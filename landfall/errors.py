@@ -27,10 +27,6 @@ class SchemaConflictError(LandfallError):
     """A request contradicts the schema that is already stored."""
 
 
-class SchemaTooWideError(LandfallError):
-    """The files hold more different names than a table can sensibly have as columns."""
-
-
 class MissingTableError(LandfallError):
     """No table has the given name."""
 

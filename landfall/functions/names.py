@@ -41,9 +41,16 @@ def clean_header(names: Column) -> Column:
 
     def clean(name: Column, position: Column) -> Column:
         cleaned = F.btrim(F.regexp_replace(name, _SEPARATORS, "_"), F.lit("_"))
-        unnamed = F.concat(F.lit(UNNAMED_PREFIX), position.cast("string"))
-        return F.when(cleaned != "", cleaned).otherwise(unnamed)
+        return F.when(cleaned != "", cleaned).otherwise(_unnamed(position))
 
+    return _unique(F.transform(names, clean))
+
+
+def _unnamed(position: Column) -> Column:
+    return F.concat(F.lit(UNNAMED_PREFIX), position.cast("string"))
+
+
+def _unique(names: Column) -> Column:
     def append_unique(earlier: Column, name: Column) -> Column:
         def is_free(candidate: Column) -> Column:
             return ~F.exists(earlier, lambda other: F.lower(other) == F.lower(candidate))
@@ -54,7 +61,7 @@ def clean_header(names: Column) -> Column:
         chosen = F.when(is_free(name), name).otherwise(F.filter(suffixed, is_free)[0])
         return F.concat(earlier, F.array(chosen))
 
-    return F.aggregate(F.transform(names, clean), F.array().cast("array<string>"), append_unique)
+    return F.aggregate(names, F.array().cast("array<string>"), append_unique)
 
 
 def sanitize_columns(df: DataFrame) -> DataFrame:
@@ -68,6 +75,7 @@ class NameMatch(Enum):
     EXACT = "exact"
     IGNORE_CASE = "ignore_case"
     CLEANED = "cleaned"
+    NAMED_ONLY = "named_only"
 
     def key(self, name: str) -> str:
         if self is NameMatch.EXACT:
@@ -77,13 +85,26 @@ class NameMatch(Enum):
     def with_keys(self, headers: DataFrame) -> DataFrame:
         """Add ``keys`` beside the array ``names``. A name with a null key binds to no column.
 
-        ``IGNORE_CASE`` gives no key to an empty name or to the repeat of an earlier one.
-        ``CLEANED`` replaces the names by cleaned ones, which are never empty or repeated.
+        ``IGNORE_CASE`` calls an empty name, or the repeat of an earlier one, after its position;
+        ``NAMED_ONLY`` gives those no key instead. ``CLEANED`` replaces all names by cleaned ones,
+        which are never empty or repeated.
         """
-        if self is NameMatch.CLEANED:
-            headers = headers.withColumn("names", clean_header(F.col("names")))
-        keys = F.col("names") if self is NameMatch.EXACT else _first_uses_in_lower_case()
-        return headers.withColumn("keys", keys)
+        if self is NameMatch.EXACT:
+            return headers.withColumn("keys", F.col("names"))
+        if self is NameMatch.NAMED_ONLY:
+            return headers.withColumn("keys", _first_uses_in_lower_case())
+        names = clean_header(F.col("names")) if self is NameMatch.CLEANED else _completed_names()
+        lowered = F.transform("names", lambda name: F.lower(name))
+        return headers.withColumn("names", names).withColumn("keys", lowered)
+
+
+@cache
+def _completed_names() -> Column:
+    def complete(keys: Column) -> Column:
+        named = F.transform("names", lambda name, i: F.nvl2(keys[i], name, _unnamed(i)))
+        return F.when(F.exists(keys, F.isnull), _unique(named)).otherwise(F.col("names"))
+
+    return let(_first_uses_in_lower_case(), complete)
 
 
 @cache

@@ -1,74 +1,166 @@
-"""Converting JSON to structs, arrays and maps under the strict rules of ``values``."""
+"""Converting JSON to structs, arrays and maps under the strict rules of ``values``.
 
-from functools import partial
+``from_json`` gives up on a whole value for one bad part and does not say which, and expressions
+that follow a type level by level cannot be planned beyond a few levels. So a small helper walks
+each value along its type and lifts out the scalars. Spark converts those, puts back the ones that
+fit and parses the result.
+"""
 
+import json
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-from landfall.functions.expressions import let, text_array
-from landfall.functions.json_text import elements_of, member, members_of, text_of
+from landfall.functions.expressions import let, without_ends
 from landfall.functions.values import as_type
 
-# How well a value fits its type, from best to worst.
-FITS, MISFIT, HAS_NEW_FIELD = 0, 1, 2
+MEMBER_STEP = ">"
 
+_PARTS = "parts array<struct<before: string, path: string, type: string, text: string>>"
+_PUNCTUATION = re.compile(r"[ \t\r\n,:]*")
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
-def fit_to_type(source: Column, data_type: T.DataType) -> Column:
-    """A JSON source as a struct of its typed ``value`` and the worst ``fit`` of any of its parts.
 
-    Parts that do not fit are null in the value; the others are kept.
-    """
-    return let(source, partial(_fit, data_type=data_type))
+def take_apart(source: Column, data_type: T.DataType) -> Column:
+    """A JSON source as ``parts`` for ``put_together``, and whether it ``outgrows`` the type."""
+    schema = T.StructType.fromDDL(f"{_PARTS}, outgrows boolean")
 
+    @F.arrow_udf(schema)
+    def parts(sources: pa.Array) -> pa.Array:
+        decoder = json.JSONDecoder(parse_int=str, parse_float=str)
+        walks = (_Walk(source or "null", data_type, decoder) for source in sources.to_pylist())
+        return pa.array([(walk.parts, walk.outgrows) for walk in walks], to_arrow_type(schema))
 
-def _fit(source: Column, data_type: T.DataType) -> Column:
-    match data_type:
-        case T.StructType():
-            return let(members_of(source), lambda parsed: _fit_struct(source, parsed, data_type))
-        case T.MapType():
-            return let(members_of(source), lambda parsed: _fit_map(source, parsed, data_type))
-        case T.ArrayType():
-            parts = F.transform(elements_of(source), lambda e: _fit(e, data_type.elementType))
-            return let(parts, lambda p: _outcome(source, p["value"], F.array_max(p["fit"])))
-        case _:
-            value = let(text_of(source), lambda text: as_type(text, data_type))
-            return let(value, lambda typed: _outcome(source, typed, F.lit(FITS)))
+    return parts(F.make_valid_utf8(source))
 
 
-def _fit_struct(source: Column, parsed: Column, struct: T.StructType) -> Column:
-    lowered = [name.lower() for name in struct.names]
+def put_together(parts: Column, data_type: T.DataType) -> Column:
+    """The typed ``value``, and the ``path`` and ``text`` of its ``misfits``, which are null in it.
 
-    def fit_of_stranger(name: Column) -> Column:
-        cannot_be_added = F.lower(name).isin("", *lowered)
-        return F.when(cannot_be_added, MISFIT).otherwise(HAS_NEW_FIELD)
+    A path leads from the value down, such as ``>sectors[0]>share``.
+    """
 
-    def assemble(parts: Column) -> Column:
-        value = F.struct(*(parts[name]["value"].alias(name) for name in struct.names))
-        strangers = F.array_except(parsed["names"], text_array(struct.names))
-        worst = F.greatest(
-            F.array_max(F.transform(strangers, fit_of_stranger)),
-            *(parts[name]["fit"] for name in struct.names),
+    def converted(part: Column) -> Column:
+        choices = (
+            F.when(part["type"] == name, _as_json(as_type(part["text"], scalar), scalar))
+            for name, scalar in _scalar_types(data_type).items()
         )
-        return _outcome(source, F.when(parsed.isNotNull(), value), worst)
+        return part.withField("json", F.coalesce(*choices))
+
+    def assembled(checked: Column) -> Column:
+        pieces = F.transform(checked, lambda p: F.concat(p["before"], _json_or_null(p)))
+        misfits = F.filter(checked, lambda p: p["json"].isNull() & p["text"].isNotNull())
+        value = F.from_json(F.nullif(F.array_join(pieces, ""), F.lit("null")), data_type)
+        return F.struct(value.alias("value"), misfits.alias("misfits"))
+
+    return let(F.transform(parts, converted), assembled)
 
-    fields = (fit_to_type(member(parsed, f.name), f.dataType).alias(f.name) for f in struct)
-    return let(F.struct(*fields), assemble)
 
+def _json_or_null(part: Column) -> Column:
+    return F.when(part["type"].isNull(), "").otherwise(F.coalesce(part["json"], F.lit("null")))
 
-def _fit_map(source: Column, parsed: Column, map_type: T.MapType) -> Column:
-    if map_type.keyType != T.StringType():
-        raise ValueError("The keys of a JSON object can only be read as STRING.")
-    names = parsed["names"]
 
-    def assemble(parts: Column) -> Column:
-        value = F.when(F.array_distinct(names) == names, F.map_from_arrays(names, parts["value"]))
-        return _outcome(source, value, F.array_max(parts["fit"]))
+def _as_json(value: Column, scalar: T.DataType) -> Column:
+    if isinstance(scalar, (T.NumericType, T.BooleanType)):
+        return value.cast("string")
+    return F.nullif(without_ends(F.to_json(F.array(value), _EXACT_TIMES)), F.lit("null"))
 
-    return let(F.transform(parsed["sources"], lambda s: _fit(s, map_type.valueType)), assemble)
 
+def _scalar_types(data_type: T.DataType) -> dict[str, T.DataType]:
+    match data_type:
+        case T.StructType():
+            return {n: t for field in data_type for n, t in _scalar_types(field.dataType).items()}
+        case T.ArrayType(elementType=inner) | T.MapType(valueType=inner):
+            return _scalar_types(inner)
+        case _:
+            return {data_type.simpleString(): data_type}
+
+
+class _Walk:
+    """Copies a valid source, leaving a gap for each value that still has to be converted.
+
+    A part is the JSON ``before`` a gap, with the path, wanted type and text of the value there. A
+    part without a type leaves no gap: it is a member that has no place, or the end.
+    """
 
-def _outcome(source: Column, value: Column, fit_of_parts: Column) -> Column:
-    is_lost = value.isNull() & (source != "null")
-    fit = F.when(is_lost, MISFIT).otherwise(F.coalesce(fit_of_parts, F.lit(FITS)))
-    return F.struct(value.alias("value"), fit.alias("fit"))
+    def __init__(self, source: str, data_type: T.DataType, decoder: json.JSONDecoder):
+        self.parts: list[tuple] = []
+        self.outgrows = False
+        self._source = source
+        self._decode = decoder.raw_decode
+        self._copied: list[str] = []
+        self._at = 0
+        self._value(data_type, "", may_grow=True)
+        self._add_part(None, None, None)
+
+    def _value(self, wanted: T.DataType | None, path: str, may_grow: bool) -> None:
+        match self._peek(), wanted:
+            case "{", T.StructType() | T.MapType():
+                self._object(wanted, path, may_grow and isinstance(wanted, T.StructType))
+            case "[", T.ArrayType():
+                self._array(wanted.elementType, path, may_grow)
+            case _:
+                text = self._text()
+                if wanted is None:
+                    self._add_part(path, None, text)
+                elif text is None or isinstance(wanted, T.StringType):
+                    self._copied.append(json.dumps(text))
+                else:
+                    self._add_part(path, wanted.simpleString(), text)
+
+    def _object(self, wanted: T.StructType | T.MapType, path: str, may_grow: bool) -> None:
+        self._copy_bracket()
+        placed = set()
+        while self._peek() != "}":
+            name = self._text()
+            inner = None if name in placed else _member_type(wanted, name)
+            if inner is not None:
+                self._copied.append(f"{',' if placed else ''}{json.dumps(name)}:")
+                placed.add(name)
+            elif may_grow and name.lower() not in ("", *map(str.lower, wanted.names)):
+                self.outgrows = True
+            self._value(inner, path + MEMBER_STEP + name, may_grow)
+        self._copy_bracket()
+
+    def _array(self, element: T.DataType, path: str, may_grow: bool) -> None:
+        self._copy_bracket()
+        index = 0
+        while self._peek() != "]":
+            self.outgrows |= isinstance(element, T.NullType)
+            self._copied.append("," if index else "")
+            self._value(element, f"{path}[{index}]", may_grow)
+            index += 1
+        self._copy_bracket()
+
+    def _peek(self) -> str:
+        self._at = _PUNCTUATION.match(self._source, self._at).end()
+        return self._source[self._at]
+
+    def _copy_bracket(self) -> None:
+        self._copied.append(self._source[self._at])
+        self._at += 1
+
+    def _text(self) -> str | None:
+        start = self._at
+        value, self._at = self._decode(self._source, start)
+        if isinstance(value, str):
+            # An escape may spell half a surrogate pair, which UTF-8 cannot hold.
+            return value if value.isascii() else value.encode(errors="replace").decode()
+        return None if value is None else self._source[start : self._at]
+
+    def _add_part(self, path: str | None, type_name: str | None, text: str | None) -> None:
+        self.parts.append(("".join(self._copied), path, type_name, text))
+        self._copied.clear()
+
+
+def _member_type(container: T.StructType | T.MapType, name: str) -> T.DataType | None:
+    if isinstance(container, T.MapType):
+        return container.valueType
+    return container[name].dataType if name in container.names else None

@@ -1,5 +1,6 @@
 """Plans that load landing folders into bronze tables."""
 
+import json
 from contextlib import suppress
 from dataclasses import replace
 
@@ -10,12 +11,20 @@ from landfall.changes.events import EVENT_FIELDS, EVENT_FILES
 from landfall.emissions.deliveries import DELIVERED_MEASURE
 from landfall.functions.expressions import column, joined_or_null
 from landfall.functions.lineage import SOURCE_FILENAME
-from landfall.functions.names import clean_name
-from landfall.functions.values import as_number
+from landfall.functions.names import NameMatch, clean_name
+from landfall.functions.values import as_integer, as_number
 from landfall.plans.landing import ARCHIVES
-from landfall.plans.workspace import EARLY_RUN, LATE_RUN, SMALL_BATCH_FILES, Workspace
-from landfall.schema.model import INGEST_BATCH, RESCUED_LINE, FileSchema, ReadOptions
-from landfall.schema.views import column_usage, filled_labels, rescued_values, union_tables
+from landfall.plans.workspace import EARLY_RUN, LATE_RUN, SMALL_BATCH_FILES, Workspace, interrupt
+from landfall.schema.model import INGEST_BATCH, FileSchema, ReadOptions
+from landfall.schema.views import (
+    column_usage,
+    filled_labels,
+    is_broken,
+    path_types,
+    rescued_values,
+    union_tables,
+    values_by_path,
+)
 from landfall.streaming.ingest import BRONZE, LoadedBatch
 from landfall.streaming.redelivery import OriginalsIngest
 
@@ -62,8 +71,8 @@ def bronze_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         _emissions(schema),
         "source_info.agency",
         F.array_size("tags").alias("n_tags"),
-        F.when(~_is_broken(), F.array_join(filled, ",")).alias("filled_columns"),
-        _is_broken().alias("broken"),
+        F.when(~is_broken(), F.array_join(filled, ",")).alias("filled_columns"),
+        is_broken().alias("broken"),
     )
 
 
@@ -102,10 +111,10 @@ def scheduled_bronze_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evolving_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load CSV as text, 50 files at a time and across a restart; return each non-null cell."""
+    """Load CSV as text, 50 files at a time and across a restart; return each named, filled cell."""
     work = Workspace(spark, data_dir)
     for _ in work.land_over_time("csv_files", [EARLY_RUN]):
-        ingest = work.ingest(CSV_AS_TEXT, SMALL_BATCH_FILES)
+        ingest = work.ingest(replace(CSV_AS_TEXT, match=NameMatch.NAMED_ONLY), SMALL_BATCH_FILES)
         ingest.run()
     schema = ingest.schema()
     return (
@@ -137,7 +146,7 @@ def rate_limited_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over three runs: when each CSV column appeared, its type, and its rescued values."""
     work = Workspace(spark, data_dir)
-    options = ReadOptions("csv", infer_types=True)
+    options = ReadOptions("csv", infer_types=True, match=NameMatch.NAMED_ONLY)
     runs = [work.ingest(options).run() for _ in work.land_over_time("csv_files")]
     ingest = work.ingest(options)
     return column_usage(ingest.read(), ingest.schema()).select(
@@ -149,6 +158,32 @@ def schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def evolve_nested_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load nested reports that change shape, in three runs; list every value and misfit by path.
+
+    A path keeps the type that it was given in the first run that held it.
+    """
+    work = Workspace(spark, data_dir)
+    options = ReadOptions("json", infer_types=True, lineage=(SOURCE_FILENAME,), defer_empty=True)
+    origins = {}
+    for run in work.land_over_time("nested_files"):
+        ingest = work.ingest(options)
+        ingest.run()
+        for path, type_name in path_types(ingest.schema()).items():
+            origins.setdefault(path, {"stored_type": type_name, "first_run": run})
+
+    schema = ingest.schema()
+    report_id = F.coalesce(_text(schema, "report_id"), rescued_values()["report_id"])
+    layout = "map<string, struct<stored_type: string, first_run: int>>"
+    without_indexes = F.regexp_replace("path", r"\[\d+\]", "[]")
+    values = ingest.read().select(
+        work.file_path(), as_integer(report_id).alias("report_id"), F.inline(values_by_path(schema))
+    )
+    return values.withColumn(
+        "origin", F.from_json(F.lit(json.dumps(origins)), layout)[without_indexes]
+    ).select("file_path", "report_id", _as_in_files(schema), "origin.*", *values.columns[3:])
+
+
 def hinted_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load event files under ten declared types; list what was rescued and what else they held."""
     work = Workspace(spark, data_dir)
@@ -175,10 +210,6 @@ def crash_restart_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, data_dir)
     work.land("event_files")
-
-    def interrupt(batch: LoadedBatch) -> None:
-        raise InterruptedError(f"Recovery drill: stopping before batch {batch.id} is recorded.")
-
     with suppress(InterruptedError):
         work.ingest(EVENT_FILES, SMALL_BATCH_FILES).run(on_batch=interrupt)
     restarted = work.ingest(EVENT_FILES, SMALL_BATCH_FILES)
@@ -188,7 +219,7 @@ def crash_restart_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(work.file_path())
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_if(_is_broken()).alias("n_broken"),
+            F.count_if(is_broken()).alias("n_broken"),
             F.min("timestamp").alias("first_timestamp"),
             F.max("timestamp").alias("last_timestamp"),
         )
@@ -236,5 +267,10 @@ def _cells(schema: FileSchema) -> Column:
     return F.array(*cells).cast("array<struct<column_name: string, cell: string>>")
 
 
-def _is_broken() -> Column:
-    return rescued_values()[RESCUED_LINE].isNotNull()
+def _as_in_files(schema: FileSchema) -> Column:
+    """``path``, starting with the member's own name even if its column had to take another."""
+    root = F.regexp_extract("path", r"\A[^>\[]*", 0)
+    rest = F.substr("path", F.length(root) + 1)
+    renamed = (each for each in schema.columns if each.name != each.key)
+    restored = (F.when(root == each.name, F.concat(F.lit(each.key), rest)) for each in renamed)
+    return F.coalesce(*restored, "path").alias("path")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.lineage import SOURCE_FILENAME
 from landfall.functions.names import NameMatch
-from landfall.functions.paths import is_data_file
+from landfall.functions.paths import is_data_file, is_visible
 from landfall.plans.workspace import LATE_RUN, Workspace, load
 from landfall.schema import inference
 from landfall.schema.model import ReadOptions
@@ -32,8 +32,9 @@ def list_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The format of each of the three landing folders, decided from their inventory."""
-    entries = list_files(spark, data_dir).select(
+    """The format of each of the three landing folders, decided from their visible files."""
+    files = list_files(spark, data_dir).where(is_visible(F.col("file_path")))
+    entries = files.select(
         F.substring_index("file_path", "/", 1).alias("folder"),
         F.col("file_path").alias("entry_name"),
     )
@@ -62,15 +63,17 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column over all CSV files, with the counts that decide it."""
     records = CsvRecords(archived_contents(load(spark, data_dir, "csv_files"), "csv"))
-    cells = inference.cells(records, NameMatch.IGNORE_CASE)
-    return inference.infer_text_types(cells).withColumnRenamed("key", "column_name")
+    evidence = inference.count_texts(inference.cells(records, NameMatch.NAMED_ONLY))
+    types = inference.narrowest_types(evidence, inference.path_text())
+    return types.withColumnRenamed("path", "column_name")
 
 
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each path, at any depth, over all JSON files."""
     records = JsonRecords(archived_contents(load(spark, data_dir, "json_files"), "json"))
-    path = F.substr(F.array_join("steps", ""), F.lit(len(inference.MEMBER_STEP) + 1))
-    return inference.infer_json_types(inference.cells(records, NameMatch.EXACT), path)
+    evidence = inference.count_json_values(inference.cells(records, NameMatch.EXACT))
+    types = inference.narrowest_types(evidence, inference.path_text())
+    return types.select("path", "n_values", "n_files", "inferred_type")
 
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

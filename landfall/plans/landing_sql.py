@@ -40,5 +40,8 @@ def _formats(listings: str) -> str:
 DETECT_FOLDER_FORMAT = _formats("SELECT folder, entry_name FROM folder_listings")
 
 DETECT_FORMAT = _formats(
-    f"SELECT split_part(file_path, '/', 1) AS folder, file_path AS entry_name FROM ({LIST_FILES})"
+    f"""
+    SELECT split_part(file_path, '/', 1) AS folder, file_path AS entry_name
+    FROM ({LIST_FILES}) WHERE NOT regexp_matches(file_path, '/[_.]')
+    """
 )

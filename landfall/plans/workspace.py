@@ -14,7 +14,7 @@ from landfall.session import fresh_folder
 from landfall.sinks.tables import Lake, overwrite_table
 from landfall.sources.archive import restore_files
 from landfall.streaming.folders import DEFAULT_FILES_PER_BATCH
-from landfall.streaming.ingest import FolderIngest
+from landfall.streaming.ingest import FolderIngest, LoadedBatch
 from landfall.streaming.replay import split_by_time
 
 # Incremental plans run once at each of these times, and a last time when everything has arrived.
@@ -29,6 +29,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def interrupt(batch: LoadedBatch) -> None:
+    """A batch callback for recovery drills, which stops the job as a crash would."""
+    raise InterruptedError(f"Recovery drill: stopping before batch {batch.id} is recorded.")
+
+
 class Workspace:
     """A landing folder, state folders and layer schemas that no other run shares."""
 

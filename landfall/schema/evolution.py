@@ -1,119 +1,150 @@
-"""Extending a schema by the columns and struct fields that files bring."""
+"""Extending a schema by the columns and struct fields that files bring.
+
+Some objects have data for their names, such as one member per user. Beyond ``MAX_NAMES`` different
+names, such an object is stored as a map of texts, and a file whose records are like that adds no
+columns. Whatever gets no place in the schema is rescued when it is loaded.
+"""
 
 from collections import defaultdict
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.errors import SchemaTooWideError
-from landfall.schema.inference import (
-    ELEMENT_STEP,
-    MEMBER_STEP,
-    cells,
-    infer_json_types,
-    infer_text_types,
-)
-from landfall.schema.model import FileSchema, is_nested
+from landfall.functions.expressions import text_array
+from landfall.functions.nested import MEMBER_STEP
+from landfall.schema import inference
+from landfall.schema.inference import ELEMENT_STEP
+from landfall.schema.model import FileSchema, ReadOptions
+from landfall.session import checkpointed
 from landfall.sources.records import Records
 
 MAX_NAMES = 10_000
-# Values nested deeper than this are kept as JSON text.
-MAX_TYPED_DEPTH = 5
 
 Path = tuple[str, ...]
 
-_SCALAR_TYPES = {
+_CLOSED_TYPES = {
     "bigint": T.LongType(),
     "double": T.DoubleType(),
     "boolean": T.BooleanType(),
     "date": T.DateType(),
+    "map": T.MapType(T.StringType(), T.StringType()),
+    "string": T.StringType(),
 }
 
 
 def evolve(
-    schema: FileSchema, records: Records, infer_types: bool, batch_id: int = 0
+    schema: FileSchema, portions: Iterable[Records], options: ReadOptions, batch_id: int = 0
 ) -> FileSchema:
-    """``schema`` plus all that is new in ``records``, in the order in which files first show it."""
-    arrivals = _new_names(schema, records)
-    types = _infer(schema, records) if infer_types else {}
+    """``schema`` plus all that is new in some records, in the order in which files first show it.
+
+    Names and types come from a single pass over each portion.
+    """
+    counts = (_evidence(schema, records, options.infer_types) for records in portions)
+    evidence = reduce(DataFrame.unionByName, counts)
+    arrivals = _new_columns(schema, evidence)
+    types = {}
+    if options.infer_types:
+        placed = [MEMBER_STEP + key for key in [*schema.keys, *(new.key for new in arrivals)]]
+        type_names = _type_names(evidence.where(F.col("steps")[0].isin(placed)))
+        types = _column_types(type_names, schema, options.defer_empty)
     for key in types.keys() & schema.keys:
         schema = schema.widened(key, types[key])
-    for new in arrivals:
-        data_type = types.get(new.key, T.StringType())
-        schema = schema.including(new.key, new.first.name, new.first.position, data_type, batch_id)
+    for key, first, _ in arrivals:
+        data_type = types.get(key, T.StringType())
+        schema = schema.including(key, first.name, first.position, data_type, batch_id)
     return schema
 
 
-def _new_names(schema: FileSchema, records: Records) -> list[Row]:
-    names = (
-        schema.match.with_keys(records.names())
-        .select("source_file", F.posexplode(F.arrays_zip("keys", "names")).alias("position", "use"))
-        .withColumns({"key": F.col("use.keys"), "name": F.col("use.names")})
-        .where(F.col("key").isNotNull() & ~F.col("key").isin(schema.keys))
-    )
-    first_use = F.min(F.struct("source_file", "position", "name")).alias("first")
-    return sorted(_collect_names(names.groupBy("key").agg(first_use)), key=lambda row: row.first)
-
-
-def _infer(schema: FileSchema, records: Records) -> dict[str, T.DataType]:
-    """Types for the new columns, and in JSON also for known ones that can gain struct fields."""
+def _evidence(schema: FileSchema, records: Records, infer_types: bool) -> DataFrame:
+    """Evidence on the new columns, and in JSON also on known ones that can gain struct fields."""
+    if not infer_types:
+        return checkpointed(inference.count_names(records, schema.match))
     is_json = schema.file_format == "json"
-    settled = [c.key for c in schema.columns if not (is_json and _can_widen(c.data_type))]
-    open_cells = cells(records, schema.match).where(~F.col("key").isin(settled))
+    growing = (T.StructType, T.ArrayType) if is_json else ()
+    settled = [c.key for c in schema.columns if not isinstance(c.data_type, growing)]
+    open_cells = inference.cells(records, schema.match).where(~F.col("key").isin(settled))
     if is_json:
-        paths = infer_json_types(open_cells, F.col("steps")).select("path", "inferred_type")
-        return _member_types(_collect_names(paths.where(F.size("path") <= MAX_TYPED_DEPTH)), schema)
-    found = infer_text_types(open_cells)
-    return {
-        key: _SCALAR_TYPES.get(name, T.StringType())
-        for key, name in _collect_names(found.select("key", "inferred_type"))
-    }
-
-
-def _can_widen(data_type: T.DataType) -> bool:
-    return is_nested(data_type) and not isinstance(data_type, T.MapType)
-
-
-def _member_types(paths: list[Row], schema: FileSchema) -> dict[str, T.DataType]:
+        return inference.count_json_values(open_cells)
+    return checkpointed(inference.count_texts(open_cells))
+
+
+def _new_columns(schema: FileSchema, evidence: DataFrame) -> list[Row]:
+    uses = evidence.where(F.size("steps") == 1).withColumn("key", inference.path_text())
+    uses = uses.where(~F.col("key").isin(schema.keys))
+    room = max(0, MAX_NAMES - len(schema.columns))
+
+    def most_used(uses: DataFrame, n: int) -> list[Row]:
+        first = F.min(F.struct("source_file", "use.position", "use.name")).alias("first")
+        names = uses.groupBy("key").agg(first, F.sum("n").alias("n"))
+        return names.orderBy(F.desc("n"), "first").take(n)
+
+    if len(columns := most_used(uses, room + 1)) > room:
+        widths = uses.groupBy("source_file").agg(F.count_distinct("key").alias("width"))
+        too_wide = widths.where(F.col("width") > room)
+        columns = most_used(uses.join(too_wide, "source_file", "left_anti"), room)
+    return sorted(columns, key=lambda row: row.first)
+
+
+def _type_names(evidence: DataFrame) -> dict[Path, str]:
+    """The type of each path. Of too many, the columns and the most widespread fields are taken."""
+    path, depth = F.col("path"), F.size("path")
+    paths = inference.narrowest_types(evidence, F.col("steps"))
+
+    def leading(paths: DataFrame, n: int) -> dict[Path, str]:
+        ranked = paths.orderBy(depth > 1, F.desc("n_files"), depth, path)
+        return {tuple(row.path): row.inferred_type for row in ranked.take(n)}
+
+    if len(names := leading(paths, MAX_NAMES + 1)) <= MAX_NAMES:
+        return names
+    parents = paths.groupBy(F.slice(path, 1, depth - 1).alias("path")).count()
+    maps = [tuple(row.path) for row in parents.where(F.col("count") > MAX_NAMES).take(MAX_NAMES)]
+    for steps in maps:
+        is_elsewhere = F.slice(path, 1, len(steps)) != text_array(steps)
+        paths = paths.where(is_elsewhere | (depth == len(steps)))
+    names = leading(paths, 2 * MAX_NAMES)
+    return names | {steps: "map" for steps in maps if names.get(steps) == "struct"}
+
+
+def _column_types(
+    type_names: dict[Path, str], schema: FileSchema, defer_empty: bool
+) -> dict[str, T.DataType]:
     """Assemble the types of the top-level members from the type names of all paths.
 
     What ``schema`` has as a struct or array stays one, even if some values are something else.
     """
-    type_names = {tuple(steps): name for steps, name in paths}
+    unknown = T.NullType()
     members_at = defaultdict(list)
     for *parent, step in sorted(type_names):
         if step != ELEMENT_STEP:
             members_at[tuple(parent)].append(step.removeprefix(MEMBER_STEP))
 
     def members(path: Path, known: dict[str, T.DataType]) -> dict[str, T.DataType]:
-        return {n: type_of((*path, MEMBER_STEP + n), known.get(n)) for n in members_at[path]}
-
-    def type_of(path: Path, known: T.DataType | None) -> T.DataType:
-        name = known.typeName() if known else type_names.get(path)
-        if name == "array":
-            return T.ArrayType(type_of((*path, ELEMENT_STEP), known and known.elementType))
-        if name == "struct":
-            known_fields = {field.name: field.dataType for field in known or ()}
-            return _struct_or_text(known_fields | members(path, known_fields))
-        return known or _SCALAR_TYPES.get(name, T.StringType())
+        names = members_at[path]
+        return {n: type_of((*path, MEMBER_STEP + n), known.get(n, unknown)) for n in names}
+
+    def type_of(path: Path, known: T.DataType) -> T.DataType:
+        if known == unknown:
+            starts = {"array": T.ArrayType(unknown), "struct": T.StructType(), **_CLOSED_TYPES}
+            known = starts.get(type_names.get(path), unknown if defer_empty else T.StringType())
+        match known:
+            case T.ArrayType():
+                return T.ArrayType(type_of((*path, ELEMENT_STEP), known.elementType))
+            case T.StructType():
+                known_fields = {field.name: field.dataType for field in known}
+                struct = _struct(known_fields | members(path, known_fields))
+                return struct if struct.fields or defer_empty else T.StringType()
+            case _:
+                return known
 
     return members((), {column.key: column.data_type for column in schema.columns})
 
 
-def _struct_or_text(types: dict[str, T.DataType]) -> T.DataType:
-    """Spark stores no struct without fields, no unnamed field and none that differ only by case."""
+def _struct(types: dict[str, T.DataType]) -> T.StructType:
+    """Spark stores no unnamed field, and none that differ only by case."""
     fields: dict[str, T.StructField] = {}
     for name in filter(None, types):
         fields.setdefault(name.lower(), T.StructField(name, types[name]))
-    return T.StructType(list(fields.values())) if fields else T.StringType()
-
-
-def _collect_names(names: DataFrame) -> list[Row]:
-    rows = names.limit(MAX_NAMES + 1).collect()
-    if len(rows) > MAX_NAMES:
-        raise SchemaTooWideError(
-            f"The files use more than {MAX_NAMES} different names. If an object has data for its "
-            "names, hint its column as MAP or STRING."
-        )
-    return rows
+    return T.StructType(list(fields.values()))

@@ -8,87 +8,57 @@ from pyspark.sql import functions as F
 from landfall.functions.expressions import let
 from landfall.functions.json_text import elements_of, members_of
 from landfall.functions.names import NameMatch
+from landfall.functions.nested import MEMBER_STEP
 from landfall.functions.values import as_boolean, as_date, as_integer, as_number
 from landfall.session import checkpointed
 from landfall.sources.records import Records
 
-MEMBER_STEP = ">"
 ELEMENT_STEP = "[]"
 _LEVELS_PER_PASS = 3
+# The types from the narrowest on, with the kinds of value that each holds.
+_KINDS_HELD = {
+    "struct": ["struct"],
+    "array": ["array"],
+    "bigint": ["bigint"],
+    "double": ["bigint", "double"],
+    "boolean": ["boolean"],
+    "date": ["date"],
+}
 
 
 def cells(records: Records, match: NameMatch) -> DataFrame:
     """``source_file``, ``key``, ``field`` and its ``text`` for each column of each record.
 
-    A file with only a header gives one null cell per column.
+    ``use`` is the column's position and spelling there. A file with only a header gives one null
+    cell per column.
     """
     fields = F.coalesce("fields", F.array().cast("array<string>"))
-    return (
-        records.records(match.with_keys)
-        .select("source_file", F.inline(F.arrays_zip("keys", fields)).alias("key", "field"))
-        .where(F.col("key").isNotNull())
-        .withColumn("text", records.text(F.col("field")))
-    )
-
-
-def infer_text_types(values: DataFrame) -> DataFrame:
-    """The narrowest type that holds every ``text`` of each ``key``, with the evidence for it."""
-    text = F.col("text")
-    readers = {"bigint": as_integer, "double": as_number, "boolean": as_boolean, "date": as_date}
-    counted = values.groupBy("key").agg(
-        F.count_distinct("source_file").alias("n_files"),
-        F.count(text).alias("n_values"),
-        *(F.count(read(text)).alias(name) for name, read in readers.items()),
-    )
-    return counted.select(
-        "key",
-        "n_files",
-        "n_values",
-        F.col("bigint").alias("n_integers"),
-        F.col("double").alias("n_numbers"),
-        _first_type_holding_all({name: F.col(name) for name in readers}),
-    )
+    found = _each_name(records.records(match.with_keys), fields)
+    return found.withColumn("text", records.text(F.col("field")))
 
 
-def infer_json_types(members: DataFrame, path: Column) -> DataFrame:
-    """The type of each ``path``, at any depth, in the ``cells`` of JSON records.
+def count_names(records: Records, match: NameMatch) -> DataFrame:
+    """The *evidence* that the names alone give, as if all values were null.
 
-    ``path`` is made from the array ``steps``, which has ``>name`` for a member and ``[]`` for the
-    elements of an array.
+    Evidence is the number ``n`` of values per ``source_file``, ``steps`` and ``kind``, and per
+    ``use`` of their column. The steps are ``>name`` for a member and ``[]`` for an element.
     """
-
-    def count_of(*kinds: str) -> Column:
-        return F.sum(F.when(F.col("kind").isin(*kinds), F.col("n")).otherwise(0))
-
-    fitting = {
-        "struct": ["struct"],
-        "array": ["array"],
-        "boolean": ["boolean"],
-        "bigint": ["bigint"],
-        "double": ["bigint", "double"],
-    }
-    counted = (
-        _count_nodes(members)
-        .groupBy(path.alias("path"))
-        .agg(
-            (F.sum("n") - count_of("null")).alias("n_values"),
-            F.count_distinct("source_file").alias("n_files"),
-            *(count_of(*kinds).alias(name) for name, kinds in fitting.items()),
-        )
-    )
-    inferred_type = _first_type_holding_all({name: F.col(name) for name in fitting})
-    return counted.select("path", "n_values", "n_files", inferred_type)
+    names = _each_name(match.with_keys(records.names()), F.col("names"))
+    return _count_kinds(names, F.lit("null"))
 
 
-def _first_type_holding_all(counts: dict[str, Column]) -> Column:
-    chosen = F.when(F.col("n_values") == 0, "string")
-    for name, count in counts.items():
-        chosen = chosen.when(count == F.col("n_values"), name)
-    return chosen.otherwise("string").alias("inferred_type")
+def count_texts(values: DataFrame) -> DataFrame:
+    """The evidence in the ``cells`` of CSV records."""
+    text = F.col("text")
+    kind = F.when(text.isNull(), "null")
+    readers = {"bigint": as_integer, "double": as_number, "boolean": as_boolean, "date": as_date}
+    for name, read in readers.items():
+        kind = kind.when(read(text).isNotNull(), name)
+    return _count_kinds(values, kind.otherwise("string"))
 
 
-def _count_nodes(members: DataFrame) -> DataFrame:
-    """The number ``n`` of values per file, path and kind.
+def count_json_values(members: DataFrame) -> DataFrame:
+    """The evidence, at any depth, in the ``cells`` of JSON records.
 
     A pass opens several levels of nesting and counts before it shuffles. Only values nested deeper
     still are carried, ``unopened``, into another pass; usually there is none.
@@ -113,20 +83,78 @@ def _count_nodes(members: DataFrame) -> DataFrame:
     )
 
     top = _node(F.array(_member_step(F.col("key"))), F.col("field"))
-    nodes = members.select("source_file", F.lit(1).alias("n"), F.inline(F.array(top)))
+    nodes = members.select("source_file", "use", F.lit(1).alias("n"), F.inline(F.array(top)))
     finished = []
     while True:
         for _ in range(_LEVELS_PER_PASS):
-            nodes = nodes.select("source_file", "n", F.inline(one_level_deeper))
+            nodes = nodes.select("source_file", "use", "n", F.inline(one_level_deeper))
         counted = checkpointed(
-            nodes.groupBy("source_file", steps, "kind", unopened).agg(F.sum("n").alias("n"))
+            nodes.groupBy("source_file", steps, "kind", "use", unopened).agg(F.sum("n").alias("n"))
         )
-        finished.append(counted.where(unopened.isNull()))
+        finished.append(counted.where(unopened.isNull()).drop("unopened"))
         nodes = counted.where(unopened.isNotNull())
         if nodes.isEmpty():
             return reduce(DataFrame.unionByName, finished)
 
 
+def narrowest_types(evidence: DataFrame, path: Column) -> DataFrame:
+    """The type that holds every value of each ``path``, made from ``steps``, with its counts."""
+
+    def count_of(*kinds: str) -> Column:
+        return F.sum(F.when(F.col("kind").isin(*kinds), F.col("n")).otherwise(0))
+
+    counted = evidence.groupBy(path.alias("path")).agg(
+        F.count_distinct("source_file").alias("n_files"),
+        (F.sum("n") - count_of("null")).alias("n_values"),
+        *(count_of(*kinds).alias(name) for name, kinds in _KINDS_HELD.items()),
+    )
+    return counted.select(
+        "path",
+        "n_files",
+        "n_values",
+        F.col("bigint").alias("n_integers"),
+        F.col("double").alias("n_numbers"),
+        _first_type_holding_all({name: F.col(name) for name in _KINDS_HELD}),
+    )
+
+
+def path_text() -> Column:
+    """The ``steps`` as one text, such as ``sectors[]>share``."""
+    return F.substr(F.array_join("steps", ""), F.lit(len(MEMBER_STEP) + 1))
+
+
+def _each_name(keyed: DataFrame, fields: Column) -> DataFrame:
+    zipped = F.arrays_zip("keys", "names", fields.alias("fields"))
+    return (
+        keyed.select("source_file", F.posexplode(zipped).alias("position", "cell"))
+        .select(
+            "source_file",
+            F.col("cell.keys").alias("key"),
+            F.col("cell.fields").alias("field"),
+            F.struct("position", F.col("cell.names").alias("name")).alias("use"),
+        )
+        .where(F.col("key").isNotNull())
+    )
+
+
+def _count_kinds(values: DataFrame, kind: Column) -> DataFrame:
+    counted = values.groupBy("source_file", "key", "use.position", "use.name", kind.alias("kind"))
+    return counted.count().select(
+        "source_file",
+        F.array(_member_step(F.col("key"))).alias("steps"),
+        "kind",
+        F.struct("position", "name").alias("use"),
+        F.col("count").alias("n"),
+    )
+
+
+def _first_type_holding_all(counts: dict[str, Column]) -> Column:
+    chosen = F.when(F.col("n_values") == 0, "string")
+    for name, count in counts.items():
+        chosen = chosen.when(count == F.col("n_values"), name)
+    return chosen.otherwise("string").alias("inferred_type")
+
+
 def _member_step(name: Column) -> Column:
     return F.concat(F.lit(MEMBER_STEP), name)
 

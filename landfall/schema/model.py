@@ -22,6 +22,8 @@ class ReadOptions:
         file_format: ``"csv"`` or ``"json"``; None decides from the file names.
         hints: DDL that fixes the types of some columns, named as in the files.
         infer_types: Infer the types of the other columns. Without it they are text.
+        defer_empty: Keep arrays and objects that have only ever been empty out of the table until
+            their first content tells their type. Without it, that content will be text.
         match: When two names are the same column. By default JSON names match exactly, and CSV
             names ignoring case, after cleaning if ``clean_names`` is set.
         clean_names: Give the table's columns cleaned names.
@@ -36,6 +38,7 @@ class ReadOptions:
     clean_names: bool = False
     keep_empty_text: bool = False
     lineage: tuple[str, ...] = ()
+    defer_empty: bool = False
 
     def __post_init__(self) -> None:
         if self.file_format not in (None, *FORMATS):
@@ -80,7 +83,7 @@ class FileSchema:
 
     def struct_type(self) -> T.StructType:
         """The schema of the rows: source columns, lineage and the rescue column."""
-        fields = [T.StructField(column.name, column.data_type) for column in self.columns]
+        fields = _storable_fields({column.name: column.data_type for column in self.columns})
         fields += [T.StructField(name, LINEAGE_TYPES[name]) for name in self.lineage]
         return T.StructType([*fields, T.StructField(RESCUED_DATA, T.StringType())])
 
@@ -125,6 +128,25 @@ def is_nested(data_type: T.DataType) -> bool:
     return isinstance(data_type, (T.StructType, T.ArrayType, T.MapType))
 
 
+def storable(data_type: T.DataType) -> T.DataType | None:
+    """A type without the parts whose content is still unknown; None if nothing else is left."""
+    match data_type:
+        case T.StructType():
+            fields = _storable_fields({field.name: field.dataType for field in data_type})
+            return T.StructType(fields) if fields else None
+        case T.ArrayType():
+            element = storable(data_type.elementType)
+            return element and T.ArrayType(element)
+        case T.NullType():
+            return None
+        case _:
+            return data_type
+
+
+def _storable_fields(types: dict[str, T.DataType]) -> list[T.StructField]:
+    return [T.StructField(name, kept) for name in types if (kept := storable(types[name]))]
+
+
 def holds(wide: T.DataType, narrow: T.DataType) -> bool:
     """Whether ``wide`` is ``narrow``, except that its structs may have more fields."""
     return _compatible(wide, narrow) and _widen(wide, narrow) == wide
@@ -143,6 +165,8 @@ def _widen(known: T.DataType, other: T.DataType) -> T.DataType:
             return T.StructType([T.StructField(*item) for item in types.items()])
         case T.ArrayType(), T.ArrayType():
             return T.ArrayType(_widen(known.elementType, other.elementType))
+        case T.NullType(), _:
+            return other
         case _:
             return known
 

@@ -7,11 +7,18 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.functions.expressions import text_array
+from landfall.functions.expressions import let, text_array, without_ends
 from landfall.functions.lineage import lineage_column
-from landfall.functions.nested import FITS, HAS_NEW_FIELD, fit_to_type
+from landfall.functions.nested import put_together, take_apart
 from landfall.functions.values import as_type
-from landfall.schema.model import RESCUED_DATA, RESCUED_LINE, FileSchema, SourceColumn, is_nested
+from landfall.schema.model import (
+    RESCUED_DATA,
+    RESCUED_LINE,
+    FileSchema,
+    SourceColumn,
+    is_nested,
+    storable,
+)
 from landfall.sources.records import Records
 
 
@@ -25,11 +32,12 @@ class Projection:
     """Turns records into rows of ``schema.struct_type()``, without a shuffle.
 
     A misfit becomes null and its text goes into ``_rescued_data``, a JSON object keyed by column
-    name. A nested value keeps the parts that fit and is rescued whole. A broken line is rescued
-    under ``_raw``. The expressions are built once and serve every batch that has this schema.
+    name or, inside a nested value, by a path such as ``sectors[0]>share``. A broken line is rescued
+    under ``_raw``, and with ``rescue_unknown`` so is, under its name, a value that has no column.
+    The expressions are built once and serve every batch that has this schema.
     """
 
-    def __init__(self, schema: FileSchema, reader: Records):
+    def __init__(self, schema: FileSchema, reader: Records, rescue_unknown: bool = False):
         self.schema = schema
         slots = F.array(*(F.array_position("keys", key).cast("int") - 1 for key in schema.keys))
         self._per_header = {
@@ -41,27 +49,28 @@ class Projection:
         self._texts: dict[str, Column] = {}
         self._values: dict[str, Column] = {}
         self._misfits = {RESCUED_LINE: F.col("broken_line")}
-        self._nested_fits: list[Column] = []
+        self._rescued_members = [_unknown_members(schema, reader)] if rescue_unknown else []
+        self._outgrown: list[Column] = []
+        values = [self._add_column(*numbered, reader) for numbered in enumerate(schema.columns)]
         self._outputs = [
-            *(self._add_column(*numbered, reader) for numbered in enumerate(schema.columns)),
+            *(value for value, column in zip(values, schema.columns) if storable(column.data_type)),
             *(lineage_column(name, F.col("source_file")) for name in schema.lineage),
-            _rescued_data(self._misfits),
+            self._rescued_data().alias(RESCUED_DATA),
         ]
 
-    def rows(self, records: Records) -> DataFrame:
-        """The typed rows. Whatever the schema has no column for is left out."""
-        return self._converted(records.records(self._bind)).select(*self._outputs)
+    def rows(self, records: Records, *leading: Column) -> DataFrame:
+        """The typed rows, after any ``leading`` columns computed from the records."""
+        return self._converted(records.records(self._bind)).select(*leading, *self._outputs)
 
     def write(self, records: Records, sink: Callable[[DataFrame], None]) -> Written:
         """Have ``sink`` write the typed rows, and learn in the same pass what the schema lacks."""
         top, nested = Observation(), Observation()
         counts = F.count_if("is_record").alias("rows"), F.count_if("has_new_name").alias("new")
         rows = self._converted(records.records(self._bind).observe(top, *counts))
-        if self._nested_fits:
-            has_new_field = F.lit(HAS_NEW_FIELD).isin(self._nested_fits)
-            rows = rows.observe(nested, F.count_if(has_new_field).alias("new"))
+        if self._outgrown:
+            rows = rows.observe(nested, F.count_if(F.lit(True).isin(self._outgrown)).alias("new"))
         sink(rows.select(*self._outputs))
-        has_new_fields = bool(self._nested_fits and nested.get["new"])
+        has_new_fields = bool(self._outgrown and nested.get["new"])
         return Written(top.get["rows"], bool(top.get["new"]), has_new_fields)
 
     def _converted(self, records: DataFrame) -> DataFrame:
@@ -78,23 +87,43 @@ class Projection:
         # Working columns are numbered, so that no name from a file can collide with them.
         field, text, value = f"field_{index}", f"text_{index}", f"value_{index}"
         self._fields[field] = F.get("fields", F.get("slots", index))
+        if is_nested(column.data_type):
+            stored_type = storable(column.data_type) or T.ArrayType(T.StringType())
+            self._texts[text] = take_apart(reader.json(F.col(field)), column.data_type)
+            self._values[value] = put_together(F.col(f"{text}.parts"), stored_type)
+            self._outgrown.append(F.col(f"{text}.outgrows"))
+            self._rescued_members.append(_misfit_members(column.name, F.col(f"{value}.misfits")))
+            return F.col(f"{value}.value").alias(column.name)
+
         self._texts[text] = reader.text(F.col(field))
         if column.data_type == T.StringType():
             return F.col(text).alias(column.name)
+        self._values[value] = as_type(F.col(text), column.data_type)
+        self._misfits[column.name] = F.when(F.isnull(value), F.col(text))
+        return F.col(value).alias(column.name)
 
-        if is_nested(column.data_type):
-            self._values[value] = fit_to_type(reader.json(F.col(field)), column.data_type)
-            typed, fit = F.col(f"{value}.value"), F.col(f"{value}.fit")
-            is_incomplete = typed.isNull() | (fit != FITS)
-            self._nested_fits.append(fit)
-        else:
-            self._values[value] = as_type(F.col(text), column.data_type)
-            typed, is_incomplete = F.col(value), F.isnull(value)
-        self._misfits[column.name] = F.when(is_incomplete, F.col(text))
-        return typed.alias(column.name)
-
-
-def _rescued_data(misfits: dict[str, Column]) -> Column:
-    by_name = F.struct(*(misfits[name].alias(name) for name in sorted(misfits)))
-    as_json = F.to_json(by_name, {"ignoreNullFields": "true"})
-    return F.when(F.coalesce(*misfits.values()).isNotNull(), as_json).alias(RESCUED_DATA)
+    def _rescued_data(self) -> Column:
+        by_name = F.struct(*(self._misfits[name].alias(name) for name in sorted(self._misfits)))
+        as_json = F.to_json(by_name, {"ignoreNullFields": "true"})
+        of_columns = F.when(F.coalesce(*self._misfits.values()).isNotNull(), as_json)
+        if not self._rescued_members:
+            return of_columns
+        members = F.concat_ws(",", without_ends(of_columns), *self._rescued_members)
+        return let(members, lambda text: F.when(text != "", F.concat(F.lit("{"), text, F.lit("}"))))
+
+
+def _misfit_members(name: str, misfits: Column) -> Column:
+    return F.transform(misfits, lambda m: _json_member(F.concat(F.lit(name), m["path"]), m["text"]))
+
+
+def _unknown_members(schema: FileSchema, reader: Records) -> Column:
+    def rescued(key: Column, position: Column) -> Column:
+        text = reader.text(F.get("fields", position))
+        is_lost = key.isNotNull() & ~key.isin(schema.keys) & text.isNotNull()
+        return F.when(is_lost, _json_member(F.col("names")[position], text))
+
+    return F.when(F.col("has_new_name"), F.transform("keys", rescued))
+
+
+def _json_member(name: Column, text: Column) -> Column:
+    return without_ends(F.to_json(F.create_map(name, text)))

@@ -1,14 +1,12 @@
 """Keeps a folder's schema between runs, as one small JSON file per version."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.names import NameMatch
 from landfall.schema.model import FileSchema, SourceColumn
-from landfall.storage import StoragePath, escape_glob
+from landfall.storage import Journal, StoragePath, escape_glob
 
 _VERSION_SCHEMA = """
     version int, columns array<struct<key: string, name: string, type: string, since_batch: bigint>>
@@ -21,12 +19,11 @@ class SchemaStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._journal = Journal(spark, folder)
 
     def latest(self) -> FileSchema | None:
-        version = self._latest_version()
-        if not version:
+        if not (stored := self._journal.latest()):
             return None
-        stored = json.loads(self._file(version).read_text())
         columns = tuple(
             SourceColumn(
                 column["key"],
@@ -45,9 +42,7 @@ class SchemaStore:
         )
 
     def add(self, schema: FileSchema) -> None:
-        version = self._latest_version() + 1
         stored = {
-            "version": version,
             "file_format": schema.file_format,
             "match": schema.match.value,
             "clean_names": schema.clean_names,
@@ -62,17 +57,10 @@ class SchemaStore:
                 for column in schema.columns
             ],
         }
-        self._file(version).create_text(json.dumps(stored))
+        self._journal.add(stored)
 
     def versions(self) -> DataFrame:
         """One row per version and column: ``version, key, name, type, since_batch``."""
         StoragePath(self._spark, self._folder).make_folder()
         stored = self._spark.read.json(escape_glob(self._folder), schema=_VERSION_SCHEMA)
         return stored.select("version", F.inline("columns"))
-
-    def _latest_version(self) -> int:
-        names = StoragePath(self._spark, self._folder).glob("[0-9]*.json")
-        return max((int(name.removesuffix(".json")) for name in names), default=0)
-
-    def _file(self, version: int) -> StoragePath:
-        return StoragePath(self._spark, f"{self._folder}/{version:06}.json")

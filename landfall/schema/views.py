@@ -1,6 +1,6 @@
 """Looking at ingested tables whose columns are only known once they are loaded."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.expressions import column
-from landfall.schema.model import RESCUED_DATA, FileSchema, is_nested
+from landfall.functions.nested import MEMBER_STEP
+from landfall.schema.inference import ELEMENT_STEP
+from landfall.schema.model import RESCUED_DATA, RESCUED_LINE, FileSchema, is_nested, storable
+
+_SCALAR_TYPES = ("bigint", "double", "boolean", "string")
 
 
 def rescued_values() -> Column:
@@ -16,6 +20,67 @@ def rescued_values() -> Column:
     return F.from_json(RESCUED_DATA, "map<string,string>")
 
 
+def is_broken() -> Column:
+    """Whether a row stands for a line that is not one JSON object."""
+    return rescued_values()[RESCUED_LINE].isNotNull()
+
+
+def by_type(value: Column, data_type: T.DataType) -> list[Column]:
+    """``as_bigint``, ``as_double``, ``as_boolean`` and ``as_string``, null but for its own type."""
+    return [
+        (value if name == data_type.simpleString() else F.lit(None).cast(name)).alias(f"as_{name}")
+        for name in _SCALAR_TYPES
+    ]
+
+
+def path_types(schema: FileSchema) -> dict[str, str]:
+    """The type name of each column and of each path below it, such as ``sectors[]>share``."""
+
+    def walk(path: str, data_type: T.DataType) -> Iterator[tuple[str, str]]:
+        if data_type != T.NullType():
+            yield path, data_type.typeName() if is_nested(data_type) else data_type.simpleString()
+        if isinstance(data_type, T.ArrayType):
+            yield from walk(path + ELEMENT_STEP, data_type.elementType)
+        elif isinstance(data_type, T.StructType):
+            for field in data_type:
+                yield from walk(path + MEMBER_STEP + field.name, field.dataType)
+
+    return dict(found for each in schema.columns for found in walk(each.name, each.data_type))
+
+
+def values_by_path(schema: FileSchema) -> Column:
+    """An array of a row's scalars at any depth, ``by_type``, and of its ``rescued`` misfits.
+
+    Each has its ``path``, such as ``sectors[0]>share``. Nulls and broken lines are left out.
+    """
+
+    def entry(path: Column, value: Column, data_type: T.DataType, rescued: Column) -> Column:
+        return F.struct(path.alias("path"), *by_type(value, data_type), rescued.alias("rescued"))
+
+    def scalars(path: Column, value: Column, data_type: T.DataType) -> Column:
+        if isinstance(data_type, T.StructType):
+            steps = ((F.concat(path, F.lit(MEMBER_STEP + f.name)), f) for f in data_type)
+            return F.concat(*(scalars(inner, value[f.name], f.dataType) for inner, f in steps))
+        if isinstance(data_type, T.ArrayType):
+
+            def of_element(element: Column, index: Column) -> Column:
+                indexed = F.concat(path, F.lit("["), index.cast("string"), F.lit("]"))
+                return scalars(indexed, element, data_type.elementType)
+
+            return F.coalesce(F.flatten(F.transform(value, of_element)), F.array())
+        no_misfit = F.lit(None).cast("string")
+        return F.array(F.when(value.isNotNull(), entry(path, value, data_type, no_misfit)))
+
+    def misfit(pair: Column) -> Column:
+        found = entry(pair["key"], F.lit(None), T.NullType(), pair["value"])
+        return F.when(pair["key"] != RESCUED_LINE, found)
+
+    stored = ((each.name, storable(each.data_type)) for each in schema.columns)
+    values = (scalars(F.lit(name), column(name), kept) for name, kept in stored if kept)
+    misfits = F.coalesce(F.transform(F.map_entries(rescued_values()), misfit), F.array())
+    return F.array_compact(F.concat(misfits, *values))
+
+
 def filled_labels(labels: Mapping[str, str]) -> Column:
     """Of the labels given by column name, those whose column got a value, fitting or rescued."""
     rescued = F.json_object_keys(RESCUED_DATA)

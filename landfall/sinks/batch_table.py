@@ -1,7 +1,4 @@
-"""An append-only Parquet table that takes each numbered batch exactly once."""
-
-from collections.abc import Iterable
-from functools import cached_property
+"""An append-only table that takes each numbered batch exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +6,7 @@ from pyspark.sql import types as T
 
 from landfall.errors import SchemaConflictError
 from landfall.schema.model import INGEST_BATCH, holds
-from landfall.sinks.tables import describe_table, register_partitioned, run_ddl, table_folder
-from landfall.storage import StoragePath
+from landfall.sinks import tables
 
 
 class BatchTable:
@@ -21,25 +17,25 @@ class BatchTable:
     from its folder, so it also survives a catalog that forgets it.
     """
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, table_format: str = "parquet"):
         self.spark = spark
         self.name = name
+        self._format = table_format.lower()
         self._registered: T.StructType | None = None
 
-    @cached_property
+    @property
     def location(self) -> str:
-        return table_folder(self.spark, self.name)
+        """Looked up each time, since a compaction moves the table."""
+        return tables.table_folder(self.spark, self.name)
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
+        return tables.reattach(self.spark, self.name)
 
     def has_rows(self) -> bool:
-        if self.exists():
-            return not self.read().isEmpty()
-        return StoragePath(self.spark, self.location).contains(f"{INGEST_BATCH}=*")
+        return self.exists() and not self.read().isEmpty()
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+        return tables.read_table(self.spark, self.name)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         return self.read().where(F.col(INGEST_BATCH) == batch_id)
@@ -52,7 +48,7 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Write the files of a batch, in place of any earlier attempt at it."""
-        rows.write.mode("overwrite").parquet(f"{self.location}/{INGEST_BATCH}={batch_id}")
+        rows.write.save(f"{self.location}/{INGEST_BATCH}={batch_id}", self._format, "overwrite")
 
     def publish(self, batch_id: int) -> None:
         """Make a written batch visible."""
@@ -62,24 +58,20 @@ class BatchTable:
 
     def register(self, schema: T.StructType) -> None:
         """Create the table, or widen it so that it can hold rows of ``schema``."""
-        if schema == self._registered:
-            return
-        if self.exists():
+        if not self.exists():
+            columns = T.StructType([*schema, T.StructField(INGEST_BATCH, T.LongType())])
+            definition = tables.TableDefinition(columns, self.location, self._format, INGEST_BATCH)
+            tables.create_table(self.spark, self.name, definition)
+        elif schema != self._registered:
             self._widen(schema.toNullable())
-        else:
-            self._create(schema, self.location)
         self._registered = schema
 
-    def _create(self, fields: Iterable[T.StructField], folder: str) -> None:
-        schema = T.StructType([*fields, T.StructField(INGEST_BATCH, T.LongType())])
-        register_partitioned(self.spark, self.name, schema, INGEST_BATCH, folder)
-
     def _widen(self, schema: T.StructType) -> None:
-        entry = describe_table(self.spark, self.name)
-        if entry["type"] != "EXTERNAL" or entry.get("partition_columns") != [INGEST_BATCH]:
-            raise SchemaConflictError(f"{self.name} exists, but not as a table of batches.")
+        found = tables.definition_of(self.spark, self.name)
+        if (found.table_format, found.partition) != (self._format, INGEST_BATCH):
+            raise SchemaConflictError(f"{self.name} is not a table of {self._format} batches.")
 
-        stored = {f.name.lower(): f for f in self.read().drop(INGEST_BATCH).schema}
+        stored = {f.name.lower(): f for f in found.schema if f.name != INGEST_BATCH}
         wanted = dict(stored)
         for field in schema:
             old = stored.get(field.name.lower())
@@ -92,12 +84,5 @@ class BatchTable:
                 )
             wanted[field.name.lower()] = field
 
-        if any(wanted[key] != field for key, field in stored.items()):
-            # ALTER TABLE cannot add a field inside a struct. Dropping an external table removes
-            # only its catalog entry, so the files are simply registered anew.
-            location = self.location
-            self.spark.sql(f"DROP TABLE {self.name}")
-            self._create(wanted.values(), location)
-        elif added := [field for key, field in wanted.items() if key not in stored]:
-            columns = T.StructType(added).toDDL()
-            run_ddl(self.spark, f"ALTER TABLE {self.name} ADD COLUMNS ({columns})")
+        if wanted != stored:
+            tables.widen_table(self.spark, self.name, T.StructType(list(wanted.values())))

@@ -1,16 +1,25 @@
 """Rewriting a table of many small files into few large ones."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.errors import RowCountMismatchError
+from landfall.schema.model import INGEST_BATCH
 from landfall.session import written_to
-from landfall.sinks.tables import read_table, relocate, successor_folder, table_folder
+from landfall.sinks.tables import (
+    definition_of,
+    read_table,
+    relocate,
+    require_same_count,
+    successor_folder,
+)
 
 DEFAULT_FILE_BYTES = 256 * 2**20
 # Tiny files overstate their data. If the new ones come out over this many times smaller than
@@ -28,26 +37,32 @@ class _Day:
 def compact_table(
     spark: SparkSession, table: str, load_date: Column, file_bytes: int = DEFAULT_FILE_BYTES
 ) -> str:
-    """Rewrite an unpartitioned Parquet table into large files that each hold one ``load_date``.
+    """Rewrite a Parquet table, plain or of batches, into large files of one ``load_date`` each.
 
-    The new files go to a folder of their own, and the table is pointed there in one catalog step
-    once their row counts are confirmed, so an interruption leaves the table as it was. Nothing may
-    write to the table meanwhile. Returns the old folder, which is left for the caller to retire
-    when no reader uses it any more.
+    The new files go to a folder of their own, and the table is pointed there once their row counts
+    are confirmed, so an interruption leaves the table as it was. Nothing may write to the table
+    meanwhile. Returns the old folder, which is left for the caller to retire when no reader uses it
+    any more.
+
+    The last batch stays as it is, because its ingest may have to repeat it after a crash. All the
+    earlier ones become a single batch, with the number just before it.
     """
-    rows = read_table(spark, table)
-    old_folder = table_folder(spark, table)
-    least_bytes = file_bytes / _TOLERATED_SHRINKAGE
-    days = _measure(rows, load_date)
-    while True:
-        folder = successor_folder(spark, table)
-        rows = written_to(_arrange(rows, load_date, days, file_bytes), folder)
-        expected, days = days, _measure(rows, load_date)
-        if _row_counts(days) != _row_counts(expected):
-            raise RowCountMismatchError(f"The copy in {folder} differs in its rows per day.")
-        if all(day.n_files <= 1 + day.n_bytes / least_bytes for day in days.values()):
-            relocate(spark, table, folder)
-            return old_folder
+    rows, old = read_table(spark, table), definition_of(spark, table)
+    partition = INGEST_BATCH if old.partition == INGEST_BATCH else None
+    new_folder = partial(successor_folder, spark, table, partition)
+    if not partition:
+        folder = _rewrite(rows, new_folder, "", load_date, file_bytes)
+    else:
+        if last := rows.agg(F.max(partition)).first()[0] or 0:
+            earlier = rows.where(F.col(partition) < last).drop(partition)
+            subfolder = f"/{partition}={last - 1}"
+            folder = _rewrite(earlier, new_folder, subfolder, load_date, file_bytes)
+        else:
+            folder = new_folder()
+        latest = rows.where(F.col(partition) == last).drop(partition)
+        require_same_count(latest, written_to(latest, f"{folder}/{partition}={last}"))
+    relocate(spark, table, folder)
+    return old.folder
 
 
 def layout_report(rows: DataFrame, load_date: Column) -> DataFrame:
@@ -62,6 +77,26 @@ def layout_report(rows: DataFrame, load_date: Column) -> DataFrame:
     )
 
 
+def _rewrite(
+    rows: DataFrame,
+    new_folder: Callable[[], str],
+    subfolder: str,
+    load_date: Column,
+    file_bytes: int,
+) -> str:
+    """Copy the rows into large files in the ``subfolder`` of a new folder, which is returned."""
+    least_bytes = file_bytes / _TOLERATED_SHRINKAGE
+    days = _measure(rows, load_date)
+    while True:
+        folder = new_folder()
+        rows = written_to(_arrange(rows, load_date, days, file_bytes), folder + subfolder)
+        expected, days = days, _measure(rows, load_date)
+        if _row_counts(days) != _row_counts(expected):
+            raise RowCountMismatchError(f"The copy in {folder} differs in its rows per day.")
+        if all(day.n_files <= 1 + day.n_bytes / least_bytes for day in days.values()):
+            return folder
+
+
 def _files_per_date(rows: DataFrame, load_date: Column) -> DataFrame:
     """``n_rows``, ``n_files`` and ``n_bytes`` per ``load_date``; a shared file counts pro rata."""
     in_file = rows.groupBy(

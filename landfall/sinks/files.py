@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from landfall.functions.expressions import column
 from landfall.operators.sequences import with_row_numbers
 from landfall.schema.model import is_nested
-from landfall.sources.files import data_files
+from landfall.sources.files import indexed_files
 
 DEFAULT_SHARDS = 1000
 
@@ -35,7 +35,7 @@ def export_csv_shards(
         _write_tiny_shards(df, folder, n_rows, n_files)
     else:
         _csv_writer(df.repartition(n_files) if n_files else df).mode("overwrite").csv(folder)
-    return data_files(df.sparkSession, folder, "csv")
+    return indexed_files(df.sparkSession, folder, "csv")
 
 
 def land_csv(df: DataFrame, folder: str, name: str) -> None:

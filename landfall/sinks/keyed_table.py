@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from landfall.functions.expressions import is_among
 from landfall.session import checkpointed
-from landfall.sinks.tables import partition_values, reattach, register_partitioned, table_folder
+from landfall.sinks import tables
 
 LAST_RUN = "last_run"
-DEFAULT_BUCKETS = 8
-_BUCKET_PREFIX = "bucket_of_"
 
 
 class KeyedTable:
@@ -21,6 +19,7 @@ class KeyedTable:
 
     Every merge reads and rewrites only the partitions that its rows fall into, and repeating a
     merge changes nothing. The table is created on first use. It takes one writer at a time.
+    This suits keys that hold a date. For keys that a batch scatters over, see ``MergeTable``.
     """
 
     def __init__(self, spark: SparkSession, name: str, keys: Sequence[str], partition: str):
@@ -28,7 +27,7 @@ class KeyedTable:
         self.name = name
         self.keys = list(keys)
         self.partition = partition
-        reattach(spark, name)
+        tables.reattach(spark, name)
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -46,7 +45,7 @@ class KeyedTable:
 
         ``rows`` is read twice, the first time only to find those partitions.
         """
-        rows, touched = self._prepare(rows)
+        touched = self._prepare(rows)
         if touched:
             self._insert(resolve(self.read_partitions(touched), rows), overwrite=True)
         return touched
@@ -61,7 +60,7 @@ class KeyedTable:
 
     def insert_missing(self, rows: DataFrame) -> list[object]:
         """Append once each of ``rows`` whose key is new. Rows with equal keys must be equal."""
-        rows, touched = self._prepare(rows)
+        touched = self._prepare(rows)
         if touched:
             missing = self._without_keys_of(rows.distinct(), self.read_partitions(touched))
             self._insert(missing, overwrite=False)
@@ -89,18 +88,15 @@ class KeyedTable:
                 .agg(*aggregates, F.max(LAST_RUN).alias(LAST_RUN))
             )
 
-        of_run = checkpointed(self._with_partition(rows).groupBy(*groups).agg(*aggregates))
+        of_run = checkpointed(rows.groupBy(*groups).agg(*aggregates))
         return self.merge(of_run.withColumn(LAST_RUN, F.lit(run).cast("bigint")), resolve)
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def _prepare(self, rows: DataFrame) -> tuple[DataFrame, list[object]]:
-        rows = self._with_partition(rows)
+    def _prepare(self, rows: DataFrame) -> list[object]:
         if not self.exists():
-            folder = table_folder(self.spark, self.name)
-            register_partitioned(self.spark, self.name, rows.schema, self.partition, folder)
-        return rows, partition_values(rows, self.partition)
+            folder = tables.table_folder(self.spark, self.name)
+            definition = tables.TableDefinition(rows.schema, folder, partition=self.partition)
+            tables.create_table(self.spark, self.name, definition)
+        return tables.partition_values(rows, self.partition)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
@@ -111,30 +107,3 @@ class KeyedTable:
     def _without_keys_of(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         same = (F.col(f"rows.{key}").eqNullSafe(F.col(f"others.{key}")) for key in self.keys)
         return rows.alias("rows").join(others.alias("others"), reduce(and_, same), "left_anti")
-
-
-class BucketedTable(KeyedTable):
-    """A keyed table for keys without a date, partitioned by a hash such as ``bucket_of_8``.
-
-    Choose ``buckets`` so that one holds a few gigabytes. The number is fixed when the table is
-    created. Keys that agree in the SQL expressions ``neighbourhood`` share a bucket; if a merge
-    tends to bring such keys together, it rewrites few buckets.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        keys: Sequence[str],
-        buckets: int = DEFAULT_BUCKETS,
-        neighbourhood: Sequence[str] = (),
-    ):
-        super().__init__(spark, name, keys, f"{_BUCKET_PREFIX}{buckets}")
-        if self.exists():
-            self.partition = self.read().columns[-1]
-            buckets = int(self.partition.removeprefix(_BUCKET_PREFIX))
-        hashed = F.xxhash64(*map(F.expr, neighbourhood or keys))
-        self._bucket = F.pmod(hashed, F.lit(buckets)).cast("int")
-
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.partition, self._bucket)

@@ -1,19 +1,23 @@
-"""Catalog tables, and the bronze, silver and gold schemas that hold them."""
+"""Catalog tables, and the bronze, silver and gold schemas that hold them.
+
+Spark's default catalog lives in memory, yet a job must be able to resume in a new process. So every
+table made here is external, and its definition is also kept in its schema's folder.
+"""
 
 import json
 import threading
 import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from landfall.errors import MissingTableError, RowCountMismatchError
+from landfall.errors import MissingTableError, RowCountMismatchError, SchemaConflictError
 from landfall.functions.expressions import column, is_among
 from landfall.session import checkpointed, temporary_setting, written_to
-from landfall.storage import StoragePath, escape_glob
+from landfall.storage import Journal, StoragePath
 
 LAYERS = ("bronze", "silver", "gold")
 _REWRITTEN = "-rewritten-"
@@ -47,6 +51,14 @@ class Lake:
         return f"{self.schema('gold')}.{table}"
 
 
+@dataclass(frozen=True)
+class TableDefinition:
+    schema: T.StructType
+    folder: str
+    table_format: str = "parquet"
+    partition: str | None = None
+
+
 def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
     where = f" LOCATION {sql_text(location)}" if location else ""
     run_ddl(spark, f"CREATE SCHEMA IF NOT EXISTS {schema}{where}")
@@ -60,7 +72,7 @@ def create_schema_of(spark: SparkSession, table: str) -> str:
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    if not spark.catalog.tableExists(table):
+    if not reattach(spark, table):
         raise MissingTableError(f"There is no table {table}.")
     return spark.table(table)
 
@@ -69,42 +81,43 @@ def table_folder(spark: SparkSession, table: str) -> str:
     """Where a table's files are or, if the catalog has no such table, where they belong."""
     if spark.catalog.tableExists(table):
         return describe_table(spark, table)["location"]
-    schema = spark.catalog.getDatabase(create_schema_of(spark, table))
-    return f"{schema.locationUri}/{table.rpartition('.')[2].strip('`').lower()}"
+    recorded = _recorded(spark, table)
+    return recorded.folder if recorded else "/".join(_home(spark, table))
 
 
-def register_partitioned(
-    spark: SparkSession, table: str, schema: T.StructType, partition: str, folder: str
-) -> None:
-    """Create an external Parquet table over ``folder``, with the partitions already there.
+def create_table(spark: SparkSession, table: str, definition: TableDefinition) -> None:
+    """Create an external table over a folder, with the files and partitions already there.
 
-    Overwriting such a table replaces only the partitions that the new rows fall into.
+    Overwriting a partitioned one replaces only the partitions that the new rows fall into.
     """
-    run_ddl(
-        spark,
-        f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
-        f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition}) "
-        f"LOCATION {sql_text(folder)}",
-    )
-    files = StoragePath(spark, folder)
-    files.make_folder()
-    if files.contains(f"{partition}=*"):
-        spark.catalog.recoverPartitions(table)
+    _record(spark, table, definition)
+    _register(spark, table, definition)
 
 
 def reattach(spark: SparkSession, table: str) -> bool:
-    """Whether a table exists, after registering it again if only its partition folders are left.
-
-    Spark's default catalog lives in memory, and a job must be able to resume in a new process.
-    """
+    """Whether a table exists, after registering it again if the catalog has forgotten it."""
     if spark.catalog.tableExists(table):
         return True
-    folder = table_folder(spark, table)
-    for partition in StoragePath(spark, folder).glob("[^_.]*=*"):
-        schema = spark.read.parquet(escape_glob(folder), mergeSchema=True).schema
-        register_partitioned(spark, table, schema, partition.partition("=")[0], folder)
-        return True
-    return False
+    if definition := _recorded(spark, table):
+        _register(spark, table, definition)
+    return definition is not None
+
+
+def detach(spark: SparkSession, table: str) -> None:
+    """Make the catalog forget an external table. Its files and definition stay."""
+    if describe_table(spark, table)["type"] != "EXTERNAL":
+        raise SchemaConflictError(f"{table} is managed; dropping it would delete its files.")
+    run_ddl(spark, f"DROP TABLE {table}")
+
+
+def widen_table(spark: SparkSession, table: str, columns: T.StructType) -> None:
+    """Give a table these data columns, which hold its present ones, in one catalog step."""
+    # ALTER TABLE cannot add a field inside a struct of a file-based table, but the catalog can.
+    state = spark._jsparkSession.sessionState()
+    name = state.sqlParser().parseTableIdentifier(table)
+    state.catalog().alterTableDataSchema(name, spark._jsparkSession.parseDataType(columns.json()))
+    spark.catalog.refreshTable(table)
+    _record(spark, table, definition_of(spark, table))
 
 
 def overwrite_table(df: DataFrame, table: str, table_format: str = "parquet") -> DataFrame:
@@ -114,9 +127,10 @@ def overwrite_table(df: DataFrame, table: str, table_format: str = "parquet") ->
     as it was, and ``df`` may read from the table it replaces.
     """
     spark = df.sparkSession
-    create_schema_of(spark, table)
-    rows = checkpointed(df) if spark.catalog.tableExists(table) else df
-    rows.write.format(table_format).mode("overwrite").saveAsTable(table)
+    rows = checkpointed(df) if reattach(spark, table) else df
+    folder = table_folder(spark, table)
+    rows.write.saveAsTable(table, table_format, "overwrite", path=folder)
+    _record(spark, table, TableDefinition(df.schema, folder, table_format))
     return spark.table(table)
 
 
@@ -143,19 +157,33 @@ def update_rows(table: str, changed: DataFrame, update: Callable[[DataFrame], Da
         relocate(spark, table, folder)
 
 
-def successor_folder(spark: SparkSession, table: str) -> str:
-    """An unused folder beside that of an unpartitioned Parquet table, for its next set of files."""
-    entry = describe_table(spark, table)
-    if entry["provider"].lower() != "parquet" or entry.get("partition_columns"):
-        raise SchemaConflictError(f"{table} is not an unpartitioned Parquet table.")
-    if StoragePath(spark, entry["location"]).contains("_spark_metadata"):
+def successor_folder(spark: SparkSession, table: str, partition: str | None = None) -> str:
+    """An unused folder for the next files of a Parquet table that has just this ``partition``."""
+    current = definition_of(spark, table)
+    if (current.table_format, current.partition) != ("parquet", partition):
+        raise SchemaConflictError(f"{table} is neither a plain Parquet table nor one of batches.")
+    if StoragePath(spark, current.folder).contains("_spark_metadata"):
         raise SchemaConflictError(f"A stream's commit log lists the files of {table}.")
-    return entry["location"].split(_REWRITTEN)[0] + _REWRITTEN + uuid.uuid4().hex[:12]
+    return current.folder.split(_REWRITTEN)[0] + _REWRITTEN + uuid.uuid4().hex[:12]
 
 
 def relocate(spark: SparkSession, table: str, folder: str) -> None:
-    run_ddl(spark, f"ALTER TABLE {table} SET LOCATION {sql_text(folder)}")
-    spark.catalog.refreshTable(table)
+    """Point a table to another folder. A partitioned one is registered anew for that."""
+    moved = replace(definition_of(spark, table), folder=folder)
+    if moved.partition:
+        detach(spark, table)
+        create_table(spark, table, moved)
+    else:
+        _record(spark, table, moved)
+        run_ddl(spark, f"ALTER TABLE {table} SET LOCATION {sql_text(folder)}")
+        spark.catalog.refreshTable(table)
+
+
+def definition_of(spark: SparkSession, table: str) -> TableDefinition:
+    entry = describe_table(spark, table)
+    partition = ", ".join(entry.get("partition_columns", [])) or None
+    schema = spark.table(table).schema
+    return TableDefinition(schema, entry["location"], entry["provider"].lower(), partition)
 
 
 def partition_values(rows: DataFrame, partition: str) -> list[object]:
@@ -183,3 +211,38 @@ def run_ddl(spark: SparkSession, statement: str) -> None:
 def sql_text(text: str) -> str:
     """``text`` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _home(spark: SparkSession, table: str) -> tuple[str, str]:
+    """The folder of a table's schema, and the table's name there."""
+    schema = spark.catalog.getDatabase(create_schema_of(spark, table))
+    return schema.locationUri, table.rpartition(".")[2].strip("`").lower()
+
+
+def _definitions(spark: SparkSession, table: str) -> Journal:
+    return Journal(spark, "/_definitions/".join(_home(spark, table)))
+
+
+def _record(spark: SparkSession, table: str, definition: TableDefinition) -> None:
+    _definitions(spark, table).add(vars(definition) | {"schema": definition.schema.jsonValue()})
+
+
+def _recorded(spark: SparkSession, table: str) -> TableDefinition | None:
+    if not (stored := _definitions(spark, table).latest()):
+        return None
+    schema = T.StructType.fromJson(stored["schema"])
+    return TableDefinition(schema, stored["folder"], stored["table_format"], stored["partition"])
+
+
+def _register(spark: SparkSession, table: str, definition: TableDefinition) -> None:
+    partition, files = definition.partition, StoragePath(spark, definition.folder)
+    layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition})"
+    files.make_folder()
+    run_ddl(
+        spark,
+        f"CREATE TABLE {table} ({definition.schema.toNullable().toDDL()}) "
+        f"USING {definition.table_format} {layout if partition else ''} "
+        f"LOCATION {sql_text(definition.folder)}",
+    )
+    if partition and files.contains(f"{partition}=*"):
+        spark.catalog.recoverPartitions(table)

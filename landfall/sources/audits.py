@@ -31,7 +31,7 @@ def header_drift(files: FileContents, arrivals: DataFrame) -> DataFrame:
 
     Files are compared with the first to arrive; ``arrivals`` has ``source_file, arrived_at``.
     """
-    headers = NameMatch.IGNORE_CASE.with_keys(CsvRecords(files).names()).select(
+    headers = NameMatch.NAMED_ONLY.with_keys(CsvRecords(files).names()).select(
         "source_file", F.array_compact("keys").alias("own")
     )
     first = headers.join(arrivals, "source_file").orderBy("arrived_at", "source_file").first()

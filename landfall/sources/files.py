@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.errors import EmptyFolderError
@@ -47,25 +47,16 @@ class FileContents:
         return cut(self.texts.where(~is_large)).unionByName(spread)
 
     @classmethod
-    def of_folder(
-        cls,
-        spark: SparkSession,
-        folder: str,
-        file_format: str,
-        modified_from_millis: int | None = None,
-    ) -> "FileContents":
+    def of_folder(cls, spark: SparkSession, folder: str, file_format: str) -> "FileContents":
         """The data files of one format at any depth of ``folder``."""
         is_large = F.col("_metadata.file_size") > _whole_file_bytes(spark)
-        wanted = F.lit(True)
-        if modified_from_millis is not None:
-            wanted = _modified_millis() >= modified_from_millis
-
-        files = _scan_folder(spark, _whole_reader(spark), folder, file_format).where(wanted)
+        files = _scan_folder(spark, _whole_reader(spark), folder, file_format)
         texts = _texts(files.where(~is_large))
         if files.where(is_large).isEmpty():
             return cls(texts)
+        spark = _with_fixed_blocks(spark)
         lines = _scan_folder(spark, _line_reader(spark), folder, file_format)
-        return cls(texts, _lines(lines.where(wanted & is_large)))
+        return cls(texts, _lines(lines.where(is_large)))
 
     @classmethod
     def of_entries(cls, spark: SparkSession, entries: Sequence[FileEntry]) -> "FileContents":
@@ -78,37 +69,43 @@ class FileContents:
         # Spark would check a lone file for a stream's commit log, and warn about escaped names.
         with temporary_setting(spark, "spark.sql.streaming.fileStreamSink.ignoreMetadata", "true"):
             texts = _texts(_scan(spark, _whole_reader(spark), list(small))).coalesce(tasks)
-            return cls(texts, _lines(_scan(spark, _line_reader(spark), large)) if large else None)
+            if not large:
+                return cls(texts)
+            fixed = _with_fixed_blocks(spark)
+            return cls(texts, _lines(_scan(fixed, _line_reader(fixed), large)))
 
 
-def data_files(spark: SparkSession, folder: str, *formats: str) -> DataFrame:
-    """``path``, ``size`` and ``modified_millis`` of the non-empty data files; none is opened."""
-    return _scan_folder(spark, _whole_reader(spark), folder, *formats).select(
-        "path", F.col("length").alias("size"), _modified_millis().alias("modified_millis")
-    )
+def indexed_files(spark: SparkSession, folder: str, *formats: str) -> DataFrame:
+    """``path``, ``size`` and ``modified_millis`` of the data files in Spark's own file index."""
+    modified = F.unix_millis("modificationTime").alias("modified_millis")
+    files = _scan_folder(spark, _whole_reader(spark), folder, *formats)
+    return files.select("path", F.col("length").alias("size"), modified)
 
 
 def _whole_file_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(_DEFAULT_WHOLE_FILE_BYTES)))
 
 
-def _modified_millis() -> Column:
-    return F.unix_millis("_metadata.file_modification_time")
-
-
 def _whole_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.format("binaryFile")
 
 
 def _line_reader(spark: SparkSession) -> DataFrameReader:
-    # Large files are scanned more than once, and each scan must cut them into the same blocks.
-    # By default the block size follows the number of live executors, so fix it at today's value.
-    setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, str(spark.sparkContext.defaultParallelism))
     return spark.read.format("text").option("lineSep", "\n")
 
 
+def _with_fixed_blocks(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose scans cut a file into the same blocks each time they run.
+
+    By default the block size follows the number of live executors.
+    """
+    fixed = spark.newSession()
+    fixed.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    for key, value in spark.conf.getAll.items() - fixed.conf.getAll.items():
+        fixed.conf.set(key, value)
+    return fixed
+
+
 def _scan_folder(
     spark: SparkSession, reader: DataFrameReader, folder: str, *formats: str
 ) -> DataFrame:

@@ -1,7 +1,11 @@
 """What landing folders hold, found without opening a file."""
 
+import os
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from contextlib import suppress
+from functools import partial, reduce
+from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -10,77 +14,61 @@ from pyspark.sql import functions as F
 
 from landfall.errors import EmptyFolderError, UnsupportedFormatError
 from landfall.functions.paths import file_name
-from landfall.functions.times import utc_time
+from landfall.functions.times import period_number, utc_time
 from landfall.schema.model import FORMATS
 from landfall.session import checkpointed
-from landfall.sources.files import data_files
+from landfall.sources.files import indexed_files
 from landfall.storage import StoragePath
 
-_ENTRY_DDL = "file_path string, is_folder boolean, size_bytes bigint, modified_seconds bigint"
-_ENTRY_SCHEMA = pa.schema(
-    {
-        "file_path": pa.string(),
-        "is_folder": pa.bool_(),
-        "size_bytes": pa.int64(),
-        "modified_seconds": pa.int64(),
-    }
-)
+# A task sends entries on in batches of this size. Once it has sent one, it also leaves the
+# subfolders that it finds to other tasks.
+PAGE_ENTRIES = 10_000
+_ENTRY_DDL = "file_path string, is_folder boolean, size_bytes bigint, modified_millis bigint"
+
+
+class _Entry(NamedTuple):
+    file_path: str
+    is_folder: bool
+    size_bytes: int = 0
+    modified_millis: int = 0
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file at any depth: relative ``file_path, file_name, size_bytes, modified_at``.
 
-    Spark's own file index hides empty files and names that start with ``_`` or ``.``, which an
-    inventory must show. The tree is walked level by level, with the folders spread over tasks.
+    Unlike Spark's own file index, this shows empty files and names that start with ``_`` or ``.``.
     """
-    root_uri = StoragePath(spark, folder).uri
-
-    def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = fs.FileSystem.from_uri(root_uri)
-        for batch in batches:
-            for prefix in batch["prefix"].to_pylist():
-                entries = [
-                    {
-                        "file_path": prefix + info.base_name,
-                        "is_folder": info.type == fs.FileType.Directory,
-                        "size_bytes": info.size,
-                        "modified_seconds": info.mtime_ns and info.mtime_ns // 10**9,
-                    }
-                    for info in storage.get_file_info(fs.FileSelector(f"{root}/{prefix}"))
-                ]
-                yield pa.RecordBatch.from_pylist(entries, _ENTRY_SCHEMA)
-
-    levels = []
-    folders = spark.range(1, numPartitions=1).select(F.lit("").alias("prefix"))
-    while True:
-        entries = checkpointed(folders.mapInArrow(list_folders, _ENTRY_DDL))
-        levels.append(entries.where(~F.col("is_folder")))
-        subfolders = entries.where("is_folder")
-        if not (n_folders := subfolders.count()):
-            break
-        folders = subfolders.select(F.concat("file_path", F.lit("/")).alias("prefix")).repartition(
-            min(n_folders, spark.sparkContext.defaultParallelism)
-        )
-    return reduce(DataFrame.unionByName, levels).select(
+    return _walk(spark, StoragePath(spark, folder), hidden=()).select(
         "file_path",
         file_name(F.col("file_path")).alias("file_name"),
         "size_bytes",
-        utc_time(F.col("modified_seconds")).alias("modified_at"),
+        utc_time(period_number(F.col("modified_millis"), 1000)).alias("modified_at"),
     )
 
 
-def detect_format(spark: SparkSession, folder: str) -> str:
-    """The format of one folder: that of its first data file, by depth and then by path."""
+def data_files(spark: SparkSession, folder: str, *formats: str) -> DataFrame:
+    """The full ``path``, ``size`` and ``modified_millis`` of the visible files of these formats.
+
+    Tasks do the listing. Only a store that PyArrow cannot open is left to Spark's file index, which
+    holds all paths in one process and leaves out empty files.
+    """
     root = StoragePath(spark, folder)
-    if root.is_empty():
+    if not _tasks_can_list(root):
+        return indexed_files(spark, folder, *formats)
+    has_suffix = F.col("file_path").rlike(rf"\.({'|'.join(formats)})\z")
+    path = F.concat(F.lit(f"{str(root).rstrip('/')}/"), "file_path").alias("path")
+    files = _walk(spark, root, hidden=("_", ".")).where(has_suffix)
+    return files.select(path, F.col("size_bytes").alias("size"), "modified_millis")
+
+
+def detect_format(spark: SparkSession, folder: str) -> str:
+    """The format of one folder, by the rule of ``detect_formats`` over its visible files."""
+    if StoragePath(spark, folder).is_empty():
         raise EmptyFolderError(f"No files found in {folder}.")
-    files = data_files(spark, folder, *FORMATS)
-    first = files.orderBy(F.size(F.split("path", "/")), "path").first()
-    # Files without content give no rows, but their names still tell the format.
-    path = first.path if first else min(files.inputFiles(), default="")
-    if (suffix := path.rpartition(".")[2]) not in FORMATS:
+    files = data_files(spark, folder, *FORMATS).selectExpr("'' AS folder", "path AS entry_name")
+    if not (found := detect_formats(files).collect()):
         raise UnsupportedFormatError(f"{folder} holds neither .csv nor .json files.")
-    return suffix
+    return found[0].outcome
 
 
 def detect_formats(listings: DataFrame) -> DataFrame:
@@ -107,3 +95,63 @@ def detect_formats(listings: DataFrame) -> DataFrame:
         "n_entries",
         n_matching.alias("n_matching"),
     )
+
+
+def _tasks_can_list(root: StoragePath) -> bool:
+    try:
+        storage, path = fs.FileSystem.from_uri(root.uri)
+        return storage.get_file_info(path).type == fs.FileType.Directory
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def _walk(spark: SparkSession, root: StoragePath, hidden: tuple[str, ...]) -> DataFrame:
+    """The files below ``root``, passing over names that start with one of ``hidden``."""
+    list_pages = partial(_pages, root_uri=root.uri, hidden=hidden, page_entries=PAGE_ENTRIES)
+    folders = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
+    found = []
+    while True:
+        entries = checkpointed(folders.mapInArrow(list_pages, _ENTRY_DDL))
+        found.append(entries.where("NOT is_folder"))
+        folders = entries.where("is_folder")
+        if folders.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        folders = folders.repartition(spark.sparkContext.defaultParallelism, "file_path")
+
+
+def _pages(
+    batches: Iterable[pa.RecordBatch], root_uri: str, hidden: tuple[str, ...], page_entries: int
+) -> Iterator[pa.RecordBatch]:
+    storage, root = fs.FileSystem.from_uri(root_uri)
+
+    def below(top: str) -> Iterator[_Entry]:
+        waiting, n_seen = [top], 0
+        while waiting and n_seen < page_entries:
+            prefix = waiting.pop()
+            for name, is_folder, *facts in _entries(storage, f"{root}/{prefix}"):
+                n_seen += 1
+                if name.startswith(hidden):
+                    continue
+                if is_folder and n_seen < page_entries:
+                    waiting.append(f"{prefix}{name}/")
+                else:
+                    yield _Entry(prefix + name + "/" * is_folder, is_folder, *facts)
+        yield from (_Entry(prefix, True) for prefix in waiting)
+
+    entries = (e for batch in batches for top in batch["file_path"].to_pylist() for e in below(top))
+    while page := list(islice(entries, page_entries)):
+        yield pa.record_batch(list(map(pa.array, zip(*page))), _Entry._fields)
+
+
+def _entries(storage: fs.FileSystem, folder: str) -> Iterator[_Entry]:
+    """One folder's entries. Mounted storage is streamed; PyArrow fetches any other in one go."""
+    if not isinstance(storage, fs.LocalFileSystem):
+        for info in storage.get_file_info(fs.FileSelector(folder)):
+            facts = info.size or 0, (info.mtime_ns or 0) // 10**6
+            yield _Entry(info.base_name, info.type == fs.FileType.Directory, *facts)
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            with suppress(FileNotFoundError):
+                facts = entry.stat().st_size, entry.stat().st_mtime_ns // 10**6
+                yield _Entry(entry.name, entry.is_dir(), *facts)

@@ -18,8 +18,8 @@ def read_folder(spark: SparkSession, folder: str, options: ReadOptions) -> DataF
     file_format = options.file_format or detect_format(spark, folder)
     files = FileContents.of_folder(spark, folder, file_format)
     records = read_records(files, file_format, options.keep_empty_text)
-    schema = evolve(FileSchema.declared(options, file_format), records, options.infer_types)
-    return Projection(schema, records).rows(records)
+    schema = evolve(FileSchema.declared(options, file_format), [records], options)
+    return Projection(schema, records, rescue_unknown=True).rows(records)
 
 
 def read_hinted(files: FileContents, options: ReadOptions) -> DataFrame:

@@ -1,8 +1,10 @@
 """Small file-system chores, on any storage that the Spark session can reach."""
 
+import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -44,9 +46,9 @@ class StoragePath:
         self._fs.deleteOnExit(self._path)
 
     def glob(self, pattern: str) -> Iterator[str]:
-        """The names of the entries below this folder that match ``pattern``, in path order."""
+        """The names of the entries below this folder that match ``pattern``, last path first."""
         matches = self._fs.globStatus(self._new_path(f"{escape_glob(str(self))}/{pattern}"))
-        for status in matches or ():
+        for status in reversed(matches or ()):
             yield status.getPath().getName()
 
     def contains(self, pattern: str) -> bool:
@@ -69,3 +71,27 @@ class StoragePath:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(str(self))
+
+
+class Journal:
+    """Small JSON documents in a folder, numbered from 1. Each is added in one atomic step."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+
+    def latest(self) -> dict[str, Any] | None:
+        """The last document, with its number as ``version``."""
+        version = self._latest_version()
+        return json.loads(self._file(version).read_text()) if version else None
+
+    def add(self, document: Mapping[str, Any]) -> None:
+        version = self._latest_version() + 1
+        self._file(version).create_text(json.dumps({**document, "version": version}))
+
+    def _latest_version(self) -> int:
+        names = StoragePath(self._spark, self._folder).glob("[0-9]*.json")
+        return int(next(names, "0").removesuffix(".json"))
+
+    def _file(self, version: int) -> StoragePath:
+        return StoragePath(self._spark, f"{self._folder}/{version:010}.json")

@@ -3,35 +3,39 @@
 import logging
 import math
 import threading
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.operators.sequences import with_row_numbers
 from landfall.session import checkpointed
-from landfall.sources.files import FileContents, FileEntry, data_files
-from landfall.storage import StoragePath, escape_glob
+from landfall.sources.files import FileContents, FileEntry
+from landfall.sources.listing import data_files
+from landfall.storage import Journal, StoragePath, escape_glob
 from landfall.streaming import runner
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_FILES_PER_BATCH = 10_000
 
-_MANIFEST_SCHEMA = "path string, size bigint, backlog_files bigint, backlog_from_millis bigint"
+_MANIFEST_SCHEMA = "path string, size bigint, backlog string, backlog_files bigint"
 _BATCHES_PER_QUEUEING_TASK = 1_000
 
 
 @dataclass(frozen=True)
 class FileBatch:
-    """Some files, the extent of the backlog they were found in, and the stream's own session."""
+    """Some files, the backlog they were found in, and the stream's own session."""
 
     id: int
     spark: SparkSession
     entries: Sequence[FileEntry]
+    backlog: str
     backlog_files: int
-    backlog_from_millis: int
 
     @cached_property
     def contents(self) -> FileContents:
@@ -68,6 +72,7 @@ class FolderWatch:
         self.checkpoint = f"{progress_dir}/checkpoint"
         self._spark = spark
         self._queue = StoragePath(spark, f"{progress_dir}/queue")
+        self._listings = Journal(spark, f"{progress_dir}/listings")
         self._max_files_per_batch = max_files_per_batch
         self._queueing = threading.Lock()
 
@@ -79,42 +84,59 @@ class FolderWatch:
     def batches_started(self) -> int:
         return runner.batches_started(self._spark, self.checkpoint)
 
-    def backlog(self, batch: FileBatch) -> FileContents:
-        """At least all the files that were found together with those of ``batch``."""
+    def backlog(self, batch: FileBatch) -> Iterator[FileContents]:
+        """The files found together with those of ``batch``, a bounded number at a time."""
         if batch.backlog_files == len(batch.entries):
-            return batch.contents
-        return FileContents.of_folder(
-            batch.spark, self.root, self.file_format, batch.backlog_from_millis
-        )
+            yield batch.contents
+            return
+        queued = self._read_queue(f"{self._queue}/{batch.backlog}").select("path", "size")
+        entries = map(FileEntry._make, queued.toLocalIterator())
+        while some := list(islice(entries, DEFAULT_FILES_PER_BATCH)):
+            yield FileContents.of_entries(batch.spark, some)
 
     def manifests(self) -> DataFrame:
         """The queue as a stream with one manifest in each micro-batch."""
         reader = self._spark.readStream.schema(_MANIFEST_SCHEMA).option("maxFilesPerTrigger", 1)
-        return reader.json(escape_glob(str(self._queue)))
+        return reader.json(escape_glob(str(self._queue)), recursiveFileLookup=True)
 
     def queue_new_files(self) -> None:
-        """Look at the folder, and queue the files that no manifest names yet."""
+        """Look at the folder, and queue the files that no manifest names yet.
+
+        The manifests are read only if the listing differs from the last one that was queued.
+        """
         with self._queueing:
             self._queue.make_folder()
-            files = data_files(self._spark, self.root, self.file_format)
-            if self._queue.contains("part-*"):
-                queued = self._spark.read.json(escape_glob(str(self._queue)), _MANIFEST_SCHEMA)
-                files = files.join(queued, "path", "left_anti")
-            self._write_manifests(checkpointed(files))
-
-    def _write_manifests(self, files: DataFrame) -> None:
-        n_files, oldest = files.agg(F.count("*"), F.min("modified_millis")).first()
-        if not n_files:
-            return
-        tasks = math.ceil(n_files / (self._max_files_per_batch * _BATCHES_PER_QUEUEING_TASK))
+            files = data_files(self._spark, self.root, self.file_format).where("size > 0")
+            n_files, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path"))).first()
+            listing = {"files": n_files, "digest": digest}
+            if listing.items() <= (self._listings.latest() or {}).items():
+                return
+            if not self._queue.is_empty():
+                files = checkpointed(files.join(self._read_queue(self._queue), "path", "left_anti"))
+                n_files = files.count()
+            if n_files:
+                self._write_manifests(files, n_files)
+            self._listings.add(listing)
+
+    def _read_queue(self, folder: StoragePath | str) -> DataFrame:
+        path = escape_glob(str(folder))
+        return self._spark.read.json(path, _MANIFEST_SCHEMA, recursiveFileLookup=True)
+
+    def _write_manifests(self, files: DataFrame, n_files: int) -> None:
+        """Each task takes a whole number of batches, so that only the very last is not full."""
+        backlog, oldest_first = uuid.uuid4().hex, ["modified_millis", "path"]
+        per_task = self._max_files_per_batch * _BATCHES_PER_QUEUEING_TASK
+        tasks = math.ceil(n_files / per_task)
+        if tasks > 1:
+            numbered = with_row_numbers(files.orderBy(oldest_first), "number")
+            files = numbered.repartitionById(tasks, F.expr(f"int(number DIV {per_task})"))
         (
             files.coalesce(tasks)
-            .sortWithinPartitions("modified_millis", "path")
+            .sortWithinPartitions(oldest_first)
             .select("path", "size")
-            .withColumns({"backlog_files": F.lit(n_files), "backlog_from_millis": F.lit(oldest)})
+            .withColumns({"backlog": F.lit(backlog), "backlog_files": F.lit(n_files)})
             .write.option("maxRecordsPerFile", self._max_files_per_batch)
-            .mode("append")
-            .json(str(self._queue))
+            .json(f"{self._queue}/{backlog}")
         )
 
 
@@ -163,7 +185,7 @@ def _per_manifest(handle: FileHandler) -> runner.BatchHandler:
         # A manifest has at most max_files_per_batch rows.
         if rows := manifest.collect():
             entries = [FileEntry(row.path, row.size) for row in rows]
-            backlog = rows[0].backlog_files, rows[0].backlog_from_millis
+            backlog = rows[0].backlog, rows[0].backlog_files
             handle(FileBatch(batch_id, manifest.sparkSession, entries, *backlog))
 
     return handle_manifest

@@ -11,7 +11,7 @@ from landfall.errors import MissingProgressError, SchemaConflictError
 from landfall.functions.lineage import FULL_LINEAGE
 from landfall.schema.evolution import evolve
 from landfall.schema.model import FileSchema, ReadOptions
-from landfall.schema.projection import Projection
+from landfall.schema.projection import Projection, Written
 from landfall.schema.store import SchemaStore
 from landfall.sinks.batch_table import BatchTable
 from landfall.sources.files import FileContents
@@ -52,10 +52,11 @@ class FolderIngest:
         state_dir: str,
         options: ReadOptions = BRONZE,
         max_files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+        table_format: str = "parquet",
     ):
         self.spark = spark
         self.folder = str(StoragePath(spark, folder))
-        self.table = BatchTable(spark, table)
+        self.table = BatchTable(spark, table, table_format)
         self.schemas = SchemaStore(spark, f"{state_dir}/schema")
         self._progress = f"{state_dir}/progress"
         self._options = options
@@ -117,24 +118,27 @@ class FolderIngest:
                 )
             schema = self._stored.hinted(self._options.hints, next_batch_id)
             self._remember(schema)
+            self.table.register(schema.struct_type())
         return watch, schema
 
     def _load(self, watch: FolderWatch, declared: FileSchema, batch: FileBatch) -> LoadedBatch:
         schema, infer_types = self._stored or declared, self._options.infer_types
         batch = self._admit(watch, batch)
-        records = self._records(batch.contents, schema)
-        n_rows = self._write(records, schema, batch.id) if self._stored else None
-        if n_rows is None:
-            evidence = self._records(watch.backlog(batch), schema) if infer_types else records
-            schema = evolve(schema, evidence, infer_types, batch.id)
+        read = partial(self._records, schema=schema)
+        records, sink = read(batch.contents), partial(self.table.write, batch_id=batch.id)
+        written = self._write(records, schema, sink) if self._stored else None
+        if not written or written.has_new_names or (written.has_new_struct_fields and infer_types):
+            evidence = map(read, watch.backlog(batch)) if infer_types else [records]
+            schema = evolve(schema, evidence, self._options, batch.id)
             self._remember(schema)
-            n_rows = self._write(records, schema, batch.id)
-        if n_rows is None:
-            raise SchemaConflictError(f"Files of batch {batch.id} changed while they were loaded.")
+            written = self._write(records, schema, sink)
+        if written.has_new_names:
+            logger.warning("Batch %d has too many names for columns; rescuing them.", batch.id)
+            sink(Projection(schema, records, rescue_unknown=True).rows(records))
 
         self.table.register(schema.struct_type())
         self.table.publish(batch.id)
-        loaded = LoadedBatch(batch.id, len(batch.entries), n_rows)
+        loaded = LoadedBatch(batch.id, len(batch.entries), written.n_rows)
         logger.info("Loaded into %s: %s", self.table.name, loaded)
         return loaded
 
@@ -142,14 +146,12 @@ class FolderIngest:
         """The part of a batch to load. A subclass may leave files out."""
         return batch
 
-    def _write(self, records: Records, schema: FileSchema, batch_id: int) -> int | None:
-        """Write a batch and return its row count, or None if ``schema`` proved too narrow."""
+    def _write(
+        self, records: Records, schema: FileSchema, sink: Callable[[DataFrame], None]
+    ) -> Written:
         if self._projection is None or self._projection.schema != schema:
             self._projection = Projection(schema, records)
-        written = self._projection.write(records, partial(self.table.write, batch_id=batch_id))
-        if written.has_new_names or (written.has_new_struct_fields and self._options.infer_types):
-            return None
-        return written.n_rows
+        return self._projection.write(records, sink)
 
     def _records(self, files: FileContents, schema: FileSchema) -> Records:
         return read_records(files, schema.file_format, self._options.keep_empty_text)

@@ -1,17 +1,20 @@
 """An ingest that passes over files whose content has already arrived under another path."""
 
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landfall.functions.expressions import without_byte_order_mark
 from landfall.functions.paths import relative_path
 from landfall.operators.joins import broadcast_if_small, skew_join
 from landfall.schema.model import ReadOptions
 from landfall.session import checkpointed
 from landfall.sinks.batch_table import BatchTable
-from landfall.sources.files import FileContents, data_files
+from landfall.sources.files import FileContents
+from landfall.sources.listing import data_files
 from landfall.streaming.folders import DEFAULT_FILES_PER_BATCH, FileBatch, FolderWatch
 from landfall.streaming.ingest import BRONZE, FolderIngest
 
@@ -58,11 +61,9 @@ class OriginalsIngest(FolderIngest):
     def _trace_backlog(self, watch: FolderWatch, batch: FileBatch) -> DataFrame:
         """Ledger rows for all waiting files at once, so that batch boundaries decide nothing."""
         ledger = self.ledger.read()
-        new = checkpointed(
-            self._with_arrival(fingerprints(watch.backlog(batch)), watch).join(
-                ledger, "source_file", "left_anti"
-            )
-        )
+        portions = (checkpointed(fingerprints(files)) for files in watch.backlog(batch))
+        waiting = self._with_arrival(reduce(DataFrame.unionByName, portions), watch)
+        new = checkpointed(waiting.join(ledger, "source_file", "left_anti"))
         earlier = ledger.where(F.col("source_file") == F.col("original_file"))
         candidates = new.withColumn("is_new", F.lit(True)).unionByName(
             earlier.select("source_file", "fingerprint", F.lit(False).alias("is_new")),
@@ -86,13 +87,30 @@ class OriginalsIngest(FolderIngest):
 
 
 def fingerprints(files: FileContents) -> DataFrame:
-    """A ``fingerprint`` of the whole content of each ``source_file``."""
-    small = files.texts.select("source_file", F.sha2("text", 256).alias("fingerprint"))
-    return small if files.lines is None else small.unionByName(_line_fingerprints(files.lines))
+    """A ``fingerprint`` of the bytes of each ``source_file``, however it is split over tasks.
+
+    It combines the file's size with a hash of each line and that line's number.
+    """
+    lines = _numbered_lines_of_texts(files.texts)
+    if files.lines is not None:
+        lines = lines.unionByName(_numbered_lines_of_blocks(files.lines))
+    words = (F.conv(F.substring("digest", start, 15), 16, 10) for start in (1, 16, 31, 46))
+    combined = (F.hex(F.bit_xor(word.cast("bigint"))) for word in words)
+    return (
+        lines.withColumn("digest", F.sha2(F.concat_ws(":", F.expr("string(number)"), "line"), 256))
+        .groupBy("source_file")
+        .agg(F.concat_ws("-", F.max("file_size").cast("string"), *combined).alias("fingerprint"))
+    )
 
 
-def _line_fingerprints(lines: DataFrame) -> DataFrame:
-    """Combines a hash of each line and its number, so that many tasks can share one file."""
+def _numbered_lines_of_texts(texts: DataFrame) -> DataFrame:
+    text = F.regexp_replace(_byte_for_byte(without_byte_order_mark(F.col("text"))), r"\n\z", "")
+    return texts.withColumn("file_size", F.octet_length("text")).select(
+        "source_file", "file_size", F.posexplode(F.split(text, "\n")).alias("number", "line")
+    )
+
+
+def _numbered_lines_of_blocks(lines: DataFrame) -> DataFrame:
     block = ["source_file", "block"]
     lines_before = F.sum("n").over(Window.partitionBy("source_file").orderBy("block")) - F.col("n")
     shifts = checkpointed(
@@ -100,12 +118,14 @@ def _line_fingerprints(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), F.min("position").alias("first"))
         .select(*block, (lines_before - F.col("first")).alias("shift"))
     )
-    number = (F.col("position") + F.col("shift")).cast("string")
-    words = (F.conv(F.substring("digest", start, 15), 16, 10) for start in (1, 16, 31, 46))
-    combined = (F.hex(F.bit_xor(word.cast("bigint"))) for word in words)
-    return (
-        lines.join(broadcast_if_small(shifts), block)
-        .withColumn("digest", F.sha2(F.concat_ws(":", number, "line"), 256))
-        .groupBy("source_file")
-        .agg(F.concat_ws("-", F.max("file_size").cast("string"), *combined).alias("fingerprint"))
+    return lines.join(broadcast_if_small(shifts), block).select(
+        "source_file",
+        "file_size",
+        (F.col("position") + F.col("shift")).alias("number"),
+        _byte_for_byte(F.col("line")).alias("line"),
     )
+
+
+def _byte_for_byte(text: Column) -> Column:
+    """One character for each byte, so that invalid UTF-8 survives the string functions."""
+    return F.decode(text.cast("binary"), "ISO-8859-1")

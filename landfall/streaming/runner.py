@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.errors import MissingProgressError
-from landfall.sinks.tables import create_schema_of, reattach
+from landfall.sinks.tables import TableDefinition, create_table, reattach, table_folder
 from landfall.storage import StoragePath
 
 DEFAULT_WAIT_SECONDS = 30.0
@@ -78,10 +78,24 @@ def require_progress(spark: SparkSession, table: str, batches: int) -> None:
         raise MissingProgressError(table)
 
 
-def stream_to_table(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Keep appending a stream with a fixed schema to a table, which is created on first use."""
-    create_schema_of(stream.sparkSession, table)
-    return stream.writeStream.toTable(table, format="parquet", checkpointLocation=checkpoint)
+def stream_to_table(
+    stream: DataFrame,
+    table: str,
+    checkpoint: str,
+    table_format: str = "parquet",
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Append a stream with a fixed schema to a table, which is created on first use.
+
+    The query keeps running or, with ``available_now``, ends when it has loaded what is waiting.
+    """
+    spark = stream.sparkSession
+    require_progress(spark, table, batches_started(spark, checkpoint))
+    if not spark.catalog.tableExists(table):
+        folder = table_folder(spark, table)
+        create_table(spark, table, TableDefinition(stream.schema, folder, table_format))
+    writer = stream.writeStream.trigger(availableNow=True) if available_now else stream.writeStream
+    return writer.toTable(table, format=table_format, checkpointLocation=checkpoint)
 
 
 def wait_until_idle(query: StreamingQuery, timeout: float | None = DEFAULT_WAIT_SECONDS) -> bool:

@@ -204,3 +204,21 @@ def wiki_changes():
 def folder_listings():
     names = ["b.json", "B.csv", "a.csv ", "a.csv\n", ".csv", "a.CSV", "a.json/"]
     return [("z/mixed", name, 1, WEEK_1) for name in names] + [("z/blank", "", None, None)]
+
+
+def nested_files():
+    early = [
+        '{"report_id":1,"later":[],"hollow":{},"wrap":{"list":[{}],"n":1},"never":null}',
+        '{"report_id":2,"grid":[[]],"nulls":[null],"mixed":{"a":1},"_raw":{"x":true}}',
+        f'{{"mixed":[1],"deep":{DEEP}}}',
+    ]
+    middle = [
+        '{"report_id":"3","later":[{"k":1.50},null],"hollow":{"on":true},"never":{"a": 1}}',
+        '{"report_id":1.5,"wrap":{"list":[{"x":[1,2]},7,"{}"],"n":"[]"},"grid":[[1],[],{}]}',
+        '{"nulls":[1, {"a" :2}],"_raw":{"x":"yes"},"hollow":"{\\"on\\":false}","later":{"k":1}}',
+    ]
+    late = ['{"later":[{"k":"1e999","new":9223372036854775808}],"grid":[["2",2.5]]}', *BROKEN_JSON]
+    return [
+        (f"z/{week:%d}.json", week, "\n".join(lines))
+        for week, lines in ((WEEK_1, early), (WEEK_2, middle), (WEEK_4, late))
+    ]

@@ -15,6 +15,7 @@ TABLES = (
     "csv_files",
     "json_files",
     "event_files",
+    "nested_files",
     "folder_listings",
 )
 

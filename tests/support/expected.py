@@ -6,7 +6,7 @@ Each function takes the input tables as lists of rows and returns a list of tupl
 import math
 import re
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 from statistics import fmean
 
@@ -120,6 +120,42 @@ def metadata_snapshot_load(data):
     return [(url, rs[-1].fetch_id, rs[-1].body) for url, rs in _in_order(_documents(data)).items()]
 
 
+def scheduled_snapshot_refresh(data):
+    for kind, passing in (("csv", _succeeded(data, "csv")), ("metadata", _documents(data))):
+        good = _in_order(passing)
+        for url, responses in _in_order(r for r in data.web_responses if r.kind == kind).items():
+            asked = [_run_of(response.fetched_at) for response in responses]
+            for run in range(min(asked), 4):
+                outcome = "failed" if run in asked else "idle"
+                if not (so_far := [r for r in good[url] if _run_of(r.fetched_at) <= run]):
+                    yield run, kind, url, outcome, None, 0
+                    continue
+                outcome = "loaded" if _run_of(so_far[-1].fetched_at) == run else outcome
+                n_rows = len(list(_body_records(so_far[-1]))) if kind == "csv" else 1
+                yield run, kind, url, outcome, so_far[-1].fetch_id, n_rows
+
+
+def open_schema_snapshot(data):
+    names, records = set(), []
+    for url, history in _in_order(_succeeded(data, "csv")).items():
+        header, rows = p.csv_table(history[-1].body)
+        keys = p.completed(header or [])
+        names.update(keys)
+        for number, row in enumerate(rows, start=1):
+            row = ["" if cell in ("n/a", "N/A", "NA", "NaN", "null") else cell for cell in row]
+            records.append((url, number, p.bound(keys, row)))
+    for name in names:
+        stored = p.narrowest_type(_present(cells.get(name) for *_, cells in records))
+        stored = stored.replace("date", "string")
+        for url, number, cells in records:
+            yield url, number, name, stored, *_by_type(cells.get(name), stored)
+
+
+def _by_type(text, stored):
+    value = None if text is None else p.READERS.get(stored, str)(text)
+    return [value if stored == name else None for name in ("bigint", "double", "boolean", "string")]
+
+
 def capture_json(data):
     return [(r.url, r.fetch_id, r.fetched_at, r.body) for r in _documents(data)]
 
@@ -197,6 +233,15 @@ def infer_csv_types(data):
         yield key, n_files, *fits, p.narrowest_type(values[key])
 
 
+def csv_columns(data):
+    """The non-empty cells under each header field of all files, unnamed and repeated ones too."""
+    columns = defaultdict(list)
+    for _, header, records in _csv_files(data):
+        for position, key in enumerate(p.completed(header)):
+            columns[key] += [cell for record in records for cell in record[position:][:1] if cell]
+    return columns
+
+
 def infer_json_schema(data):
     seen = defaultdict(list)
 
@@ -212,9 +257,37 @@ def infer_json_schema(data):
             visit(name, source, file.file_path)
     for path, uses in seen.items():
         sources = [source for source, _ in uses if source != "null"]
-        starts = "".join({source[0] for source in sources})
-        kind = {"{": "struct", "[": "array"}.get(starts) or p.narrowest_type(sources)
-        yield path, len(sources), len({file for _, file in uses}), kind
+        yield path, len(sources), len({file for _, file in uses}), _json_type(sources)
+
+
+def _json_type(sources):
+    starts = "".join({source[0] for source in sources})
+    return {"{": "struct", "[": "array"}.get(starts) or p.narrowest_type(sources)
+
+
+def evolve_nested_schema(data):
+    level = [
+        (file, p.integer(p.text(members.get("report_id"))), name, source)
+        for file, _, members in _json_lines(data.nested_files)
+        for name, source in (members or {}).items()
+    ]
+    while level:
+        by_pattern, level = grouped((re.sub(r"\[\d+]", "[]", v[2]), v) for v in level), []
+        for values in by_pattern.values():
+            by_run = grouped((_run_of(file.arrived_at), source) for file, _, _, source in values)
+            first_run, first = min(by_run.items())
+            stored = _json_type([source for source in first if source != "null"])
+            for file, report, path, source in values:
+                if (stored, source[0]) == ("struct", "{"):
+                    members = p.members(source).items()
+                    level += [(file, report, f"{path}>{n}", s) for n, s in members]
+                elif (stored, source[0]) == ("array", "["):
+                    elements = enumerate(p.elements(source))
+                    level += [(file, report, f"{path}[{n}]", s) for n, s in elements]
+                elif source != "null":
+                    typed = _by_type(p.text(source), stored)
+                    rescued = None if _present(typed) else p.text(source)
+                    yield file.file_path, report, path, stored, first_run, *typed, rescued
 
 
 def ingest_reconciliation(data):
@@ -441,6 +514,53 @@ def layered_emissions_build(data):
     return [(entity, len(values), fmean(values), max(values)) for entity, values in recent.items()]
 
 
+def retract_deliveries(data):
+    records = list(_csv_cells(data))
+    after = _current_readings(r for r in records if _run_of(r[0].arrived_at) != 2)
+    for key, (arrived_at, _, old) in _current_readings(records).items():
+        _, path, new = after.get(key, (None, None, None))
+        action = "kept" if _run_of(arrived_at) != 2 else "restored" if path else "removed"
+        yield *key, old, new, path, action
+
+
+def flatten_nested_deliveries(data):
+    for file, _, members in _json_lines(data.json_files):
+        if members is None:
+            continue
+        emissions = p.number(p.text(members.get(MEASURE)))
+        reading = (
+            file.file_path,
+            p.text(members.get("Entity")),
+            p.integer(p.text(members.get("Year"))),
+            emissions,
+            p.text((p.members(members.get("source.info")) or {}).get("agency")),
+            sum(tag != "null" for tag in p.elements(members.get("tags")) or []),
+        )
+        elements = enumerate(map(p.members, p.elements(members.get("by-sector")) or []))
+        for position, sector in [e for e in elements if e[1] is not None] or [(None, {})]:
+            share = p.number(p.text(sector.get("share")))
+            part = None if None in (emissions, share) else emissions * share
+            yield *reading, position, p.text(sector.get("sector")), share, part
+
+
+def bronze_to_gold_events(data):
+    copies = defaultdict(list)
+    for file, _, members in _json_lines(data.event_files):
+        event = _event(members or {})
+        if None not in (event["server_name"], event["id"], event["timestamp"]):
+            order = ("timestamp", "type", "title", "namespace", "comment", "user", "bot", "minor")
+            rank = LATE - file.arrived_at, [(event[n] is not None, event[n]) for n in order]
+            copies[event["server_name"].strip(" ").lower(), event["id"]].append((rank, event))
+    days = defaultdict(list)
+    for (site, _), each in copies.items():
+        _, winner = min(each, key=lambda copy: copy[0])
+        day = date(1970, 1, 1) + timedelta(winner["timestamp"] // 86400)
+        days[site, day].append((winner["bot"], winner["user"], len(each)))
+    for key, changes in days.items():
+        bots, users, n_rows = zip(*changes)
+        yield *key, len(changes), bots.count(True), len(set(_present(users))), sum(n_rows)
+
+
 def finite_by_year(data):
     return grouped(
         ((entity, year), measure)

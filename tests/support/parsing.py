@@ -62,6 +62,12 @@ def bound(names, record):
     return cells
 
 
+def completed(header):
+    """The lower-cased names, with empty and repeated ones called after their position."""
+    names = [name.lower() for name in header]
+    return [n if n and n not in names[:i] else f"unnamed_col_{i}" for i, n in enumerate(names)]
+
+
 def clean(name):
     for separator in " \t\n,;{}()=./-":
         name = name.replace(separator, "_")

@@ -4,7 +4,11 @@ import json
 import os
 import time
 from dataclasses import replace
+from datetime import date, datetime
+from decimal import Decimal
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 
@@ -12,7 +16,10 @@ from landfall import errors
 from landfall.schema import evolution
 from landfall.schema.model import ReadOptions
 from landfall.sinks.batch_table import BatchTable
+from landfall.sources import listing
+from landfall.sources.files import FileContents
 from landfall.sources.listing import detect_format
+from landfall.streaming.folders import FolderWatch
 from landfall.streaming.ingest import BRONZE, FolderIngest
 from landfall.streaming.redelivery import OriginalsIngest
 from tests.support.compare import assert_same_rows
@@ -72,7 +79,7 @@ def test_types_cover_the_whole_backlog_and_later_misfits_are_rescued(ingest, lan
     )
 
 
-def test_structs_gain_fields_and_nested_misfits_are_rescued_whole(ingest, land):
+def test_structs_gain_fields_and_nested_misfits_are_rescued_by_path(ingest, land):
     land({"1.json": '{"id":1,"info":{"a":1},"parts":[{"x":1}]}'})
     ingest(INFERRED).run()
     land({"2.json": '{"id":2,"info":{"a":"?", "b":{"c":true}},"parts":[{"y":"z"}]}\n{"info":7}'})
@@ -81,17 +88,45 @@ def test_structs_gain_fields_and_nested_misfits_are_rescued_whole(ingest, land):
         ingest().read().select("id", "info", "parts", "_rescued_data"),
         [
             (1, Row(a=1, b=None), [Row(x=1, y=None)], None),
-            (
-                2,
-                Row(a=None, b=Row(c=True)),
-                [Row(x=None, y="z")],
-                json.dumps({"info": '{"a":"?", "b":{"c":true}}'}, separators=",:"),
-            ),
+            (2, Row(a=None, b=Row(c=True)), [Row(x=None, y="z")], '{"info>a":"?"}'),
             (None, None, None, '{"info":"7"}'),
         ],
     )
 
 
+@pytest.mark.parametrize("depth", [6, 20])
+def test_types_are_inferred_at_any_depth(ingest, land, depth):
+    land({"1.json": '{"a":[' * depth + "1" + "]}" * depth})
+    ingest(INFERRED).run()
+    value = ingest().read().selectExpr(".".join(["a[0]"] * depth))
+    assert value.dtypes[0][1] == "bigint" and value.first()[0] == 1
+
+
+def test_a_member_that_a_hinted_map_has_no_place_for_is_rescued(ingest, land):
+    land({"1.json": '{"m":{"k":{"a":1,"b":2}}}'})
+    ingest(replace(INFERRED, hints="m map<string,struct<a:bigint>>")).run()
+    assert tuple(ingest().read().first()) == ({"k": Row(a=1)}, '{"m>k>b":"2"}', 0)
+
+
+def test_nested_hints_convert_like_columns(ingest, land):
+    values = {"d": "2024-02-29", "t": "2024-02-29 01:02:03.000004", "p": "1.25", "f": 0.5, "b": 300}
+    land({"1.json": json.dumps({"o": values})})
+    hints = "o struct<d: date, t: timestamp_ntz, p: decimal(4,2), f: float, b: tinyint>"
+    ingest(ReadOptions(hints=hints)).run()
+    typed = (date(2024, 2, 29), datetime(2024, 2, 29, 1, 2, 3, 4), Decimal("1.25"), 0.5, None)
+    assert tuple(ingest().read().first()) == (typed, '{"o>b":"300"}', 0)
+
+
+def test_unnamed_and_repeated_columns_are_kept_in_any_table_format(ingest, land):
+    land({"1.csv": "a,,A,unnamed_col_1\n1,2,3,4\n"})
+    ingest(table_format="orc").run()
+    table = ingest().read()
+    assert table.columns[:4] == ["a", "unnamed_col_1", "unnamed_col_2", "unnamed_col_1_2"]
+    assert table.first()[:4] == ("1", "2", "3", "4") and table.inputFiles()[0].endswith(".orc")
+    with pytest.raises(errors.SchemaConflictError):
+        ingest().run()
+
+
 def test_hints_of_every_kind(ingest, land):
     land({"1.csv": 'small,price,counts\n1,1.25,"{""a"":1}"\n300,x,[1]\n'})
     hinted = ingest(
@@ -102,7 +137,7 @@ def test_hints_of_every_kind(ingest, land):
         hinted.read().drop("ingest_batch"),
         [
             (1, 1.25, {"a": 1}, None, None),
-            (None, None, None, None, '{"counts":"[1]","price":"x","small":"300"}'),
+            (None, None, None, None, '{"price":"x","small":"300","counts":"[1]"}'),
         ],
     )
 
@@ -160,11 +195,66 @@ def test_requests_that_contradict_stored_state_are_refused(ingest, land):
     assert ingest().read().count() == 1
 
 
-def test_names_that_are_data_fail_clearly(ingest, land, monkeypatch):
+def test_names_that_are_data_block_no_later_file(ingest, land, monkeypatch):
     monkeypatch.setattr(evolution, "MAX_NAMES", 5)
-    land({"1.json": json.dumps({f"user {n}": n for n in range(6)})})
-    with pytest.raises(errors.SchemaTooWideError):
-        ingest().run()
+    by_user = {f"user {n}": str(n) for n in range(6)}
+    lines = {"1.json": by_user, "2.json": {"edits": by_user}, "3.json": {"info": {"n": 1}}}
+    land({name: json.dumps(line) for name, line in lines.items()})
+    ingest(INFERRED, max_files_per_batch=1).run()
+    assert_same_rows(
+        ingest().read().selectExpr("edits['user 5']", "info.n", "_rescued_data"),
+        [(None, None, json.dumps(by_user, separators=",:")), ("5", None, None), (None, 1, None)],
+    )
+
+
+def test_only_the_last_batch_of_a_large_backlog_is_not_full(spark, land, tmp_path):
+    folder = land({f"{n}.csv": "a" for n in range(3003)})
+    FolderWatch(spark, folder, "csv", str(tmp_path / "progress"), 3).queue_new_files()
+    manifests = [path.read_text().splitlines() for path in tmp_path.glob("progress/**/part-*")]
+    assert list(map(len, manifests)) == [3] * 1001
+    assert len({line for manifest in manifests for line in manifest}) == 3003
+
+
+def test_a_late_file_with_an_old_date_opens_no_loaded_file(ingest, land, monkeypatch):
+    land({f"{n}.csv": "a\n1\n" for n in range(5)})
+    ingest(INFERRED).run()
+    folder = land({"late 1.csv": "b\n1\n", "late 2.csv": "b\n1.5\n"})
+    os.utime(f"{folder}/late 1.csv", (1, 1))
+    opened, of_entries = set(), FileContents.of_entries
+
+    def spy(spark, entries):
+        opened.update(os.path.basename(entry.path) for entry in entries)
+        return of_entries(spark, entries)
+
+    monkeypatch.setattr(FileContents, "of_entries", spy)
+    monkeypatch.delattr(FileContents, "of_folder")
+    ingest(INFERRED, max_files_per_batch=1).run()
+    assert opened == {"late 1.csv", "late 2.csv"} and ("b", "double") in ingest().read().dtypes
+
+
+def test_an_idle_look_reads_no_manifest(ingest, land, monkeypatch):
+    land({"1.csv": "a\n1\n"})
+    ingest().run()
+    monkeypatch.delattr(FolderWatch, "_read_queue")
+    assert ingest().run() == []
+
+
+def test_a_flat_folder_is_listed_in_pages_and_subfolders_by_other_tasks(spark, land, monkeypatch):
+    names = [f"{n}.csv" for n in range(25)] + [f"{n}/{m}/_x" for n in range(6) for m in range(6)]
+    folder = land(dict.fromkeys(names, "a"))
+    top = [pa.record_batch({"file_path": [""]})]
+    assert max(map(len, listing._pages(top, Path(folder).as_uri(), (), page_entries=4))) == 4
+    monkeypatch.setattr(listing, "PAGE_ENTRIES", 4)
+    assert_same_rows(listing.list_files(spark, folder).select("file_path"), zip(names))
+
+
+def test_a_store_that_tasks_cannot_list_is_ingested_all_the_same(ingest, land, monkeypatch):
+    land({"1.csv": "a\n1\n", "_hidden/2.csv": "a\n2\n"})
+    ingest().run()
+    monkeypatch.setattr(listing, "_tasks_can_list", lambda root: False)
+    land({"day 2/3.csv": "a\n3\n"})
+    ingest().run()
+    assert_same_rows(ingest().read().select("a"), [("1",), ("3",)])
 
 
 def test_a_running_ingest_picks_up_new_files_and_columns(ingest, land):

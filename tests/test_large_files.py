@@ -39,6 +39,48 @@ def multiline_csv():
     return text.getvalue()
 
 
+def damaged_files(suffix, pieces):
+    """Made-up files of random pieces, with byte-order marks and every kind of line ending."""
+    draw = random.Random(suffix)
+    pieces = [*pieces, "\n", "\n", "\r\n", "\r", awkward.BOM]
+    starts = ("", awkward.BOM, "a,b,c\n", f"{awkward.BOM}a,b,c\r\n")
+    return {
+        f"{n}.{suffix}": draw.choice(starts) + "".join(draw.choices(pieces, k=draw.randrange(60)))
+        for n in range(60)
+    }
+
+
+DAMAGED = {
+    "csv": damaged_files("csv", ['"', '""', ',"', '",', '"\n', '\n"', ",", "a", "b", '"c"']),
+    "json": damaged_files("json", ['{"a":1}\n', '{"b":"x"}', "{", " "]),
+}
+
+
+@pytest.mark.parametrize("block_bytes", [9, 40, 1000])
+@pytest.mark.parametrize("file_format", DAMAGED)
+def test_size_decides_neither_rows_nor_fingerprints(spark, land, file_format, block_bytes):
+    folder = land(DAMAGED[file_format] | {f"bytes.{file_format}": b"a\n\xff\xfe\n"})
+
+    def read():
+        rows = read_folder(spark, folder, ReadOptions(file_format, lineage=("source_filename",)))
+        prints = fingerprints(FileContents.of_folder(spark, folder, file_format))
+        return rows.columns, sorted(map(repr, rows.collect())), dict(prints.collect())
+
+    whole = read()
+    with every_file_is_large(spark, block_bytes):
+        assert read() == whole
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+@pytest.mark.parametrize("later_field", ["plain", '"quoted, too"'])
+def test_a_cut_off_quote_costs_no_record_of_a_large_file(spark, land, later_field):
+    records = [f"{n},{later_field},{'x' * 100}" for n in range(90_000)]
+    records[10] = '10,"cut off'
+    rows = read_folder(spark, land({"a.csv": "\n".join(["n,a,b", *records])}), ReadOptions("csv"))
+    cut_off = F.max(F.when(F.col("n") == "10", F.col("a")))
+    assert_same_rows(rows.agg(F.count("*"), cut_off), [(90_000, '"cut off')])
+
+
 @pytest.mark.parametrize(
     ("file_format", "files"),
     [

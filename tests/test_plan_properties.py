@@ -101,12 +101,14 @@ def test_batches_hold_at_most_fifty_files(spark, larger):
 def test_open_csv_reads_keep_every_value(spark, data, plan):
     table = plan(spark, data.folder)
     found = table.select([F.count(f"`{name}`") for name in table.columns]).first()
-    columns = list(expected.infer_csv_types(data))
-    types = [column[-1] if plan is basics.read_csv else "string" for column in columns]
+    columns = expected.csv_columns(data).values()
+    types = [p.narrowest_type(cells) if plan is basics.read_csv else "string" for cells in columns]
     assert_same_rows(
-        zip(found, dict(table.dtypes).values()),
-        [*zip((column[2] for column in columns), types), (0, "string")],
+        zip(found, dict(table.dtypes).values()), [*zip(map(len, columns), types), (0, "string")]
     )
+    files = (p.csv_table(f.content) for f in data.csv_files if p.is_data(f.file_path, ".csv"))
+    by_position = (cell for header, rows in files for row in rows for cell in row[: len(header)])
+    assert sum(found) == sum(map(bool, by_position))
 
 
 def test_sanitized_names(spark, data):
@@ -123,6 +125,34 @@ def test_open_json_reads_keep_every_value(spark, data):
     assert sorted(found) == sorted(n for _, n in n_values)
 
 
+def test_inferred_json_types_are_the_narrowest_at_every_depth(spark, larger):
+    kinds = {path: kind for path, _, _, kind in expected.infer_json_schema(larger)}
+
+    def spelled(path):
+        if kinds.get(path) == "array":
+            return f"array<{spelled(path + '[]')}>"
+        if kinds.get(path) != "struct":
+            return kinds.get(path, "string")
+        steps = (inner.rpartition(">") for inner in sorted(kinds) if not inner.endswith("[]"))
+        names = [name for above, _, name in steps if above == path]
+        fields = (f"{name}:{spelled(f'{path}>{name}')}" for name in names)
+        return f"struct<{','.join(fields)}>"
+
+    found = dict(ingest_options.infer_types(spark, larger.folder).select("key", "type").collect())
+    assert found == {key: spelled(key) for key in found}
+    assert any(name.startswith("array<struct<") for name in found.values())
+
+
+def test_each_tracked_schema_version_extends_the_one_before(spark, data):
+    rows = ingest_options.schema_tracking(spark, data.folder).collect()
+    versions = grouped((row.version, tuple(row[1:])) for row in rows)
+    assert sorted(versions) == list(range(1, len(versions) + 1)) and len(versions) > 1
+    assert all(set(versions[n]) < set(versions[n + 1]) for n in range(1, len(versions)))
+    files = [file for file in data.event_files if p.is_data(file.file_path, ".json")]
+    objects = (p.members(line) or {} for file in files for line in p.json_lines(file.content))
+    assert {key for key, *_ in versions[len(versions)]} == set().union(*objects)
+
+
 def test_the_open_bronze_table_has_every_record_of_every_folder(spark, data):
     rows = bronze.bronze_open_schema_ingest(spark, data.folder).collect()
     per_folder = {

@@ -9,12 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall import errors
-from landfall.sinks import compaction
+from landfall.sinks import compaction, merge_table
 from landfall.sinks.batch_table import BatchTable
 from landfall.sinks.files import append_json, export_csv_shards, land_csv
-from landfall.sinks.keyed_table import BucketedTable, KeyedTable
-from landfall.sinks.tables import overwrite_table, read_table
+from landfall.sinks.keyed_table import KeyedTable
+from landfall.sinks.merge_table import MergeTable, latest_wins, summed
+from landfall.sinks.tables import detach, overwrite_table, read_table
 from landfall.sources.readers import read_export
+from landfall.storage import Journal
+from landfall.streaming.ingest import FolderIngest
+from landfall.streaming.replay import Replay
+from landfall.streaming.runner import stream_to_table
 from tests.support.compare import assert_same_rows
 
 
@@ -64,14 +69,42 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, lake):
     )
 
 
-def test_accumulate_counts_each_run_once_even_if_the_catalog_forgets(spark, lake):
-    rows = spark.range(6).selectExpr("id % 3 AS key", "1 AS n")
-    for run, buckets in [(0, 2), (1, 5), (1, 5), (0, 5)]:
-        table = BucketedTable(spark, lake.gold("t"), ["key"], buckets)
-        table.accumulate(rows, run, {"n": F.sum("n")})
-        spark.sql(f"DROP TABLE {table.name}")
-    table = BucketedTable(spark, lake.gold("t"), ["key"])
-    assert_same_rows(table.read().drop("bucket_of_2"), [(key, 4, 1) for key in range(3)])
+def test_a_merge_counts_each_run_once_even_if_the_catalog_forgets(spark, lake):
+    rows = spark.range(6).selectExpr("nullif(id % 3, 0) AS key", "1 AS n")
+    for run in (0, 1, 1, 0):
+        MergeTable(spark, lake.gold("t"), ["key"], summed("n")).merge(rows, run)
+        spark.sql(f"DROP VIEW {lake.gold('t')}")
+        detach(spark, lake.gold("t_parts"))
+    table = MergeTable(spark, lake.gold("t"), ["key"], summed("n"))
+    assert_same_rows(table.read(), [(None, 4), (1, 4), (2, 4)])
+    assert_same_rows(table.changes_of(1).where("key IS NULL"), [(None, -1, 2), (None, 1, 4)])
+
+
+def test_a_small_merge_writes_only_its_own_rows_until_a_fold_is_due(spark, lake, monkeypatch):
+    monkeypatch.setattr(merge_table, "_MERGES_BETWEEN_FOLDS", 1)
+    table = MergeTable(spark, lake.gold("t"), ["id"], latest_wins("n"), live="n IS NOT NULL")
+    table.merge(spark.range(5000).withColumn("n", F.lit(1)))
+    base_files = set(spark.table(lake.gold("t_parts")).inputFiles())
+    table.merge(spark.range(50).withColumn("n", F.when(F.col("id") > 0, 2)))
+    parts = spark.table(lake.gold("t_parts"))
+    assert base_files < set(parts.inputFiles()) and parts.count() == 5050
+    assert_same_rows(table.read().groupBy("n").count(), [(1, 4950), (2, 49)])
+
+    table.merge(spark.range(10, 5010).withColumn("n", F.lit(3)))
+    assert spark.table(lake.gold("t_parts")).count() == 5050 + 5000 + 5010
+    assert_same_rows(table.read().groupBy("n").count(), [(2, 9), (3, 5000)])
+
+
+def test_a_merge_that_dies_before_its_last_step_has_no_effect(spark, lake, monkeypatch):
+    rows = spark.sql("SELECT 'a' AS key, 1 AS n")
+    table = MergeTable(spark, lake.gold("t"), ["key"], summed("n"))
+    table.merge(rows, 0)
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Journal, "add")
+        table.merge(rows, 1)
+    assert_same_rows(table.read(), [("a", 1)])
+    table.merge(rows, 1)
+    assert_same_rows(table.read(), [("a", 2)])
 
 
 @pytest.mark.parametrize("n_rows", [3, 200, 2_345, 200_000])
@@ -138,3 +171,34 @@ def test_a_faulty_copy_never_replaces_the_table(spark, fragmented, monkeypatch):
     with pytest.raises(errors.RowCountMismatchError):
         compaction.compact_table(spark, table, F.col("day"))
     assert_same_rows(spark.table(table), rows)
+
+
+def test_an_ingest_goes_on_after_its_table_is_compacted(spark, lake, land, tmp_path):
+    def outage(batch):
+        if batch.id == 5:
+            raise OSError("made-up outage")
+
+    folder, table = land({f"{n}.csv": f"n\n{n}\n" for n in range(6)}), lake.bronze("t")
+    ingest = FolderIngest(spark, folder, table, str(tmp_path / "state"), max_files_per_batch=1)
+    with pytest.raises(OSError):
+        ingest.run(outage)
+    compaction.compact_table(spark, table, F.lit(date(2025, 1, 1)))
+    assert len(ingest.read().inputFiles()) == 2
+
+    detach(spark, table)
+    land({"6.csv": "n,more\n6,x\n"})
+    assert [batch.id for batch in ingest.run()] == [5, 6]
+    assert_same_rows(ingest.read().select("n"), zip(range(7)))
+
+
+def test_compaction_refuses_tables_that_it_would_break(spark, lake, tmp_path):
+    rows = spark.sql("SELECT 1 AS n, current_date() AS day")
+    rows.write.partitionBy("day").saveAsTable(lake.bronze("by_day"))
+    overwrite_table(rows, lake.bronze("orc"), "orc")
+    replay = Replay(rows, str(tmp_path / "inbox"))
+    replay.deliver(rows)
+    streamed, checkpoint = lake.bronze("streamed"), str(tmp_path / "checkpoint")
+    stream_to_table(replay.stream, streamed, checkpoint, available_now=True).awaitTermination()
+    for table in ("by_day", "orc", "streamed"):
+        with pytest.raises(errors.SchemaConflictError):
+            compaction.compact_table(spark, lake.bronze(table), F.col("day"))
