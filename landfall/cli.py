@@ -1,4 +1,4 @@
-"""The command line: ``python -m landfall ingest | inspect | plan``."""
+"""The command line; see ``python -m landfall --help``."""
 
 import argparse
 import inspect
@@ -9,13 +9,18 @@ from dataclasses import replace
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall import plans
 from landfall.errors import LandfallError
 from landfall.operators.profiling import preview_table, profile_table
 from landfall.schema.model import FORMATS
 from landfall.session import build_session
-from landfall.sinks.tables import reattach
+from landfall.sinks.compaction import compact_table
+from landfall.sinks.files import export_csv_shards
+from landfall.sinks.tables import read_table
+from landfall.sinks.web_snapshot import MISSING_MARKERS, snapshot_csv
+from landfall.sources import web
 from landfall.streaming.folders import DEFAULT_FILES_PER_BATCH
 from landfall.streaming.ingest import BRONZE, FolderIngest
 
@@ -49,9 +54,8 @@ def _ingest(args: argparse.Namespace) -> None:
     options = replace(
         BRONZE, file_format=args.format, hints=args.hints, infer_types=not args.as_text
     )
-    ingest = FolderIngest(
-        _session(args), args.folder, args.table, args.state, options, args.files_per_batch
-    )
+    places = args.folder, args.table, args.state
+    ingest = FolderIngest(_session(args), *places, options, args.files_per_batch, args.table_format)
     if args.every:
         ingest.start(args.every).query.awaitTermination()
         return
@@ -60,9 +64,28 @@ def _ingest(args: argparse.Namespace) -> None:
     print(f"Added {n_rows} rows from {n_files} files; {args.table} has {ingest.read().count()}.")
 
 
+def _snapshot(args: argparse.Namespace) -> None:
+    urls = _session(args).createDataFrame(enumerate(args.urls), "fetch_id long, url string")
+    requests = urls.withColumn("fetched_at", F.current_timestamp())
+    downloads = web.fetch_urls(requests, f"{args.table}_downloads", transport=web.http_get)
+    stored = snapshot_csv(downloads, args.table, args.missing, args.table_format)
+    print(f"{args.table} has {stored.rows.count()} rows.")
+    if failed := downloads.where(~web.succeeded()).select("url", "outcome").collect():
+        raise LandfallError("; ".join(f"{url} was not refreshed ({why})" for url, why in failed))
+
+
+def _export(args: argparse.Namespace) -> None:
+    files = export_csv_shards(read_table(_session(args), args.table), args.folder, args.files)
+    print(f"Wrote {files.count()} files to {args.folder}.")
+
+
+def _compact(args: argparse.Namespace) -> None:
+    old_folder = compact_table(_session(args), args.table, F.col(args.date).cast("date"))
+    print(f"{args.table} no longer uses {old_folder}.")
+
+
 def _inspect(args: argparse.Namespace) -> None:
     spark = _session(args)
-    reattach(spark, args.table)
     sample = preview_table(spark, args.table)
     profile_table(spark, args.table).show(len(sample.columns), truncate=False)
     sample.show()
@@ -101,6 +124,25 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--every", type=float, metavar="SECONDS", help="keep looking for files")
     ingest.set_defaults(run=_ingest)
 
+    snapshot = commands.add_parser("snapshot", help="overwrite a table with CSV files from the web")
+    snapshot.add_argument("table")
+    snapshot.add_argument("urls", nargs="+", metavar="url")
+    snapshot.add_argument("--missing", nargs="*", default=MISSING_MARKERS, help="texts for null")
+    snapshot.set_defaults(run=_snapshot)
+    for command in (ingest, snapshot):
+        command.add_argument("--table-format", default="parquet", help="such as parquet or orc")
+
+    export = commands.add_parser("export", help="replace a folder by a table's rows as CSV files")
+    export.add_argument("table")
+    export.add_argument("folder")
+    export.add_argument("--files", type=int, help="by default one for each task")
+    export.set_defaults(run=_export)
+
+    compact = commands.add_parser("compact", help="rewrite a table into a few large files per day")
+    compact.add_argument("table")
+    compact.add_argument("--date", default="load_date", help="the column that tells the day")
+    compact.set_defaults(run=_compact)
+
     check = commands.add_parser("inspect", help="profile a table and show some rows")
     check.add_argument("table")
     check.set_defaults(run=_inspect)

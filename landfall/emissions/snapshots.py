@@ -1,22 +1,22 @@
 """Replacing the stored data sets and their metadata by the latest good downloads.
 
 *Downloads* are rows of ``url, fetch_id, fetched_at, outcome, status, body``, as
-``landfall.sources.web`` makes them.
+``landfall.sources.web`` makes them. A url without a good download keeps the rows that it has.
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.emissions.panel import PANEL_COLUMNS, PANEL_SCHEMA
-from landfall.emissions.reports import all_reports
 from landfall.functions.json_text import is_json, member, members_of, parse_object, string_of
 from landfall.functions.lineage import SOURCE_FILENAME
 from landfall.functions.names import NameMatch
-from landfall.operators.ranking import first_per_group
+from landfall.operators.joins import broadcast_if_small
 from landfall.schema.model import ReadOptions
-from landfall.sinks.tables import overwrite_table
+from landfall.sinks.tables import overwrite_table, reattach
 from landfall.sources import web
 from landfall.sources.files import FileContents
 from landfall.sources.readers import read_hinted
@@ -30,19 +30,41 @@ _DATA_SET = ReadOptions("csv", PANEL_SCHEMA, match=NameMatch.EXACT, lineage=(SOU
 def refresh_snapshots(
     requests: DataFrame,
     schema: str,
-    entity: str,
     transport: web.Transport = web.http_get,
     headers: Mapping[str, str] = web.DEFAULT_HEADERS,
+    table_format: str = "parquet",
 ) -> DataFrame:
-    """Download everything, replace ``emissions`` and ``metadata`` in ``schema``, and report.
+    """Download ``requests``, and refresh the tables ``emissions`` and ``metadata`` in ``schema``.
 
     ``requests`` has ``url``, ``fetch_id``, ``fetched_at`` and a ``kind`` of csv or metadata.
+    Returns the table ``refresh_state``, with each ``kind`` and ``url`` ever requested: this time's
+    ``outcome`` (loaded, failed or idle), the ``fetch_id`` last loaded, and its stored ``n_rows``.
     """
+    spark, state = requests.sparkSession, f"{schema}.refresh_state"
     data_sets = download(requests, "csv", schema, transport, headers)
     documents = download(requests, "metadata", schema, transport, headers)
-    emissions = load_emissions(data_sets, f"{schema}.emissions")
-    load_metadata(documents, f"{schema}.metadata")
-    return all_reports(emissions, entity)
+    stored = {
+        "csv": load_emissions(data_sets, f"{schema}.emissions", table_format),
+        "metadata": load_metadata(documents, f"{schema}.metadata", table_format),
+    }
+
+    passed = F.when(web.succeeded(), F.struct("fetched_at", "fetch_id")).alias("passed")
+    tried = data_sets.unionByName(_checked_as_json(documents))
+    facts = [tried.select("kind", "url", "outcome", passed)]
+    facts += [rows.groupBy(F.lit(k).alias("kind"), "url").count() for k, rows in stored.items()]
+    earlier = spark.table(state) if reattach(spark, state) else tried.limit(0)
+    facts.append(earlier.select("kind", "url", "fetch_id"))
+    outcome = F.when(F.count("passed") > 0, "loaded").when(F.count("outcome") > 0, "failed")
+    summary = (
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), facts)
+        .groupBy("kind", "url")
+        .agg(
+            outcome.otherwise("idle").alias("outcome"),
+            F.coalesce(F.max("passed")["fetch_id"], F.max("fetch_id")).alias("fetch_id"),
+            F.coalesce(F.sum("count"), F.lit(0)).alias("n_rows"),
+        )
+    )
+    return overwrite_table(summary, state)
 
 
 def download(
@@ -62,23 +84,25 @@ def logged_downloads(log: DataFrame, kind: str) -> DataFrame:
     return web.logged_outcomes(log.where(F.col("kind") == kind), TIMEOUTS[kind])
 
 
-def load_emissions(downloads: DataFrame, table: str) -> DataFrame:
-    """Replace ``table`` by the records of each url's latest successful download.
+def load_emissions(downloads: DataFrame, table: str, table_format: str = "parquet") -> DataFrame:
+    """Replace each url's rows in ``table`` by the records of its latest successful download.
 
     Urls whose very latest download failed are listed in ``<table>_failures``.
     """
-    _store_failures(_latest(downloads.drop("body")), table)
-    records = read_data_sets(_latest(downloads.where(_succeeded())), F.col("url"))
-    return overwrite_table(records.withColumnRenamed("origin", "url"), table)
+    _store_failures(web.latest(downloads.drop("body")), table)
+    good = web.latest_successes(downloads)
+    records = read_data_sets(good, F.col("url")).withColumnRenamed("origin", "url")
+    return _replace_urls(table, good, records, table_format)
 
 
-def load_metadata(downloads: DataFrame, table: str) -> DataFrame:
-    """Replace ``table`` by each url's latest valid document, word for word.
+def load_metadata(downloads: DataFrame, table: str, table_format: str = "parquet") -> DataFrame:
+    """Replace each url's row in ``table`` by its latest valid document, word for word.
 
     All downloads that failed or were not JSON are listed in ``<table>_failures``.
     """
     _store_failures(_checked_as_json(downloads), table)
-    return overwrite_table(latest_documents(downloads), table)
+    documents = latest_documents(downloads)
+    return _replace_urls(table, documents, documents, table_format)
 
 
 def read_data_sets(downloads: DataFrame, origin: Column) -> DataFrame:
@@ -90,12 +114,12 @@ def read_data_sets(downloads: DataFrame, origin: Column) -> DataFrame:
 
 def valid_documents(downloads: DataFrame) -> DataFrame:
     """The successful downloads whose body, kept as ``raw_response``, is one JSON value."""
-    valid = _checked_as_json(downloads).where(_succeeded())
+    valid = _checked_as_json(downloads).where(web.succeeded())
     return valid.select("url", "fetch_id", "fetched_at", F.col("body").alias("raw_response"))
 
 
 def latest_documents(downloads: DataFrame) -> DataFrame:
-    return _latest(valid_documents(downloads)).drop("fetched_at")
+    return web.latest(valid_documents(downloads)).drop("fetched_at")
 
 
 def column_catalog(documents: DataFrame) -> DataFrame:
@@ -121,23 +145,25 @@ def column_catalog(documents: DataFrame) -> DataFrame:
     )
 
 
-def _succeeded() -> Column:
-    return F.col("outcome") == "ok"
-
-
-def _latest(downloads: DataFrame) -> DataFrame:
-    return first_per_group(downloads, ["url"], [F.desc("fetched_at"), F.desc("fetch_id")])
+def _replace_urls(table: str, good: DataFrame, rows: DataFrame, table_format: str) -> DataFrame:
+    spark = rows.sparkSession
+    if reattach(spark, table):
+        if good.isEmpty():
+            return spark.table(table)
+        others = spark.table(table).join(broadcast_if_small(good.select("url")), "url", "left_anti")
+        rows = rows.unionByName(others)
+    return overwrite_table(rows, table, table_format)
 
 
 def _checked_as_json(downloads: DataFrame) -> DataFrame:
-    is_invalid = _succeeded() & ~is_json(F.col("body"))
+    is_invalid = web.succeeded() & ~is_json(F.col("body"))
     return downloads.withColumn(
         "outcome", F.when(is_invalid, "invalid_json").otherwise(F.col("outcome"))
     )
 
 
 def _store_failures(downloads: DataFrame, table: str) -> None:
-    failed = downloads.where(~_succeeded())
+    failed = downloads.where(~web.succeeded())
     overwrite_table(
         failed.select("url", "fetch_id", "fetched_at", "outcome", "status"), f"{table}_failures"
     )

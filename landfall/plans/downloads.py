@@ -1,13 +1,25 @@
 """Plans on web downloads. The log ``web_responses`` supplies both the requests and the answers."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.emissions import revisions, snapshots
-from landfall.plans.workspace import FOCUS_ENTITY, LATE_RUN, Workspace, load
+from landfall.emissions.reports import all_reports
+from landfall.functions.expressions import column
+from landfall.plans.workspace import FOCUS_ENTITY, LATE_RUN, RUN_TIMES, Workspace, load
+from landfall.schema.views import by_type
+from landfall.session import checkpointed
+from landfall.sinks.web_snapshot import snapshot_csv
 from landfall.sources import web
 from landfall.streaming.replay import split_by_time
 
 _LOG = "web_responses"
+_CELLS = """array<struct<
+    column_name: string, stored_type: string,
+    as_bigint: bigint, as_double: double, as_boolean: boolean, as_string: string
+>>"""
 
 
 def fetch_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +46,33 @@ def snapshot_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh both snapshot tables, then produce the three emissions reports from them."""
     work = Workspace(spark, data_dir)
     schema = work.lake.schema("bronze")
-    return snapshots.refresh_snapshots(work.load(_LOG), schema, FOCUS_ENTITY, web.recorded_answer)
+    snapshots.refresh_snapshots(work.load(_LOG), schema, web.recorded_answer)
+    return all_reports(spark.table(work.lake.bronze("emissions")), FOCUS_ENTITY)
+
+
+def scheduled_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the snapshots in three runs, and show each url's state after every run."""
+    work = Workspace(spark, data_dir)
+    schema, states = work.lake.schema("bronze"), []
+    for run, requests in enumerate(split_by_time(work.load(_LOG), "fetched_at", RUN_TIMES), 1):
+        state = snapshots.refresh_snapshots(requests, schema, web.recorded_answer)
+        states.append(checkpointed(state.select(F.lit(run).alias("run"), "*")))
+    return reduce(DataFrame.union, states)
+
+
+def open_schema_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot the CSV downloads with whatever columns they bring, and list every stored cell."""
+    work = Workspace(spark, data_dir)
+    rows, schema = snapshot_csv(_download(work, "csv"), work.lake.bronze("snapshot"))
+    cells = (
+        F.struct(
+            F.lit(each.key),
+            F.lit(each.data_type.simpleString()),
+            *by_type(column(each.name), each.data_type),
+        )
+        for each in schema.columns
+    )
+    return rows.select("url", "record_no", F.inline(F.array(*cells).cast(_CELLS)))
 
 
 def capture_json(spark: SparkSession, data_dir: str) -> DataFrame:

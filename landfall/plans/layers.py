@@ -1,12 +1,17 @@
 """Plans that carry bronze data on to silver and gold tables."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from landfall.changes.layers import DailyActivity, SilverChanges
+from landfall.changes.layers import DailyActivity, LayeredChanges, SilverChanges
 from landfall.changes.rescue import repair_table
-from landfall.emissions.deliveries import DeliveryFolder, SilverEmissions, build_layers
+from landfall.emissions.deliveries import KEY, DeliveryFolder, SilverEmissions, build_layers
 from landfall.emissions.quality import apply_quality_gate
-from landfall.plans.workspace import LATE_RUN, RUN_TIMES, Workspace
+from landfall.emissions.retraction import RetractableDeliveries
+from landfall.emissions.sectors import FlatDeliveries
+from landfall.plans.workspace import LATE_RUN, RUN_TIMES, SMALL_BATCH_FILES, Workspace, interrupt
 from landfall.streaming.replay import split_by_time
 
 
@@ -37,6 +42,50 @@ def emissions_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read()
 
 
+def retract_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all CSV deliveries, withdraw the middle ones, and show what became of each reading."""
+    work = Workspace(spark, data_dir)
+    files, folder = work.load("csv_files"), work.land("csv_files")
+    deliveries = RetractableDeliveries(spark, folder, work.lake, work.path("state"), files)
+    deliveries.load()
+    before = deliveries.silver.read().selectExpr(
+        *KEY, "emissions AS old_emissions", "file_path AS old_path"
+    )
+    _, bad_files, _ = split_by_time(files, "arrived_at", RUN_TIMES)
+    deliveries.withdraw(bad_files)
+    action = (
+        F.when(F.isnull("file_path"), "removed")
+        .when(F.col("file_path") == F.col("old_path"), "kept")
+        .otherwise("restored")
+    )
+    return before.join(deliveries.silver.read(), KEY, "left").select(
+        *KEY, "old_emissions", "emissions", "file_path", action.alias("action")
+    )
+
+
+def flatten_nested_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn JSON deliveries into linked flat tables, and split each reading by sector."""
+    work = Workspace(spark, data_dir)
+    deliveries = FlatDeliveries(spark, work.land("json_files"), work.lake, work.path("state"))
+    deliveries.load()
+    return deliveries.emissions_by_sector()
+
+
+def bronze_to_gold_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry event files to daily totals per site, across a crash between silver and gold."""
+    work = Workspace(spark, data_dir)
+    files, folder, state = work.load("event_files"), work.land("event_files"), work.path("state")
+
+    def new_job() -> LayeredChanges:
+        return LayeredChanges(spark, folder, work.lake, state, files, SMALL_BATCH_FILES)
+
+    with suppress(InterruptedError):
+        new_job().run(after_silver=interrupt)
+    restarted = new_job()
+    restarted.run()
+    return restarted.gold.read()
+
+
 def events_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change events, in two loads, into a table with one row per change."""
     work = Workspace(spark, data_dir)

@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landfall.operators.joins import broadcast_if_small
+from landfall.operators.ranking import first_per_group
+from landfall.session import checkpointed
 from landfall.sinks.tables import overwrite_table
 
 DEFAULT_HEADERS = {"User-Agent": "landfall/0.1"}
@@ -111,6 +114,21 @@ def logged_outcomes(log: DataFrame, timeout: float | None) -> DataFrame:
     return _with_outcome(log, timed_out)
 
 
+def succeeded() -> Column:
+    return F.col("outcome") == "ok"
+
+
+def latest(downloads: DataFrame) -> DataFrame:
+    """Each url's last download, by ``fetched_at`` and then by ``fetch_id``."""
+    return first_per_group(downloads, ["url"], [F.desc("fetched_at"), F.desc("fetch_id")])
+
+
+def latest_successes(downloads: DataFrame) -> DataFrame:
+    """Each url's last good download. It is picked by its unique ``fetch_id``; no body is sorted."""
+    chosen = checkpointed(latest(downloads.where(succeeded())).select("fetch_id"))
+    return downloads.join(broadcast_if_small(chosen), "fetch_id", "left_semi")
+
+
 def _with_outcome(answers: DataFrame, timed_out: Column) -> DataFrame:
     outcome = (
         F.when(timed_out, "timeout")

@@ -3,6 +3,7 @@
 import pytest
 
 from landfall.cli import main, named_plans
+from landfall.sources import web
 
 
 def test_ingest_adds_each_file_once_and_inspect_shows_the_table(lake, land, tmp_path, capsys):
@@ -10,12 +11,24 @@ def test_ingest_adds_each_file_once_and_inspect_shows_the_table(lake, land, tmp_
     command = ["ingest", folder, lake.bronze("t"), str(tmp_path / "state")]
     main(command)
     main(command)
+    main(["compact", lake.bronze("t")])
     main(["inspect", lake.bronze("t")])
     output = capsys.readouterr().out
     assert "Added 1 rows from 1 files" in output and "Added 0 rows from 0 files" in output
     assert "unit_price" in output and "double" in output
 
 
+def test_a_snapshot_names_its_failures_and_can_be_exported(lake, tmp_path, capsys, monkeypatch):
+    made_up_web = {"good": (200, "n\n1\n2\n"), "bad": (503, None)}
+    monkeypatch.setattr(web, "http_get", lambda request, *_: made_up_web[request["url"]])
+    with pytest.raises(SystemExit, match="1"):
+        main(["snapshot", lake.bronze("t"), *made_up_web])
+    main(["export", lake.bronze("t"), str(tmp_path / "out"), "--files", "2"])
+    output = capsys.readouterr()
+    assert "has 2 rows" in output.out and "Wrote 2 files" in output.out
+    assert "bad was not refreshed (http_error)" in output.err
+
+
 def test_a_known_failure_ends_with_a_message(lake, land, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["ingest", land({}), lake.bronze("t"), str(tmp_path / "state")])

@@ -1,18 +1,22 @@
 """Jobs that maintain a table can be repeated, or cut off and restarted, without harm."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from landfall.changes import streams
 from landfall.changes.events import EVENT_FILES
-from landfall.changes.layers import DailyActivity, SilverChanges
+from landfall.changes.layers import DailyActivity, LayeredChanges, SilverChanges
 from landfall.changes.rescue import repair_table
 from landfall.emissions import snapshots
 from landfall.emissions.deliveries import DeliveryFolder, SilverEmissions, build_layers
+from landfall.emissions.retraction import RetractableDeliveries
 from landfall.emissions.revisions import RevisionHistory
+from landfall.emissions.sectors import FlatDeliveries
 from landfall.errors import MissingProgressError
 from landfall.plans import layers_sql, streams_sql
-from landfall.plans.workspace import LATE_RUN, load
+from landfall.plans.workspace import LATE_RUN, interrupt, load
 from landfall.sources.listing import list_files
 from landfall.streaming.ingest import FolderIngest
 from landfall.streaming.replay import Replay, split_by_time
@@ -110,6 +114,60 @@ def test_rebuilding_the_layers_changes_nothing(spark, lake, land, tmp_path):
     assert spark.table(lake.silver("emissions")).count() == 3
 
 
+def test_gold_follows_a_change_that_moves_and_survives_a_crash(spark, lake, land, tmp_path):
+    change = '{"server_name":"s","id":%d,"timestamp":%d,"user":"%s"}\n'
+    folder = land({"1.json": change % (1, 0, "a") + change % (2, 86400, "b") + "broken"})
+
+    def job():
+        arrivals = spark.range(1, 3).selectExpr(
+            "id || '.json' AS file_path", "make_timestamp_ntz(2025, 1, id, 0, 0, 0) AS arrived_at"
+        )
+        return LayeredChanges(spark, folder, lake, str(tmp_path / "state"), arrivals)
+
+    job().run()
+    land({"2.json": change % (1, 86400, "b") + "{}"})
+    with pytest.raises(InterruptedError):
+        job().run(after_silver=interrupt)
+    job().run()
+    job().run()
+    done = job()
+    assert_same_rows(done.gold.read(), [("s", date(1970, 1, 2), 2, 0, 1, 3)])
+    assert (done.bronze.read().count(), done.silver.quarantine.read().count()) == (5, 2)
+
+
+def test_withdrawn_files_stay_out_however_often_jobs_run(spark, lake, land, tmp_path):
+    def job():
+        folder, state = land({}), str(tmp_path / "state")
+        return RetractableDeliveries(spark, folder, lake, state, arrivals_in(spark, folder))
+
+    land({"1.csv": f"{HEADER}A,2020,1\n", "2.csv": f"{HEADER}A,2020,2\nB,2020,2\n"})
+    job().load()
+    land({"3.csv": f"{HEADER}A,2020,3\n"})
+    job().load()
+    bad = spark.range(2, 5).selectExpr("id || '.csv' AS file_path")
+    job().withdraw(bad)
+    land({"4.csv": f"{HEADER}A,2020,4\n"})
+    deliveries = job()
+    deliveries.load()
+    files = set(deliveries.read().inputFiles())
+    deliveries.withdraw(bad)
+    assert set(deliveries.read().inputFiles()) == files and deliveries.read().count() == 1
+    assert_same_rows(deliveries.silver.read().drop("arrived_at"), [("A", 2020, "1.csv", 1.0)])
+    assert_same_rows(deliveries.withdrawn.read(), [("2.csv", 2), ("3.csv", 1), ("4.csv", 0)])
+
+
+def test_flat_tables_stay_linked_after_a_crash(spark, lake, land, tmp_path, monkeypatch):
+    line = '{"Entity":"A","tags":["x",null,1],"by-sector":[7,{"sector":"s"}]}\n'
+    flat = FlatDeliveries(spark, land({"1.json": line * 2}), lake, str(tmp_path / "state"))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(flat.sectors, "append", None)
+        flat.load()
+    flat.load()
+    flat.load()
+    linked = flat.emissions_by_sector().select("entity", "n_tags", "position", "sector")
+    assert_same_rows(linked, [("A", 2, 1, "s")] * 2)
+
+
 def test_repair_touches_only_batches_with_repairs_and_only_once(spark, lake, land, tmp_path):
     ingest = FolderIngest(spark, land({}), lake.bronze("t"), str(tmp_path / "state"), EVENT_FILES)
     for name, line in enumerate(['{"id":1,"bot":"maybe"}', '{"id":"2.0","bot":"No","minor":"?"}']):
