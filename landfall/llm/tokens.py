@@ -20,6 +20,8 @@ ID_TYPE = np.dtype("<u4")
 # The more text is encoded at once, the more of its words are repeats that cost nothing.
 _CHUNK_BYTES = 16 * 2**20
 _CALL_BYTES = 2**16
+# Words are remembered with their ids until they take this much room. Common ones come early.
+_MEMORY_BYTES = 64 * 2**20
 
 
 def tokenize_into_pieces(
@@ -41,18 +43,21 @@ def tokenize_into_pieces(
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": tokenizer.to_str()})
     texts = docs.select(column(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
     return texts.mapInArrow(
-        partial(_pieces, definition=definition, capacity=capacity, end_id=end_id),
+        partial(_pieces, shared=shared, capacity=capacity, end_id=end_id),
         "doc_id long, piece int, start long, length long, ids binary",
     )
 
 
 def _pieces(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, capacity: int, end_id: int
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = _Encoder(definition.value)
+    # A worker keeps its copy of a broadcast value, so one encoder serves all of its tasks.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = _Encoder(shared.value["definition"])
+    encoder = shared.value["encoder"]
     for batch in batches:
         for rows in row_ranges(batch["text"], _CHUNK_BYTES):
             ids, bounds = encoder.encode(batch["text"][rows])
@@ -90,6 +95,7 @@ class _Encoder:
         byte_level = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         splitter = parts["pre_tokenizer"] or {}
         self._by_word = parts["normalizer"] is None and byte_level.items() <= splitter.items()
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that separate the texts."""
@@ -101,10 +107,18 @@ class _Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
-        encoded = self._encode_each(words.dictionary.cast(pa.large_string()))
-        ids, word_bounds = raw_bytes(encoded.take(words.indices))
+        ids, word_bounds = raw_bytes(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), word_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        place = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        new = words.filter(place < 0)
+        place[place < 0] = len(self._known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_each(new.cast(pa.large_string()))])
+        if self._known_words.nbytes + new.nbytes + ids.nbytes <= _MEMORY_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(place)
+
     def _encode_each(self, words: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.large_binary())]
         for rows in row_ranges(words, _CALL_BYTES):
@@ -118,12 +132,17 @@ class _Encoder:
 def _word_cuts(data: np.ndarray) -> np.ndarray:
     """Marks the offsets before which byte-level BPE always ends a token, whatever follows.
 
-    One is the white space right behind a visible ASCII character. If that is a lone line feed
-    before another visible character, it is a token of its own.
+    These are white space right behind a visible character, and ASCII punctuation or a digit right
+    behind an ASCII letter. A lone line feed between visible characters is a token of its own.
     """
-    visible = (data > 0x20) & (data < 0x7F)
+    is_ascii = (data > 0x20) & (data < 0x7F)
+    letter = (data | 0x20) - ord("a") < 26
+    # No two-byte character from U+00C0 on is white space.
+    leads = (data >= 0xC3) & (data < 0xE0)
+    starts_visible, ends_visible = is_ascii | leads, is_ascii | np.roll(leads, 1)
     line_feed = data == ord("\n")
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = visible[:-1] & (line_feed[1:] | (data[1:] == ord(" ")))
-    is_cut[2:-1] |= visible[:-2] & line_feed[1:-1] & visible[2:]
+    is_cut[1:-1] = ends_visible[:-1] & (line_feed[1:] | (data[1:] == ord(" ")))
+    is_cut[1:-1] |= letter[:-1] & is_ascii[1:] & ~letter[1:]
+    is_cut[2:-1] |= ends_visible[:-2] & line_feed[1:-1] & starts_visible[2:]
     return is_cut

@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from landfall.llm import queries
+from landfall.llm import queries, tokens
 from landfall.llm.packing import Packer, assemble_sequences, pack_documents, pack_pieces
 from landfall.llm.tokens import tokenize_into_pieces
 from tests.llm.corpus import ODD_ROWS, numbered
@@ -24,7 +24,8 @@ def expected_pieces(docs, capacity, path):
         ids = [*tokenizer.encode(doc.text or "", add_special_tokens=False).ids, 0]
         for piece, end in enumerate(reversed(range(len(ids), 0, -capacity))):
             part = ids[max(0, end - capacity) : end]
-            yield doc.doc_id, piece, end - len(part), len(part), struct.pack(f"<{len(part)}I", *part)
+            packed = struct.pack(f"<{len(part)}I", *part)
+            yield doc.doc_id, piece, end - len(part), len(part), packed
 
 
 def count_sequences(places, capacity):
@@ -58,13 +59,21 @@ def test_the_query_packs_every_token_with_almost_no_waste(spark, corpus_dir, cor
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_words_once_gives_the_ids_of_whole_texts(table, vocabulary):
     parts = [" ", " ", "\n", "\n", "\r", "\t", " ", " ", "\x85", "\x1f", "'", "s", "'ll"]
-    parts += ["word", "É", "漢", "😀", "12", ".", "!!", "<|endoftext|>"]
+    parts += ["word", "É", "漢", "😀", "12", ".", "!!", "<|endoftext|>", "é", "×", "ß", "_", "@"]
     draw = random.Random(0)
     docs = numbered(["".join(draw.choices(parts, k=draw.randrange(16))) for _ in range(4000)])
     path = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
     assert_same_rows(tokenize_into_pieces(table(docs), path, 7, 0), expected_pieces(docs, 7, path))
 
 
+def test_remembered_words_keep_their_ids_when_the_memory_fills_up(table, corpus, monkeypatch):
+    monkeypatch.setattr(tokens, "_CHUNK_BYTES", 2000)
+    monkeypatch.setattr(tokens, "_MEMORY_BYTES", 100_000)
+    docs, path = corpus[:150], queries.standard_tokenizer()
+    pieces = tokenize_into_pieces(table(docs), path, 99, 0)
+    assert_same_rows(pieces, expected_pieces(docs, 99, path))
+
+
 @given(st.lists(st.integers(11, 30), max_size=9), st.lists(st.integers(1, 10), max_size=20))
 def test_large_items_form_all_possible_pairs_and_small_ones_take_the_tightest_gap(large, small):
     packer = Packer(30)
