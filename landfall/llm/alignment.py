@@ -51,6 +51,6 @@ def _places(words: Sequence[str], positions: range) -> dict[str, list[int]]:
 
 def _anchors(in_text: dict[str, list[int]], in_template: dict[str, list[int]]) -> list[Pair]:
     """The words unique to both sides. If there is none, repeated ones are paired off in turn."""
-    common = [(places, in_template[word]) for word, places in in_text.items() if word in in_template]
+    common = [(in_text[word], in_template[word]) for word in in_text if word in in_template]
     unique = [(ours, theirs) for ours, theirs in common if len(ours) == len(theirs) == 1]
     return sorted(pair for ours, theirs in unique or common for pair in zip(ours, theirs))

@@ -60,7 +60,7 @@ class LanguageModel:
     false_positive_rates: np.ndarray
 
     def predict(self, texts: pa.Array) -> dict:
-        """The ``lang_pred`` and ``score`` of some texts."""
+        """The ``lang_pred``, ``score`` and ``margin`` of some texts."""
         letters = _Letters(texts)
         n_grams = np.zeros((len(texts), 1))
         hits = np.zeros((len(texts), len(self.masks), 8))
@@ -74,9 +74,11 @@ class LanguageModel:
         # An n-gram that a language lacks still hits at that filter's false-positive rate.
         shares = ((shares - self.false_positive_rates) / (1 - self.false_positive_rates)).clip(0, 1)
         best = np.array(self.languages)[shares.argmax(axis=1)]
+        *_, runner_up, top = np.sort(np.pad(shares, ((0, 0), (1, 0)))).T * letters.present
         return {
             "lang_pred": np.where(letters.present, best, UNDETERMINED).tolist(),
-            "score": np.where(letters.present, shares.max(axis=1), 0.0),
+            "score": top,
+            "margin": top - runner_up,
         }
 
 
@@ -114,18 +116,21 @@ def train_language_model(
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``, from the whole text and nothing else.
+    """Add ``lang_pred``, ``score`` and ``margin``, from the whole text and nothing else.
 
     The score is the share of the text's n-grams that the winning language holds, from 0 to 1; it
-    is low for gibberish and unknown languages. A tie goes to the more common language. A text that
-    is null or has no letter gets ``und`` and 0, as does every text if the model knows no language.
+    is low for gibberish and unknown languages. The margin is its lead over the runner-up, which is
+    small for a text in several languages. A tie goes to the more common language. A text that is
+    null or has no letter gets ``und`` and zeros, as do all texts if the model knows no language.
 
     Every row is returned, repeated rows too, and no rows in gives no rows out. Other columns pass
     through, null or not, unless a new one takes their name.
     """
     if not model.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    return annotate(docs, text_col, "lang_pred string, score double", model.predict, _CHUNK_BYTES)
+        zero = F.lit(0.0)
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": zero, "margin": zero})
+    fields = "lang_pred string, score double, margin double"
+    return annotate(docs, text_col, fields, model.predict, _CHUNK_BYTES)
 
 
 class _Letters:

@@ -7,7 +7,9 @@ EXACT_COPY_GROUPS = """
 """
 
 SHARED_LINE_REPORT = r"""
-    WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
+    WITH split AS (
+        SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents
+    ),
     lines AS (
         SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS position FROM split
     ),

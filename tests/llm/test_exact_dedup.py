@@ -42,7 +42,8 @@ def test_only_overfull_buckets_are_split(loads, capacity):
     for slot, bucket in enumerate(directory):
         assert bucket.prefix == slot >> (depth - bucket.depth)
         assert bucket.load <= capacity or bucket.depth == 4
-        parent = [n for key, n in enumerate(loads) if key >> (5 - bucket.depth) == bucket.prefix // 2]
+        shift = 5 - bucket.depth
+        parent = [n for key, n in enumerate(loads) if key >> shift == bucket.prefix // 2]
         assert bucket.depth == 0 or sum(parent) > capacity
 
 

@@ -55,6 +55,12 @@ def test_false_positives_of_a_crowded_filter_do_not_win(model):
     assert corrected.predict(half_known)["lang_pred"] == ["x05"]
 
 
+def test_a_text_in_two_languages_has_a_small_margin(model):
+    one, other = (prose(1, 200, ALPHABETS[lang]) for lang in ("x01", "x02"))
+    pure, mixed, empty = model.predict(pa.array([one, f"{one} {other}", ""]))["margin"]
+    assert pure > 0.9 and mixed < 0.1 and empty == 0
+
+
 def test_the_end_of_a_long_text_counts(model):
     text = f"{prose(1, 30_000, ALPHABETS['x01'])} {prose(2, 40_000, ALPHABETS['x69'])}"
     assert model.predict(pa.array([text]))["lang_pred"] == ["x69"]
