@@ -24,19 +24,21 @@ from landfall.session import materialized
 
 DOCUMENT = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.3
+MIN_LANGUAGE_MARGIN = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the corpus's languages.
+    """Keep the texts that are clearly in one of the corpus's languages.
 
-    The languages are learned from the corpus's own labels. If it has none, nothing is dropped.
+    A text goes if it is null, has no letter, resembles no language or mixes several evenly. The
+    languages are learned from the corpus's own labels. If it has none, nothing is dropped.
     """
     docs = docs.select(DOCUMENT)
     model = train_language_model(docs.where(~is_held_out()))
     if not model.languages:
         return docs
-    scored = identify_language(docs, model)
-    return scored.where(F.col("score") >= MIN_LANGUAGE_SCORE).select(DOCUMENT)
+    is_clear = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("margin") >= MIN_LANGUAGE_MARGIN)
+    return identify_language(docs, model).where(is_clear).select(DOCUMENT)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
