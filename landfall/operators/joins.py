@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 HOT_KEY_ROWS_SETTING = "spark.landfall.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 50_000
+_DEFAULT_HOT_KEY_ROWS = 256
 _BUCKETS = 16_384
 _MAX_PIECES = 2_048
 _SALT = "_salt"
@@ -25,8 +25,9 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
 class HotKeys:
     """Which keys of a table are too heavy for one task, and into how many pieces to cut them.
 
-    Keys are counted in a fixed number of hash buckets, so measuring shuffles next to nothing and
-    its result has a fixed size. The measurement affects only the speed of a join, not its rows.
+    A key is too heavy if it alone would fill half of an average shuffle partition. Keys are counted
+    in a fixed number of hash buckets, so measuring shuffles next to nothing and its result has a
+    fixed size. The measurement affects only the speed of a join, not its rows.
     """
 
     keys: Sequence[str]
@@ -36,8 +37,10 @@ class HotKeys:
     def measure(cls, df: DataFrame, keys: Sequence[str], count: str | None = None) -> "HotKeys":
         """Measure a table itself, or a summary of it whose column ``count`` tells its rows."""
         sizes = df.groupBy(_bucket(keys)).agg(F.sum(count or F.lit(1))).collect()
-        least = int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-        piece = max(least, sum(n for _, n in sizes) / _MAX_PIECES)
+        settings = df.sparkSession.conf
+        least = int(settings.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+        n_pieces = min(_MAX_PIECES, 2 * int(settings.get("spark.sql.shuffle.partitions")))
+        piece = max(least, sum(n for _, n in sizes) / n_pieces)
         return cls(keys, {bucket: math.ceil(n / piece) for bucket, n in sizes if n > piece})
 
     def pieces(self) -> Column:
