@@ -17,11 +17,10 @@ from landfall.functions.expressions import column
 from landfall.llm.batches import cut_bytes, raw_bytes, row_ranges, text_of
 
 ID_TYPE = np.dtype("<u4")
-# The more text is encoded at once, the more of its words are repeats that cost nothing.
-_CHUNK_BYTES = 16 * 2**20
+_CHUNK_BYTES = 4 * 2**20
 _CALL_BYTES = 2**16
 # Words are remembered with their ids until they take this much room. Common ones come early.
-_MEMORY_BYTES = 64 * 2**20
+_MEMORY_BYTES = 32 * 2**20
 
 
 def tokenize_into_pieces(
