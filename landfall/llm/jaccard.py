@@ -8,7 +8,7 @@ still have a possible partner are shingled again and shipped for an exact inters
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.expressions import column
@@ -112,10 +112,19 @@ class _TiledJoin:
 
 
 def _first_holders(rows: DataFrame, key: str) -> DataFrame:
-    """The rows that share their ``key`` with another, with the smallest such id as ``first``."""
-    holders = rows.groupBy(key).agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    shared = materialized(holders.where(F.col("n") > 1))
-    return HotKeys.measure(shared, [key], "n").join(rows, shared.drop("n"))
+    """The rows that share their ``key`` with another, with the smallest such id as ``first``.
+
+    Ordinary rows are shuffled once. Those of hot keys are aggregated first and joined back salted.
+    """
+    hot = HotKeys.measure(rows, [key])
+    totals = {"first": F.min("id"), "n": F.count("*")}
+    in_place = {name: total.over(Window.partitionBy(key)) for name, total in totals.items()}
+    held = rows.where(hot.pieces() == 1).withColumns(in_place)
+    if hot.pieces_by_bucket:
+        crowded = materialized(rows.where(hot.pieces() > 1))
+        summary = crowded.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
+        held = held.unionByName(hot.join(crowded, summary))
+    return held.where(F.col("n") > 1).drop("n")
 
 
 def _tiles_within_blocks(cells: DataFrame) -> DataFrame:
