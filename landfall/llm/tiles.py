@@ -8,6 +8,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from xxhash import xxh3_64_intdigest
 
 from landfall.llm.batches import row_ranges
 from landfall.llm.shingles import Similarity, bitmap
@@ -18,16 +19,18 @@ _OUTPUT_ROWS = 10_000
 def plausible_members(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The rows (``tile``, ``id``, ``label``) whose ``size`` and ``bitmap`` allow them a partner.
 
-    Members with the same label are known to be connected already, and are not compared.
+    Members with the same label are known to be connected already, and are not compared. Tiles
+    that are left with the same members become one, so that their sets are shipped only once.
     """
     rows = members.select("tile", "id", "label", "size", "bitmap")
-    return _for_each_tile(rows, partial(_plausible, similarity), ["id", "label"])
+    kept = _for_each_tile(rows, partial(_plausible, similarity), ["tile", "id", "label"])
+    return kept.distinct()
 
 
 def spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``a``-``b`` between labels: just enough to connect all members with alike sets."""
     rows = members.select("tile", "label", "shingles")
-    return _for_each_tile(rows, partial(_links, similarity), ["a", "b"]).drop("tile")
+    return _for_each_tile(rows, partial(_links, similarity), ["a", "b"])
 
 
 class _Tile:
@@ -65,13 +68,15 @@ def _plausible(
     labels: Sequence[int],
     sizes: Sequence[int],
     bitmaps: Sequence[bytes],
-) -> set[tuple[int, int]]:
+) -> list[tuple[int, int, int]]:
     tile = _Tile(similarity, labels, sizes, bitmaps)
     has_partner = np.zeros(len(ids), bool)
     for member in range(len(ids) - 1):
         if len(partners := tile.candidates(member)):
             has_partner[partners] = has_partner[member] = True
-    return {(ids[member], labels[member]) for member in np.flatnonzero(has_partner)}
+    kept = sorted({(ids[member], labels[member]) for member in np.flatnonzero(has_partner)})
+    name = xxh3_64_intdigest(np.array(kept, np.int64).tobytes()) - 2**63
+    return [(name, *member) for member in kept]
 
 
 def _links(
@@ -96,14 +101,13 @@ def _for_each_tile(
 
     Most tiles have two or three members, so they are streamed rather than sent one by one.
     """
-    names = ["tile", *names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[some] for batch in batches for some in row_ranges(batch.columns[-1]))
         rows = (row for part in parts for row in zip(*part.to_pydict().values()))
         found = (
-            (tile, *result)
-            for tile, group in groupby(rows, itemgetter(0))
+            result
+            for _, group in groupby(rows, itemgetter(0))
             for result in work(*list(zip(*group))[1:])
         )
         while results := list(islice(found, _OUTPUT_ROWS)):
