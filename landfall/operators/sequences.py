@@ -49,12 +49,13 @@ def in_sequence(
 
 
 def with_row_numbers(df: DataFrame, name: str) -> DataFrame:
-    """Number the rows from 0 without gaps, in an arbitrary order that never changes afterwards."""
+    """Number the rows from 0 without gaps, in their present order, once and for all."""
     stamps = {"_task": F.spark_partition_id(), name: F.monotonically_increasing_id()}
     rows = checkpointed(df.withColumns(stamps))
     # The ids are consecutive within a task, so one shift per task closes the gaps.
     shifts, n_before = [0] * rows.rdd.getNumPartitions(), 0
-    for task, first_id, n_rows in rows.groupBy("_task").agg(F.min(name), F.count("*")).collect():
+    per_task = rows.groupBy("_task").agg(F.min(name), F.count("*"))
+    for task, first_id, n_rows in sorted(per_task.collect()):
         shifts[task] = n_before - first_id
         n_before += n_rows
     shift = F.lit(shifts).cast("array<bigint>")[F.col("_task")]

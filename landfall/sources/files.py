@@ -99,10 +99,9 @@ def _with_fixed_blocks(spark: SparkSession) -> SparkSession:
 
     By default the block size follows the number of live executors.
     """
-    fixed = spark.newSession()
-    fixed.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
-    for key, value in spark.conf.getAll.items() - fixed.conf.getAll.items():
-        fixed.conf.set(key, value)
+    fixed = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    setting = "spark.sql.files.minPartitionNum"
+    fixed.conf.set(setting, spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism)
     return fixed
 
 

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import time
 from datetime import UTC, date, datetime
 
 import pytest
@@ -160,3 +161,11 @@ def test_lineage_names_the_file_without_escapes(spark, tmp_path):
     row = lineage.with_ingest_time(rows, date_column="day", now=now).first()
     assert row.source_filename == f"file:{tmp_path}/a +%41.txt"
     assert (row.ingested_at, row.day) == (datetime(2025, 1, 2, 23), date(2025, 1, 2))
+
+
+def test_one_very_deep_member_does_not_make_a_long_line_slow(spark):
+    deep, long = "[" * 30 + "1" + "]" * 30, json.dumps([{"n": n} for n in range(150_000)])
+    line = spark.createDataFrame([(f'{{"long": {long}, "deep": {deep}}}',)], "line string")
+    started = time.monotonic()
+    sources = line.select(json_text.parse_object(F.col("line"))["sources"]).collect()[0][0]
+    assert sources == [long, deep] and time.monotonic() - started < 30
