@@ -78,10 +78,21 @@ class _TiledJoin:
 
         A prefix shingle is represented by the first text that holds it. Near copies share many
         such shingles but few first holders, so they meet a few times rather than once for each.
+
+        The shingles before the first one that two texts share are all differences (Xiao et al.,
+        2008). A text takes no seat for a shingle if that rules out even its most promising holder,
+        which keeps masses of pages that fill in one template, but are not alike, out of the tiles.
         """
-        band = F.floor(F.log("size") / math.log(self._band_ratio)).cast("int")
-        postings = summaries.select("id", band.alias("band"), F.explode("prefix").alias("shingle"))
-        members = _first_holders(postings, "shingle").select("first", "id", "band").distinct()
+        size, position = F.col("size"), F.col("position")
+        postings = summaries.select("id", F.posexplode("prefix").alias("position", "shingle"))
+        members = (
+            _first_holders(postings, "shingle", earliest=F.min(position))
+            .groupBy("first", "id")
+            .agg(F.min(position).alias("position"), F.min("earliest").alias("earliest"))
+            .join(summaries.select("id", size), "id")
+            .where(self._similarity.allows(size - position, position + F.col("earliest")))
+            .withColumn("band", F.floor(F.log(size) / math.log(self._band_ratio)).cast("int"))
+        )
         seated = members.withColumn("step", F.explode(F.lit([0, 1])))
         band = F.col("band") + F.col("step")
         fitting = F.ceil(_BLOCK_SHINGLES / F.pow(F.lit(self._band_ratio), band + 1))
@@ -89,6 +100,7 @@ class _TiledJoin:
             seated.select(
                 F.xxhash64("first", band).alias("cell"),
                 "id",
+                position,
                 (F.col("step") == 0).alias("at_home"),
                 F.least(fitting, F.lit(self._block_size)).alias("block_size"),
             )
@@ -96,7 +108,7 @@ class _TiledJoin:
         sizes = seats.groupBy("cell").agg(
             F.count("*").alias("n_members"),
             F.min("block_size").alias("block_size"),
-            F.min("id").alias("pivot"),
+            F.min(F.struct(position, "id"))["id"].alias("pivot"),
             F.max("at_home").alias("has_host"),
         )
         # Texts that are all guests from the band below meet in their own cell anyway.
@@ -111,13 +123,13 @@ class _TiledJoin:
         return spanning_links(members.join(sets, "id"), self._similarity)
 
 
-def _first_holders(rows: DataFrame, key: str) -> DataFrame:
+def _first_holders(rows: DataFrame, key: str, **more_totals: Column) -> DataFrame:
     """The rows that share their ``key`` with another, with the smallest such id as ``first``.
 
     Ordinary rows are shuffled once. Those of hot keys are aggregated first and joined back salted.
     """
     hot = HotKeys.measure(rows, [key])
-    totals = {"first": F.min("id"), "n": F.count("*")}
+    totals = {"first": F.min("id"), "n": F.count("*"), **more_totals}
     in_place = {name: total.over(Window.partitionBy(key)) for name, total in totals.items()}
     held = rows.where(hot.pieces() == 1).withColumns(in_place)
     if hot.pieces_by_bucket:
@@ -128,7 +140,10 @@ def _first_holders(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _tiles_within_blocks(cells: DataFrame) -> DataFrame:
-    """Cuts each cell into blocks, one tile each. Its pivot joins them all, to tie them together."""
+    """Cuts each cell into blocks, one tile each.
+
+    Its pivot, the member with the fewest shingles of its own, joins them all to tie them together.
+    """
     n_blocks = _blocks_for(F.col("n_members"))
     blocks = F.when(F.col("id") == F.col("pivot"), F.sequence(F.lit(0), n_blocks - 1)).otherwise(
         F.array(_block_among(n_blocks))

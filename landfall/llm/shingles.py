@@ -6,7 +6,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from landfall.llm.batches import annotate, row_ranges
@@ -33,6 +33,10 @@ class Similarity:
     def is_reached(self, overlap: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray:
         return 100 * overlap >= self.percent * (both_sizes - overlap)
 
+    def allows(self, overlap: Column, differences: Column) -> Column:
+        """Whether sets with this many shingles in common, and this many not, are alike."""
+        return 100 * overlap >= self.percent * (overlap + differences)
+
     def prefix_length(self, size: int) -> int:
         """One more than the number of a set's shingles that a partner may lack."""
         return min(size, size * (100 - self.percent) // 100 + 1)

@@ -67,15 +67,30 @@ def test_the_threshold_is_inclusive_at_every_size_and_links_chain(table):
     assert_same_rows(group_near_copies(table(numbered(texts))), brute_force(numbered(texts)))
 
 
-def test_a_large_family_of_near_copies_is_not_tiled_pair_by_pair(table, monkeypatch):
-    tiled_rows = []
-    links = jaccard._TiledJoin.links
+@pytest.fixture
+def tiled_rows(monkeypatch):
+    """How many rows each pass of the join puts into tiles."""
+    counts, links = [], jaccard._TiledJoin.links
 
     def counting_links(self, tiles):
-        tiled_rows.append(tiles.count())
+        counts.append(tiles.count())
         return links(self, tiles)
 
     monkeypatch.setattr(jaccard._TiledJoin, "links", counting_links)
+    return counts
+
+
+@pytest.mark.parametrize("shortest_filling", [8, 14])
+def test_pages_that_fill_in_one_template_are_not_tiled_pair_by_pair(
+    table, tiled_rows, shortest_filling
+):
+    fillings = [prose(n, 14 + n % 10) for n in range(600)] + [prose("last", shortest_filling)]
+    docs = numbered([f"{prose('template', 104)} {filling}" for filling in fillings])
+    assert_same_rows(group_near_copies(table(docs), block_size=10), brute_force(docs))
+    assert sum(tiled_rows) < 3 * len(docs)
+
+
+def test_a_large_family_of_near_copies_is_not_tiled_pair_by_pair(table, tiled_rows):
     docs = numbered([f"{prose('family', 100)} signed{n}" for n in range(1000)])
     found = group_near_copies(table(docs), block_size=10)
     assert_same_rows(found, [(doc.doc_id, 97, 0) for doc in docs])
