@@ -21,6 +21,8 @@ from landfall.session import materialized
 
 # A block of long texts has fewer members, so that its sets take about 16 MB at most.
 _BLOCK_SHINGLES = 2_000_000
+# A cell is spread over this many blocks of this many members before its blocks grow any larger.
+_SPREAD = 64
 
 
 def group_near_copies(
@@ -38,7 +40,7 @@ def group_near_copies(
 
     Rows with the same id are one node that has the links of all their texts. A row with a null id
     links with nothing and has a null component. Other columns are ignored, and no rows in gives no
-    rows out. A tile compares two blocks of about ``block_size`` texts, which affects only speed.
+    rows out. A tile compares two blocks of up to ``block_size`` texts, which affects only speed.
     """
     texts = docs.select(column(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
     summaries = materialized(with_summaries(texts, similarity))
@@ -51,7 +53,7 @@ def group_near_copies(
     cells = materialized(join.cells(distinct))
     same_set = copies.select(F.col("id").alias("a"), F.col("first").alias("b"))
     groups = link_groups(join.links(_tiles_within_blocks(cells)).union(same_set))
-    crowded = cells.where(F.col("n_members") > F.col("block_size"))
+    crowded = cells.where(_spread_blocks(F.col("n_members")) > 1)
     if not crowded.isEmpty():
         groups = link_groups(join.links(_tiles_across_blocks(crowded, groups)).union(groups))
 
@@ -144,7 +146,7 @@ def _tiles_within_blocks(cells: DataFrame) -> DataFrame:
 
     Its pivot, the member with the fewest shingles of its own, joins them all to tie them together.
     """
-    n_blocks = _blocks_for(F.col("n_members"))
+    n_blocks = _spread_blocks(F.col("n_members"))
     blocks = F.when(F.col("id") == F.col("pivot"), F.sequence(F.lit(0), n_blocks - 1)).otherwise(
         F.array(_block_among(n_blocks))
     )
@@ -166,8 +168,9 @@ def _tiles_across_blocks(crowded: DataFrame, groups: DataFrame) -> DataFrame:
     )
     group_sizes = labelled.groupBy("cell", "label").count()
     largest = group_sizes.groupBy("cell").agg(F.max(F.struct("count", "label")).alias("largest"))
-    loose_blocks = _blocks_for(F.col("n_members") - F.col("largest.count"))
-    settled_blocks = _blocks_for(F.col("largest.count"))
+    n_loose = F.col("n_members") - F.col("largest.count")
+    loose_blocks = F.ceil(n_loose / F.col("block_size"))
+    settled_blocks = _spread_blocks(F.col("largest.count"), n_loose)
     settled = F.col("label") == F.col("largest.label")
     own = F.when(settled, loose_blocks + _block_among(settled_blocks))
     own = own.otherwise(_block_among(F.greatest(loose_blocks, F.lit(1))))
@@ -181,8 +184,9 @@ def _tiles_across_blocks(crowded: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _blocks_for(n_members: Column) -> Column:
-    return F.ceil(n_members / F.col("block_size"))
+def _spread_blocks(n_members: Column, *least_sizes: Column) -> Column:
+    size = F.greatest(n_members / _SPREAD, F.lit(_SPREAD), *least_sizes)
+    return F.ceil(n_members / F.least(size, "block_size"))
 
 
 def _block_among(n_blocks: Column) -> Column:

@@ -118,3 +118,8 @@ def test_groups_span_the_shares_of_several_tasks(spark):
     links = [*zip(nodes, nodes[1:]), (500, 400), (400, 500), (600, 600)]
     groups = link_groups(spark.createDataFrame(links, "a long, b long"), links_per_task=20)
     assert_same_rows(groups, [*((node, 0) for node in range(1, 200)), (500, 400)])
+
+
+def test_a_loose_family_is_linked_across_its_blocks(table):
+    docs = numbered([*variants(3, 400, 120, 5)])
+    assert_same_rows(group_near_copies(table(docs)), brute_force(docs))
