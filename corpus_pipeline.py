@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns ``DOCUMENT``, and
-any others are ignored. Nulls may be in any column, and no rows in gives no rows out.
+any others are ignored. Nulls may be in any column, and no rows in gives no rows out. The job
+gives its session one default of its own, see ``use_small_batches``.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +26,7 @@ from landfall.session import materialized
 DOCUMENT = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.3
 MIN_LANGUAGE_MARGIN = 0.2
+ARROW_BATCH_BYTES = 4 * 2**20
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,6 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A text goes if it is null, has no letter, resembles no language or mixes several evenly. The
     languages are learned from the corpus's own labels. If it has none, nothing is dropped.
     """
+    use_small_batches(spark)
     docs = docs.select(DOCUMENT)
     model = train_language_model(docs.where(~is_held_out()))
     if not model.languages:
@@ -49,6 +52,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies keep the smallest id. See ``one_row_per_id`` on odd ids."""
+    use_small_batches(spark)
     docs = one_row_per_id(docs)
     return _without(docs, group_near_copies(docs).where(F.col("doc_id") != F.col("component_id")))
 
@@ -69,6 +73,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, repeated ones too, in pieces with their places in sequences."""
+    use_small_batches(spark)
     return pack_documents(docs, standard_tokenizer(), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
 
 
@@ -90,6 +95,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, unless the session has chosen a size.
+
+    Every task holds several copies of a batch outside the heap. Spark reads the setting only when
+    a stage's result is written, so it has to stay in place.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, None) or ARROW_BATCH_BYTES)
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Make ``doc_id`` a key, since the decisions of a stage are applied by it.
 
