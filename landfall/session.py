@@ -63,21 +63,21 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialized(df: DataFrame) -> DataFrame:
+def materialized(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``checkpointed``, but as Parquet, so that later joins are planned from its true size.
 
     A checkpoint keeps the size *estimate* of its plan, which runs wild over many iterations.
     The folder made here is removed when the application ends.
     """
     folder = fresh_folder(df.sparkSession, "step")
-    stored = written_to(df, folder)
+    stored = written_to(df, folder, compression)
     StoragePath(df.sparkSession, folder).remove_on_exit()
     return stored
 
 
-def written_to(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` to a new folder as Parquet, and read it from there."""
-    df.write.parquet(folder, compression="zstd")
+def written_to(df: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    """Write ``df`` to a new folder as Parquet, by default in the session's codec; read it back."""
+    df.write.parquet(folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(escape_glob(folder))
 
 
