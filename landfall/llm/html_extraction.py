@@ -58,7 +58,8 @@ def extract_main_text(
         host.alias("host"),
         column(html_col).alias("html"),
     )
-    parsed = materialized(annotate(rows, "html", _PAGE_FIELDS, _read_pages).drop("html"))
+    parsed = annotate(rows, "html", _PAGE_FIELDS, _read_pages).drop("html")
+    parsed = materialized(parsed, compression="zstd")
     templates = materialized(_templates(parsed, layout, prose))
     marked = lookup_join(parsed, templates, ["host"], "left").withColumn("gone", _template_blocks())
     kept = F.array_except(F.transform("blocks", lambda _, number: number), "gone")
