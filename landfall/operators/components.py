@@ -7,15 +7,16 @@ from landfall.operators.joins import skew_join
 from landfall.session import materialized
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, n_links: int | None = None) -> DataFrame:
     """For undirected links ``a``-``b``: each ``node``'s ``component``, the smallest node in it.
 
     The smallest node of a component gets no row of its own. The number of iterations grows with
-    the logarithm of the longest chain, and the number of links never grows.
+    the logarithm of the longest chain, and the number of links never grows. If that number is
+    known, ``n_links`` sizes the tables that each iteration writes.
     """
-    edges = materialized(_edges(links, "a", "b").distinct())
+    edges = materialized(_edges(links, "a", "b").distinct(), n_links)
     while not _is_forest_of_stars(edges):
-        edges = materialized(_small_star(materialized(_large_star(edges))))
+        edges = materialized(_small_star(materialized(_large_star(edges), n_links)), n_links)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

@@ -1,5 +1,6 @@
 """Spark sessions, and the shared folder that jobs keep intermediate results in."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -29,6 +30,10 @@ LOCAL_SETTINGS = {
     ),
 }
 
+# A file of narrow rows is not worth creating for fewer rows, and is split up for more.
+_LEAST_FILE_ROWS = 20_000
+_MOST_FILE_ROWS = 4_000_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -63,18 +68,35 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialized(df: DataFrame, compression: str | None = None) -> DataFrame:
+def materialized(
+    df: DataFrame, n_rows: int | None = None, compression: str | None = None
+) -> DataFrame:
     """Like ``checkpointed``, but as Parquet, so that later joins are planned from its true size.
 
     A checkpoint keeps the size *estimate* of its plan, which runs wild over many iterations.
     The folder made here is removed when the application ends.
+
+    Each partition becomes a file. For narrow rows that come out of a wide shuffle, give a rough
+    ``n_rows``, and they are gathered into as many files as they fill; see ``gathered``.
     """
+    if n_rows is not None:
+        df = gathered(df, n_rows)
     folder = fresh_folder(df.sparkSession, "step")
     stored = written_to(df, folder, compression)
     StoragePath(df.sparkSession, folder).remove_on_exit()
     return stored
 
 
+def gathered(df: DataFrame, n_rows: int) -> DataFrame:
+    """About ``n_rows`` narrow rows, dealt evenly into partitions that are each worth a file.
+
+    Every core gets a partition if there are enough rows, and large tables get more than that.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(cores, math.ceil(n_rows / _LEAST_FILE_ROWS))
+    return df.repartition(max(1, worthwhile, math.ceil(n_rows / _MOST_FILE_ROWS)))
+
+
 def written_to(df: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to a new folder as Parquet, by default in the session's codec; read it back."""
     df.write.parquet(folder, compression=compression)

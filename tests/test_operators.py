@@ -15,7 +15,7 @@ from landfall.plans.activity_sql import EDITOR_SESSIONS
 from landfall.plans.layers_sql import EMISSIONS_QUALITY_GATE
 from landfall.plans.reports_sql import TOP_ENTITIES_PER_YEAR
 from landfall.plans.streams_sql import STREAM_NEW_PAGE_FOLLOWUPS
-from landfall.session import temporary_setting
+from landfall.session import gathered, materialized, temporary_setting
 from landfall.sinks.tables import overwrite_table
 from tests.support import expected
 from tests.support.compare import assert_same_rows
@@ -83,6 +83,15 @@ def test_only_what_is_measured_as_small_is_broadcast(spark):
     assert broadcast_if_small(rows, max_bytes=10_000) is not rows
 
 
+def test_a_narrow_table_gets_files_by_its_rows_and_not_by_its_partitions(spark):
+    rows = spark.range(1000, numPartitions=40)
+    stored = materialized(rows, n_rows=1000)
+    assert len(stored.inputFiles()) == 1
+    assert_same_rows(stored, rows)
+    assert materialized(rows.limit(0), n_rows=0).collect() == []
+    assert gathered(rows, n_rows=10**9).rdd.getNumPartitions() >= 250
+
+
 def test_profile_of_an_empty_table_with_nested_columns(spark, lake):
     overwrite_table(spark.range(0).selectExpr("id AS `a.b`", "map(id, id) AS m"), lake.bronze("t"))
     assert_same_rows(
