@@ -65,7 +65,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """
     docs = one_row_per_id(docs)
     times = F.round(F.try_divide("taken", "size")).cast("int").alias("times")
-    taken = materialized(standard_mix(docs).usage().select("doc_id", times).where("times > 0"))
+    usage = standard_mix(docs).usage()
+    taken = materialized(usage.select("doc_id", times).where("times > 0"), docs.count())
     copies = F.explode(F.sequence(F.lit(1), "times"))
     chosen = docs.join(broadcast_if_small(taken), "doc_id")
     return chosen.withColumn("copy", copies).select(DOCUMENT)
@@ -120,5 +121,5 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    ids = materialized(dropped.select("doc_id"))
+    ids = materialized(dropped.select("doc_id"), docs.count())
     return docs.join(broadcast_if_small(ids), "doc_id", "left_anti")

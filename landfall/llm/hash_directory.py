@@ -41,9 +41,8 @@ class Directory:
     @classmethod
     def build(cls, records: DataFrame, page_bytes: int, min_pages: int) -> "Directory":
         """Grow a directory for rows of a 64-bit ``key`` and a size in ``bytes``."""
-        finest = materialized(
-            records.groupBy(_slot(MAX_DEPTH).alias("slot")).agg(F.sum("bytes").alias("bytes"))
-        )
+        by_slot = records.groupBy(_slot(MAX_DEPTH).alias("slot"))
+        finest = materialized(by_slot.agg(F.sum("bytes").alias("bytes")), 2**MAX_DEPTH)
         total = finest.agg(F.sum("bytes")).first()[0] or 0
         capacity = max(1, min(page_bytes, math.ceil(total / min_pages)))
         deepest = min(MAX_DEPTH, (total // capacity).bit_length() + _SPARE_DEPTH)

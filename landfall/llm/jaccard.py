@@ -17,7 +17,7 @@ from landfall.llm.link_groups import link_groups
 from landfall.llm.shingles import Similarity, with_shingles, with_summaries
 from landfall.llm.tiles import plausible_members, spanning_links
 from landfall.operators.joins import HotKeys, broadcast_if_small, skew_join
-from landfall.session import materialized
+from landfall.session import gathered, materialized
 
 # A block of long texts has fewer members, so that its sets take about 16 MB at most.
 _BLOCK_SHINGLES = 2_000_000
@@ -44,18 +44,21 @@ def group_near_copies(
     """
     texts = docs.select(column(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
     summaries = materialized(with_summaries(texts, similarity))
+    n_texts = summaries.count()
     linkable = summaries.where(F.col("id").isNotNull() & (F.col("size") > 0))
-    copies = materialized(_first_holders(linkable.select("id", "fingerprint"), "fingerprint"))
-    copies = copies.where(F.col("id") != F.col("first"))
+    copies = _first_holders(linkable.select("id", "fingerprint"), "fingerprint")
+    copies = materialized(copies.where(F.col("id") != F.col("first")), n_texts)
     distinct = linkable.join(broadcast_if_small(copies), ["id", "fingerprint"], "left_anti")
 
-    join = _TiledJoin(texts, linkable, similarity, block_size)
-    cells = materialized(join.cells(distinct))
+    join = _TiledJoin(texts, linkable, n_texts, similarity, block_size)
+    cells = join.cells(distinct)
     same_set = copies.select(F.col("id").alias("a"), F.col("first").alias("b"))
-    groups = link_groups(join.links(_tiles_within_blocks(cells)).union(same_set))
+    links = join.links(_tiles_within_blocks(cells)).union(same_set)
+    groups = link_groups(gathered(links, n_texts))
     crowded = cells.where(_spread_blocks(F.col("n_members")) > 1)
     if not crowded.isEmpty():
-        groups = link_groups(join.links(_tiles_across_blocks(crowded, groups)).union(groups))
+        links = join.links(_tiles_across_blocks(crowded, groups)).union(groups)
+        groups = link_groups(gathered(links, n_texts))
 
     return summaries.join(groups, F.col("id") == F.col("node"), "left").select(
         F.col("id").alias(id_col),
@@ -66,9 +69,15 @@ def group_near_copies(
 
 class _TiledJoin:
     def __init__(
-        self, texts: DataFrame, summaries: DataFrame, similarity: Similarity, block_size: int
+        self,
+        texts: DataFrame,
+        summaries: DataFrame,
+        n_texts: int,
+        similarity: Similarity,
+        block_size: int,
     ):
         self._texts = texts
+        self._n_texts = n_texts
         self._bitmaps = summaries.select("id", "size", "bitmap")
         self._similarity = similarity
         self._block_size = block_size
@@ -105,7 +114,8 @@ class _TiledJoin:
                 position,
                 (F.col("step") == 0).alias("at_home"),
                 F.least(fitting, F.lit(self._block_size)).alias("block_size"),
-            )
+            ),
+            self._n_texts,
         )
         sizes = seats.groupBy("cell").agg(
             F.count("*").alias("n_members"),
@@ -115,11 +125,13 @@ class _TiledJoin:
         )
         # Texts that are all guests from the band below meet in their own cell anyway.
         worth_tiling = sizes.where((F.col("n_members") > 1) & F.col("has_host")).drop("has_host")
-        return skew_join(seats.select("cell", "id"), worth_tiling, ["cell"])
+        cells = skew_join(seats.select("cell", "id"), worth_tiling, ["cell"])
+        return materialized(cells, self._n_texts)
 
     def links(self, tiles: DataFrame) -> DataFrame:
         """Links that connect the alike members of each tile (``tile``, ``id``, ``label``)."""
-        members = materialized(plausible_members(tiles.join(self._bitmaps, "id"), self._similarity))
+        members = plausible_members(tiles.join(self._bitmaps, "id"), self._similarity)
+        members = materialized(members, self._n_texts)
         wanted = self._texts.join(broadcast_if_small(members.select("id")), "id", "left_semi")
         sets = with_shingles(wanted, self._similarity)
         return spanning_links(members.join(sets, "id"), self._similarity)
@@ -164,7 +176,8 @@ def _tiles_across_blocks(crowded: DataFrame, groups: DataFrame) -> DataFrame:
     labelled = materialized(
         crowded.join(groups, F.col("id") == F.col("node"), "left")
         .withColumn("label", F.coalesce("component", "id"))
-        .drop("node", "component")
+        .drop("node", "component"),
+        crowded.count(),
     )
     group_sizes = labelled.groupBy("cell", "label").count()
     largest = group_sizes.groupBy("cell").agg(F.max(F.struct("count", "label")).alias("largest"))

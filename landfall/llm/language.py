@@ -109,7 +109,7 @@ def train_language_model(
         number = (F.array_position(F.lit(list(n_docs)), F.col("lang")) - 1).cast("int")
         share = F.lit([training.sample_docs / n for n in n_docs.values()])[number]
         sample = labelled.where(F.col("draw") < share).select(number.alias("language"), "text")
-        masks = _bit_sliced_filters(_typical_grams(sample, training), len(n_docs))
+        masks = _bit_sliced_filters(_typical_grams(sample, training, len(n_docs)), len(n_docs))
     filled = np.ravel([_count_bits(lane, np.int64(0), 1) for lane in masks])[: len(n_docs)]
     false_positive_rates = (filled / (_SLOTS + 1)) ** len(_SLOT_SHIFTS)
     return LanguageModel(list(n_docs), training.orders, masks, false_positive_rates)
@@ -174,11 +174,12 @@ def _count_bits(masks: np.ndarray, owner: np.ndarray, n_owners: int) -> np.ndarr
     return histogram @ (np.arange(256)[:, None] >> np.arange(8) & 1)
 
 
-def _typical_grams(sample: DataFrame, training: Training) -> DataFrame:
+def _typical_grams(sample: DataFrame, training: Training, n_languages: int) -> DataFrame:
     partial_counts = sample.mapInArrow(
         partial(_count_grams, orders=training.orders), "language int, gram long, n long"
     )
-    counts = materialized(partial_counts.groupBy("language", "gram").agg(F.sum("n").alias("n")))
+    counts = partial_counts.groupBy("language", "gram").agg(F.sum("n").alias("n"))
+    counts = materialized(counts, n_languages * _SLOTS)
     totals = counts.groupBy("language").agg(F.sum("n").alias("total"))
     return (
         counts.join(F.broadcast(totals), "language")

@@ -19,9 +19,10 @@ def link_groups(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     distributed algorithm few iterations to do.
     """
     links = materialized(links)
-    shares = links.coalesce(max(1, math.ceil(links.count() / links_per_task)))
+    n_links = links.count()
+    shares = links.coalesce(max(1, math.ceil(n_links / links_per_task)))
     stars = shares.mapInArrow(partial(_collapse, most=links_per_task), "a long, b long")
-    return connected_components(stars)
+    return connected_components(stars, n_links)
 
 
 def _collapse(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:

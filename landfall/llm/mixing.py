@@ -83,7 +83,7 @@ def mix_sources(
     figures = sources.drop("weight", "n_blocks", "first_point")
     # An array of one name, unlike the name itself, also matches when the name is null.
     labelled = lookup_join(sized, figures, ["source_key"]).drop("source_key")
-    documents = materialized(_shuffled(labelled, seed))
+    documents = materialized(_shuffled(labelled, seed), sized.count())
     blocks = _blocks(documents, math.ceil(max_epochs), block_words)
     schedule = blocks.join(_slots(sources), ["source_number", "block"])
     return Mix(sources.select("source", "weight", "source_size", "target"), documents, schedule)
