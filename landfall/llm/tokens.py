@@ -12,15 +12,20 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from landfall.functions.expressions import column
 from landfall.llm.batches import cut_bytes, raw_bytes, row_ranges, text_of
 
 ID_TYPE = np.dtype("<u4")
-_CHUNK_BYTES = 4 * 2**20
-_CALL_BYTES = 2**16
+_CHUNK_BYTES = 2 * 2**20
+_CALL_BYTES = 2**11
 # Words are remembered with their ids until they take this much room. Common ones come early.
-_MEMORY_BYTES = 32 * 2**20
+_MEMORY_BYTES = 8 * 2**20
+# Latin, Greek or Cyrillic letters behind at most one space, which byte-level BPE never splits.
+_PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+# The byte that keeps joined words apart, and how byte-level vocabularies spell it.
+_SEPARATOR, _SEPARATOR_TOKEN = "\0", "Ā"
 
 
 def tokenize_into_pieces(
@@ -42,7 +47,8 @@ def tokenize_into_pieces(
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": tokenizer.to_str()})
+    recipe = tokenizer.to_str(), _encodes_word_by_word(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast({"recipe": recipe})
     texts = docs.select(column(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
     return texts.mapInArrow(
         partial(_pieces, shared=shared, capacity=capacity, end_id=end_id),
@@ -50,12 +56,26 @@ def tokenize_into_pieces(
     )
 
 
+def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether this is plain byte-level BPE, in which the separator merges with nothing."""
+    parts = json.loads(tokenizer.to_str())
+    byte_level = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    return (
+        parts["normalizer"] is None
+        and byte_level.items() <= (parts["pre_tokenizer"] or {}).items()
+        and parts["model"]["type"] == "BPE"
+        and not any(map(parts["model"].get, variants))
+        and [t for t in parts["model"]["vocab"] if _SEPARATOR_TOKEN in t] == [_SEPARATOR_TOKEN]
+    )
+
+
 def _pieces(
     batches: Iterator[pa.RecordBatch], shared: Broadcast, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     # A worker keeps its copy of a broadcast value, so one encoder serves all of its tasks.
     if "encoder" not in shared.value:
-        shared.value["encoder"] = _Encoder(shared.value["definition"])
+        shared.value["encoder"] = _Encoder(*shared.value["recipe"])
     encoder = shared.value["encoder"]
     for batch in batches:
         for rows in row_ranges(batch["text"], _CHUNK_BYTES):
@@ -85,15 +105,14 @@ class _Encoder:
     of tokenizer, and any text that spells out an added token, is encoded whole.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, by_word: bool):
         # Spark already runs one task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        parts = json.loads(definition)
-        self._added_tokens = [token["content"] for token in parts["added_tokens"]]
-        byte_level = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        splitter = parts["pre_tokenizer"] or {}
-        self._by_word = parts["normalizer"] is None and byte_level.items() <= splitter.items()
+        self._added_tokens = list(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        self._by_word = by_word
+        self._merges_only = Tokenizer(self._tokenizer.model)
+        self._merges_only.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -111,13 +130,36 @@ class _Encoder:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         place = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
-        new = words.filter(place < 0)
-        place[place < 0] = len(self._known_words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._known_ids, self._encode_each(new.cast(pa.large_string()))])
+        unknown = np.flatnonzero(place < 0)
+        new = words.take(unknown).cast(pa.large_string())
+        plain = self._is_plain(new)
+        unknown = np.concatenate([unknown[plain], unknown[~plain]])
+        place[unknown] = len(self._known_words) + np.arange(len(unknown))
+        encoded = self._encode_joined(new.filter(plain)), self._encode_each(new.filter(~plain))
+        ids = pa.concat_arrays([self._known_ids, *encoded])
         if self._known_words.nbytes + new.nbytes + ids.nbytes <= _MEMORY_BYTES:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+            self._known_words = pa.concat_arrays([self._known_words, words.take(unknown)])
+            self._known_ids = ids
         return ids.take(place)
 
+    def _is_plain(self, words: pa.Array) -> np.ndarray:
+        plain = pc.and_(pc.match_substring_regex(words, _PLAIN_WORD), self._by_word)
+        for token in self._added_tokens:
+            plain = pc.and_not(plain, pc.match_substring(words, token))
+        return plain.to_numpy(zero_copy_only=False)
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        """Encodes many plain words as one, since setting a word up costs more than merging it."""
+        runs = (
+            _SEPARATOR.join(words[rows].to_pylist()) + _SEPARATOR
+            for rows in row_ranges(words, _CALL_BYTES)
+        )
+        encoded = (self._merges_only.encode_batch_fast([run])[0].ids for run in runs)
+        ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
+        ends = np.flatnonzero(ids == self._merges_only.token_to_id(_SEPARATOR_TOKEN))
+        bounds = np.append(0, ends - np.arange(len(ends))) * ID_TYPE.itemsize
+        return cut_bytes(np.delete(ids, ends), bounds)
+
     def _encode_each(self, words: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.large_binary())]
         for rows in row_ranges(words, _CALL_BYTES):

@@ -10,6 +10,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from landfall.llm import queries, tokens
 from landfall.llm.packing import Packer, assemble_sequences, pack_documents, pack_pieces
@@ -66,6 +68,31 @@ def test_encoding_words_once_gives_the_ids_of_whole_texts(table, vocabulary):
     assert_same_rows(tokenize_into_pieces(table(docs), path, 7, 0), expected_pieces(docs, 7, path))
 
 
+def test_every_alphabet_and_control_character_gets_the_tokenizers_own_ids(table):
+    docs = numbered([f"a{c}b {c}{c} {c}s. on{c}" for c in map(chr, range(0x600))])
+    path = queries.standard_tokenizer()
+    assert_same_rows(tokenize_into_pieces(table(docs), path, 9, 0), expected_pieces(docs, 9, path))
+
+
+@pytest.mark.parametrize(
+    "merges, added, options",
+    [
+        ([("a", "b")], [], {}),
+        ([("a", "b")], ["ba"], {}),
+        ([("b", "Ā"), ("a", "b")], [], {}),
+        ([], [], {"ignore_merges": True}),
+    ],
+)
+def test_words_are_joined_only_where_the_vocabulary_allows(table, tmp_path, merges, added, options):
+    spellings = [*sorted(ByteLevel.alphabet()), "ab", "bĀ"]
+    tokenizer = Tokenizer(BPE({token: n for n, token in enumerate(spellings)}, merges, **options))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    tokenizer.add_tokens(added)
+    tokenizer.save(path := str(tmp_path / "vocabulary.json"))
+    docs = numbered(["ab", "abab", "ab ab b", "ab\0ab", "12", "", None])
+    assert_same_rows(tokenize_into_pieces(table(docs), path, 9, 0), expected_pieces(docs, 9, path))
+
+
 def test_remembered_words_keep_their_ids_when_the_memory_fills_up(table, corpus, monkeypatch):
     monkeypatch.setattr(tokens, "_CHUNK_BYTES", 2000)
     monkeypatch.setattr(tokens, "_MEMORY_BYTES", 100_000)
