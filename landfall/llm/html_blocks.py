@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 from itertools import accumulate
 from typing import NamedTuple
@@ -10,7 +11,8 @@ from typing import NamedTuple
 from xxhash import xxh64
 
 # Elements by their part in a page, after the HTML standard.
-_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th figcaption".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | frozenset("p blockquote pre li dt dd td th figcaption".split())
 _BLOCKS = _PARAGRAPHS | frozenset(
     "address article aside body caption center details dialog div dl fieldset figure footer form "
     "header hgroup html legend main menu nav ol section summary table tbody tfoot thead tr "
@@ -43,6 +45,8 @@ _FURNITURE_WORDS = frozenset(
     "cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies share sidebar social sponsor sponsored subscribe".split()
 )
+# A name that starts with one of these tells a layout or topic: "has-sidebar", "tag-cookies".
+_QUALIFIERS = frozenset("category has no tag with without".split())
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -170,7 +174,7 @@ class _PageReader(HTMLParser):
         if element.scope:
             self._ranges[element.scope].append(subtree)
             element.holds_article |= element.scope == "main" or element.holds_title
-        # A wrapper around the article is no furniture, even if its class is "has-sidebar".
+        # A wrapper around the article is no furniture, even if its class is "sidebar-layout".
         if element.furniture and not element.holds_article:
             self._ranges["furniture"].append(subtree)
         parent.content.update(digest)
@@ -191,8 +195,10 @@ class _PageReader(HTMLParser):
             return True
         if not attrs or tag in ("html", "body") or self._n_open["pre"]:
             return False
-        label = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        words = set(map(str.lower, _LABEL_WORD.findall(label)))
+        words = _label_words(attrs.get("class"))
+        # The id in a heading is an anchor made from its own text, such as "related-work".
+        if tag not in _HEADINGS and self._stack[-1].tag not in _HEADINGS:
+            words |= _label_words(attrs.get("id"))
         return (
             not words.isdisjoint(_FURNITURE_WORDS)
             or ("header" in words and not in_scope)
@@ -208,3 +214,10 @@ class _PageReader(HTMLParser):
             steps[subtree.first] += 1
             steps[subtree.last + 1] -= 1
         return [depth > 0 for depth in accumulate(steps[:-1])]
+
+
+@lru_cache(maxsize=1024)
+def _label_words(label: str | None) -> frozenset[str]:
+    """The words with which a class or id says what its element is."""
+    names = ([word.lower() for word in _LABEL_WORD.findall(name)] for name in (label or "").split())
+    return frozenset(word for words in names if _QUALIFIERS.isdisjoint(words[:1]) for word in words)

@@ -66,6 +66,20 @@ def test_markup_is_read_as_a_browser_would(page, text):
     assert " ".join(filter(None, read_page(page).blocks)) == text
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ('<h2 id="related-work">Related work</h2><p>body', "Related work body"),
+        ('<h2><span id="Social_life">Social life</span></h2><p>body', "Social life body"),
+        ('<article class="post tag-cookies category-social"><p>body</article>', "body"),
+        ('<div class="page has-sidebar no-ads"><p>body<div class="sidebar">s</div></div>', "body"),
+        ('<h3 class="comments-title">Replies</h3><div class="no-print ad">a</div>body', "body"),
+    ],
+)
+def test_a_label_that_only_mentions_furniture_keeps_its_text(page, text):
+    assert " ".join(filter(None, read_page(page).blocks)) == text
+
+
 @given(st.lists(st.sampled_from("< > </ <! <![ <? -- & &# x p div nav script \" = ' ;".split())))
 def test_any_text_can_be_read(parts):
     page = read_page("".join(parts))
