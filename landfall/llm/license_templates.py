@@ -73,7 +73,7 @@ _CREATIVE_COMMONS = (
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 )
 
-TEMPLATES = (
+_WORDINGS = (
     LicenseTemplate("MIT", _MIT),
     LicenseTemplate("MIT", "under the MIT License", "MIT"),
     LicenseTemplate("ISC", _ISC),
@@ -96,3 +96,10 @@ TEMPLATES = (
         for version in ("3.0", "4.0")
     ),
 )
+_SPDX_TAGS = tuple(
+    LicenseTemplate(name, f"SPDX-License-Identifier: {name}", f"SPDX {name}")
+    for name in dict.fromkeys(wording.license for wording in _WORDINGS)
+    if not name.startswith("LicenseRef-")
+)
+
+TEMPLATES = _WORDINGS + _SPDX_TAGS

@@ -57,6 +57,12 @@ def test_each_template_is_told_from_its_relatives(table):
     assert found == [[(template.license, 1.0)] for template in TEMPLATES]
 
 
+def test_an_spdx_tag_names_its_own_license_or_none(table):
+    texts = [f"// SPDX-License-Identifier: {tag}" for tag in ("MIT", "LGPL-2.1-only", "GPL-1.0")]
+    found = [[match.license for match in matches] for matches in found_in(table, texts)]
+    assert found == [["MIT"], ["LGPL-2.1"], []]
+
+
 def test_edits_lower_the_coverage_and_lookalikes_do_not_match(table):
     edited = MIT.replace("free of charge", "by Example Ltd").replace("sublicense,", "")
     lookalikes = [" ".join(sorted(MIT.split())), MIT[:250], "Released under the Foo License."]
