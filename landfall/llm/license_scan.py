@@ -4,7 +4,6 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -71,17 +70,14 @@ class _Matcher:
 
     def matches(self, words: list[str], places: dict[str, list[int]]) -> Iterator[_Match]:
         own_places = sorted(place for word in self.vocabulary for place in places[word])
-        stride = max(1, len(self._words) // 2)
-        windows = self._promising_windows(words, own_places)
-        for _, neighbours in groupby(windows, lambda window: window[1] // stride):
-            _, start = max(neighbours)
+        for start in self._promising_windows(words, own_places):
             pairs = patience_align(words[start : start + self._width], self._words)
             if len(pairs) >= self._needed and self._required <= {self._words[j] for _, j in pairs}:
                 first, last = start + pairs[0][0], start + pairs[-1][0]
                 yield _Match(self._license, len(pairs), len(self._words) - len(pairs), first, last)
 
-    def _promising_windows(self, words: list[str], places: list[int]) -> Iterator[tuple[int, int]]:
-        """The words shared in any order, which bounds an alignment, and the start of a window."""
+    def _promising_windows(self, words: list[str], places: list[int]) -> Iterator[int]:
+        """The starts of windows that share enough words in any order, which bounds an alignment."""
         wanted, shared, ahead = dict(self._counts), 0, 0
         for start in places:
             while ahead < len(places) and places[ahead] < start + self._width:
@@ -90,7 +86,7 @@ class _Matcher:
                 wanted[entering] -= 1
                 ahead += 1
             if shared >= self._needed:
-                yield shared, start
+                yield start
             wanted[words[start]] += 1
             shared -= wanted[words[start]] > 0
 

@@ -81,3 +81,15 @@ def test_odd_rows(odd_docs, table):
     result = scan_licenses(odd_docs).select("doc_id", "licenses", "size")
     assert_same_rows(result, [(doc.doc_id, [], "extra") for doc in ODD_ROWS])
     assert scan_licenses(table([])).collect() == []
+
+
+def test_adjacent_notices_are_found_at_every_word_offset(table):
+    # These notices are made up for the test.
+    notices = {
+        "Code released under the MIT License. Docs released under Creative Commons.": ["MIT"],
+        "Released under the MIT License.\nLicensed under CC BY-NC 4.0.": ["MIT", "CC-BY-NC-4.0"],
+        "Under the MIT License. Under the MIT License.": ["MIT", "MIT"],
+    }
+    texts = [f"{prose(0, offset)} {notice}" for offset in range(8) for notice in notices]
+    found = [[match.license for match in matches] for matches in found_in(table, texts)]
+    assert found == [*notices.values()] * 8
