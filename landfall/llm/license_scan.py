@@ -3,19 +3,22 @@
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from landfall.llm.alignment import patience_align
+from landfall.llm.alignment import Pair, patience_align
 from landfall.llm.batches import annotate
 from landfall.llm.license_templates import TEMPLATES, LicenseTemplate
 
 _WORD = re.compile(r"[^\W_]+")
-# A match may be this many times as long as its template, through inserted names and numbering.
-_MAX_STRETCH = 1.5
+_SENTENCE_END = re.compile(r"""[.!?]["')\]]*\s+[^\sa-z]|\n\s*\n""")
+# What a clause may add to a gap. Words further apart are unrelated even if no full stop says so.
+_CLAUSE_WORDS = 40
 
 
 def scan_licenses(
@@ -26,10 +29,14 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``licenses``, an array of (license, coverage, start, end) in the order of the text.
 
-    Case and punctuation are ignored. Coverage is the share of a template's words that a patience
-    alignment matches; start and end are code points, end exclusive. Where matches overlap, the one
-    with the most matched words beyond its missing ones wins, and in a tie the earlier template.
-    Texts of any length are searched whole, and a null or empty one has no match.
+    Words are compared without case and punctuation. Coverage is the share of a template's words
+    that a patience alignment matches; start and end are code points, end exclusive. Texts of any
+    length are searched whole, and a null or empty one has no match.
+
+    A match reaches as far as its chain of matched words. Between any two of them may stand half as
+    many other words as the template has, and within a sentence 40 more unless it is a set phrase.
+    Of matches that share words, the one with the most matched words beyond its missing ones wins,
+    then the one with the fewest inserted words, then the earlier template.
 
     Every row is returned, repeated rows too, and no rows in gives no rows out. Other columns pass
     through, null or not, unless one is called ``licenses``.
@@ -39,19 +46,46 @@ def scan_licenses(
 
 
 class _Match(NamedTuple):
+    """``places`` are those of the matched words in the text, ``names`` of the required ones."""
+
     license: str
-    n_matched: int
+    places: tuple[int, ...]
+    names: frozenset[int]
     n_missing: int
-    first_word: int
-    last_word: int
+    n_needed: int
 
     @property
     def coverage(self) -> float:
-        return self.n_matched / (self.n_matched + self.n_missing)
+        return len(self.places) / (len(self.places) + self.n_missing)
+
+    @property
+    def n_inserted(self) -> int:
+        return self.places[-1] - self.places[0] + 1 - len(self.places)
+
+    def without(self, taken: Sequence[int]) -> "_Match | None":
+        """What is left when some places are taken away, if that is still a match."""
+        left = tuple(sorted(set(self.places).difference(taken)))
+        if len(left) < self.n_needed or not self.names.issubset(left):
+            return None
+        return self._replace(places=left, n_missing=self.n_missing + len(self.places) - len(left))
+
+
+class _Text:
+    def __init__(self, text: str):
+        self._text = text
+        self.words = _words(text)
+
+    @cached_property
+    def spans(self) -> list[tuple[int, int]]:
+        return [word.span() for word in _WORD.finditer(self._text)]
+
+    def starts_sentence(self, place: int) -> bool:
+        before, start = self.spans[place - 1][1], self.spans[place][0]
+        return _SENTENCE_END.search(self._text, before, start + 1) is not None
 
 
 class _Matcher:
-    """Aligns one template with those windows of a text that hold enough of its words."""
+    """Aligns one template wherever a text holds enough of its words, and follows each chain."""
 
     def __init__(self, template: LicenseTemplate, min_coverage: float):
         self._license = template.license
@@ -59,7 +93,9 @@ class _Matcher:
         self._counts = Counter(self._words)
         self._required = set(_words(template.required))
         self._needed = max(1, math.ceil(round(min_coverage * len(self._words), 9)))
-        self._width = int(_MAX_STRETCH * len(self._words))
+        self._gap = len(self._words) // 2
+        self._gap_in_sentence = self._gap + (0 if template.set_phrase else _CLAUSE_WORDS)
+        self._forwards, self._backwards = _masks(self._words), _masks(self._words[::-1])
         self.vocabulary = set(self._words)
 
     def could_match(self, present: set[str]) -> bool:
@@ -68,27 +104,85 @@ class _Matcher:
             and sum(map(self._counts.get, self.vocabulary & present)) >= self._needed
         )
 
-    def matches(self, words: list[str], places: dict[str, list[int]]) -> Iterator[_Match]:
+    def matches(self, text: _Text, places: dict[str, list[int]]) -> Iterator[_Match]:
         own_places = sorted(place for word in self.vocabulary for place in places[word])
-        for start in self._promising_windows(words, own_places):
-            pairs = patience_align(words[start : start + self._width], self._words)
-            if len(pairs) >= self._needed and self._required <= {self._words[j] for _, j in pairs}:
-                first, last = start + pairs[0][0], start + pairs[-1][0]
-                yield _Match(self._license, len(pairs), len(self._words) - len(pairs), first, last)
-
-    def _promising_windows(self, words: list[str], places: list[int]) -> Iterator[int]:
-        """The starts of windows that share enough words in any order, which bounds an alignment."""
-        wanted, shared, ahead = dict(self._counts), 0, 0
-        for start in places:
-            while ahead < len(places) and places[ahead] < start + self._width:
-                entering = words[places[ahead]]
-                shared += wanted[entering] > 0
-                wanted[entering] -= 1
-                ahead += 1
-            if shared >= self._needed:
-                yield start
-            wanted[words[start]] += 1
-            shared -= wanted[words[start]] > 0
+        verbatim = range(0)
+        for window in self._promising_windows(text.words, own_places):
+            if window[0] in verbatim and window[-1] in verbatim:
+                continue
+            if match := self._match(text, self._chain(text, window)):
+                if not match.n_missing and not match.n_inserted:
+                    verbatim = range(match.places[0], match.places[-1] + 1)
+                yield match
+
+    def _match(self, text: _Text, chain: tuple[int, ...]) -> _Match | None:
+        names = frozenset(place for place in chain if text.words[place] in self._required)
+        if len(chain) < self._needed or self._required != {text.words[place] for place in names}:
+            return None
+        return _Match(self._license, chain, names, len(self._words) - len(chain), self._needed)
+
+    def _promising_windows(self, words: list[str], places: list[int]) -> Iterator[range]:
+        """The shortest stretches that hold enough words in order. Every match contains one."""
+        own = [words[place] for place in places]
+        gaps = (after - before - 1 for before, after in pairwise(places))
+        breaks = [i for i, gap in enumerate(gaps, 1) if gap > self._gap_in_sentence]
+        for start, stop in pairwise([0, *breaks, len(places)]):
+            while (last := self._enough_at(own, range(start, stop), self._forwards)) is not None:
+                first = self._enough_at(own, range(last, start - 1, -1), self._backwards)
+                yield range(places[first], places[last] + 1)
+                start = first + 1
+
+    def _enough_at(self, words: list[str], positions: range, masks: dict[str, int]) -> int | None:
+        """Where the longest common subsequence with the template first has the needed length.
+
+        This is the bit-parallel recurrence, in which each cleared bit counts one common word.
+        """
+        free = every = (1 << len(self._words)) - 1
+        n_spare = len(self._words) - self._needed
+        for position in positions:
+            hits = free & masks[words[position]]
+            free = ((free + hits) | (free - hits)) & every
+            if free.bit_count() <= n_spare:
+                return position
+        return None
+
+    def _chain(self, text: _Text, window: range) -> tuple[int, ...]:
+        """The places of the longest unbroken chain in a window, followed beyond both its ends."""
+        pairs = self._align(text, window, range(len(self._words)))
+        pieces = [pairs[:1]]
+        for (before, _), pair in pairwise(pairs):
+            if pair[0] - before - 1 > self._gap and pair[0] not in self._reach(text, before, 1):
+                pieces.append([])
+            pieces[-1].append(pair)
+        chain = max(pieces, key=len)
+        for step, stop in ((1, len(self._words)), (-1, -1)):
+            while more := self._continuation(text, chain[-1], step, stop):
+                chain += more
+            chain.reverse()
+        return tuple(place for place, _ in chain)
+
+    def _continuation(self, text: _Text, end: Pair, step: int, stop: int) -> list[Pair]:
+        """Aligns the rest of the template next to one end of a chain, as closely as it can."""
+        if not (rest := range(end[1] + step, stop, step)):
+            return []
+        reach, pairs = self._reach(text, end[0], step), []
+        while (closer := self._align(text, reach, rest)) and len(closer) >= len(pairs):
+            reach, pairs = range(reach.start, closer[-1][0], step), closer
+        return pairs
+
+    def _reach(self, text: _Text, place: int, step: int) -> range:
+        """Where the next matched word may stand, going forwards (1) or backwards (-1)."""
+        stop, same_sentence = place + step, True
+        while 0 <= stop < len(text.words):
+            same_sentence = same_sentence and not text.starts_sentence(max(stop, stop - step))
+            if abs(stop - place) - 1 > (self._gap_in_sentence if same_sentence else self._gap):
+                break
+            stop += step
+        return range(place + step, stop, step)
+
+    def _align(self, text: _Text, in_text: range, in_template: range) -> list[Pair]:
+        ours, theirs = [text.words[i] for i in in_text], [self._words[j] for j in in_template]
+        return [(in_text[i], in_template[j]) for i, j in patience_align(ours, theirs)]
 
 
 class _Scanner:
@@ -99,21 +193,20 @@ class _Scanner:
     def scan(self, texts: pa.Array) -> dict:
         return {"licenses": list(map(self._licenses, texts.to_pylist()))}
 
-    def _licenses(self, text: str) -> list[tuple[str, float, int, int]]:
-        words = _words(text)
-        present = self._vocabulary.intersection(words)
+    def _licenses(self, content: str) -> list[tuple[str, float, int, int]]:
+        text = _Text(content)
+        present = self._vocabulary.intersection(text.words)
         matchers = [matcher for matcher in self._matchers if matcher.could_match(present)]
         if not matchers:
             return []
         places = defaultdict(list)
-        for place, word in enumerate(words):
+        for place, word in enumerate(text.words):
             if word in present:
                 places[word].append(place)
-        found = _best([match for matcher in matchers for match in matcher.matches(words, places)])
-        spans = [word.span() for word in _WORD.finditer(text)] if found else []
+        found = (match for matcher in matchers for match in matcher.matches(text, places))
         return [
-            (match.license, match.coverage, spans[match.first_word][0], spans[match.last_word][1])
-            for match in found
+            (m.license, m.coverage, text.spans[m.places[0]][0], text.spans[m.places[-1]][1])
+            for m in _best(_without_splices(list(dict.fromkeys(found))))
         ]
 
 
@@ -121,12 +214,41 @@ def _words(text: str) -> list[str]:
     return " ".join(_WORD.findall(text)).lower().split()
 
 
-def _best(matches: list[_Match]) -> list[_Match]:
+def _masks(words: list[str]) -> dict[str, int]:
+    """The positions of each word, as bits."""
+    masks = dict.fromkeys(words, 0)
+    for position, word in enumerate(words):
+        masks[word] |= 1 << position
+    return masks
+
+
+def _without_splices(matches: list[_Match]) -> Iterator[_Match]:
+    """Gives back the words that a match borrows from a tighter notice of another license.
+
+    Otherwise "CC BY-NC 3.0" and a "CC BY-SA 4.0" beside it could read as CC BY-NC-SA 4.0.
+    """
+    users = defaultdict(set)
+    for number, match in enumerate(matches):
+        for place in match.places:
+            users[place].add(number)
+    for match in matches:
+        left = match
+        for number in sorted(set().union(*map(users.get, match.places))):
+            rival = matches[number]
+            is_other = rival.license != match.license and not rival.names.issubset(match.places)
+            if left and is_other and rival.n_inserted < match.n_inserted:
+                rest = left.without(rival.places)
+                if rest or rival.coverage >= match.coverage:
+                    left = rest
+        if left:
+            yield left
+
+
+def _best(matches: Iterable[_Match]) -> list[_Match]:
     """Keeps the strongest of the matches that claim the same words."""
     claimed, kept = set(), []
-    for match in sorted(matches, key=lambda match: match.n_missing - match.n_matched):
-        span = range(match.first_word, match.last_word + 1)
-        if claimed.isdisjoint(span):
-            claimed.update(span)
+    for match in sorted(matches, key=lambda m: (m.n_missing - len(m.places), m.n_inserted)):
+        if claimed.isdisjoint(match.places):
+            claimed.update(match.places)
             kept.append(match)
-    return sorted(kept, key=lambda match: match.first_word)
+    return sorted(kept, key=lambda match: match.places[0])

@@ -5,11 +5,15 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class LicenseTemplate:
-    """One way to state a license. A match must include all the ``required`` words."""
+    """One way to state a license. A match must include all the ``required`` words.
+
+    A ``set_phrase``, such as a tag, no longer states a license if a clause stands inside it.
+    """
 
     license: str
     text: str
     required: str = ""
+    set_phrase: bool = False
 
 
 _MIT = """
@@ -83,21 +87,21 @@ _WORDINGS = (
     LicenseTemplate("Apache-2.0", "under the Apache License, Version 2.0", "Apache 2"),
     LicenseTemplate("MPL-2.0", _MOZILLA, "Mozilla 2"),
     LicenseTemplate("Unlicense", _UNLICENSE, "unencumbered"),
-    LicenseTemplate("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    LicenseTemplate("LicenseRef-All-Rights-Reserved", "All rights reserved.", set_phrase=True),
     *(
         LicenseTemplate(name, form.format(variant=variant, version=version), f"{variant} {version}")
         for name, variant, version in _GNU_LICENSES
         for form in (_GNU_HEADER, _GNU_NOTICE)
     ),
     *(
-        LicenseTemplate(f"CC-{short}-{version}", f"{title} {version}", f"{title} {version}")
+        LicenseTemplate(f"CC-{short}-{version}", f"{title} {version}", f"{title} {version}", is_tag)
         for short, full in _CREATIVE_COMMONS
-        for title in (f"CC {short}", f"Creative Commons {full}")
+        for title, is_tag in ((f"CC {short}", True), (f"Creative Commons {full}", False))
         for version in ("3.0", "4.0")
     ),
 )
 _SPDX_TAGS = tuple(
-    LicenseTemplate(name, f"SPDX-License-Identifier: {name}", f"SPDX {name}")
+    LicenseTemplate(name, f"SPDX-License-Identifier: {name}", f"SPDX {name}", set_phrase=True)
     for name in dict.fromkeys(wording.license for wording in _WORDINGS)
     if not name.startswith("LicenseRef-")
 )

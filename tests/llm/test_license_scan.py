@@ -93,3 +93,41 @@ def test_adjacent_notices_are_found_at_every_word_offset(table):
     texts = [f"{prose(0, offset)} {notice}" for offset in range(8) for notice in notices]
     found = [[match.license for match in matches] for matches in found_in(table, texts)]
     assert found == [*notices.values()] * 8
+
+
+def test_a_notice_is_followed_across_inserted_clauses(table):
+    # These notices are made up for the test.
+    published = "General Public License as published by the Free Software Foundation, version 3"
+    notices = {
+        "under the terms of the MIT License": "MIT",
+        f"under the terms of the GNU {published}": "GPL-3.0",
+        f"under the terms of the GNU Lesser {published}": "LGPL-3.0",
+        f"under the {prose(1, 35)} Apache License {prose(2, 35)} Version 2.0": "Apache-2.0",
+        MIT.replace(",", f", {prose(3, 30)},"): "MIT",
+    }
+    texts = [f"It is available {notice}. See the license under docs." for notice in notices]
+    for text, matches, (notice, name) in zip(texts, found_in(table, texts), notices.items()):
+        assert [(*m[:2], text[m.start : m.end]) for m in matches] == [(name, 1.0, notice)]
+
+
+def test_scattered_words_and_neighbouring_notices_are_not_joined(table):
+    # These texts are made up for the test.
+    commons = "Creative Commons Attribution"
+    texts = {
+        "We met under the old bridge. Then we drove to MIT. Nobody had brought a license.": [],
+        f"under the {prose(1, 300)} MIT License": [],
+        "All citizens have rights that are reserved to them.": [],
+        "SPDX-License-Identifier: Zlib\nWritten at MIT": [],
+        "under the MIT License or the Apache License, Version 2.0": ["MIT", "Apache-2.0"],
+        "under the GNU General Public License, version 3, see section 2": ["GPL-3.0"],
+        f"{commons}-NonCommercial 3.0, {commons}-ShareAlike 4.0": ["CC-BY-NC-3.0", "CC-BY-SA-4.0"],
+    }
+    found = [[match.license for match in matches] for matches in found_in(table, list(texts))]
+    assert found == list(texts.values())
+
+
+def test_a_false_start_does_not_hide_the_name_that_follows(table):
+    # These notices are made up for the test.
+    texts = ["under MIT license. The MIT License", "under the Apache 2.0 License. Version 2.0"]
+    found = [[match.license for match in matches] for matches in found_in(table, texts)]
+    assert found == [["MIT"], ["Apache-2.0"]]
