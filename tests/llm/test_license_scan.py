@@ -8,6 +8,7 @@ from landfall.llm.alignment import patience_align
 from landfall.llm.license_scan import scan_licenses
 from landfall.llm.license_templates import TEMPLATES
 from tests.llm.corpus import ODD_ROWS, numbered, prose
+from tests.llm.license_texts import WHOLE_LICENSES
 from tests.support.compare import assert_same_rows
 
 MIT = " ".join(TEMPLATES[0].text.split()).rstrip(".")
@@ -131,3 +132,15 @@ def test_a_false_start_does_not_hide_the_name_that_follows(table):
     texts = ["under MIT license. The MIT License", "under the Apache 2.0 License. Version 2.0"]
     found = [[match.license for match in matches] for matches in found_in(table, texts)]
     assert found == [["MIT"], ["Apache-2.0"]]
+
+
+def test_a_whole_license_is_matched_to_its_last_word(table):
+    texts = [f"{prose(1, 20)}.\n{whole}.\n{prose(2, 20)}" for whole in WHOLE_LICENSES.values()]
+    for text, matches, (name, whole) in zip(texts, found_in(table, texts), WHOLE_LICENSES.items()):
+        assert [(*m[:2], text[m.start : m.end]) for m in matches] == [(name, 1.0, whole)]
+
+
+def test_an_edited_disclaimer_lowers_the_coverage(table):
+    # This edit is made up for the test.
+    [[match]] = found_in(table, [WHOLE_LICENSES["MIT"].replace(" AND NONINFRINGEMENT", "")])
+    assert match.license == "MIT" and 0.95 < match.coverage < 1
