@@ -13,6 +13,8 @@ from landfall.operators.joins import lookup_join
 from landfall.session import materialized
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
+# The path of a url without its last segment, which names the page even if a slash follows it.
+_FOLDER = r"//[^/?#]*+([^?#]*)/[^/?#]"
 _PAGE_FIELDS = """
     blocks array<string>, subtrees array<struct<hash: long, first: int, last: int, prose: boolean>>
 """
@@ -20,7 +22,7 @@ _PAGE_FIELDS = """
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree belongs to the template if ``min_pages`` and ``min_share`` of a host's have it."""
+    """A subtree belongs to the template if ``min_pages`` and ``min_share`` of the pages have it."""
 
     min_pages: int
     min_share: float
@@ -42,6 +44,10 @@ def extract_main_text(
     Every element's subtree is hashed and counted over the pages of its host, and those that recur
     are deleted. Articles quote each other, so a subtree that may be prose (a paragraph, part of a
     marked article, or most of its page) must reach the ``prose`` threshold; any other, ``layout``.
+    Each folder of the urls, at any depth, is also a section, in which any subtree that reaches the
+    ``prose`` threshold is deleted. Where those are most of the section's text, its pages are taken
+    for versions of one article, which stays.
+
     Recurrence cannot reveal reader comments, changing adverts or anything on a host with few pages,
     so what the markup itself labels as lying outside the article is then left out as well.
 
@@ -56,12 +62,18 @@ def extract_main_text(
         column(id_col).alias("id"),
         column(url_col).alias("url"),
         host.alias("host"),
+        F.regexp_extract(column(url_col), _FOLDER, 1).alias("folder"),
         column(html_col).alias("html"),
     )
     parsed = annotate(rows, "html", _PAGE_FIELDS, _read_pages).drop("html")
     parsed = materialized(parsed, compression="zstd")
     templates = materialized(_templates(parsed, layout, prose))
     marked = lookup_join(parsed, templates, ["host"], "left").withColumn("gone", _template_blocks())
+    marked = marked.drop("layout", "prose")
+    by_folder = materialized(_folder_templates(marked, prose))
+    marked = lookup_join(marked, by_folder, ["host", "folder"], "left").withColumn(
+        "gone", F.array_union("gone", _blocks_among(F.col("subtrees"), "shared"))
+    )
     kept = F.array_except(F.transform("blocks", lambda _, number: number), "gone")
     return marked.select(
         F.col("id").alias(id_col),
@@ -102,16 +114,85 @@ def _templates(parsed: DataFrame, layout: Recurrence, prose: Recurrence) -> Data
     return lookup_join(recurring, host_sizes, ["host"]).groupBy("host").agg(*lists)
 
 
+def _folder_templates(marked: DataFrame, threshold: Recurrence) -> DataFrame:
+    """For each folder, the hashes ``shared`` by a section that it lies in."""
+    keys = ["host", "section"]
+    in_section = F.col("host").isNotNull() & (F.col("folder") != "") & (F.size("subtrees") > 0)
+    page = F.xxhash64("subtrees.hash").alias("page")
+    pages = materialized(marked.where(in_section).select("host", "folder", page, *_remainder()))
+    pages = pages.withColumn("section", F.explode(_sections()))
+    distinct = materialized(pages.drop("folder").distinct())
+    sizes = distinct.groupBy(keys).agg(F.count("*").alias("section_pages"))
+    recurring = (
+        distinct.select(*keys, F.explode(F.array_distinct("subtrees.hash")).alias("hash"))
+        .groupBy(*keys, "hash")
+        .count()
+        .where(F.col("count") >= threshold.min_pages)
+    )
+    shared = materialized(
+        lookup_join(recurring, sizes.where(F.col("section_pages") >= threshold.min_pages), keys)
+        .where(threshold.is_reached(F.col("count"), F.col("section_pages")))
+        .groupBy(keys)
+        .agg(F.collect_list("hash").alias("shared"))
+    )
+    lost = F.transform(_blocks_among(F.col("subtrees"), "shared"), lambda n: F.col("chars")[n])
+    varied = (
+        lookup_join(distinct, shared, keys)
+        .groupBy(keys)
+        .agg(F.sum(_total(F.col("chars")) - 2 * _total(lost)).alias("surplus"))
+        .where(F.col("surplus") >= 0)
+    )
+    templates = materialized(shared.join(varied, keys, "left_semi"))
+    return (
+        lookup_join(pages.select(*keys, "folder").distinct(), templates, keys)
+        .groupBy("host", "folder")
+        .agg(F.array_distinct(F.flatten(F.collect_list("shared"))).alias("shared"))
+    )
+
+
+def _sections() -> Column:
+    """A hash for a page's folder and for each one above it, short of the whole host."""
+    depths = F.sequence(F.lit(2), F.size(F.split("folder", "/")))
+    return F.transform(depths, lambda depth: F.xxhash64(F.slice(F.split("folder", "/"), 1, depth)))
+
+
+def _remainder() -> list[Column]:
+    """The ``chars`` that each block still adds to the text, and the subtrees that add any."""
+
+    def adding(chars: Column) -> Column:
+        return F.filter("subtrees", lambda tree: F.exists(_spanned(tree), lambda n: chars[n] > 0))
+
+    chars = F.transform(
+        "blocks",
+        lambda block, number: F.coalesce(
+            F.when(~F.array_contains("gone", number), F.length(block)), F.lit(0)
+        ),
+    )
+    return [chars.alias("chars"), let(chars, adding).alias("subtrees")]
+
+
 def _template_blocks() -> Column:
     """The numbers of a page's blocks that lie in a subtree of its host's template."""
 
     def recurring(kind: str) -> Column:
         own = F.filter("subtrees", lambda subtree: subtree["prose"] == (kind == "prose"))
-        return let(
-            F.array_intersect("subtrees.hash", kind),
-            lambda hashes: F.filter(own, lambda subtree: F.array_contains(hashes, subtree["hash"])),
-        )
-
-    doomed = F.concat(recurring("layout"), recurring("prose"))
-    spanned = F.transform(doomed, lambda subtree: F.sequence(subtree["first"], subtree["last"]))
-    return F.array_distinct(F.flatten(spanned))
+        return _blocks_among(own, kind)
+
+    return F.array_union(recurring("layout"), recurring("prose"))
+
+
+def _blocks_among(subtrees: Column, hashes_col: str) -> Column:
+    """The numbers of the blocks in those of a page's ``subtrees`` that have one of some hashes."""
+    doomed = let(
+        F.array_intersect("subtrees.hash", hashes_col),
+        lambda hashes: F.filter(subtrees, lambda tree: F.array_contains(hashes, tree["hash"])),
+    )
+    return F.array_distinct(F.flatten(F.transform(doomed, _spanned)))
+
+
+def _spanned(subtree: Column) -> Column:
+    return F.sequence(subtree["first"], subtree["last"])
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)

@@ -99,3 +99,35 @@ def test_odd_rows(spark):
     pages = with_clashing_columns(spark.createDataFrame(cases, f"{SCHEMA}, text string"))
     assert_same_rows(extract_main_text(pages), [(n, url, text, 0) for n, url, _, text in cases])
     assert extract_main_text(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_a_template_is_removed_within_its_own_section_at_any_depth(spark):
+    notice, menu = "<p>Prices may change</p>", "<div>Scores Teams</div>"
+    sections = [
+        (60, "/en/shop/{}/item", notice),
+        (6, "/en/sport/{}/?from=/en/shop/", menu),
+        (134, "/en/news/{}", ""),
+    ]
+    pages, expected = [], []
+    for size, path, extra in sections:
+        for n in range(len(pages), len(pages) + size):
+            parts = [prose(n, 30), *["A popular quotation"] * (n % 2)]
+            parts += ["Prices may change"] * (n == 199)
+            page = unlabelled_page(n, *parts).replace("</body>", f"{extra}</body>")
+            pages.append((n, f"https://site.example{path.format(n)}", page))
+            expected.append((n, " ".join(parts), 3 + bool(extra)))
+    assert_same_rows(extract_main_text(spark.createDataFrame(pages, SCHEMA)).drop("url"), expected)
+
+
+def test_versions_of_an_article_stay_but_a_short_page_loses_its_sections_notice(spark):
+    notice = "Prices may change at any time"
+    articles = {f"story/{n}": [prose("story", 60), f"Version {n}"] for n in range(10)}
+    articles |= {f"news/{n}": [prose(n, 30)] for n in range(20)}
+    articles |= {f"shop/{n}": [prose(f"shop {n}", 30) if n else "Sold", notice] for n in range(10)}
+    pages = [
+        (n, f"https://site.example/{path}", unlabelled_page(n, *parts))
+        for n, (path, parts) in enumerate(articles.items())
+    ]
+    result = extract_main_text(spark.createDataFrame(pages, SCHEMA)).select("page_id", "text")
+    texts = (" ".join(part for part in parts if part != notice) for parts in articles.values())
+    assert_same_rows(result, enumerate(texts))
