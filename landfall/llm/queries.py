@@ -16,10 +16,9 @@ from landfall.llm.language import identify_language, train_language_model
 from landfall.llm.license_scan import scan_licenses
 from landfall.llm.line_dedup import dedup_lines
 from landfall.llm.mixing import Mix, mix_sources
-from landfall.llm.packing import pack_pieces, shards_for
+from landfall.llm.packing import pack_documents
 from landfall.llm.repetition import check_repetition
 from landfall.llm.secret_scan import BASE_RULES, scan_secrets
-from landfall.llm.tokens import tokenize_into_pieces
 from landfall.plans.workspace import load
 
 SEQUENCE_TOKENS = 2048
@@ -77,9 +76,8 @@ def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every document's tokens in sequences of 2,048, with a checksum of the ids."""
     docs = load(spark, sf_dir, "documents")
-    pieces = tokenize_into_pieces(docs, standard_tokenizer(), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(digests, SEQUENCE_TOKENS, shards_for(docs))
+    packed = pack_documents(docs, standard_tokenizer(), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def mix_usage(spark: SparkSession, sf_dir: str) -> DataFrame:

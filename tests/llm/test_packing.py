@@ -9,11 +9,12 @@ from functools import cache
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from landfall.llm import queries, tokens
+from landfall.llm import packing, queries, tokens
 from landfall.llm.packing import Packer, assemble_sequences, pack_documents, pack_pieces
 from landfall.llm.tokens import tokenize_into_pieces
 from tests.llm.corpus import ODD_ROWS, numbered
@@ -138,3 +139,13 @@ def test_odd_rows_come_back_out_of_their_sequences(odd_docs, table):
         assert sequence.ids[4 * row.offset :].startswith(row.ids)
         assert (row.doc_id, row.length) in zip(sequence.doc_ids, sequence.lengths)
     assert pack_documents(table([]), path).collect() == []
+
+
+def test_the_query_takes_its_checksums_from_the_packed_ids(spark, corpus_dir, monkeypatch):
+    def pack_and_mark(pieces, capacity, shards):
+        assert "ids" in pieces.columns
+        return pack_pieces(pieces, capacity, shards).withColumn("ids", F.lit(b"packed"))
+
+    monkeypatch.setattr(packing, "pack_pieces", pack_and_mark)
+    checksums = queries.packed_pieces(spark, corpus_dir).select("ids_crc32").distinct()
+    assert_same_rows(checksums, [(zlib.crc32(b"packed"),)])
