@@ -302,3 +302,14 @@ def test_format_detection(spark, land, files, content, outcome):
     else:
         with pytest.raises(outcome):
             detect_format(spark, folder)
+
+
+def test_small_batches_share_a_job_but_enter_the_table_one_by_one(ingest, land, monkeypatch):
+    texts = ["a\n1\n", "a\n", "A,b\n2,x\n3,y\n", "a\n4\n", "c,b\n5,z\n"]
+    land({f"{n}.csv": text for n, text in enumerate(texts)})
+    passes, seen, write = [], [], FolderIngest._write
+    monkeypatch.setattr(FolderIngest, "_write", lambda *args: passes.append(1) or write(*args))
+    job = ingest(max_files_per_batch=1)
+    job.run(lambda batch: seen.append((batch.id, batch.n_rows, job.read().count())))
+    assert seen == [(0, 1, 1), (1, 0, 1), (2, 2, 3), (3, 1, 4), (4, 1, 5)] and len(passes) == 1
+    assert [(c.key, c.since_batch) for c in job.schema().columns] == [("a", 0), ("b", 2), ("c", 4)]
