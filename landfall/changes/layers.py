@@ -3,9 +3,10 @@
 Loads are numbered in ascending order, for example by the bronze table's ``ingest_batch``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from landfall.changes.events import EVENT_FILES
@@ -19,22 +20,26 @@ from landfall.sinks.keyed_table import LAST_RUN, KeyedTable
 from landfall.sinks.merge_table import SIGN, MergeTable, summed
 from landfall.sinks.tables import Lake
 from landfall.streaming.folders import DEFAULT_FILES_PER_BATCH
-from landfall.streaming.ingest import FolderIngest, LoadedBatch
+from landfall.streaming.ingest import BatchCallback, FolderIngest, LoadedBatch
 
 _CHANGE = ["site", "id"]
 _DETAILS = ["type", "title", "namespace", "comment", "user", "bot", "minor"]
 _COUNTS = ["n_changes", "n_bot", "n_rows"]
 _SITE_DAY = ["server_name", "event_date"]
+_COPY = ["timestamp", *_DETAILS, "arrived_at"]
+_AGE = "TIMESTAMP_NTZ '1970-01-01' - arrived_at"
+# Of the copies of a change, the least by this wins.
+_RANK = f"struct(arrived_at IS NULL, {_AGE}, {', '.join(map(quoted, _COPY))})"
+
+# Lets the staged load with the given number take effect.
+Commit = Callable[[int], None]
 
 
 class SilverChanges:
     """One row per change, known by site and id. Rows without identity or time are set aside."""
 
     def __init__(self, spark: SparkSession, table: str, quarantine: str):
-        fields = ["timestamp", *_DETAILS, "arrived_at"]
-        age = "TIMESTAMP_NTZ '1970-01-01' - arrived_at"
-        winner = f"min(struct(arrived_at IS NULL, {age}, {', '.join(map(quoted, fields))}))"
-        totals = {name: f"{winner}.{quoted(name)}" for name in fields} | summed("n_rows")
+        totals = {name: f"min({_RANK}).{quoted(name)}" for name in _COPY} | summed("n_rows")
         self.table = MergeTable(spark, table, _CHANGE, totals)
         self.quarantine = BatchTable(spark, quarantine)
 
@@ -43,22 +48,28 @@ class SilverChanges:
 
         Arrival is ``ingested_at``, unless ``arrivals`` has an ``arrived_at`` per source file.
         """
-        reason = (
-            F.when(F.isnull("server_name"), "no_site")
-            .when(F.isnull("id"), "no_id")
-            .when(F.isnull("timestamp"), "no_timestamp")
-        )
-        is_usable = all_present("server_name", "id", "timestamp")
-        rejected = events.where(~is_usable).drop(INGEST_BATCH).withColumn("reason", reason)
-        self.quarantine.append(rejected, load)
-
-        changes = events.where(is_usable)
-        if arrivals is None:
-            changes = changes.withColumn("arrived_at", F.col(INGESTED_AT))
-        else:
-            changes = lookup_join(changes.drop("arrived_at"), arrivals, [SOURCE_FILENAME], "left")
-        site = F.lower(F.trim("server_name"))
-        self.table.merge(changes.withColumns({"site": site, "n_rows": F.lit(1)}), load)
+        self.quarantine.append(_rejected(events).drop(INGEST_BATCH), load)
+        self.table.merge(_usable(events, arrivals), load)
+
+    @contextmanager
+    def staging(
+        self, events: DataFrame, arrivals: DataFrame | None = None
+    ) -> Iterator[tuple[Commit, DataFrame]]:
+        """Prepare the merge of each ``ingest_batch`` of ``events``, and tell what each changes."""
+
+        def totals_over(runs: WindowSpec) -> dict[str, Column]:
+            winner = F.min(F.expr(_RANK)).over(runs)
+            counted = {name: winner[name] for name in ("timestamp", "user", "bot")}
+            return counted | {"n_rows": F.sum("n_rows").over(runs)}
+
+        def commit(load: int) -> None:
+            self.quarantine.append(rejected.batch(load), load)
+            self.table.merge(merges.batch(load), load)
+
+        usable = _usable(events, arrivals)
+        with self.quarantine.staging() as rejected, self.table.staging(usable) as merges:
+            rejected.write(_rejected(events))
+            yield commit, self.table.changes_in(merges, totals_over)
 
     def read(self) -> DataFrame:
         event_time = utc_time(F.col("timestamp")).alias("event_time")
@@ -82,17 +93,25 @@ class DailyChanges:
 
     def follow(self, silver: SilverChanges, load: int) -> None:
         """Take over the load that was last merged into ``silver``."""
-        sign = F.col(SIGN)
-        counted = {
-            "event_date": utc_date(F.col("timestamp")),
-            "n_changes": sign,
-            "n_bot": F.when(F.col("bot"), sign).otherwise(0),
-            "n_rows": sign * F.col("n_rows"),
-        }
-        self._editors.merge(silver.table.changes_of(load).withColumns(counted), load)
-        signed = {name: sign * F.col(name) for name in _COUNTS}
-        signed["n_editors"] = F.nvl2("user", sign, F.lit(0))
-        self._days.merge(self._editors.changes_of(load).withColumns(signed), load)
+        self._editors.merge(_per_editor(silver.table.changes_of(load)), load)
+        self._days.merge(_per_day(self._editors.changes_of(load)), load)
+
+    @contextmanager
+    def staging(self, changes: DataFrame) -> Iterator[Commit]:
+        """Prepare to follow each load that silver has staged, from the ``changes`` that it told."""
+
+        def totals_over(runs: WindowSpec) -> dict[str, Column]:
+            return {name: F.sum(name).over(runs) for name in _COUNTS}
+
+        def commit(load: int) -> None:
+            self._editors.merge(editors.batch(load), load)
+            self._days.merge(days.batch(load), load)
+
+        with (
+            self._editors.staging(_per_editor(changes)) as editors,
+            self._days.staging(_per_day(self._editors.changes_in(editors, totals_over))) as days,
+        ):
+            yield commit
 
     def exists(self) -> bool:
         return self._days.exists()
@@ -106,6 +125,9 @@ class LayeredChanges:
 
     A batch is recorded as done only when it is in all three layers, and each layer takes it at most
     once, so the job may die anywhere. ``arrivals`` has ``file_path`` (relative) and ``arrived_at``.
+
+    Small batches share the jobs that work out what each does to silver and gold. They still take
+    effect one by one, in bronze, then silver, then gold.
     """
 
     def __init__(
@@ -134,7 +156,21 @@ class LayeredChanges:
                 after_silver(batch)
             self.gold.follow(self.silver, batch.id)
 
-        self.bronze.run(pass_on)
+        @contextmanager
+        def stage(events: DataFrame) -> Iterator[BatchCallback]:
+            def pass_on_staged(batch: LoadedBatch) -> None:
+                enter_silver(batch.id)
+                if after_silver:
+                    after_silver(batch)
+                enter_gold(batch.id)
+
+            with (
+                self.silver.staging(events, self._arrivals) as (enter_silver, changes),
+                self.gold.staging(changes) as enter_gold,
+            ):
+                yield pass_on_staged
+
+        self.bronze.run(pass_on, stage)
         if not self.gold.exists():
             pass_on(LoadedBatch(id=0, n_files=0, n_rows=0))
 
@@ -173,3 +209,43 @@ class DailyActivity:
 
     def read(self) -> DataFrame:
         return self._days.read().select(*_SITE_DAY, "n_events", "n_bot", "n_editors", LAST_RUN)
+
+
+def _rejected(events: DataFrame) -> DataFrame:
+    reason = (
+        F.when(F.isnull("server_name"), "no_site")
+        .when(F.isnull("id"), "no_id")
+        .when(F.isnull("timestamp"), "no_timestamp")
+    )
+    return events.where(~_is_usable()).withColumn("reason", reason)
+
+
+def _usable(events: DataFrame, arrivals: DataFrame | None) -> DataFrame:
+    changes = events.where(_is_usable())
+    if arrivals is None:
+        changes = changes.withColumn("arrived_at", F.col(INGESTED_AT))
+    else:
+        changes = lookup_join(changes.drop("arrived_at"), arrivals, [SOURCE_FILENAME], "left")
+    return changes.withColumns({"site": F.lower(F.trim("server_name")), "n_rows": F.lit(1)})
+
+
+def _is_usable() -> Column:
+    return all_present("server_name", "id", "timestamp")
+
+
+def _per_editor(changes: DataFrame) -> DataFrame:
+    """What signed silver rows add to the counts of their editor and day."""
+    sign = F.col(SIGN)
+    counted = {
+        "event_date": utc_date(F.col("timestamp")),
+        "n_changes": sign,
+        "n_bot": F.when(F.col("bot"), sign).otherwise(0),
+        "n_rows": sign * F.col("n_rows"),
+    }
+    return changes.withColumns(counted)
+
+
+def _per_day(editors: DataFrame) -> DataFrame:
+    """What signed counts of editors add to those of their day."""
+    signed = {name: F.col(SIGN) * F.col(name) for name in _COUNTS}
+    return editors.withColumns(signed | {"n_editors": F.nvl2("user", F.col(SIGN), F.lit(0))})

@@ -1,17 +1,18 @@
 """A table with one row per key, into which a merge costs as much as its batch."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from landfall.functions.expressions import quoted
 from landfall.operators.joins import broadcast_if_small
 from landfall.schema.model import INGEST_BATCH
-from landfall.sinks.batch_table import BatchTable
+from landfall.sinks.batch_table import BatchTable, StagedBatch, StagedBatches
 from landfall.sinks.tables import run_ddl
 from landfall.storage import Journal
 
@@ -97,7 +98,43 @@ class MergeTable:
         signs = F.when(F.col(INGEST_BATCH) < last, F.lit([-1, 1])).otherwise(F.lit([1]))
         return self._combined(parts.withColumn(SIGN, F.explode(signs)), SIGN).where(self._live)
 
-    def merge(self, rows: DataFrame, run: int | None = None) -> None:
+    @contextmanager
+    def staging(self, rows: DataFrame) -> Iterator[StagedBatches]:
+        """Prepare, in one job, the merge of each run in the column ``ingest_batch`` of ``rows``.
+
+        Merging one of the staged batches takes no job. A fold waits for the end of the block.
+        """
+        with self._parts.staging() as staged:
+            # Ranges give a small run one file and spread a large one over many tasks.
+            cores = self._spark.sparkContext.defaultParallelism
+            parts = self._combined(rows, INGEST_BATCH)
+            staged.write(parts.repartitionByRange(cores, INGEST_BATCH, *self._keys))
+            yield staged
+        self._fold_if_due(self._state())
+
+    def changes_in(
+        self, staged: StagedBatches, totals_over: Callable[[WindowSpec], Mapping[str, Column]]
+    ) -> DataFrame:
+        """What ``changes_of`` will give after each staged run, beside its ``ingest_batch``.
+
+        ``totals_over`` states the table's totals, or those that are needed, as window functions.
+        """
+        rows = staged.read()
+        if self._state().last:
+            stored = self.read_matching(rows.select(self._keys))
+            rows = rows.unionByName(stored, allowMissingColumns=True)
+        by_run = Window.partitionBy(*self._keys).orderBy(F.asc_nulls_first(INGEST_BATCH))
+        after = F.struct(*(total.alias(name) for name, total in totals_over(by_run).items()))
+        both = (F.col(name).withField(SIGN, F.lit(n)) for name, n in (("before", -1), ("after", 1)))
+        return (
+            rows.select(*self._keys, INGEST_BATCH, after.alias("after"))
+            .withColumn("before", F.lag("after").over(by_run))
+            .where(F.isnotnull(INGEST_BATCH))
+            .select(*self._keys, INGEST_BATCH, F.inline(F.array_compact(F.array(*both))))
+            .where(self._live)
+        )
+
+    def merge(self, rows: DataFrame | StagedBatch, run: int | None = None) -> None:
         """Combine ``rows`` into the table, which is created on first use.
 
         Give each call an ascending ``run`` number unless the totals ignore repeated rows. A run is
@@ -107,7 +144,11 @@ class MergeTable:
         if run is not None and run <= state.run:
             return
         part = state.last + 1
-        n_rows = self._write_part(rows.withColumn(INGEST_BATCH, F.lit(part)), part)
+        if is_staged := isinstance(rows, StagedBatch):
+            self._parts.append(rows, part)
+            n_rows = rows.n_rows
+        else:
+            n_rows = self._write_part(rows.withColumn(INGEST_BATCH, F.lit(part)), part)
         if state.last and not n_rows:
             return
         state = replace(state, last=part, rows=state.rows + n_rows)
@@ -116,8 +157,8 @@ class MergeTable:
         if n_rows and run is not None:
             state = replace(state, run=run, run_parts=(state.base, part))
         self._commit(state)
-        if state.rows >= 2 * state.base_rows and part - state.base >= _MERGES_BETWEEN_FOLDS:
-            self.fold()
+        if not is_staged:
+            self._fold_if_due(state)
 
     def fold(self) -> None:
         """Rewrite the table as a single part, so that reading it needs no shuffle."""
@@ -127,6 +168,10 @@ class MergeTable:
             n_rows = self._write_part(self._read_parts(state.base, state.last), part)
             self._commit(replace(state, base=part, last=part, base_rows=n_rows, rows=n_rows))
 
+    def _fold_if_due(self, state: _State) -> None:
+        if state.rows >= 2 * state.base_rows and state.last - state.base >= _MERGES_BETWEEN_FOLDS:
+            self.fold()
+
     def _state(self) -> _State:
         stored = self._journal.latest()
         return _State(**stored["state"]) if stored else _State()

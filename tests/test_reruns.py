@@ -135,6 +135,40 @@ def test_gold_follows_a_change_that_moves_and_survives_a_crash(spark, lake, land
     assert (done.bronze.read().count(), done.silver.quarantine.read().count()) == (5, 2)
 
 
+def test_staged_batches_reach_each_layer_in_turn(spark, lake, land, tmp_path, monkeypatch):
+    change = '{"server_name":"s","id":%d,"timestamp":%d,"user":"%s"}\n'
+    copies = [(1, 0, "a"), (2, 0, "a"), (1, 86400, "b"), None, (1, 0, "c"), (2, 0, "c")]
+    folder = land({f"{n}.json": change % copy if copy else "{}" for n, copy in enumerate(copies)})
+    arrivals = spark.range(6).selectExpr(
+        "id || '.json' AS file_path", "make_timestamp_ntz(2025, 1, 1, id, 0, 0) AS arrived_at"
+    )
+    alone, gold_before, merge = [], {}, SilverChanges.merge
+    monkeypatch.setattr(SilverChanges, "merge", lambda *args: alone.append(args[2]) or merge(*args))
+
+    def job():
+        return LayeredChanges(spark, folder, lake, str(tmp_path / "state"), arrivals, 1)
+
+    def look(batch):
+        gold_before[batch.id] = [(r.event_date.day, *r[2:]) for r in sorted(gold.read().collect())]
+
+    with pytest.raises(InterruptedError):
+        job().run(after_silver=lambda batch: batch.id == 1 and interrupt(batch))
+    done = job()
+    gold = done.gold
+    done.run(after_silver=look)
+    moved = [(1, 1, 0, 1, 1), (2, 1, 0, 1, 2)]
+    assert gold_before == {
+        1: [(1, 1, 0, 1, 1)],
+        2: [(1, 2, 0, 1, 2)],
+        3: moved,
+        4: moved,
+        5: [(1, 2, 0, 2, 4)],
+    }
+    assert_same_rows(gold.read(), [("s", date(1970, 1, 1), 2, 0, 1, 5)])
+    assert_same_rows(done.silver.quarantine.read().select("ingest_batch"), [(3,)])
+    assert alone == [1]
+
+
 def test_withdrawn_files_stay_out_however_often_jobs_run(spark, lake, land, tmp_path):
     def job():
         folder, state = land({}), str(tmp_path / "state")
