@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from landfall.schema.model import ReadOptions
 from landfall.session import temporary_setting
+from landfall.sources.csv_blocks import SplitCsvFiles
 from landfall.sources.files import WHOLE_FILE_BYTES_SETTING, FileContents
 from landfall.sources.readers import read_folder
 from landfall.streaming.ingest import FolderIngest
@@ -122,3 +123,11 @@ def test_fingerprints_follow_content_and_order_but_not_the_blocks(spark, land):
     a, b, c, d = with_blocks_of(300)
     assert a == b and len({a, c, d}) == 3
     assert with_blocks_of(777) == [a, b, c, d]
+
+
+def test_blocks_stay_small_however_much_a_task_may_read(spark, land):
+    folder = land({"big.csv": ("x" * 1023 + "\n") * 40 * 1024})
+    with temporary_setting(spark, "spark.sql.files.minPartitionNum", "1"):
+        blocks = FileContents.of_folder(spark, folder, "csv").lines.groupBy("block").count()
+        largest, total = blocks.agg(F.max("count"), F.sum("count")).first()
+    assert largest <= 16 * 1024 + 1 and total == 40 * 1024
