@@ -131,3 +131,11 @@ def test_blocks_stay_small_however_much_a_task_may_read(spark, land):
         blocks = FileContents.of_folder(spark, folder, "csv").lines.groupBy("block").count()
         largest, total = blocks.agg(F.max("count"), F.sum("count")).first()
     assert largest <= 16 * 1024 + 1 and total == 40 * 1024
+
+
+def test_lines_pass_through_python_without_their_path(spark, land, capsys):
+    with every_file_is_large(spark, block_bytes=1000):
+        files = FileContents.of_folder(spark, land({"a.csv": multiline_csv()}), "csv")
+        SplitCsvFiles(files.lines).records(lambda headers: headers).explain()
+    (step,) = [line for line in capsys.readouterr().out.splitlines() if "MapInArrow" in line]
+    assert "source_file" not in step
