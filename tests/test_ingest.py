@@ -16,6 +16,7 @@ from landfall import errors
 from landfall.schema import evolution
 from landfall.schema.model import ReadOptions
 from landfall.sinks.batch_table import BatchTable
+from landfall.sources import files as file_sources
 from landfall.sources import listing
 from landfall.sources.files import FileContents
 from landfall.sources.listing import detect_format
@@ -313,3 +314,10 @@ def test_small_batches_share_a_job_but_enter_the_table_one_by_one(ingest, land,
     job.run(lambda batch: seen.append((batch.id, batch.n_rows, job.read().count())))
     assert seen == [(0, 1, 1), (1, 0, 1), (2, 2, 3), (3, 1, 4), (4, 1, 5)] and len(passes) == 1
     assert [(c.key, c.since_batch) for c in job.schema().columns] == [("a", 0), ("b", 2), ("c", 4)]
+
+
+def test_listed_files_are_opened_by_tasks_without_another_look_up(ingest, land, monkeypatch):
+    land({"1.csv": "n\n1\n", "day 2/é+[2].csv": "n\n2.5\n"})
+    monkeypatch.delattr(file_sources, "_scan")
+    ingest(INFERRED).run()
+    assert_same_rows(ingest().read().select("n"), [(1.0,), (2.5,)])
