@@ -316,6 +316,23 @@ def test_small_batches_share_a_job_but_enter_the_table_one_by_one(ingest, land,
     assert [(c.key, c.since_batch) for c in job.schema().columns] == [("a", 0), ("b", 2), ("c", 4)]
 
 
+def test_a_crash_amid_staged_batches_shows_and_repeats_no_other(spark, ingest, land, tmp_path):
+    land({f"{n}.json": f'{{"n":{n}}}' for n in range(6)})
+
+    def crash(batch):
+        if batch.id == 2:
+            raise OSError("made-up outage")
+
+    with pytest.raises(OSError, match="outage"):
+        ingest(max_files_per_batch=1).run(crash)
+    spark.sql(f"DROP TABLE {ingest().table.name}")
+    assert ingest().read().count() == 3
+    assert [batch.id for batch in ingest().run()] == [2, 3, 4, 5]
+    assert_same_rows(ingest().read().select("n", "ingest_batch"), [(str(n), n) for n in range(6)])
+    assert len(list(tmp_path.glob("state/progress/checkpoint/commits/[0-9]*"))) == 1
+    assert not list(tmp_path.glob("tables/**/_scratch-*"))
+
+
 def test_listed_files_are_opened_by_tasks_without_another_look_up(ingest, land, monkeypatch):
     land({"1.csv": "n\n1\n", "day 2/é+[2].csv": "n\n2.5\n"})
     monkeypatch.delattr(file_sources, "_scan")
