@@ -1,5 +1,8 @@
 """Checks to run on a table after a load."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,24 +15,49 @@ from landfall.sinks.tables import read_table
 def profile_table(spark: SparkSession, table: str) -> DataFrame:
     """One row per column: its position and type, and the exact rows, nulls and distinct values.
 
-    The table is scanned once, and equal values are merged before the shuffle.
+    The table is scanned once, and equal values are merged before the shuffle. Each cell becomes a
+    narrow row with one slot per type; a distinct count per column would copy whole rows instead.
     """
     rows = read_table(spark, table)
+    fields = dict(enumerate(rows.schema, start=1))
+
+    def comparable(field: T.StructField) -> Column:
+        return F.to_json(column(field.name)) if is_nested(field.dataType) else column(field.name)
+
+    values = rows.select(*(comparable(field).alias(f"value_{at}") for at, field in fields.items()))
+    types = dict.fromkeys(field.dataType for field in values.schema)
+    slots = {f"slot_{number}": data_type for number, data_type in enumerate(types)}
+    cells = []
+    for position, field in enumerate(values.schema, start=1):
+        value = F.col(field.name)
+        cells.append(F.lit(position))
+        cells += [value if t == field.dataType else F.lit(None).cast(t) for t in slots.values()]
+
+    is_filled = reduce(or_, map(F.isnotnull, slots))
+    counts = {
+        "n_rows": F.sum("count"),
+        "n_null": F.sum(F.when(~is_filled, F.col("count"))),
+        "n_distinct": F.count_if(is_filled),
+    }
+    per_column = (
+        values.select(F.stack(F.lit(len(fields)), *cells).alias("position", *slots))
+        .groupBy("position", *slots)
+        .count()
+        .groupBy("position")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
 
     def profile(position: int, field: T.StructField) -> Column:
-        value = column(field.name)
-        comparable = F.to_json(value) if is_nested(field.dataType) else value
+        own = {name: F.max(F.when(F.col("position") == position, F.col(name))) for name in counts}
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.lit(position).alias("position"),
             F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("n_rows"),
-            F.count_if(value.isNull()).alias("n_null"),
-            F.count_distinct(comparable).alias("n_distinct"),
+            *(F.coalesce(count, F.lit(0)).alias(name) for name, count in own.items()),
         )
 
-    profiles = F.array(*(profile(*numbered) for numbered in enumerate(rows.schema, start=1)))
-    return rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    profiles = F.array(*(profile(*numbered) for numbered in fields.items()))
+    return per_column.agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 
 def preview_table(spark: SparkSession, table: str, n: int = 5) -> DataFrame:

@@ -98,3 +98,15 @@ def test_profile_of_an_empty_table_with_nested_columns(spark, lake):
         profile_table(spark, lake.bronze("t")),
         [("a.b", 1, "bigint", 0, 0, 0), ("m", 2, "map<bigint,bigint>", 0, 0, 0)],
     )
+
+
+def test_a_profile_is_exact_without_copying_rows_per_column(spark, lake, capsys):
+    nan = float("nan")
+    rows = [("", "", 0.0), ("a", None, -0.0), ("a", None, nan), (None, None, nan)]
+    overwrite_table(spark.createDataFrame(rows, "a string, b string, c double"), lake.bronze("t"))
+    profile = profile_table(spark, lake.bronze("t"))
+    profile.explain()
+    assert "Expand" not in capsys.readouterr().out
+    assert_same_rows(
+        profile.drop("position", "data_type"), [("a", 4, 1, 2), ("b", 4, 3, 1), ("c", 4, 0, 2)]
+    )
