@@ -47,7 +47,9 @@ class KeyedTable:
         """
         touched = self._prepare(rows)
         if touched:
-            self._insert(resolve(self.read_partitions(touched), rows), overwrite=True)
+            resolved = resolve(self.read_partitions(touched), rows)
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            self._insert(resolved.hint("rebalance", self.partition), overwrite=True)
         return touched
 
     def upsert(self, rows: DataFrame) -> list[object]:
@@ -59,10 +61,23 @@ class KeyedTable:
         return self.merge(checkpointed(rows), resolve)
 
     def insert_missing(self, rows: DataFrame) -> list[object]:
-        """Append once each of ``rows`` whose key is new. Rows with equal keys must be equal."""
+        """Append once each of ``rows`` whose key is new. Rows with equal keys must be equal.
+
+        One shuffle, by ranges of partition and key, brings a row together with its copies and
+        with its stored key, and also lays out the files. Of stored rows only the keys are read.
+        """
         touched = self._prepare(rows)
         if touched:
-            missing = self._without_keys_of(rows.distinct(), self.read_partitions(touched))
+            place = list(dict.fromkeys([self.partition, *self.keys]))
+            stored = self.read_partitions(touched).select(*place, F.lit(False).alias("_is_new"))
+            stored_first = Window.partitionBy(*place).orderBy("_is_new")
+            missing = (
+                rows.withColumn("_is_new", F.lit(True))
+                .unionByName(stored, allowMissingColumns=True)
+                .repartitionByRange(*place)
+                .withColumn("_copy", F.row_number().over(stored_first))
+                .where("_copy = 1 AND _is_new")
+            )
             self._insert(missing, overwrite=False)
         return touched
 
@@ -99,9 +114,7 @@ class KeyedTable:
         return tables.partition_values(rows, self.partition)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        arranged = rows.select(*self.read().columns).hint("rebalance", self.partition)
-        arranged.write.insertInto(self.name, overwrite)
+        rows.select(*self.read().columns).write.insertInto(self.name, overwrite)
         self.spark.catalog.refreshTable(self.name)
 
     def _without_keys_of(self, rows: DataFrame, others: DataFrame) -> DataFrame:

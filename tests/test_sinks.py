@@ -69,6 +69,21 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, lake):
     )
 
 
+def test_missing_rows_are_found_and_laid_out_by_one_shuffle(spark, lake, monkeypatch, capsys):
+    rows = spark.range(12).selectExpr("nullif(id % 4, 0) AS key", "'x' AS value", "id % 2 AS day")
+    table, insert = KeyedTable(spark, lake.silver("t"), ["key"], "day"), KeyedTable._insert
+    table.insert_missing(rows.where("day = 0"))
+
+    def explained(self, missing, overwrite):
+        missing.explain()
+        insert(self, missing, overwrite)
+
+    monkeypatch.setattr(KeyedTable, "_insert", explained)
+    table.insert_missing(rows)
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert_same_rows(table.read(), [(None, "x", 0), (1, "x", 1), (2, "x", 0), (3, "x", 1)])
+
+
 def test_a_merge_counts_each_run_once_even_if_the_catalog_forgets(spark, lake):
     rows = spark.range(6).selectExpr("nullif(id % 3, 0) AS key", "1 AS n")
     for run in (0, 1, 1, 0):
