@@ -11,11 +11,14 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from landfall import errors
 from landfall.schema import evolution
 from landfall.schema.model import ReadOptions
+from landfall.sinks import tables
 from landfall.sinks.batch_table import BatchTable
+from landfall.sinks.compaction import compact_table
 from landfall.sources import files as file_sources
 from landfall.sources import listing
 from landfall.sources.files import FileContents
@@ -338,3 +341,20 @@ def test_listed_files_are_opened_by_tasks_without_another_look_up(ingest, land,
     monkeypatch.delattr(file_sources, "_scan")
     ingest(INFERRED).run()
     assert_same_rows(ingest().read().select("n"), [(1.0,), (2.5,)])
+
+
+def test_staged_batches_describe_their_table_again_only_when_it_has_moved(
+    spark, ingest, land, monkeypatch
+):
+    land({f"{n}.csv": f"n\n{n}\n" for n in range(6)})
+    job, calls, seen, describe = ingest(max_files_per_batch=1), [], [], tables.describe_table
+    monkeypatch.setattr(tables, "describe_table", lambda *args: calls.append(1) or describe(*args))
+
+    def follow(batch):
+        if batch.id == 1:
+            compact_table(spark, job.table.name, F.lit(date(2025, 1, 1)))
+        seen.append(len(calls))
+
+    job.run(follow)
+    assert seen[2] == seen[5]
+    assert_same_rows(job.read().select("n", "ingest_batch"), [(str(n), n) for n in range(6)])
