@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from landfall import errors
 from landfall.schema import evolution
 from landfall.schema.model import ReadOptions
+from landfall.session import temporary_setting
 from landfall.sinks import tables
 from landfall.sinks.batch_table import BatchTable
 from landfall.sinks.compaction import compact_table
@@ -358,3 +359,19 @@ def test_staged_batches_describe_their_table_again_only_when_it_has_moved(
     job.run(follow)
     assert seen[2] == seen[5]
     assert_same_rows(job.read().select("n", "ingest_batch"), [(str(n), n) for n in range(6)])
+
+
+def test_a_group_of_manifests_is_not_looked_up_by_one_task_each(spark, land, tmp_path):
+    context, widths = spark.sparkContext, []
+    folder = land({f"{n}.csv": "a" for n in range(3 * context.defaultParallelism)})
+
+    def note_stages(batch):
+        if batch.id == 0:
+            tracker = context.statusTracker()
+            jobs = tracker.getJobIdsForGroup(context.getLocalProperty("spark.jobGroup.id"))
+            stages = [stage for job in jobs for stage in tracker.getJobInfo(job).stageIds]
+            widths.extend(tracker.getStageInfo(stage).numTasks for stage in stages)
+
+    with temporary_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", "1"):
+        FolderWatch(spark, folder, "csv", str(tmp_path / "progress"), 1).drain(note_stages)
+    assert max(widths) <= context.defaultParallelism + 1
