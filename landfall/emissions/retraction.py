@@ -42,10 +42,16 @@ class RetractableDeliveries(FolderIngest):
         self._arrivals = arrivals
 
     def load(self) -> None:
-        """Load the new files into bronze, and each batch from there into silver."""
-        self.run(lambda batch: self._enter(self.table.read_batch(batch.id)))
-        if not self.silver.exists():
-            self._enter(self.read())
+        """Load the new files into bronze, and from there all batches that silver still lacks.
+
+        A merge reads silver and the arrivals, so one merge serves the whole backlog. Silver notes
+        the last batch it got, and after a crash the next call goes on from there.
+        """
+        self.run()
+        waiting = self.read().where(F.col(INGEST_BATCH) > self.silver.last_run())
+        last_batch = waiting.agg(F.max(INGEST_BATCH)).first()[0]
+        if last_batch is not None or not self.silver.exists():
+            self._enter(waiting, last_batch)
 
     def withdraw(self, files: DataFrame) -> None:
         """Make both tables as if the files (``file_path``) had never arrived.
@@ -69,11 +75,11 @@ class RetractableDeliveries(FolderIngest):
         barred = {row.path for row in in_batch.collect()}
         return replace(batch, entries=[e for e in batch.entries if e.path not in barred])
 
-    def _enter(self, records: DataFrame) -> None:
+    def _enter(self, records: DataFrame, last_batch: int | None) -> None:
         readings = dated_readings(records, self.folder, self._arrivals)
         if self.silver.exists():
             readings = readings.unionByName(self.silver.read_matching(readings.select(KEY)))
-        self.silver.merge(current_readings(readings))
+        self.silver.merge(current_readings(readings), last_batch)
 
     def _record(self, files: DataFrame) -> None:
         if self.withdrawn.exists():

@@ -83,6 +83,10 @@ class MergeTable:
     def read(self) -> DataFrame:
         return self._spark.table(self.name)
 
+    def last_run(self) -> int:
+        """The latest run that brought rows, or -1 before the first."""
+        return self._state().run
+
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with one of ``wanted`` in its columns, which are among the keys."""
         state = self._state()

@@ -255,3 +255,24 @@ def test_hourly_counts_forget_hours_past_the_waiting_time(spark, lake, tmp_path)
     by_hour = counts.selectExpr("hour_start DIV 3600", "n_events")
     assert_same_rows(by_hour, [(1, 1), (9, 2), (10, 1)])
     assert spark.read.format("statestore").load(checkpoint).count() == 2
+
+
+def test_silver_takes_a_backlog_in_one_merge_even_after_a_crash(
+    spark, lake, land, tmp_path, monkeypatch
+):
+    folder = land({f"{n}.csv": f"{HEADER}A,2020,{n}\nB,202{n},{n}\n" for n in range(3)})
+    state, arrivals = str(tmp_path / "state"), arrivals_in(spark, folder)
+    job = RetractableDeliveries(spark, folder, lake, state, arrivals)
+    merges, merge = [], job.silver.merge
+    monkeypatch.setattr(job, "_max_files_per_batch", 1)
+    monkeypatch.setattr(job.silver, "merge", None)
+    with pytest.raises(TypeError):
+        job.load()
+    monkeypatch.setattr(job.silver, "merge", lambda *args: merges.append(1) or merge(*args))
+    job.load()
+    job.load()
+    assert len(merges) == 1
+    assert_same_rows(
+        job.silver.read().select("entity", "year", "emissions"),
+        [("A", 2020, 2.0), ("B", 2020, 0.0), ("B", 2021, 1.0), ("B", 2022, 2.0)],
+    )
