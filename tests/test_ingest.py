@@ -24,6 +24,7 @@ from landfall.sources import files as file_sources
 from landfall.sources import listing
 from landfall.sources.files import FileContents
 from landfall.sources.listing import detect_format
+from landfall.storage import StoragePath
 from landfall.streaming.folders import FolderWatch
 from landfall.streaming.ingest import BRONZE, FolderIngest
 from landfall.streaming.redelivery import OriginalsIngest
@@ -375,3 +376,17 @@ def test_a_group_of_manifests_is_not_looked_up_by_one_task_each(spark, land, tmp
     with temporary_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", "1"):
         FolderWatch(spark, folder, "csv", str(tmp_path / "progress"), 1).drain(note_stages)
     assert max(widths) <= context.defaultParallelism + 1
+
+
+@pytest.mark.parametrize("tasks_can_open", [True, False])
+def test_types_cover_a_backlog_that_is_fetched_only_for_sparks_readers(
+    spark, ingest, land, monkeypatch, tasks_can_open
+):
+    land({"1.csv": "a,b\n1,1\n", "é/2.csv": "a,b\n2.5,2\n", "é/3.csv": "a,b\n" + "3,x\n" * 9})
+    if tasks_can_open:
+        monkeypatch.setattr(type(spark.range(0)), "toLocalIterator", None)
+    else:
+        monkeypatch.setattr(StoragePath, "opens_with_pyarrow", lambda _: False)
+    with temporary_setting(spark, file_sources.WHOLE_FILE_BYTES_SETTING, "20"):
+        ingest(INFERRED, max_files_per_batch=1).run()
+    assert_same_rows(ingest().read().select("a", "b"), [(1.0, "1"), (2.5, "2")] + [(3.0, "x")] * 9)
