@@ -390,3 +390,18 @@ def test_types_cover_a_backlog_that_is_fetched_only_for_sparks_readers(
     with temporary_setting(spark, file_sources.WHOLE_FILE_BYTES_SETTING, "20"):
         ingest(INFERRED, max_files_per_batch=1).run()
     assert_same_rows(ingest().read().select("a", "b"), [(1.0, "1"), (2.5, "2")] + [(3.0, "x")] * 9)
+
+
+def test_batches_that_bring_text_columns_are_not_opened_one_by_one(ingest, land, monkeypatch):
+    land({f"{n}.json": json.dumps({name: n}) for n, name in enumerate("aabc")})
+    opened, of_entries = [], FileContents.of_entries
+
+    def spy(spark, entries):
+        opened.append(len(entries))
+        return of_entries(spark, entries)
+
+    monkeypatch.setattr(FileContents, "of_entries", spy)
+    job = ingest(max_files_per_batch=1)
+    job.run()
+    assert opened == [4]
+    assert [(c.key, c.since_batch) for c in job.schema().columns] == [("a", 0), ("b", 2), ("c", 3)]
