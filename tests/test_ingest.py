@@ -405,3 +405,17 @@ def test_batches_that_bring_text_columns_are_not_opened_one_by_one(ingest, land,
     job.run()
     assert opened == [4]
     assert [(c.key, c.since_batch) for c in job.schema().columns] == [("a", 0), ("b", 2), ("c", 3)]
+
+
+def test_the_paths_of_a_lone_batch_stay_in_the_cluster(spark, ingest, land, monkeypatch):
+    land({f"{n}.csv": f"n\n{n}\n" for n in range(20)})
+    frame, fetched = type(spark.range(0)), []
+    collect = frame.collect
+
+    def spy(rows):
+        fetched.append(collect(rows))
+        return fetched[-1]
+
+    monkeypatch.setattr(frame, "collect", spy)
+    assert [(batch.n_files, batch.n_rows) for batch in ingest(BRONZE).run()] == [(20, 20)]
+    assert max(map(len, fetched)) == 1
