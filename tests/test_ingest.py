@@ -25,6 +25,7 @@ from landfall.sources import listing
 from landfall.sources.files import FileContents
 from landfall.sources.listing import detect_format
 from landfall.storage import StoragePath
+from landfall.streaming import folders
 from landfall.streaming.folders import FolderWatch
 from landfall.streaming.ingest import BRONZE, FolderIngest
 from landfall.streaming.redelivery import OriginalsIngest
@@ -419,3 +420,17 @@ def test_the_paths_of_a_lone_batch_stay_in_the_cluster(spark, ingest, land, monk
     monkeypatch.setattr(frame, "collect", spy)
     assert [(batch.n_files, batch.n_rows) for batch in ingest(BRONZE).run()] == [(20, 20)]
     assert max(map(len, fetched)) == 1
+
+
+def test_a_later_look_does_not_broadcast_the_known_paths(
+    spark, land, tmp_path, monkeypatch, capsys
+):
+    watch = FolderWatch(spark, land({"1.csv": "a"}), "csv", str(tmp_path / "progress"))
+    watch.queue_new_files()
+    land({"2.csv": "a"})
+    names, checkpointed = [], folders.checkpointed
+    monkeypatch.setattr(folders, "checkpointed", lambda rows: rows.explain() or checkpointed(rows))
+    watch.drain(lambda batch: names.append([Path(entry.path).name for entry in batch.entries]))
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "Broadcast" not in plan
+    assert names == [["1.csv"], ["2.csv"]]
