@@ -434,3 +434,15 @@ def test_a_later_look_does_not_broadcast_the_known_paths(
     plan = capsys.readouterr().out
     assert "LeftAnti" in plan and "Broadcast" not in plan
     assert names == [["1.csv"], ["2.csv"]]
+
+
+def test_a_later_run_types_new_columns_without_fetching_its_backlog(
+    spark, ingest, land, monkeypatch
+):
+    land({"1.csv": "a\n1\n"})
+    ingest(INFERRED).run()
+    land({"2.csv": "a\nx\n", "3.csv": "b\n1\n", "4.csv": "b\n1.5\n"})
+    monkeypatch.setattr(type(spark.range(0)), "toLocalIterator", None)
+    ingest(INFERRED, max_files_per_batch=1).run()
+    stored = [(c.key, c.data_type.simpleString(), c.since_batch) for c in ingest().schema().columns]
+    assert stored == [("a", "bigint", 0), ("b", "double", 2)]
